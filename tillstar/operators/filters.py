@@ -1,0 +1,13 @@
+"""Filtering on columns that were costly to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter the rows after their columns have been computed.
+
+    Spark pushes an ordinary filter below a projection by copying the projected expressions into
+    it, which repeats a parse once for every mention. It leaves a generated column where it is.
+    """
+    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")

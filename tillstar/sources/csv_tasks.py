@@ -1,0 +1,105 @@
+"""What a task does with one byte range of a CSV file. `drop_folder` plans and orders the ranges."""
+
+import csv
+import io
+import re
+import sys
+import uuid
+from collections.abc import Iterator
+from itertools import islice, zip_longest
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+
+# Tasks receive this module with the job, so the package need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BATCH_RECORDS = 4096
+_REST_OF_QUOTED = rb'[^"]*+(?:""[^"]*+)*+(?:"|\Z)'
+_QUOTED_CELL = re.compile(rb'"(?<![^,\r\n]")' + _REST_OF_QUOTED)
+_REST_OF_RECORD = re.compile(_REST_OF_QUOTED + rb"(?:" + _QUOTED_CELL.pattern + rb"|[^\r\n])*+")
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+
+def measure_range(system: FileSystem, path: str, start: int, end: int) -> dict:
+    """Count the records that begin on the lines starting in [start, end).
+
+    Whether the range begins inside a quoted cell depends on all earlier ranges, so both cases are
+    answered. A file's first range begins outside, and also returns the header.
+    """
+    with io.BufferedReader(system.open_input_file(path)) as file:
+        if start:
+            file.seek(start - 1)
+            file.readline()
+        offset = file.tell()
+        lines = file.read(end - offset - 1) + file.readline() if offset < end else b""
+    if not start:
+        header = _header(system, path)
+        found = _count_records(lines.removeprefix(_BYTE_ORDER_MARK), 0)
+        found["records"] -= bool(header)
+        return {"header": header, "outside": found, "inside": found}
+    taken = _REST_OF_RECORD.match(lines).end()
+    inside = _count_records(lines[taken:], offset + taken)
+    inside["ends_inside"] |= taken == len(lines)
+    return {"header": None, "outside": _count_records(lines, offset), "inside": inside}
+
+
+def read_range(system: FileSystem, path: str, part: dict, fields: list[str] | None) -> Iterator[pa.RecordBatch]:
+    """Read the records of a planned range: the named fields, or with `None` all cells as an array."""
+    header = _header(system, path)
+    places = {name: place for place, name in enumerate(header)}
+    skipped = set(part["skipped"])
+    seq = part["first_seq"]
+    with system.open_input_file(path) as file:
+        rows = _rows(file, part["offset"])
+        if not part["offset"]:
+            next(rows, None)
+        numbered = enumerate(islice(filter(None, rows), part["records"]), part["first_record_no"])
+        wanted = (entry for entry in numbered if entry[0] not in skipped)
+        while batch := list(islice(wanted, BATCH_RECORDS)):
+            numbers, records = zip(*batch)
+            columns = {
+                "seq": pa.array(range(seq, seq + len(batch)), pa.int64()),
+                "range_no": pa.repeat(part["range_no"], len(batch)),
+                "file_path": pa.repeat(part["file_path"], len(batch)),
+                "record_no": pa.array(numbers, pa.int64()),
+                "cell_count": pa.array(map(len, records), pa.int32()),
+            }
+            if fields is None:
+                columns["cells"] = pa.array(records, pa.list_(pa.string()))
+            elif fields:
+                cells = dict(zip(range(len(header)), zip_longest(*records)))
+                absent = [None] * len(batch)
+                columns |= {name: pa.array(cells.get(places.get(name), absent), pa.string()) for name in fields}
+            seq += len(batch)
+            yield pa.record_batch(columns)
+
+
+def write_file(system: FileSystem, folder: str, drafts: str, name: str, text: str) -> None:
+    """Put a file into the folder whole, so that a repeated task cannot expose half of it."""
+    if {"", ".", ".."} & set(name.split("/")):
+        raise ValueError(f"{name!r} is not a path inside the drop folder.")
+    draft = f"{drafts}/{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None) as file:
+        file.write(text.encode())
+    system.create_dir(f"{folder}/{name}".rpartition("/")[0])
+    system.move(draft, f"{folder}/{name}")
+
+
+def _count_records(lines: bytes, offset: int) -> dict:
+    unquoted = _QUOTED_CELL.sub(b"q", lines + b"\n")
+    records = sum(map(bool, unquoted.splitlines()))
+    return {"offset": offset, "records": records, "ends_inside": not unquoted.endswith(b"\n")}
+
+
+def _header(system: FileSystem, path: str) -> list[str]:
+    with system.open_input_file(path) as file:
+        return next(_rows(file, 0), [])
+
+
+def _rows(file: pa.NativeFile, offset: int) -> Iterator[list[str]]:
+    csv.field_size_limit(2**31 - 1)
+    file.seek(offset)
+    buffered = io.BufferedReader(file, buffer_size=1 << 20)
+    return csv.reader(io.TextIOWrapper(buffered, "utf-8" if offset else "utf-8-sig", newline=""))
