@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,10 +62,12 @@ def return_scores(facts: DataFrame, as_of: date, months: int = 3) -> DataFrame:
     past, present = cases.where(F.col("cut_off") < as_of), cases.where(F.col("cut_off") == as_of)
     examples, returned = past.agg(F.count("*"), F.count_if("bought_again")).first()
     if returned in (0, examples):
-        base_rate = F.lit((returned + 1) / (examples + 2))
-        return present.select("customer_id", "bought_again", base_rate.alias("probability"))
-    scored = LogisticRegression(regParam=0.01, maxIter=30).fit(past).transform(present)
-    return scored.select("customer_id", "bought_again", vector_to_array(F.col("probability"))[1].alias("probability"))
+        probability = F.lit((returned + 1) / (examples + 2))
+    else:
+        model = LogisticRegression(regParam=0.01, maxIter=30).fit(past)
+        terms = (F.col("figures")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return present.select("customer_id", "bought_again", probability.alias("probability"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 1)) -> DataFrame:
