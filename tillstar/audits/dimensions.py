@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import parsed_date
-from tillstar.functions.rules import too_long
+from tillstar.functions.rules import accepts, too_long
 from tillstar.model import DIMENSIONS, ID_DIMENSIONS, NAMED_DIMENSIONS, StarTable
 from tillstar.operators.joins import join_evenly
 from tillstar.operators.ordered import with_previous
@@ -15,16 +15,21 @@ from tillstar.runtime import checkpointed, concurrently
 from tillstar.sources.tables import read_table
 
 
-def rule_violations(events: DataFrame) -> DataFrame:
-    """Per key rule and length rule of the star: how many events break it, and the first that does."""
-    rules = {(table.name, table.key.name, "null_key"): F.col(table.key.field).isNull() for table in DIMENSIONS}
-    for table in DIMENSIONS:
-        rules |= {(table.name, column.name, "too_long"): too_long(column) for column in table.limited}
-    names = ", ".join(str((rule_no, *rule)) for rule_no, rule in enumerate(rules))
-    listed = events.sparkSession.sql(f"VALUES {names} AS rules(rule_no, table_name, column_name, rule_name)")
-    checks = events.select("seq", F.posexplode(F.array(*rules.values())).alias("rule_no", "broken")).where("broken")
-    found = checks.groupBy("rule_no").agg(F.count("*").alias("violations"), F.min("seq").alias("first_seq"))
-    return listed.join(found, "rule_no", "left").fillna(0, "violations").drop("rule_no")
+def rule_violations(events: DataFrame, dimension: StarTable) -> DataFrame:
+    """Per key rule and length rule of the dimension: how many events break it, and the first that does."""
+    rules = [(dimension.key, "null_key", F.col(dimension.key.field).isNull())]
+    rules += [(column, "too_long", too_long(column)) for column in dimension.limited]
+    findings = [
+        F.struct(
+            F.expr(f"'{column.name}' AS column_name"),
+            F.expr(f"'{rule}' AS rule_name"),
+            F.count_if(broken).alias("violations"),
+            F.min(F.when(broken, F.col("seq"))).alias("first_seq"),
+        )
+        for column, rule, broken in rules
+    ]
+    counted = events.where(~accepts(dimension)).agg(F.array(*findings).alias("rules"))
+    return counted.selectExpr(f"'{dimension.name}' AS table_name", "inline(rules)")
 
 
 def overwrites(events: DataFrame, dimension: StarTable, row_bound: int | None = None) -> DataFrame:
@@ -71,7 +76,8 @@ def stale_winners(events: DataFrame, dimension: StarTable) -> DataFrame:
 
 def target_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, before any write, the events that would break each rule of the star."""
-    return rule_violations(read_table(spark, data_dir, "sale_events"))
+    events = read_table(spark, data_dir, "sale_events")
+    return union_all(rule_violations(events, dimension) for dimension in DIMENSIONS)
 
 
 def dimension_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def segments(facts: DataFrame, as_of: date, count: int = 5) -> DataFrame:
     logs = F.expr("array(log1p(recency_days), log1p(sale_days), log1p(greatest(spend, 0)))")
     points = figures.withColumn("logs", array_to_vector(logs))
     scaled = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points).transform(points)
-    model = KMeans(k=count, seed=SEED, maxIter=50, tol=0.01, predictionCol="segment").fit(scaled)
+    model = KMeans(k=count, solver="row", seed=SEED, maxIter=50, tol=0.01, predictionCol="segment").fit(scaled)
     return model.transform(scaled).select(*figures.columns, "segment")
 
 

@@ -59,7 +59,9 @@ def _with_taste(purchases: DataFrame, clusters: int) -> DataFrame:
     als = ALS(rank=TASTE_RANK, maxIter=5, implicitPrefs=True, alpha=10, seed=SEED).setNumBlocks(blocks)
     factors = als.fit(ratings).userFactors.select("id", array_to_vector(F.col("features")).alias("factors"))
     tastes = Normalizer(inputCol="factors", outputCol="features").transform(factors)
-    clustered = KMeans(k=clusters, maxIter=10, seed=SEED, predictionCol="taste").fit(tastes).transform(tastes)
+    # Unlike the default solver, the row solver copes with fewer distinct tastes than clusters.
+    model = KMeans(k=clusters, solver="row", maxIter=10, seed=SEED, predictionCol="taste").fit(tastes)
+    clustered = model.transform(tastes)
     return customers.withColumn("id", F.hash("customer_id")).join(clustered.select("id", "taste"), "id").drop("id")
 
 

@@ -5,10 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.costly import once
 from tillstar.functions.numbers import is_number_text, typed_number
 from tillstar.functions.text import cleaned
 from tillstar.model import EVENT_FIELDS, NUMERIC_FIELDS
-from tillstar.operators.filters import where_computed
 
 BAD_CELLS_TYPE = "array<struct<field_name: string, raw_text: string, reason: string>>"
 
@@ -32,27 +32,28 @@ def type_cells(rows: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> DataFr
     text as given and the reason: `syntax` if it is no number, `range` if the number does not fit.
     """
     numbers = {name: kind for name, kind in fields.items() if kind != "string"}
-    typed = _check_numbers(rows, numbers).withColumns({name: F.col(f"_typed_{name}") for name in numbers})
-    return clean(typed, fields.keys() - numbers.keys()).selectExpr(*rows.columns, "bad_cells")
+    checked = _check_numbers(rows, numbers)
+    columns = [f"_typed_{name} AS {name}" if name in numbers else name for name in rows.columns]
+    return clean(checked.selectExpr(*columns, "bad_cells"), [name for name in fields if name not in numbers])
 
 
 def good_rows(rows: DataFrame) -> DataFrame:
     """The rows without a bad number, cleaned and typed."""
-    return where_computed(type_cells(rows), F.size("bad_cells") == 0).drop("bad_cells")
+    return type_cells(rows).where("size(bad_cells) = 0").drop("bad_cells")
 
 
 def bad_rows(rows: DataFrame) -> DataFrame:
     """The rows with a bad number, unchanged, with their `bad_cells`."""
-    checked = _check_numbers(rows, NUMERIC_FIELDS).selectExpr(*rows.columns, "bad_cells")
-    return where_computed(checked, F.size("bad_cells") > 0)
+    return _check_numbers(rows, NUMERIC_FIELDS).selectExpr(*rows.columns, "bad_cells").where("size(bad_cells) > 0")
 
 
 def _check_numbers(rows: DataFrame, numbers: dict[str, str]) -> DataFrame:
     texts = rows.withColumns({f"_text_{name}": cleaned(name) for name in numbers})
     typed = texts.withColumns({f"_typed_{name}": typed_number(f"_text_{name}", kind) for name, kind in numbers.items()})
+    is_bad = {name: f"(_text_{name} IS NOT NULL AND _typed_{name} IS NULL)" for name in numbers}
     findings = [
         F.when(
-            F.expr(f"_text_{name} IS NOT NULL AND _typed_{name} IS NULL"),
+            F.expr(is_bad[name]),
             F.struct(
                 F.expr(f"'{name}' AS field_name"),
                 F.expr(f"`{name}` AS raw_text"),
@@ -61,4 +62,5 @@ def _check_numbers(rows: DataFrame, numbers: dict[str, str]) -> DataFrame:
         )
         for name in numbers
     ]
-    return typed.withColumn("bad_cells", F.array_compact(F.array(*findings)))
+    listed = F.when(F.expr(" OR ".join(is_bad.values())), F.array_compact(F.array(*findings))).otherwise(F.array())
+    return typed.withColumn("bad_cells", once(listed))

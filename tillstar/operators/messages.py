@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.costly import once
 from tillstar.model import EVENT_FIELDS, ddl
 
 _STRICT_JSON = {
@@ -45,7 +46,7 @@ def inspect(messages: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> DataF
              WHEN _object IS NULL THEN 'not_object'
              WHEN field_name IS NOT NULL THEN 'bad_field'
         END""")
-    return checked.withColumn("reason", F.explode(F.array(reason))).drop("_object")
+    return checked.withColumn("reason", once(reason)).drop("_object")
 
 
 def sound_events(inspected: DataFrame) -> DataFrame:
@@ -79,14 +80,13 @@ def _with_object(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
 
     Spark's parser stops after the first value and ignores what follows. The payload is therefore
     parsed as the first of two array items: only when it is one whole value is the second item the
-    closing one. Numbers are read as variants, which remember how they were spelt. Exploding an
-    array of one keeps the optimizer from copying the parse into later filters.
+    closing one. Numbers are read as variants, which remember how they were spelt.
     """
     spelt = {name: kind if kind == "string" else "variant" for name, kind in fields.items()}
     schema = f"items array<struct<{ddl(spelt | {_END_KEY: 'boolean'})}>>, error string"
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_KEY}":true}}]}}'))
-    parsed = messages.withColumn("_frame", F.explode(F.array(F.from_json(framed, schema, _STRICT_JSON))))
+    parsed = messages.withColumn("_frame", once(F.from_json(framed, schema, _STRICT_JSON)))
     whole = f"_frame.error IS NULL AND size(_frame.items) = 2 AND get(_frame.items, 1).{_END_KEY}"
     return parsed.withColumn("_object", F.expr(f"CASE WHEN {whole} THEN get(_frame.items, 0) END")).drop("_frame")
 

@@ -5,7 +5,8 @@ the table or when there is only one group. Here the rows are cut into slices of
 along (keys, order), the window runs per slice, and the little that a slice needs to know about its
 neighbours is handed to it as extra rows.
 
-For both operators `order` is ascending and must be unique within a group.
+For both operators `order` is ascending and must be unique within a group. `row_bound`, an upper bound
+on the number of rows, saves counting them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,25 +21,52 @@ DEFAULT_UNSLICED_ROWS = 100_000
 SLICES_PER_TASK = 8
 
 
-def with_previous(rows: DataFrame, keys: list[str], order: list[str], row_bound: int | None = None) -> DataFrame:
-    """Add `previous`, the group's preceding row as a struct; null for the group's first row.
+class Slicing:
+    """Where to cut the rows, ordered by (keys, order), into slices.
 
-    `row_bound`, an upper bound on the number of rows, saves counting them.
+    The rows that end a slice are picked by hash, a few per shuffle task, so their number does not grow
+    with the table, and a retried task cuts in the same places.
     """
-    position = [*keys, *order]
-    cuts = _cuts(rows, position, rows.count() if row_bound is None else row_bound)
+
+    def __init__(self, rows: DataFrame, keys: list[str], order: list[str], row_bound: int):
+        self._position, self._group = F.struct(*keys, *order), F.xxhash64(F.lit(0), *keys)
+        self._type = ArrayType(rows.select(*keys, *order).schema)
+        self.cuts = []
+        if row_bound > _unsliced_rows(rows):
+            stride = max(2, row_bound // (SLICES_PER_TASK * shuffle_width(rows.sparkSession)))
+            picked = rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
+            cut = F.struct(self._position, F.to_json(self._position).alias("json"), self._group.alias("group"))
+            self.cuts = picked.agg(F.sort_array(F.collect_set(cut))).first()[0]
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, the number of cuts before the row, and `_ends_slice`, whether the row is a cut.
+
+        This is a binary search with one projection per level, each of which adds one bit to the number.
+        """
+        rows = rows.selectExpr("*", "0 AS _slice", "false AS _ends_slice")
+        for level in reversed(range(max(1, len(self.cuts).bit_length()))):
+            middles = ",".join(cut.json for cut in self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), self._type), "_slice")
+            half = F.when(middle < self._position, F.expr("2 * _slice + 1")).otherwise(F.expr("2 * _slice"))
+            ends = F.col("_ends_slice") | middle.eqNullSafe(self._position)
+            rows = rows.withColumns({"_slice": half, "_ends_slice": ends})
+        return rows
+
+    def cut_group(self) -> Column:
+        """For an assigned row, a hash of its group if a cut runs through that group; otherwise null."""
+        groups = F.from_json(F.lit(str([cut.group for cut in self.cuts])), "array<bigint>")
+        return F.when(self._group.isin(F.get(groups, F.col("_slice") - 1), F.get(groups, "_slice")), self._group)
+
+
+def with_previous(rows: DataFrame, keys: list[str], order: list[str], row_bound: int | None = None) -> DataFrame:
+    """Add `previous`, the group's preceding row as a struct; null for the group's first row."""
+    sliced = Slicing(rows, keys, order, rows.count() if row_bound is None else row_bound).assign(rows)
     # A slice's last row is also lent to the next slice, whose first row needs it.
-    own = rows.withColumn("_own", _slice_number(cuts, position))
-    ends_slice = F.try_element_at(cuts, F.col("_own") + 1) == F.struct(*position)
-    slices = F.when(ends_slice, F.array("_own", F.col("_own") + 1)).otherwise(F.array("_own"))
-    window = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    lent = sliced.selectExpr("*", "explode(if(_ends_slice, array(_slice, _slice + 1), array(_slice))) AS _seen_in")
+    window = Window.partitionBy(*keys, "_seen_in").orderBy(*order)
     values = F.struct(*(name for name in rows.columns if name not in keys))
-    return (
-        own.withColumn("_slice", F.explode(slices))
-        .withColumn("previous", F.lag(values).over(window))
-        .where("_slice = _own")
-        .drop("_slice", "_own")
-    )
+    paired = lent.withColumn("previous", F.lag(values).over(window))
+    return paired.where("_seen_in = _slice").drop("_slice", "_ends_slice", "_seen_in")
 
 
 def with_running_totals(
@@ -46,24 +74,22 @@ def with_running_totals(
 ) -> DataFrame:
     """Add, per amount, `<name>`: its sum up to and including the row, and `<name>_total`: the group's sum.
 
-    Without keys the whole table is one group. An amount of 1 numbers the rows. `row_bound`, an upper
-    bound on the number of rows, saves counting them.
+    Without keys the whole table is one group. An amount of 1 numbers the rows.
     """
     if row_bound is None or row_bound > _unsliced_rows(rows):
         rows = checkpointed(rows)
         row_bound = rows.count()
-    position = [*keys, *order]
-    sliced = rows.withColumns(
-        {**amounts, "_slice": _slice_number(_cuts(rows, position, row_bound), position), "_side": F.lit(0)}
-    )
-    if row_bound > _unsliced_rows(rows):
-        sliced = sliced.unionByName(_other_slices(sliced, keys, list(amounts)), allowMissingColumns=True)
+    slicing = Slicing(rows, keys, order, row_bound)
+    sliced = slicing.assign(rows).withColumns({**amounts, "_side": F.lit(0)})
+    if slicing.cuts:
+        cut = sliced.withColumn("_group", slicing.cut_group()).where("_group IS NOT NULL")
+        sliced = sliced.unionByName(_other_slices(cut, ["_group", *keys], list(amounts)), allowMissingColumns=True)
     ordered = Window.partitionBy(*keys, "_slice").orderBy("_side", *order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {name: F.sum(name).over(so_far) for name in amounts}
     totals = {f"{name}_total": F.sum(name).over(whole) for name in amounts}
-    return sliced.withColumns(sums | totals).where("_side = 0").drop("_slice", "_side")
+    return sliced.withColumns(sums | totals).where("_side = 0").drop("_slice", "_ends_slice", "_side", "_group")
 
 
 def _other_slices(sliced: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
@@ -81,27 +107,3 @@ def _other_slices(sliced: DataFrame, keys: list[str], names: list[str]) -> DataF
 
 def _unsliced_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_UNSLICED_ROWS)))
-
-
-def _cuts(rows: DataFrame, position: list[str], row_bound: int) -> Column:
-    """The positions of the rows that end a slice, as a sorted constant array.
-
-    They are picked by hash, a few per shuffle task, so their number does not grow with the table.
-    """
-    positions = rows.select(*position)
-    listed = "[]"
-    if row_bound > _unsliced_rows(rows):
-        stride = max(2, row_bound // (SLICES_PER_TASK * shuffle_width(rows.sparkSession)))
-        picked = positions.where(F.pmod(F.xxhash64(*position), F.lit(stride)) == 0)
-        listed = picked.agg(F.to_json(F.sort_array(F.collect_set(F.struct(*position))))).first()[0]
-    return F.from_json(F.lit(listed), ArrayType(positions.schema))
-
-
-def _slice_number(cuts: Column, position: list[str]) -> Column:
-    """How many cuts lie before the row, found by binary search."""
-    steps = F.filter(F.expr("transform(sequence(30, 0), bit -> shiftleft(1, bit))"), lambda step: step <= F.size(cuts))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) < F.struct(*position), passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)

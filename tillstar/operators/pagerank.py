@@ -1,7 +1,7 @@
 """Weighted PageRank on an undirected graph."""
 
 import math
-from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +14,16 @@ EDGES_PER_TASK = 100_000
 
 
 def pagerank(
-    links: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 1e-9
+    links: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
     """The `score` of each `node`; the scores add up to 1.
 
     `links` holds (`node`, `other`, `weight`), each link in both directions. `cliques` holds (`clique`,
     `node`) for a few groups too large to spell out: any two members are linked by one more unit of weight.
 
-    The walk on an undirected graph has real eigenvalues, which allows Chebyshev acceleration. That
-    needs under a third of the plain iteration's steps, and their number is known beforehand.
+    The walk on an undirected graph has real eigenvalues, so each step may overshoot by a fixed factor
+    (second-order Richardson iteration). That needs a third of the plain iteration's steps, and their
+    number is known beforehand.
     """
     weights = links.selectExpr("node", "weight", "0L AS cliques")
     if cliques is not None:
@@ -40,9 +41,10 @@ def pagerank(
     salting = Salting(links, ["node"])
     tasks = min(shuffle_width(links.sparkSession), (links.count() + size) // EDGES_PER_TASK + 1)
 
+    boost, steps = _acceleration(damping, tolerance)
     scores = nodes.select("node", F.lit(start).alias("score"), F.lit(start).alias("before"))
     with cached(salting.deal(edges).repartition(tasks, *salting.on)) as placed:
-        for step, boost in enumerate(_boosts(damping, tolerance), 1):
+        for step in range(1, steps + 1):
             flows = placed.join(salting.repeat(scores).hint("shuffle_hash"), salting.on).selectExpr(
                 "other AS node",
                 "share * score AS flow",
@@ -65,11 +67,8 @@ def _pooled_flows(members: DataFrame, scores: DataFrame) -> DataFrame:
     return members.join(pools, "clique").selectExpr("node", "flow", "0D AS score", "0D AS before")
 
 
-def _boosts(damping: float, tolerance: float) -> Iterator[float]:
-    """The Chebyshev factor of each step needed to shrink the error to the tolerance."""
-    rate = damping / (1 + math.sqrt(1 - damping**2))
-    yield 1.0
-    boost = 2.0
-    for _ in range(1, math.ceil(math.log(tolerance / 2, rate))):
-        boost = 1 / (1 - damping**2 * boost / 4)
-        yield boost
+def _acceleration(damping: float, tolerance: float) -> tuple[float, int]:
+    """The best overshoot factor, and the steps after which the error has shrunk to the tolerance."""
+    boost = 2 / (1 + math.sqrt(1 - damping**2))
+    rate = math.sqrt(boost - 1)
+    return boost, next(steps for steps in count(1) if (1 + 2 * steps) * rate**steps <= tolerance)

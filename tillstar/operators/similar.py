@@ -16,13 +16,15 @@ from tillstar.runtime import checkpointed
 
 MAX_EDITS = 2
 _PIECES = 5
+# The texts of a block this small all get the same signature: measuring them is cheaper than hashing them.
+_TINY_BLOCK = 8
 _GROWTHS = [(a, b) for a in range(-1, 3) for b in range(-1, 3) if abs(a) + abs(b) <= MAX_EDITS and a + b >= 0]
 
 
 def similar_texts(rows: DataFrame) -> DataFrame:
     """Each pair of different, nearly equal `text`s of one `block`, once: `block`, `text_a`, `text_b`, `edits`."""
-    varied = rows.groupBy("block").agg(F.expr("min(text) < max(text) AS varied")).where("varied").select("block")
-    texts = checkpointed(join_evenly(rows.select("block", "text"), varied, ["block"], "left_semi").distinct())
+    distinct = rows.select("block", "text").distinct()
+    texts = checkpointed(join_evenly(distinct, distinct.groupBy("block").count().where("count > 1"), ["block"]))
     longer = _signatures(texts, _GROWTHS).withColumnRenamed("text", "text_b")
     shorter = _signatures(texts, [(0, 0)]).withColumnRenamed("text", "text_a")
     return (
@@ -37,7 +39,7 @@ def similar_texts(rows: DataFrame) -> DataFrame:
 def _signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     """Hash what is left of each text if pieces `i` and `j` of a shorter one grew by `di` and `dj`."""
     cases = ", ".join(f"({i}, {j}, {di}, {dj})" for i, j in combinations(range(_PIECES), 2) for di, dj in growths)
-    damaged = texts.selectExpr("block", "text", f"inline(array({cases})) AS (i, j, di, dj)")
+    damaged = texts.selectExpr("*", f"inline_outer(if(count > {_TINY_BLOCK}, array({cases}), NULL)) AS (i, j, di, dj)")
 
     def start(piece: str) -> str:
         return f"int(({piece}) * n DIV {_PIECES})"

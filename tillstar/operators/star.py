@@ -40,19 +40,15 @@ def fact_rows(events: DataFrame, *keep: str, table: StarTable = FACT) -> DataFra
 
 def refused_rows(events: DataFrame, dimensions: Iterable[StarTable] = DIMENSIONS) -> DataFrame:
     """One row per event and dimension that refuses it, with the refused values as JSON."""
-    findings = [
-        F.when(
-            ~accepts(dimension),
-            F.struct(
-                F.lit(dimension.name).alias("table_name"),
-                refusal(dimension).alias("reason"),
-                F.expr(f"to_json(struct({', '.join(_from_fields(dimension))})) AS row_json"),
-            ),
+    return union_all(
+        events.where(~accepts(dimension)).select(
+            "seq",
+            F.lit(dimension.name).alias("table_name"),
+            refusal(dimension).alias("reason"),
+            F.expr(f"to_json(struct({', '.join(_from_fields(dimension))})) AS row_json"),
         )
         for dimension in dimensions
-    ]
-    found = events.select("seq", F.explode(F.array(*findings)).alias("finding"))
-    return found.where("finding IS NOT NULL").select("seq", "finding.*")
+    )
 
 
 def stacked(read: TableReader, tables: Iterable[StarTable] = STAR) -> DataFrame:
@@ -76,16 +72,3 @@ def row_count(rows: DataFrame) -> DataFrame:
 def row_counts(read: TableReader, tables: Iterable[StarTable] = (FACT, *DIMENSIONS)) -> DataFrame:
     """The load report: `table_name` and `row_count` of each table."""
     return union_all(row_count(read(table)).select(F.lit(table.name).alias("table_name"), "*") for table in tables)
-
-
-def dimension_keys(events: DataFrame, *keep: str) -> DataFrame:
-    """One row per event and dimension: `table_name`, the key as `key_text`, and whether it is `accepted`."""
-    entries = [
-        F.struct(
-            F.lit(dimension.name).alias("table_name"),
-            F.col(dimension.key.field).cast("string").alias("key_text"),
-            accepts(dimension).alias("accepted"),
-        )
-        for dimension in DIMENSIONS
-    ]
-    return events.select(*keep, F.inline(F.array(*entries)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.rules import refusal
-from tillstar.model import DIMENSIONS
+from tillstar.model import DIMENSIONS, EVENT_FIELDS
 from tillstar.operators.cells import type_cells
 from tillstar.operators.star import row_counts, stacked
 from tillstar.plans.ingest import restored_folder
@@ -12,7 +12,7 @@ from tillstar.plans.loading import UNUSED_FIELDS, load_events
 from tillstar.plans.publish import publish_folder
 from tillstar.runtime import cached, written
 from tillstar.sinks.loads import Load, StarTarget
-from tillstar.sinks.quarantine import Quarantine
+from tillstar.sinks.quarantine import BAD_RECORD, Quarantine
 from tillstar.sources.drop_folder import CsvScan, DropFolder
 from tillstar.sources.topic import Topic
 from tillstar.streaming.runner import drain
@@ -32,11 +32,9 @@ def full_run(folder: DropFolder, topic: Topic, target: StarTarget, quarantine: Q
 
 def backfill(scan: CsvScan, target: StarTarget, quarantine: Quarantine, load: Load) -> None:
     """Load the records straight into the star, parsing them once. The winners are those of the topic route."""
-    records = scan.records()
-    typed = type_cells(records.withColumn("as_read", F.struct("*")))
-    slim = typed.withColumn("as_read", F.expr("if(size(bad_cells) > 0, as_read, NULL)")).drop(*UNUSED_FIELDS)
-    with cached(slim) as checked:
-        quarantine.bad_records.append(checked.where("as_read IS NOT NULL").select("as_read.*", "bad_cells"), load)
+    typed = type_cells(scan.records([*EVENT_FIELDS, "record_text"])).drop(*UNUSED_FIELDS)
+    with cached(typed.withColumn("record_text", F.expr("if(size(bad_cells) > 0, record_text, NULL)"))) as checked:
+        quarantine.bad_records.append(checked.where("size(bad_cells) > 0").select(*BAD_RECORD), load)
         load_events(checked.where("size(bad_cells) = 0"), target, quarantine, load)
 
 

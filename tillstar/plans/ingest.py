@@ -26,7 +26,7 @@ def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every data file as an array of its cells, unbound to any header."""
-    return restored_folder(spark, data_dir).scan().cells().select("file_path", "record_no", "cells")
+    return restored_folder(spark, data_dir).scan().records(["cells"]).select("file_path", "record_no", "cells")
 
 
 def ingest_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,5 +36,4 @@ def ingest_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records as one table of the 50 fields, each file bound by its own header. Empty cells are null."""
-    records = restored_folder(spark, data_dir).scan().records()
-    return records.selectExpr("file_path", "record_no", *(f"nullif({name}, '') AS {name}" for name in EVENT_FIELDS))
+    return restored_folder(spark, data_dir).scan().records().selectExpr("file_path", "record_no", *EVENT_FIELDS)

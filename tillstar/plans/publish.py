@@ -17,7 +17,7 @@ from tillstar.plans.ingest import restored_folder
 from tillstar.runtime import spread
 from tillstar.sinks.loads import Load
 from tillstar.sinks.parquet_table import ParquetTable
-from tillstar.sinks.quarantine import Quarantine
+from tillstar.sinks.quarantine import BAD_RECORD, Quarantine
 from tillstar.sources.drop_folder import CsvScan, DropFolder, unpack
 from tillstar.sources.tables import read_table
 from tillstar.sources.topic import Topic
@@ -148,7 +148,7 @@ def _publish_events(spark: SparkSession, data_dir: str) -> Topic:
 
 def _set_bad_records_aside(scan: CsvScan, quarantine: Quarantine, first_seq: int) -> tuple[CsvScan, str]:
     """Write the bad records to an uncommitted quarantine folder, and plan the reading of the others."""
-    folder = quarantine.bad_records.write(bad_rows(scan.records()))
+    folder = quarantine.bad_records.write(bad_rows(scan.records([*NUMERIC_FIELDS, "record_text"])).select(*BAD_RECORD))
     return scan.without(quarantine.bad_records.read_folders([folder]), first_seq), folder
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import money_sum, unit_sum
 from tillstar.model import DIMENSIONS, FACT
-from tillstar.operators.star import dimension_keys, fact_rows
+from tillstar.operators.star import accepted_rows, fact_rows, union_all
 from tillstar.runtime import work_folder, written
 from tillstar.sinks.loads import Load
 from tillstar.sinks.parquet_table import ParquetTable
@@ -75,10 +75,16 @@ class DailySummary:
 
 def winning_events(events: DataFrame) -> DataFrame:
     """The whole events that win a key in some dimension, flagged per dimension. They rebuild all five."""
-    keys = dimension_keys(events, "seq").where("accepted")
-    winners = keys.groupBy("table_name", "key_text").agg(F.max("seq").alias("seq"))
-    flags = [F.expr(f"any(table_name = '{table}') AS {flag}") for table, flag in WIN_FLAGS.items()]
-    return events.join(winners.groupBy("seq").agg(*flags), "seq")
+    wins = union_all(
+        accepted_rows(events, dimension)
+        .groupBy(dimension.key.name)
+        .agg(F.max("seq").alias("seq"))
+        .selectExpr("seq", f"'{dimension.name}' AS table_name")
+        for dimension in DIMENSIONS
+    )
+    flags = wins.groupBy("seq").agg(*(F.expr(f"any(table_name = '{won}') AS {flag}") for won, flag in WIN_FLAGS.items()))
+    # Once written, the winners have a known size, and the wide events need no shuffle if it is small.
+    return events.join(written(flags, work_folder(events.sparkSession, "winners")), "seq")
 
 
 def fact_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

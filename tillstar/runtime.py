@@ -10,8 +10,8 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# A file of this size may be a single Parquet row group, which only one task can read.
-ROW_GROUP_BYTES = 128 << 20
+# Spark splits files no finer than 4 MiB, so below this size half of the cores get nothing to read.
+SMALL_INPUT_BYTES_PER_CORE = 2 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -94,6 +94,5 @@ def spread(rows: DataFrame, by: str = "seq") -> DataFrame:
 
     A large input already arrives in many partitions and is not shuffled.
     """
-    if estimated_bytes(rows) > ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if estimated_bytes(rows) > cores * SMALL_INPUT_BYTES_PER_CORE else rows.repartition(cores, by)

@@ -2,12 +2,17 @@
 
 from pyspark.sql import SparkSession
 
-from tillstar.model import EVENT_FIELDS, MESSAGE_SCHEMA, ddl
+from tillstar.model import MESSAGE_SCHEMA, ddl
 from tillstar.operators.cells import BAD_CELLS_TYPE
 from tillstar.sinks.parquet_table import ParquetTable
-from tillstar.sources.drop_folder import ORIGIN_SCHEMA
 
-BAD_RECORDS_SCHEMA = f"{ORIGIN_SCHEMA}, {ddl(dict.fromkeys(EVENT_FIELDS, 'string'))}, bad_cells {BAD_CELLS_TYPE}"
+BAD_RECORD = {
+    "file_path": "string",
+    "record_no": "bigint",
+    "range_no": "bigint",
+    "record_text": "string",
+    "bad_cells": BAD_CELLS_TYPE,
+}
 DEAD_LETTERS_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, field_name string"
 REFUSED_ROWS_SCHEMA = "seq bigint, table_name string, reason string, row_json string"
 
@@ -16,6 +21,6 @@ class Quarantine:
     """Three tables: CSV records with a bad number, undecodable messages, and rows a dimension refused."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.bad_records = ParquetTable(spark, f"{path}/bad_records", BAD_RECORDS_SCHEMA)
+        self.bad_records = ParquetTable(spark, f"{path}/bad_records", ddl(BAD_RECORD))
         self.dead_letters = ParquetTable(spark, f"{path}/dead_letters", DEAD_LETTERS_SCHEMA)
         self.refused_rows = ParquetTable(spark, f"{path}/refused_rows", REFUSED_ROWS_SCHEMA)

@@ -5,17 +5,22 @@ import io
 import re
 import sys
 import uuid
-from collections.abc import Iterator
-from itertools import islice, zip_longest
+from collections.abc import Iterable, Iterator
+from itertools import chain, count, groupby, islice, tee
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 # Tasks receive this module with the job, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BATCH_RECORDS = 4096
+BATCH_RECORDS = 2048
+# Columns that hold a record whole: all its cells, or its text as the file has it.
+WHOLE_RECORD = {"cells": "array<string>", "record_text": "string"}
 _REST_OF_QUOTED = rb'[^"]*+(?:""[^"]*+)*+(?:"|\Z)'
 _QUOTED_CELL = re.compile(rb'"(?<![^,\r\n]")' + _REST_OF_QUOTED)
 _REST_OF_RECORD = re.compile(_REST_OF_QUOTED + rb"(?:" + _QUOTED_CELL.pattern + rb"|[^\r\n])*+")
@@ -45,35 +50,19 @@ def measure_range(system: FileSystem, path: str, start: int, end: int) -> dict:
     return {"header": None, "outside": _count_records(lines, offset), "inside": inside}
 
 
-def read_range(system: FileSystem, path: str, part: dict, fields: list[str] | None) -> Iterator[pa.RecordBatch]:
-    """Read the records of a planned range: the named fields, or with `None` all cells as an array."""
-    header = _header(system, path)
-    places = {name: place for place, name in enumerate(header)}
-    skipped = set(part["skipped"])
-    seq = part["first_seq"]
-    with system.open_input_file(path) as file:
-        rows = _rows(file, part["offset"])
-        if not part["offset"]:
-            next(rows, None)
-        numbered = enumerate(islice(filter(None, rows), part["records"]), part["first_record_no"])
-        wanted = (entry for entry in numbered if entry[0] not in skipped)
-        while batch := list(islice(wanted, BATCH_RECORDS)):
-            numbers, records = zip(*batch)
-            columns = {
-                "seq": pa.array(range(seq, seq + len(batch)), pa.int64()),
-                "range_no": pa.repeat(part["range_no"], len(batch)),
-                "file_path": pa.repeat(part["file_path"], len(batch)),
-                "record_no": pa.array(numbers, pa.int64()),
-                "cell_count": pa.array(map(len, records), pa.int32()),
-            }
-            if fields is None:
-                columns["cells"] = pa.array(records, pa.list_(pa.string()))
-            elif fields:
-                cells = dict(zip(range(len(header)), zip_longest(*records)))
-                absent = [None] * len(batch)
-                columns |= {name: pa.array(cells.get(places.get(name), absent), pa.string()) for name in fields}
-            seq += len(batch)
-            yield pa.record_batch(columns)
+def read_ranges(system: FileSystem, root: str, parts: Iterable[dict], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """Read the records of planned ranges: their origin, and `columns`, which are fields or `WHOLE_RECORD` ones."""
+    fields = [name for name in columns if name not in WHOLE_RECORD]
+    records = chain.from_iterable(_records(system, f"{root}/{part['file_path']}", part) for part in parts)
+    while batch := list(islice(records, BATCH_RECORDS)):
+        seqs, range_nos, paths, numbers, headers, rows, texts = zip(*batch)
+        origin = {"seq": seqs, "range_no": range_nos, "file_path": paths, "record_no": numbers}
+        origin["cell_count"] = pa.array(map(len, rows), pa.int32())
+        values = {"record_text": texts}
+        if fields or "cells" in columns:
+            values["cells"] = pa.array(rows, pa.list_(pa.string()))
+            values |= _bind(values["cells"], headers, fields)
+        yield pa.record_batch(origin | {name: values[name] for name in columns})
 
 
 def write_file(system: FileSystem, folder: str, drafts: str, name: str, text: str) -> None:
@@ -87,6 +76,30 @@ def write_file(system: FileSystem, folder: str, drafts: str, name: str, text: st
     system.move(draft, f"{folder}/{name}")
 
 
+def _records(system: FileSystem, path: str, part: dict) -> Iterator[tuple]:
+    header, skipped, seqs = _header(system, path), set(part["skipped"]), count(part["first_seq"])
+    with system.open_input_file(path) as file:
+        rows = _rows(file, part["offset"])
+        if not part["offset"]:
+            next(rows, None)
+        filled = islice(filter(itemgetter(0), rows), part["records"])
+        for number, (cells, text) in enumerate(filled, part["first_record_no"]):
+            if number not in skipped:
+                yield next(seqs), part["range_no"], part["file_path"], number, header, cells, text
+
+
+def _bind(cells: pa.ListArray, headers: Iterable[list[str]], fields: list[str]) -> dict[str, pa.Array]:
+    """Pick each field's cell from each record by its own header. Missing and empty cells are null."""
+    runs = [({name: place for place, name in enumerate(header)}, len(list(run))) for header, run in groupby(headers)]
+    places = np.repeat([[found.get(name, -1) for name in fields] for found, _ in runs], [size for _, size in runs], 0)
+    starts, ends = cells.offsets.to_numpy()[:-1], cells.offsets.to_numpy()[1:]
+    values = pc.if_else(pc.equal(cells.values, ""), None, cells.values)
+    return {
+        name: values.take(pa.array(starts + place, mask=(place < 0) | (starts + place >= ends)))
+        for name, place in zip(fields, places.T)
+    }
+
+
 def _count_records(lines: bytes, offset: int) -> dict:
     unquoted = _QUOTED_CELL.sub(b"q", lines + b"\n")
     records = sum(map(bool, unquoted.splitlines()))
@@ -95,11 +108,16 @@ def _count_records(lines: bytes, offset: int) -> dict:
 
 def _header(system: FileSystem, path: str) -> list[str]:
     with system.open_input_file(path) as file:
-        return next(_rows(file, 0), [])
+        return next((cells for cells, _ in _rows(file, 0)), [])
 
 
-def _rows(file: pa.NativeFile, offset: int) -> Iterator[list[str]]:
+def _rows(file: pa.NativeFile, offset: int) -> Iterator[tuple[list[str], str]]:
+    """The cells and the text of each row from the offset on."""
     csv.field_size_limit(2**31 - 1)
     file.seek(offset)
     buffered = io.BufferedReader(file, buffer_size=1 << 20)
-    return csv.reader(io.TextIOWrapper(buffered, "utf-8" if offset else "utf-8-sig", newline=""))
+    lines, same_lines = tee(io.TextIOWrapper(buffered, "utf-8" if offset else "utf-8-sig", newline=""))
+    reader, taken = csv.reader(lines), 0
+    for cells in reader:
+        yield cells, "".join(islice(same_lines, reader.line_num - taken))
+        taken = reader.line_num

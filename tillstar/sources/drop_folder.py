@@ -25,13 +25,13 @@ from tillstar.functions.file_names import file_order, is_data_file
 from tillstar.model import EVENT_FIELDS, ddl
 from tillstar.operators.ordered import with_running_totals
 from tillstar.runtime import checkpointed, compute, spread
-from tillstar.sources.csv_tasks import measure_range, read_range, write_file
+from tillstar.sources.csv_tasks import WHOLE_RECORD, measure_range, read_ranges, write_file
 
 RANGE_BYTES = 32 << 20
 SMALLEST_RANGE_BYTES = 1 << 20
 TASK_BYTES = 256 << 20
 
-ORIGIN_SCHEMA = "seq bigint, range_no bigint, file_path string, record_no bigint, cell_count int"
+ORIGIN = {"seq": "bigint", "range_no": "bigint", "file_path": "string", "record_no": "bigint", "cell_count": "int"}
 _COUNTED = pa.struct([("offset", pa.int64()), ("records", pa.int64()), ("ends_inside", pa.bool_())])
 _MEASURED = pa.schema(
     [
@@ -65,17 +65,19 @@ class CsvScan:
             F.max(F.when(kept > 0, F.col("first_seq") + kept - 1)).alias("last_seq"),
         )
 
-    def records(self, fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:
-        """One row per record: its origin and the fields as text, bound by the file's own header.
+    def records(self, columns: Iterable[str] = EVENT_FIELDS) -> DataFrame:
+        """One row per record: its origin and the named fields as text, bound by the file's own header.
 
-        Of a header name given twice the last counts. Missing cells and columns are null.
+        Of a header name given twice the last counts. Empty and missing cells are null. The names
+        `cells` and `record_text` give the whole record instead, as an array and as the file has it.
         """
-        fields = list(fields)
-        return self._read(fields, ddl(dict.fromkeys(fields, "string")))
+        system, root, columns = self.system, self.root, list(columns)
 
-    def cells(self) -> DataFrame:
-        """One row per record: its origin and all its `cells`, whatever the header says."""
-        return self._read(None, "cells array<string>")
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return read_ranges(system, root, (part for batch in batches for part in batch.to_pylist()), columns)
+
+        schema = ddl(ORIGIN | {name: WHOLE_RECORD.get(name, "string") for name in columns})
+        return self.ranges.where("records > 0").drop("header").mapInArrow(read, schema)
 
     def only(self, files: DataFrame) -> "CsvScan":
         """Read just the files with the given `file_path`s. Their records keep their `seq`."""
@@ -96,17 +98,6 @@ class CsvScan:
         numbered = counted.withColumn("first_seq", F.col("kept") - kept + first_seq).select(self.ranges.columns)
         return replace(self, ranges=numbered.repartition(self.tasks))
 
-    def _read(self, fields: list[str] | None, schema: str) -> DataFrame:
-        system, root = self.system, self.root
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in batch.to_pylist():
-                    yield from read_range(system, f"{root}/{part['file_path']}", part, fields)
-
-        filled = self.ranges.where("records > 0").drop("header")
-        return filled.mapInArrow(read, ", ".join(filter(None, [ORIGIN_SCHEMA, schema])))
-
 
 class DropFolder:
     """The files that lie in a folder and its subfolders at the moment this object is made."""

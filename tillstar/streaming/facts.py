@@ -1,6 +1,6 @@
 """Two ways to stream into a fact table: flushed by size or time, and without resent sales."""
 
-import time
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +28,12 @@ class FlushTimer:
     def __init__(self, rows: int = FLUSH_ROWS, seconds: float = FLUSH_SECONDS):
         self._rows = rows
         self._seconds = seconds
-        self._due = time.monotonic() + seconds
+        self._due = monotonic() + seconds
 
     def wait_for_flush(self, batch: DataFrame) -> None:
-        if time.monotonic() < self._due and batch.count() < self._rows:
-            time.sleep(max(0, self._due - time.monotonic()))
-        self._due = time.monotonic() + self._seconds
+        if monotonic() < self._due and batch.count() < self._rows:
+            sleep(max(0, self._due - monotonic()))
+        self._due = monotonic() + self._seconds
 
 
 def buffered_facts(events: DataFrame, path: str, rows: int = FLUSH_ROWS, seconds: float = FLUSH_SECONDS) -> TableStream:
