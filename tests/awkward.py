@@ -19,11 +19,13 @@ from tillstar.sources.tables import SCHEMAS, STORED_AS
 
 IDS = [1, 1, 1, 1, 2, 3, 4, 5, 0, -7, 2**63 - 1, -(2**63), None]
 NAMES = ["Acme", "Acme", "acme", "Acme ", " Acme", "", "Café", "Cafe\u0301", "🐈", None]
-DATES = ["1/31/2024", "02/01/2024", "2/2/2024", "2/29/2024", "3/1/2024", "2/30/2024", "1/1/0001", "12/31/9999", "", None]
+DATES = ["1/31/2024", "02/01/2024", "2/2/2024", "2/29/2024", "3/1/2024"]
+DATES += ["2/30/2024", "1/1/0001", "12/31/9999", "", None]
 DAYS = [date(2023, month, day) for month in (1, 6, 7, 10, 12) for day in (1, 28)] + [date(2022, 1, 2), date(1970, 1, 1)]
 NUMBER_TEXTS = ["007", " 3.9\t", "-3.9", "5.", ".5", "+1e1", "30E-1", "2.675", "\u00a0", ""]
 BAD_NUMBERS = ["nan", "1d", "0x1p3", "12,50", "1e30", "٣", "1 0"]
-PAYLOADS = [None, b"", b" ", b"{}", b"null", b"[{}]", b"{} {}", b'{"id": "1"}', b'{"id": 1.0}', b'{"a": NaN}', b"\xff{}"]
+PAYLOADS = [None, b"", b" ", b"{}", b"null", b"[{}]", b"{} {}"]
+PAYLOADS += [b'{"id": "1"}', b'{"id": 1.0}', b'{"a": NaN}', b"\xff{}"]
 LIMITS = {column.field: column.limit for table in DIMENSIONS for column in table.limited}
 CHOICES = {
     "sale_customer_id": IDS,
@@ -57,7 +59,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     texts = {name: _csv_text(draw) for name in names} | {"mock_data (5).csv": "", "mock_data (6).csv": "id\n"}
     texts |= {"mock_data (7).csv": texts["MOCK_DATA.csv"], "mock_data (8).csv": ""}
     stored_facts = [
-        dict(zip(FACT.names, (draw.choice([*DAYS, None]), *(_value(draw, column.field) for column in FACT.columns[1:]))))
+        {column.name: _value(draw, column.field) for column in FACT.columns} | {"sale_date": draw.choice([*DAYS, None])}
         for _ in range(900)
     ]
     result = {

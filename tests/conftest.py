@@ -14,7 +14,7 @@ from tillstar.workspace import Workspace
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    options = {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": False}
     session = session_builder("tests").master("local[*]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session

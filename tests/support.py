@@ -22,7 +22,8 @@ KEYS = {"sale_customer_id": 1, "sale_seller_id": 1, "sale_product_id": 1, "store
 
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     fields = to_arrow_schema(DataType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:

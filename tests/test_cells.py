@@ -36,7 +36,8 @@ def test_dates_must_be_whole_and_real(spark):
 @pytest.mark.parametrize(
     ("kind", "cases"),
     [
-        ("int", {"3.9": 3, "-3.9": -3, "1e3": 1000, " 007\t": 7, ".5": 0, "5.": 5, "2147483647.9": 2**31 - 1, " ": None}),
+        ("int", {"3.9": 3, "-3.9": -3, "1e3": 1000, " 007\t": 7, ".5": 0, "5.": 5, " ": None}),
+        ("int", {"2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31)}),
         ("int", dict.fromkeys(["abc", "nan", "inf", "1d", "0x1p3", "1_000", ".", "1e", "+", "\x001", "٣"], "syntax")),
         ("int", dict.fromkeys(["2147483648", "-2147483649", "1e30", "1e999999999999"], "range")),
         ("bigint", {str(2**63 - 1): 2**63 - 1, str(2**53 + 1): 2**53 + 1, str(2**63): "range", "1e-999999999": 0}),

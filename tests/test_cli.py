@@ -20,17 +20,18 @@ def command(spark, capsys):
     return run
 
 
-def test_publish_and_load_as_files_land(command, tmp_path):
+def test_later_files_continue_a_full_run(command, tmp_path):
     folder = write_files(tmp_path / "drop", {"mock_data (2).csv": HEADER + "1,1,1,a,b\n2,1,1,a,b\n"})
-    source, target = ["--topic", f"{tmp_path}/topic", "--state", f"{tmp_path}/state"], ["--target", f"{tmp_path}/star"]
-    command("publish", "--folder", folder, *source)
-    assert command("load", *source, *target)["fact_sales"] == 2
+    topic, target, state = ([f"--{name}", f"{tmp_path}/{name}"] for name in ("topic", "target", "state"))
+    assert command("run", "--folder", folder, *topic, *target, *state)["fact_sales"] == 2
     write_files(tmp_path / "drop", {"mock_data (1).csv": HEADER + "2,1,1,a,b\n"})
-    command("publish", "--folder", folder, *source)
-    counts = command("load", *source, *target)
+    command("publish", "--folder", folder, *topic, *state)
+    counts = command("load", *topic, *target, *state)
     assert (counts["fact_sales"], counts["dim_customer"], len(counts)) == (3, 2, 6)
-    command("reset", *target)
+    assert command("load", "--replay", *topic, *target, *state) == counts | {"fact_sales": 6}
+    command("reset", *target, *state)
     assert set(command("report", *target).values()) == {0}
+    assert command("load", *topic, *target, *state) == counts
 
 
 def test_a_full_run_replaces_what_a_database_held(spark, command, tmp_path):

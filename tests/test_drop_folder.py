@@ -51,8 +51,8 @@ def test_records_are_numbered_across_ranges_and_files(spark, tmp_path):
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     text = "id,store_name\n" + "".join(f'{number},"two\nlines"\n' for number in range(1, 5001))
     records = DropFolder(spark, write_files(tmp_path, {"mock_data.csv": text}), 1000).scan().records(["id"])
-    summary = records.withColumn("task", F.spark_partition_id()).selectExpr("count_if(id = seq)", "count(DISTINCT task)")
-    in_place, tasks = summary.first()
+    placed = records.withColumn("task", F.spark_partition_id())
+    in_place, tasks = placed.selectExpr("count_if(id = seq)", "count(DISTINCT task)").first()
     assert in_place == 5000
     assert tasks >= min(4, spark.sparkContext.defaultParallelism)
 

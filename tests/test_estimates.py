@@ -58,7 +58,8 @@ def test_hot_keys(spark, data_dir):
     result = rows_of(estimates.approx_hot_keys(spark, data_dir))
     for dimension in DIMENSIONS:
         key = dimension.key.field
-        counts = dict(query(data_dir, f"SELECT {key}::VARCHAR, count(*) FROM sale_events WHERE {key} NOTNULL GROUP BY 1"))
+        exact = f"SELECT {key}::VARCHAR, count(*) FROM sale_events WHERE {key} NOTNULL GROUP BY 1"
+        counts = dict(query(data_dir, exact))
         slack, best = 0.001 * sum(counts.values()), sorted(counts.values(), reverse=True)[:10]
         places, keys, estimated = zip(*(row[1:] for row in result if row[0] == dimension.name))
         assert list(places) == list(range(1, len(set(keys)) + 1))

@@ -58,7 +58,7 @@ def test_return_scores_rank_well_and_ignore_later_facts(spark, large_dir):
 
 def test_recommendations_beat_the_best_sellers(spark, large_dir):
     bought, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
-    purchases = "SELECT customer_id, product_id, sale_date FROM stored_facts WHERE COLUMNS('customer|product|date') NOTNULL"
+    purchases = "FROM (SELECT customer_id, product_id, sale_date FROM stored_facts) WHERE COLUMNS(*) NOTNULL"
     for customer, product, day in query(large_dir, purchases):
         (bought if day < AUTUMN else later)[customer].add(product)
     for customer, *offer in rows_of(product_recommendations(spark, large_dir)):
@@ -77,7 +77,8 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
 
 
 def test_customers_are_offered_all_that_remains_of_a_small_range(spark, as_if_large):
-    rows = [(SPRING, 2**40, product) for product in (1, 2, 2, -(2**40))] + [(SPRING, 7, 1), (AUTUMN, 7, 2), (None, 8, 9)]
+    rows = [(SPRING, 2**40, product) for product in (1, 2, 2, -(2**40))]
+    rows += [(SPRING, 7, 1), (AUTUMN, 7, 2), (None, 8, 9)]
     assert rows_of(recommend(facts(spark, rows), AUTUMN), "customer_id", "product_id") == [(7, -(2**40)), (7, 2)]
 
 
@@ -116,7 +117,13 @@ def test_categories_come_only_from_training_products(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [customer_segments, repeat_purchase_scores, product_recommendations, category_demand_forecast, product_category_fill],
+    [
+        customer_segments,
+        repeat_purchase_scores,
+        product_recommendations,
+        category_demand_forecast,
+        product_category_fill,
+    ],
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

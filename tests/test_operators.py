@@ -34,7 +34,7 @@ def test_the_last_row_wins_whole(spark):
 
 
 def test_previous_rows_equal_a_plain_window(skewed):
-    plain = skewed.withColumn("previous", F.lag(F.struct("seq", "amount")).over(Window.partitionBy("key").orderBy("seq")))
+    plain = skewed.select("*", F.lag(F.struct("seq", "amount")).over(Window.partitionBy("key").orderBy("seq")))
     assert rows_of(with_previous(skewed, ["key"], ["seq"])) == rows_of(plain)
 
 
@@ -97,7 +97,8 @@ def test_similar_texts_miss_no_pair(spark):
 
 def test_pagerank_solves_its_equation_on_a_slowly_mixing_graph(spark):
     weights = np.zeros((12, 12))
-    for first, second, weight in [*((node, node + 1, node + 1) for node in range(7)), (8, 9, 1), (8, 10, 50), (8, 11, 1)]:
+    path, star = [(node, node + 1, node + 1) for node in range(7)], [(8, 9, 1), (8, 10, 50), (8, 11, 1)]
+    for first, second, weight in path + star:
         weights[first, second] = weights[second, first] = weight
     links = [(int(node), int(other), int(weights[node, other])) for node, other in np.argwhere(weights)]
     exact = np.linalg.solve(np.eye(12) - 0.85 * weights / weights.sum(axis=0), np.full(12, 0.15 / 12))

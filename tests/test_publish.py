@@ -13,7 +13,9 @@ from tillstar.sources.topic import FolderTopic
 from tillstar.streaming.runner import appending_to, drain
 
 FILES = {"mock_data (2).csv": "id,customer_age\n1,1\n2,2\n3,old\n4,4\n", "mock_data (10).csv": "id\n5\n"}
-RECORD_SCHEMA = "partition int, offset bigint, timestamp timestamp, value binary, headers array<struct<key string, value binary>>"
+RECORD_SCHEMA = (
+    "partition int, offset bigint, timestamp timestamp, value binary, headers array<struct<key string, value binary>>"
+)
 
 
 def published_ids(topic) -> list[tuple]:
@@ -22,8 +24,9 @@ def published_ids(topic) -> list[tuple]:
 
 def test_bad_records_are_set_aside_without_leaving_gaps(spark, work, tmp_path):
     folder = DropFolder(spark, write_files(tmp_path, FILES), range_bytes=7)
-    assert publish_folder(folder, work.topic, work.quarantine, first_seq=11) == 4
-    assert published_ids(work.topic) == [(11, 1), (12, 2), (13, 4), (14, 5)]
+    work.topic.publish(messages(spark, [b'{"id": 0}'], first_seq=10), "earlier")
+    assert publish_folder(folder, work.topic, work.quarantine) == 4
+    assert published_ids(work.topic) == [(10, 0), (11, 1), (12, 2), (13, 4), (14, 5)]
     assert rows_of(work.quarantine.bad_records.read(), "file_path", "record_no", "record_text", "bad_cells") == [
         ("mock_data (2).csv", 3, "3,old\n", [("customer_age", "old", "syntax")])
     ]

@@ -83,6 +83,15 @@ def test_small_folders_are_merged_without_disturbing_readers(spark, work, monkey
     assert rows_of(early) == [(0,)]
 
 
+def test_compaction_keeps_the_rows_and_names_the_folders_it_left(spark, work):
+    for batch in (sellers(spark, (2, 1, None, "ES")), sellers(spark, (1, 1, None, "FR"))):
+        load_events(batch, work.star, work.quarantine, Load.new(), (SELLER,))
+    before = work.star.table(SELLER).folders()
+    work.star.compact()
+    assert rows_of(work.star.read(SELLER), "seller_id", "seller_country") == [(1, "ES")]
+    assert [path.partition("dim_seller/")[2] for path in work.star.unused_folders()] == sorted(before)
+
+
 def test_rows_that_a_retried_task_inserts_twice_arrive_once(spark, work):
     class RetryingDatabase(Database):
         def insert(self, table, rows):

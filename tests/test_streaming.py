@@ -29,7 +29,8 @@ JOBS = {
 @pytest.mark.usefixtures("as_if_large", "far_from_utc")
 @pytest.mark.parametrize("make", JOBS, ids=lambda make: make.__name__)
 def test_a_crash_after_a_commit_changes_nothing(spark, work, awkward_dir, monkeypatch, make):
-    deliveries = Deliveries(read_table(spark, awkward_dir, "sale_events"), work.path("in"), 3, make is alerts.price_jumps)
+    sales = read_table(spark, awkward_dir, "sale_events")
+    deliveries = Deliveries(sales, work.path("in"), 3, in_order=make is alerts.price_jumps)
     stored = [partial(read_stored, spark, awkward_dir)] if make is alerts.new_keys else []
     job = make(deliveries.topic.stream(), *stored, work.path("job"))
     commit = ParquetTable.commit

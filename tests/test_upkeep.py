@@ -41,8 +41,8 @@ def test_compacted_events_rebuild_the_dimensions_and_shrink_no_further(spark, aw
 def test_a_name_keeps_its_key_in_later_loads(spark, work):
     sales = KeyedSales(spark, work.path("sales"))
     sales.load(events(spark, {"store_name": "M", "store_city": "Old"}), Load("first"))
-    later = [{"seq": 2, "store_name": "A"}, {"seq": 3, "store_name": "M", "store_city": "New"}, {"seq": 4, "store_name": None}]
-    sales.load(events(spark, *later), Load("second"))
+    later = [{"seq": 2, "store_name": "A"}, {"seq": 3, "store_name": "M", "store_city": "New"}]
+    sales.load(events(spark, *later, {"seq": 4, "store_name": None}), Load("second"))
     assert rows_of(sales.read(), "seq", "store_key", "store_name", "store_city") == [
         (1, 1, "M", "New"),
         (2, 2, "A", None),
@@ -105,6 +105,7 @@ def test_widening_the_stored_star_keeps_every_row(spark, small_dir):
     assert_matches(columns.select("table_name", "row_count").distinct(), small_dir, counts)
     coupons = f"""
         WITH {DECODED_TOPIC}
-        SELECT 'fact_sales' AS table_name, count(body ->> 'coupon_code') AS filled_rows FROM messages WHERE reason IS NULL"""
+        SELECT 'fact_sales' AS table_name, count(body ->> 'coupon_code') AS filled_rows
+        FROM messages WHERE reason IS NULL"""
     added = columns.where("added AND column_name = 'coupon_code'")
     assert_matches(added.select("table_name", "filled_rows"), small_dir, coupons)

@@ -1,6 +1,15 @@
 """What the audits must return, in DuckDB's SQL over the input tables."""
 
-from tillstar.functions.expected_sql import DECODED_TOPIC, PARSED_FOLDER, accepted, cleaned, day, loaded, too_long, union
+from tillstar.functions.expected_sql import (
+    DECODED_TOPIC,
+    PARSED_FOLDER,
+    accepted,
+    cleaned,
+    day,
+    loaded,
+    too_long,
+    union,
+)
 from tillstar.model import DIMENSIONS, EVENT_FIELDS, ID_DIMENSIONS, STAR, StarTable
 from tillstar.sources.tables import STORED_AS
 
@@ -112,4 +121,5 @@ PRICE_OUTLIERS = """
     medians AS (
         SELECT product_id, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS median_price
         FROM priced GROUP BY product_id)
-    FROM priced JOIN medians USING (product_id) WHERE unit_price > 10 * median_price OR median_price > 10 * unit_price"""
+    FROM priced JOIN medians USING (product_id)
+    WHERE unit_price > 10 * median_price OR median_price > 10 * unit_price"""

@@ -8,8 +8,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.files import Folder
 from tillstar.operators.star import row_counts
-from tillstar.plans.csv_load import backfill, full_run, load_whole_files
+from tillstar.plans.csv_load import backfill, load_whole_files
 from tillstar.plans.publish import IncrementalPublisher, publish_strictly
 from tillstar.plans.strict_load import load_strictly
 from tillstar.session import session_builder
@@ -36,24 +37,26 @@ OPTIONS = {
     "--group": dict(help="the Kafka consumer group"),
     "--max-batch": dict(type=int, metavar="MESSAGES", help="the most Kafka messages in one micro-batch"),
     "--redelivery-window": dict(metavar="INTERVAL", help="drop Kafka messages whose seq repeats within, say, '1 hour'"),
-    "--strict": dict(action="store_true", help="stop at the first fault instead of setting it aside"),
+    "--strict": dict(action="store_true", help="take all input from its start, and stop at the first fault"),
     "--follow": dict(type=float, metavar="SECONDS", help="keep running, and look for messages this often"),
-    "--launch": dict(default="main", help="the name of the saved progress; a new name replays the topic"),
+    "--replay": dict(action="store_true", help="read the topic from its start again, which appends its facts again"),
     "--load": dict(help="a name for this load, which makes running it again harmless"),
     "--whole-files": dict(action="store_true", help="load a file only if none of its records has a fault"),
     "name": dict(help="the job's function, such as reports.sales.sales_cube"),
     "--data-dir": dict(required=True, help="the folder of input tables"),
     "--output": dict(help="a new folder to write the result to, instead of showing its first rows"),
 }
+_LAUNCH = "progress/launch-{}"
 _TARGET = ["--target", "--user", "--schema"]
 _TOPIC = ["--topic", "--group", "--max-batch", "--redelivery-window"]
 COMMANDS = {
     "run": ["--folder", *_TOPIC, *_TARGET, "--state"],
     "publish": ["--folder", *_TOPIC, "--state", "--strict"],
-    "load": [*_TOPIC, *_TARGET, "--state", "--strict", "--follow", "--launch"],
+    "load": [*_TOPIC, *_TARGET, "--state", "--strict", "--follow", "--replay"],
     "backfill": ["--folder", *_TARGET, "--state", "--load", "--whole-files"],
     "report": _TARGET,
-    "reset": _TARGET,
+    "reset": [*_TARGET, "--state"],
+    "compact": ["--target"],
     "job": ["name", "--data-dir", "--output"],
 }
 
@@ -67,7 +70,14 @@ class Commands:
 
     def run(self) -> None:
         """Start afresh: publish the folder, stream the topic into the star, and count its rows."""
-        _show(full_run(self._folder, self._topic, self._target, self._quarantine))
+        folder = self._folder
+        self._topic.clear()
+        self._publisher.ledger.clear()
+        self._quarantine.clear()
+        self.reset()
+        self._publisher.run(folder)
+        drain(self._topic.stream(), message_loader(self._target, self._quarantine), self._progress())
+        self.report()
 
     def publish(self) -> bool:
         """Send the records of the files that have not been published yet."""
@@ -75,19 +85,18 @@ class Commands:
             outcome = publish_strictly(self._folder, self._topic)
             print(outcome)
             return outcome.stop_file is not None
-        publisher = IncrementalPublisher(self._spark, f"{self._options.state}/ledger", self._topic, self._quarantine)
-        print(f"Sent {publisher.run(self._folder)} messages.")
+        print(f"Sent {self._publisher.run(self._folder)} messages.")
         return False
 
     def load(self) -> bool:
-        """Stream the topic into the star, from where this launch last stopped."""
+        """Stream the topic into the star, from where the last load stopped."""
         self._target.create()
+        progress = self._progress(anew=self._options.replay)
         if self._options.strict:
-            outcomes = load_strictly(self._topic.read(), self._target, Load(f"strict-{self._options.launch}"))
+            outcomes = load_strictly(self._topic.read(), self._target, Load.new())
             _show(outcomes)
             return not outcomes.where("stop_seq IS NOT NULL").isEmpty()
         write = message_loader(self._target, self._quarantine)
-        progress = f"{self._options.state}/progress/{self._options.launch}"
         if self._options.follow is None:
             drain(self._topic.stream(), write, progress)
         else:
@@ -112,8 +121,15 @@ class Commands:
         _show(row_counts(self._target.read))
 
     def reset(self) -> None:
-        """Empty the six tables."""
+        """Empty the six tables, so that the next load begins at the start of the topic."""
         self._target.reset()
+        self._progress(anew=True)
+
+    def compact(self) -> None:
+        """Rewrite the dimensions of a Parquet star, and list the folders that it no longer uses."""
+        star = ParquetStar(self._spark, self._options.target)
+        star.compact()
+        print(*star.unused_folders(), sep="\n")
 
     def job(self) -> None:
         """Run one job of the library over a folder of input tables."""
@@ -123,6 +139,17 @@ class Commands:
         else:
             _show(result)
 
+    def _progress(self, anew: bool = False) -> str:
+        """The checkpoint of the present launch of the streaming load, or of a new launch."""
+        state = Folder(self._spark, self._options.state)
+        launch = _LAUNCH.format(max(1, state.last_number(_LAUNCH) + anew))
+        state.create(launch)
+        return f"{state.path}/{launch}"
+
+    @cached_property
+    def _publisher(self) -> IncrementalPublisher:
+        return IncrementalPublisher(self._spark, f"{self._options.state}/ledger", self._topic, self._quarantine)
+
     @cached_property
     def _folder(self) -> DropFolder:
         return DropFolder(self._spark, self._options.folder)

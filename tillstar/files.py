@@ -24,6 +24,11 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._child(name))
 
+    def names(self, subfolder: str) -> list[str]:
+        """The entries of a subfolder; none if it does not exist."""
+        entries = self._system.listStatus(self._child(subfolder)) if self.exists(subfolder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def last_number(self, pattern: str) -> int:
         """The last of the entries `pattern.format(1)`, `pattern.format(2)` and so on; 0 if there is none.
 

@@ -67,7 +67,9 @@ def loaded(table: StarTable, events: str = "sale_events", onto_stored: bool = Fa
 
 
 def star_rows(events: str, onto_stored: bool = False) -> str:
-    return union(STAR, lambda table: f"SELECT '{table.name}' AS table_name, * FROM ({loaded(table, events, onto_stored)})")
+    return union(
+        STAR, lambda table: f"SELECT '{table.name}' AS table_name, * FROM ({loaded(table, events, onto_stored)})"
+    )
 
 
 def star_counts(events: str) -> str:
@@ -84,7 +86,8 @@ def _json_value(name: str) -> str:
 def _bad_json_field(name: str) -> str:
     spellings = "'BIGINT', 'UBIGINT'" + (", 'DOUBLE'" if EVENT_FIELDS[name].startswith("decimal") else "")
     spelling = f"json_type(body, '{name}')"
-    return f"WHEN {spelling} != 'NULL' AND ({spelling} NOT IN ({spellings}) OR {_json_value(name)} IS NULL) THEN '{name}'"
+    unfit = f"{spelling} NOT IN ({spellings}) OR {_json_value(name)} IS NULL"
+    return f"WHEN {spelling} != 'NULL' AND ({unfit}) THEN '{name}'"
 
 
 def _bad_cell(name: str) -> str:

@@ -65,8 +65,10 @@ def return_scores(facts: DataFrame, as_of: date, months: int = 3) -> DataFrame:
         probability = F.lit((returned + 1) / (examples + 2))
     else:
         model = LogisticRegression(regParam=0.01, maxIter=30).fit(past)
-        terms = (F.col("figures")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
-        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+        # Rounding removes the noise that the order of summation leaves in the fit, so reruns agree exactly.
+        intercept, *weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients.toArray()))
+        log_odds = intercept + sum(F.col("figures")[place] * weight for place, weight in enumerate(weights))
+        probability = 1 / (1 + F.exp(-log_odds))
     return present.select("customer_id", "bought_again", probability.alias("probability"))
 
 

@@ -18,10 +18,11 @@ IDENTITY_GROUPS = f"""
 NEAR_DUPLICATES = f"""
     WITH named AS (
         SELECT *, string_split(translate(customer_first_name || ' ' || customer_last_name, {_TO_LOWER}), '') AS letters
-        FROM stored_customers WHERE customer_first_name IS NOT NULL AND customer_last_name IS NOT NULL)
+        FROM stored_customers WHERE customer_first_name IS NOT NULL AND customer_last_name IS NOT NULL),
+    pairs AS (
+        SELECT a, b, list_distinct(a.letters || b.letters) AS alphabet
+        FROM named a JOIN named b USING (customer_country, customer_postal_code) WHERE a.customer_id < b.customer_id)
     SELECT a.customer_id AS customer_a, b.customer_id AS customer_b, levenshtein(
-        array_to_string([chr(list_position(list_sort(list_distinct(a.letters || b.letters)), x)) FOR x IN a.letters], ''),
-        array_to_string([chr(list_position(list_sort(list_distinct(a.letters || b.letters)), x)) FOR x IN b.letters], '')
-    )::INT AS edits
-    FROM named a JOIN named b USING (customer_country, customer_postal_code)
-    WHERE a.customer_id < b.customer_id AND edits <= 2"""
+        array_to_string([chr(list_position(alphabet, letter)) FOR letter IN a.letters], ''),
+        array_to_string([chr(list_position(alphabet, letter)) FOR letter IN b.letters], ''))::INT AS edits
+    FROM pairs WHERE edits <= 2"""

@@ -85,5 +85,5 @@ def _filled(names: list[str]) -> Column:
     return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in names))
 
 
-def _best(names: list[str], *preference: str) -> Column:
-    return F.max(F.struct(_filled(names).alias("filled"), *preference, *names))
+def _best(names: list[str], *tie_breakers: str) -> Column:
+    return F.max(F.struct(_filled(names).alias("filled"), *tie_breakers, *names))

@@ -51,17 +51,16 @@ def refused_rows(events: DataFrame, dimensions: Iterable[StarTable] = DIMENSIONS
     )
 
 
-def stacked(read: TableReader, tables: Iterable[StarTable] = STAR) -> DataFrame:
+def stacked(read: TableReader, tables: tuple[StarTable, ...] = STAR) -> DataFrame:
     """Every row of every table: `table_name`, that table's columns, and null in all the others."""
-    tables = list(tables)
     types = {column.name: column.type for table in tables for column in table.columns}
-    return union_all(
-        read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            *(f"`{name}`" if name in table.names else f"cast(NULL AS {kind}) AS `{name}`" for name, kind in types.items()),
-        )
-        for table in tables
-    )
+    nulls = {name: f"cast(NULL AS {kind}) AS `{name}`" for name, kind in types.items()}
+
+    def padded(table: StarTable) -> DataFrame:
+        columns = nulls | {name: f"`{name}`" for name in table.names}
+        return read(table).selectExpr(f"'{table.name}' AS table_name", *columns.values())
+
+    return union_all(map(padded, tables))
 
 
 def row_count(rows: DataFrame) -> DataFrame:

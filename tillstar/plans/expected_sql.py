@@ -36,7 +36,7 @@ from tillstar.sources.tables import STORED_AS
 
 def _typed_staged_rows(fields: dict[str, str]) -> str:
     values = each(fields, lambda name: f"{typed(f'c.{name}', fields[name])} AS {name}")
-    bad = each(fields, lambda name: f"(c.{name} IS NOT NULL AND {typed(f'c.{name}', fields[name])} IS NULL)::INT", " + ")
+    bad = each(fields, lambda name: f"(c.{name} NOTNULL AND {typed(f'c.{name}', fields[name])} ISNULL)::INT", " + ")
     return f"SELECT seq, {values}, {bad} AS bad_cells FROM ({CLEANED_ROWS}) c"
 
 
@@ -74,7 +74,8 @@ TYPED_INTEGERS = _typed_staged_rows(INTEGER_FIELDS)
 TYPED_DECIMALS = _typed_staged_rows(DECIMAL_FIELDS)
 BAD_NUMBER_CELLS = union(NUMERIC_FIELDS, _bad_cells)
 PARSED_DATES = f"""
-    SELECT *, CASE WHEN date_text IS NULL THEN 'missing' WHEN sale_date IS NULL THEN 'invalid' ELSE 'valid' END AS status
+    SELECT *,
+        CASE WHEN date_text IS NULL THEN 'missing' WHEN sale_date IS NULL THEN 'invalid' ELSE 'valid' END AS status
     FROM (SELECT seq, sale_date AS date_text, {day()} AS sale_date FROM sale_events)"""
 DECODED_EVENTS = f"WITH {DECODED_TOPIC} FROM sound"
 
@@ -188,7 +189,8 @@ DAILY_SUMMARY = f"""
         CASE count(seq) WHEN 0 THEN 'kept' WHEN count(*) THEN 'inserted' ELSE 'updated' END AS change_type
     FROM {_OLD_AND_NEW_FACTS} GROUP BY ALL"""
 _WINS = union(
-    DIMENSIONS, lambda table: f"SELECT '{table.name}' AS won, max(seq) AS seq FROM ({accepted(table)}) GROUP BY {table.key.name}"
+    DIMENSIONS,
+    lambda table: f"SELECT '{table.name}' AS won, max(seq) AS seq FROM ({accepted(table)}) GROUP BY {table.key.name}",
 )
 WINNING_EVENTS = f"""
     SELECT seq, {each(DIMENSIONS, lambda table: f"bool_or(won = '{table.name}') AS wins_{table.name[4:]}")}

@@ -52,7 +52,8 @@ def load_messages(
     """Decode the messages once, load their events, and keep the undecodable ones as dead letters."""
     with inspected_once(messages, fields) as inspected:
         letters = partial(quarantine.dead_letters.stage, dead_letters(inspected), load)
-        write_together(messages.sparkSession, [letters, *_stagings(sound_events(inspected), target, quarantine, load, tables)])
+        stagings = _stagings(sound_events(inspected), target, quarantine, load, tables)
+        write_together(messages.sparkSession, [letters, *stagings])
 
 
 def inspected_once(messages: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> AbstractContextManager[DataFrame]:
@@ -70,7 +71,7 @@ def load_stored(spark: SparkSession, data_dir: str, target: StarTarget, tables:
     """Fill the target with what earlier loads stored. Such rows have no `seq`, so any event replaces them."""
 
     def stage(table: StarTable) -> Commit:
-        return target.stage(table, read_stored(spark, data_dir, table).selectExpr("*", "cast(NULL AS bigint) AS seq"), STORED)
+        return target.stage(table, read_stored(spark, data_dir, table).selectExpr("*", "bigint(NULL) AS seq"), STORED)
 
     target.create()
     write_together(spark, [partial(stage, table) for table in tables])

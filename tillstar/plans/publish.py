@@ -4,7 +4,7 @@ A folder is read twice, once to find the bad numbers and once to send. That keep
 the task that parsed it: messages are numbered without gaps, yet nothing large is cached or shuffled.
 """
 
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,25 +38,25 @@ class StrictOutcome:
     stop_field: str | None = None
 
 
-def publish_folder(folder: DropFolder, topic: Topic, quarantine: Quarantine, first_seq: int = 1) -> int:
-    """Send every record in order, numbered from `first_seq`, and return how many were sent.
+def publish_folder(folder: DropFolder, topic: Topic, quarantine: Quarantine) -> int:
+    """Send every record in order, after whatever the topic holds, and return how many were sent.
 
     Records with a bad number go to the quarantine instead.
     """
     load = Load.new()
-    good, set_aside = _set_bad_records_aside(folder.scan(), quarantine, first_seq)
+    good, set_aside = _set_bad_records_aside(folder.scan(), quarantine)
     quarantine.bad_records.commit(load, add=[set_aside])
-    return _send(good, topic, load.writer)
+    return _send(good.numbered_after(_last_seq(topic)), topic, load.writer)
 
 
 def publish_strictly(folder: DropFolder, topic: Topic) -> StrictOutcome:
     """Send the records in order up to the first one with a bad number, and nothing from there on."""
-    scan, name = folder.scan(), Load.new().writer
+    scan = folder.scan()
     first = F.min(F.struct("seq", "file_path", "record_no", F.col("bad_cells")[0]["field_name"]))
     stop = bad_rows(scan.records(NUMERIC_FIELDS)).agg(first).first()[0]
-    if stop is None:
-        return StrictOutcome(_send(scan, topic, name))
-    return StrictOutcome(_send(scan.before(stop.seq), topic, name), *stop[1:])
+    good = scan.before(stop.seq) if stop else scan
+    sent = _send(good.numbered_after(_last_seq(topic)), topic, Load.new().writer)
+    return StrictOutcome(sent, *stop[1:]) if stop else StrictOutcome(sent)
 
 
 class IncrementalPublisher:
@@ -89,11 +89,10 @@ class IncrementalPublisher:
             self.ledger.commit(planned)
         else:
             earlier = ledger.where(F.col("run_no") < run_no).agg(F.sum("sent")).first()[0] or 0
-            good, set_aside = _set_bad_records_aside(folder.scan(files), self._quarantine, earlier + 1)
-            self.ledger.append(_ledger_rows(good, run_no), planned)
-            if not self._quarantine.bad_records.holds(planned):
-                self._quarantine.bad_records.commit(planned, add=[set_aside])
-            sent = _send(good, self._topic, f"run-{run_no}")
+            good, set_aside = _set_bad_records_aside(folder.scan(files), self._quarantine)
+            self.ledger.append(_ledger_rows(good.numbered_after(earlier), run_no), planned)
+            self._quarantine.bad_records.commit(planned, add=[set_aside])
+            sent = _send(good.numbered_after(earlier), self._topic, f"run-{run_no}")
         self.ledger.commit(Load("sent", run_no))
         return sent
 
@@ -107,9 +106,14 @@ def csv_to_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_publish_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the drop folder up to its first bad number, and report what was sent and where it stopped."""
-    outcome = publish_strictly(restored_folder(spark, data_dir), Workspace(spark, "strict-publish").topic)
-    report = "SELECT bigint(?) AS sent, string(?) AS stop_file, bigint(?) AS stop_record, string(?) AS stop_field"
-    return spark.sql(report, args=list(astuple(outcome)))
+    topic = Workspace(spark, "strict-publish").topic
+    outcome = publish_strictly(restored_folder(spark, data_dir), topic)
+    return topic.read().agg(
+        F.count("*").alias("sent"),
+        F.lit(outcome.stop_file).cast("string").alias("stop_file"),
+        F.lit(outcome.stop_record).cast("bigint").alias("stop_record"),
+        F.lit(outcome.stop_field).cast("string").alias("stop_field"),
+    )
 
 
 def csv_incremental_publish(
@@ -146,10 +150,14 @@ def _publish_events(spark: SparkSession, data_dir: str) -> Topic:
     return topic
 
 
-def _set_bad_records_aside(scan: CsvScan, quarantine: Quarantine, first_seq: int) -> tuple[CsvScan, str]:
+def _set_bad_records_aside(scan: CsvScan, quarantine: Quarantine) -> tuple[CsvScan, str]:
     """Write the bad records to an uncommitted quarantine folder, and plan the reading of the others."""
     folder = quarantine.bad_records.write(bad_rows(scan.records([*NUMERIC_FIELDS, "record_text"])).select(*BAD_RECORD))
-    return scan.without(quarantine.bad_records.read_folders([folder]), first_seq), folder
+    return scan.without(quarantine.bad_records.read_folders([folder])), folder
+
+
+def _last_seq(topic: Topic) -> int:
+    return topic.read().agg(F.max("seq")).first()[0] or 0
 
 
 def _send(scan: CsvScan, topic: Topic, name: str) -> int:

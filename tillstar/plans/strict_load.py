@@ -26,7 +26,8 @@ def load_strictly(messages: DataFrame, target: StarTarget, load: Load) -> DataFr
 
         def stage(table: StarTable) -> Commit:
             stop = stops[table.name]
-            return target.stage(table, table_rows(events.where(F.col("seq") < stop.seq) if stop else events, table), load)
+            taken = events.where(F.col("seq") < stop.seq) if stop else events
+            return target.stage(table, table_rows(taken, table), load)
 
         write_together(messages.sparkSession, [partial(stage, table) for table in STAR])
 
@@ -44,7 +45,8 @@ def load_strictly(messages: DataFrame, target: StarTarget, load: Load) -> DataFr
 
 def star_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the retained topic strictly into an empty star, and report where each table stopped."""
-    return load_strictly(read_table(spark, data_dir, "topic_messages"), Workspace(spark, "strict-load").star, Load.new())
+    star = Workspace(spark, "strict-load").star
+    return load_strictly(read_table(spark, data_dir, "topic_messages"), star, Load.new())
 
 
 def _first_stop(table: StarTable) -> Column:

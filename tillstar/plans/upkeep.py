@@ -82,9 +82,9 @@ def winning_events(events: DataFrame) -> DataFrame:
         .selectExpr("seq", f"'{dimension.name}' AS table_name")
         for dimension in DIMENSIONS
     )
-    flags = wins.groupBy("seq").agg(*(F.expr(f"any(table_name = '{won}') AS {flag}") for won, flag in WIN_FLAGS.items()))
+    flags = [F.expr(f"any(table_name = '{table}') AS {flag}") for table, flag in WIN_FLAGS.items()]
     # Once written, the winners have a known size, and the wide events need no shuffle if it is small.
-    return events.join(written(flags, work_folder(events.sparkSession, "winners")), "seq")
+    return events.join(written(wins.groupBy("seq").agg(*flags), work_folder(events.sparkSession, "winners")), "seq")
 
 
 def fact_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

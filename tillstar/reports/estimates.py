@@ -1,38 +1,39 @@
 """Estimates from sketches of bounded size, which spare the shuffle of every distinct value."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.model import DIMENSIONS, FACT
+from tillstar.operators.labels import with_every_label
 from tillstar.runtime import checkpointed, work_folder, written
 from tillstar.sources.tables import read_stored, read_table
 
 # 2^14 registers, at most 16 KiB, give distinct counts a standard error of 0.8%.
 HLL_BITS = 14
-# The rank of a quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# With a sketch of this size, the rank of a quantile is off by about 0.02% of all rows at most.
+QUANTILE_SIZE = 16_384
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # With this many counters, the count of a frequent key is off by under 0.05% of all rows.
 TRACKED_KEYS = 10_000
+# A large scan yields a sketch per task. They are first merged in this many lanes, not all by one task.
+MERGE_LANES = 512
 
 
 def dimension_sizes(events: DataFrame) -> DataFrame:
     """Per dimension: the events that have its key, and about how many different keys they have."""
-    sizes = [
-        F.struct(
-            F.lit(dimension.name).alias("table_name"),
-            F.count(dimension.key.field).alias("keyed_events"),
-            F.hll_sketch_estimate(_distinct_sketch(dimension.key.field)).alias("approx_keys"),
-        )
-        for dimension in DIMENSIONS
-    ]
-    return events.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
+    keyed = _in_lanes(_keys(events), "table_name")
+    lanes = keyed.agg(F.count("*").alias("events"), _distinct("key_text").alias("keys"))
+    tables = with_every_label(lanes, "table_name", [dimension.name for dimension in DIMENSIONS])
+    return tables.groupBy("table_name").agg(
+        F.coalesce(F.sum("events"), F.lit(0)).alias("keyed_events"),
+        F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("approx_keys"),
+    )
 
 
 def daily_buyer_sketches(facts: DataFrame) -> DataFrame:
     """Per day: its facts with a customer, and a mergeable sketch of those customers."""
     days = facts.dropna(subset=["customer_id", "sale_date"]).groupBy("sale_date")
-    return days.agg(F.count("*").alias("facts"), _distinct_sketch("customer_id").alias("buyers"))
+    return days.agg(F.count("*").alias("facts"), _distinct("customer_id").alias("buyers"))
 
 
 def roll_up_buyers(sketches: DataFrame) -> DataFrame:
@@ -47,26 +48,32 @@ def roll_up_buyers(sketches: DataFrame) -> DataFrame:
 
 def sale_quantiles(events: DataFrame) -> DataFrame:
     """Per category: about the median, 90th and 99th percentile of sale totals, each a total that occurs."""
-    priced = events.where("sale_total_price IS NOT NULL").groupBy("product_category")
-    cents = F.percentile_approx(F.expr("bigint(sale_total_price * 100)"), list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return priced.agg(F.count("*").alias("events"), cents.alias("cents")).selectExpr(
-        "product_category",
-        "events",
-        *(f"cast(cents[{place}] * 0.01 AS decimal(12,2)) AS {name}" for place, name in enumerate(QUANTILES)),
-    )
+    priced = _in_lanes(events.where("sale_total_price IS NOT NULL"), "product_category")
+    sketch = F.expr(f"kll_sketch_agg_bigint(bigint(sale_total_price * 100), {QUANTILE_SIZE}) AS cents")
+    lanes = priced.agg(F.count("*").alias("events"), sketch)
+    merged = F.expr(f"kll_merge_agg_bigint(cents, {QUANTILE_SIZE}) AS cents")
+    categories = lanes.groupBy("product_category").agg(F.sum("events").alias("events"), merged)
+    quantiles = [
+        f"cast(kll_sketch_get_quantile_bigint(cents, {share}D) * 0.01 AS decimal(12,2)) AS {name}"
+        for name, share in QUANTILES.items()
+    ]
+    return categories.selectExpr("product_category", "events", *quantiles)
 
 
-def hot_keys(events: DataFrame, places: int = 10, tracked: int = TRACKED_KEYS) -> DataFrame:
+def hot_keys(events: DataFrame, places: int = 10) -> DataFrame:
     """The most frequent keys of each dimension, with about how many events carry them.
 
     A sketch names only keys that stand out from its own error. A dimension whose keys are too evenly
     spread for that is counted exactly instead.
     """
-    listed = ", ".join(f"'{dimension.name}', string({dimension.key.field})" for dimension in DIMENSIONS)
-    keys = events.selectExpr(f"stack({len(DIMENSIONS)}, {listed}) AS (table_name, key_text)").dropna()
+    keys = _keys(events)
+    sketch = F.expr(f"approx_top_k_accumulate(key_text, {TRACKED_KEYS}) AS counts")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(counts, {TRACKED_KEYS}), {places}) AS top")
     sketched = checkpointed(
-        keys.groupBy("table_name")
-        .agg(F.expr(f"approx_top_k(key_text, {places}, {tracked}) AS top"), F.count("*").alias("events"))
+        _in_lanes(keys, "table_name")
+        .agg(sketch, F.count("*").alias("events"))
+        .groupBy("table_name")
+        .agg(top, F.sum("events").alias("events"))
         .selectExpr("*", f"size(top) = {places} OR aggregate(top, 0L, (sum, key) -> sum + key.count) = events AS whole")
     )
     found = sketched.where("whole").selectExpr("table_name", "inline(top) AS (key_text, approx_events)")
@@ -97,6 +104,15 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_keys(read_table(spark, data_dir, "sale_events"))
 
 
-def _distinct_sketch(name: str) -> Column:
+def _keys(events: DataFrame) -> DataFrame:
+    listed = ", ".join(f"'{dimension.name}', string({dimension.key.field})" for dimension in DIMENSIONS)
+    return events.selectExpr(f"stack({len(DIMENSIONS)}, {listed}) AS (table_name, key_text)").dropna()
+
+
+def _in_lanes(rows: DataFrame, key: str) -> GroupedData:
+    return rows.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES))).groupBy(key, "lane")
+
+
+def _distinct(name: str) -> Column:
     # The sketch would skip an empty text, which is a valid key; its hash is not skipped.
     return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), HLL_BITS)

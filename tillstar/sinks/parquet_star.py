@@ -36,6 +36,10 @@ class ParquetStar:
         """Rewrite each dimension with one row per key, so that readers need not merge it."""
         concurrently(self._spark, [self.table(table).compact for table in self._tables if table.keyed])
 
+    def unused_folders(self) -> list[str]:
+        """The paths of the folders that no table lists any more."""
+        return [path for table in self._tables for path in self.table(table).unused_folders()]
+
     def stage(self, table: StarTable, rows: DataFrame, load: Load) -> Commit:
         return self.table(table).stage(rows, load)
 

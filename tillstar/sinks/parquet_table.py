@@ -23,6 +23,9 @@ class Manifest:
     folders: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def holds(self, load: Load | None) -> bool:
+        return load is not None and load.writer in self.batches and load.batch <= self.batches[load.writer]
+
 
 class ParquetTable:
     """Folders of Parquet files that are written once, and a numbered manifest that lists the current ones.
@@ -61,10 +64,9 @@ class ParquetTable:
         """The writer's last committed batch, if any."""
         return self._manifest().batches.get(writer)
 
-    def holds(self, load: Load) -> bool:
+    def holds(self, load: Load | None) -> bool:
         """Whether the load has been committed."""
-        last = self.last_batch(load.writer)
-        return last is not None and load.batch <= last
+        return self._manifest().holds(load)
 
     def append(self, rows: DataFrame, load: Load) -> None:
         """Add the rows, unless the table already holds this load."""
@@ -80,7 +82,7 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
-        if load is None or not self.holds(load):
+        if not self.holds(load):
             self.commit(load, drop=self.folders(), add=[self.write(rows)])
 
     def compact(self) -> None:
@@ -88,22 +90,28 @@ class ParquetTable:
         if len(self.folders()) > 1:
             self.replace(self.read())
 
+    def unused_folders(self) -> list[str]:
+        """The paths of superseded and uncommitted folders. They can go once no job is using the table."""
+        used = {folder.split("/")[1] for folder in self.folders()}
+        return [f"{self._folder.path}/data/{name}" for name in self._folder.names("data") if name not in used]
+
     def clear(self) -> None:
         """Empty the table and forget its loads."""
         manifest = self._manifest()
         if manifest.folders or manifest.batches:
             self._publish(Manifest(manifest.version + 1))
 
-    def write(self, rows: DataFrame, *partition_by: str, rows_per_file: int = 0) -> str:
+    def write(self, rows: DataFrame, *partition_by: str) -> str:
         """Write the rows to a new folder, which is not part of the table until it is committed."""
         folder = f"data/{uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(f"{self._folder.path}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self._folder.path}/{folder}")
         return folder
 
     def commit(self, load: Load | None, add: Iterable[str] = (), drop: Iterable[str] = ()) -> None:
-        """In one step, record the load and exchange some folders for others."""
+        """In one step, record the load and exchange some folders for others, unless the load is already held."""
         manifest = self._manifest()
+        if manifest.holds(load):
+            return
         merges = max((manifest.folders.pop(folder) + 1 for folder in drop), default=0)
         manifest.folders |= dict.fromkeys(add, merges)
         if load:

@@ -1,6 +1,6 @@
 """Where input that cannot be loaded is kept for a person to look at."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.model import MESSAGE_SCHEMA, ddl
 from tillstar.operators.cells import BAD_CELLS_TYPE
@@ -17,10 +17,22 @@ DEAD_LETTERS_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, field_name string"
 REFUSED_ROWS_SCHEMA = "seq bigint, table_name string, reason string, row_json string"
 
 
+class _SparseTable(ParquetTable):
+    """A table that gets a few rows from each of many tasks, and gathers them into files of a useful size."""
+
+    def write(self, rows: DataFrame, *partition_by: str) -> str:
+        return super().write(rows.hint("rebalance"), *partition_by)
+
+
 class Quarantine:
     """Three tables: CSV records with a bad number, undecodable messages, and rows a dimension refused."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.bad_records = ParquetTable(spark, f"{path}/bad_records", ddl(BAD_RECORD))
-        self.dead_letters = ParquetTable(spark, f"{path}/dead_letters", DEAD_LETTERS_SCHEMA)
-        self.refused_rows = ParquetTable(spark, f"{path}/refused_rows", REFUSED_ROWS_SCHEMA)
+        self.bad_records = _SparseTable(spark, f"{path}/bad_records", ddl(BAD_RECORD))
+        self.dead_letters = _SparseTable(spark, f"{path}/dead_letters", DEAD_LETTERS_SCHEMA)
+        self.refused_rows = _SparseTable(spark, f"{path}/refused_rows", REFUSED_ROWS_SCHEMA)
+
+    def clear(self) -> None:
+        """Empty all three tables."""
+        for table in (self.bad_records, self.dead_letters, self.refused_rows):
+            table.clear()

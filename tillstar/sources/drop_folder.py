@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
@@ -88,14 +89,18 @@ class CsvScan:
         earlier = self.ranges.where(F.col("first_seq") < seq)
         return replace(self, ranges=earlier.withColumn("records", F.least("records", seq - F.col("first_seq"))))
 
-    def without(self, records: DataFrame, first_seq: int = 1) -> "CsvScan":
-        """Skip some records of this scan, and number the others from `first_seq` without gaps."""
+    def numbered_after(self, seq: int) -> "CsvScan":
+        """Let the numbering continue after the given `seq`, rather than begin at 1."""
+        return replace(self, ranges=self.ranges.withColumn("first_seq", F.col("first_seq") + seq))
+
+    def without(self, records: DataFrame) -> "CsvScan":
+        """Skip some records of this scan, and number the others from 1 without gaps."""
         skipped = records.groupBy("range_no").agg(F.collect_list("record_no").alias("skipped"))
         ranges = self.ranges.drop("skipped").join(skipped, "range_no", "left")
         ranges = ranges.withColumn("skipped", F.coalesce("skipped", _nothing_skipped()))
         kept = F.col("records") - F.size("skipped")
         counted = with_running_totals(ranges, [], ["range_no"], {"kept": kept}, self.range_bound)
-        numbered = counted.withColumn("first_seq", F.col("kept") - kept + first_seq).select(self.ranges.columns)
+        numbered = counted.withColumn("first_seq", F.col("kept") - kept + 1).select(self.ranges.columns)
         return replace(self, ranges=numbered.repartition(self.tasks))
 
 
@@ -206,4 +211,4 @@ def _open(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
     uri = Folder(spark, path).path
     if uri.startswith("file:"):
         return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="/:@"))

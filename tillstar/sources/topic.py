@@ -37,7 +37,8 @@ class Topic(Protocol):
 def file_stream(spark: SparkSession, pattern: str, schema: str | StructType) -> DataFrame:
     """Stream the Parquet files that match the pattern, in micro-batches sized to the cluster."""
     limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).option("maxFileAge", "36500d").parquet(pattern)
+    # By default Spark would ignore a file that was written a week before the newest one it has seen.
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, maxFileAge="36500d").parquet(pattern)
 
 
 class FolderTopic:

@@ -12,7 +12,7 @@ from tillstar.sinks.loads import Commit, Load, StarTarget
 from tillstar.sinks.parquet_table import ParquetTable
 from tillstar.sinks.quarantine import Quarantine
 from tillstar.sources.tables import read_table
-from tillstar.sources.topic import Topic
+from tillstar.sources.topic import FolderTopic
 from tillstar.streaming.deliveries import Deliveries
 from tillstar.streaming.runner import TableStream
 from tillstar.workspace import Workspace
@@ -41,7 +41,7 @@ class _TimedCommits:
         return timed_commit
 
 
-def monitored_load(topic: Topic, target: StarTarget, quarantine: Quarantine, path: str) -> TableStream:
+def monitored_load(topic: FolderTopic, target: StarTarget, quarantine: Quarantine, path: str) -> TableStream:
     """The streaming load of the star, which also keeps a report with one row per batch and table.
 
     `lag_messages` counts the messages that wait in the topic beyond `loaded_seq` once the batch is in,
