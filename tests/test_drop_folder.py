@@ -83,6 +83,14 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("content", "complaint"), [(b"id\n1\n", "changed while"), (b"id\n\xff\n2\n", "is not UTF-8")])
+def test_a_file_that_is_spoilt_after_planning_fails_the_read(spark, tmp_path, content, complaint):
+    scan = DropFolder(spark, write_files(tmp_path, {"mock_data.csv": "id\n1\n2\n"})).scan()
+    (tmp_path / "mock_data.csv").write_bytes(content)
+    with pytest.raises(PythonException, match=f"mock_data.csv {complaint}"):
+        scan.records(["id"]).collect()
+
+
 def test_unpacking_stays_inside_the_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="not a path inside"):
         unpack(table(spark, "file_path string, file_text string", [("../out.csv", "")]), str(tmp_path / "files"))

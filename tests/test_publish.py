@@ -81,12 +81,13 @@ def test_kafka_offsets_give_the_order_only_on_a_single_partition(spark):
         from_records(table(spark, RECORD_SCHEMA, [(1, 7, NOON, b"a", [])])).collect()
 
 
-def test_kafka_is_read_from_the_start_with_headers(spark):
+def test_kafka_is_read_from_the_start_with_headers_by_all_cores(spark):
     assert KafkaTopic(spark, "broker.example:9092", max_batch_messages=100).reader_options() == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "sales_topic",
         "startingOffsets": "earliest",
         "includeHeaders": "true",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "100",
     }
 

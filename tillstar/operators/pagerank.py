@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import Salting, join_evenly
-from tillstar.runtime import cached, checkpointed, shuffle_width
+from tillstar.runtime import checkpointed
 
+# The steps between two checkpoints form one query, in which Spark shuffles the edges only once.
 STEPS_PER_CHECKPOINT = 8
-EDGES_PER_TASK = 100_000
 
 
 def pagerank(
@@ -25,46 +25,51 @@ def pagerank(
     (second-order Richardson iteration). That needs a third of the plain iteration's steps, and their
     number is known beforehand.
     """
-    weights = links.selectExpr("node", "weight", "0L AS cliques")
-    if cliques is not None:
-        sized = join_evenly(cliques, cliques.groupBy("clique").count(), ["clique"])
-        weights = weights.union(sized.selectExpr("node", "count - 1", "1L"))
-    nodes = checkpointed(weights.groupBy("node").agg(F.sum("weight").alias("total"), F.sum("cliques").alias("cliques")))
-    size = nodes.count()
-    start = 1 / max(size, 1)
-
-    # A node's edge to itself carries its two last scores along, so that a step reads the scores once.
-    # It also takes back the node's own share of what its cliques pool.
-    loops = nodes.selectExpr("node", "node AS other", "-cliques / total AS share")
-    edges = join_evenly(links, nodes, ["node"]).selectExpr("node", "other", "weight / total AS share").union(loops)
+    nodes = checkpointed(_total_weights(links, cliques))
     members = None if cliques is None else checkpointed(cliques.join(nodes, "node"))
     salting = Salting(links, ["node"])
-    tasks = min(shuffle_width(links.sparkSession), (links.count() + size) // EDGES_PER_TASK + 1)
+    # A node's edge to itself carries its two last scores along, so that a step reads the scores once.
+    # It also takes back the node's own share of what its cliques pool.
+    loops = nodes.selectExpr("node", "node AS other", "-cliques AS weight")
+    edges = checkpointed(
+        salting.deal(links.select(loops.columns).union(loops))
+        .join(salting.repeat(nodes), salting.on)
+        .selectExpr(*salting.on, "other", "weight / total AS share")
+    )
 
-    boost, steps = _acceleration(damping, tolerance)
+    start, (boost, steps) = 1 / max(nodes.count(), 1), _acceleration(damping, tolerance)
+    plain = f"{(1 - damping) * start}D + {damping}D * sum(flow)"
+    update = [F.expr(f"{boost}D * ({plain} - sum(before)) + sum(before) AS score"), F.expr("sum(score) AS before")]
     scores = nodes.select("node", F.lit(start).alias("score"), F.lit(start).alias("before"))
-    with cached(salting.deal(edges).repartition(tasks, *salting.on)) as placed:
-        for step in range(1, steps + 1):
-            flows = placed.join(salting.repeat(scores).hint("shuffle_hash"), salting.on).selectExpr(
-                "other AS node",
-                "share * score AS flow",
-                "if(node = other, score, 0) AS score",
-                "if(node = other, before, 0) AS before",
-            )
-            if members is not None:
-                flows = flows.union(_pooled_flows(members, scores))
-            plain = f"{(1 - damping) * start}D + {damping}D * sum(flow)"
-            scores = flows.groupBy("node").agg(
-                F.expr(f"{boost}D * ({plain} - sum(before)) + sum(before) AS score"), F.expr("sum(score) AS before")
-            )
-            if members is not None or step % STEPS_PER_CHECKPOINT == 0:
-                scores = checkpointed(scores)
-        return checkpointed(scores.select("node", "score"))
+    for step in range(1, steps + 1):
+        flows = edges.join(salting.repeat(scores).hint("shuffle_hash"), salting.on).selectExpr(
+            "other AS node",
+            "share * score AS flow",
+            "if(node = other, score, 0) AS score",
+            "if(node = other, before, 0) AS before",
+        )
+        if members is not None:
+            flows = flows.union(_pooled_flows(members, scores))
+        scores = flows.groupBy("node").agg(*update)
+        # Pooling reads the scores a second time, which would double the plan with every step.
+        if members is not None or step % STEPS_PER_CHECKPOINT == 0:
+            scores = checkpointed(scores)
+    return scores.select("node", "score")
+
+
+def _total_weights(links: DataFrame, cliques: DataFrame | None) -> DataFrame:
+    """Per node: the `total` weight of its links, and the number of `cliques` that it belongs to."""
+    weights = links.selectExpr("node", "weight", "0L AS cliques")
+    if cliques is not None:
+        sized = join_evenly(cliques, cliques.groupBy("clique").count(), ["clique"])
+        weights = weights.union(sized.selectExpr("node", "count - 1", "1L"))
+    return weights.groupBy("node").agg(F.sum("weight").alias("total"), F.sum("cliques").alias("cliques"))
 
 
 def _pooled_flows(members: DataFrame, scores: DataFrame) -> DataFrame:
     pools = members.join(scores, "node").groupBy("clique").agg(F.expr("sum(score / total) AS flow"))
-    return members.join(pools, "clique").selectExpr("node", "flow", "0D AS score", "0D AS before")
+    by_clique = pools.agg(F.map_from_entries(F.collect_list(F.struct("clique", "flow")))).scalar()
+    return members.select("node", F.element_at(by_clique, F.col("clique")), F.lit(0.0), F.lit(0.0))
 
 
 def _acceleration(damping: float, tolerance: float) -> tuple[float, int]:

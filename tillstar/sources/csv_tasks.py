@@ -6,6 +6,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from itertools import chain, count, groupby, islice, tee
 from operator import itemgetter
 
@@ -78,12 +79,14 @@ def write_file(system: FileSystem, folder: str, drafts: str, name: str, text: st
 
 def _records(system: FileSystem, path: str, part: dict) -> Iterator[tuple]:
     header, skipped, seqs = _header(system, path), set(part["skipped"]), count(part["first_seq"])
-    with system.open_input_file(path) as file:
-        rows = _rows(file, part["offset"])
+    with closing(_rows(system, path, part["offset"])) as rows:
         if not part["offset"]:
             next(rows, None)
-        filled = islice(filter(itemgetter(0), rows), part["records"])
-        for number, (cells, text) in enumerate(filled, part["first_record_no"]):
+        filled = filter(itemgetter(0), rows)
+        for number in range(part["first_record_no"], part["first_record_no"] + part["records"]):
+            cells, text = next(filled, (None, None))
+            if cells is None:
+                raise OSError(f"{path} changed while it was being read.")
             if number not in skipped:
                 yield next(seqs), part["range_no"], part["file_path"], number, header, cells, text
 
@@ -107,17 +110,20 @@ def _count_records(lines: bytes, offset: int) -> dict:
 
 
 def _header(system: FileSystem, path: str) -> list[str]:
-    with system.open_input_file(path) as file:
-        return next((cells for cells, _ in _rows(file, 0)), [])
+    with closing(_rows(system, path, 0)) as rows:
+        return next((cells for cells, _ in rows), [])
 
 
-def _rows(file: pa.NativeFile, offset: int) -> Iterator[tuple[list[str], str]]:
+def _rows(system: FileSystem, path: str, offset: int) -> Iterator[tuple[list[str], str]]:
     """The cells and the text of each row from the offset on."""
     csv.field_size_limit(2**31 - 1)
-    file.seek(offset)
-    buffered = io.BufferedReader(file, buffer_size=1 << 20)
-    lines, same_lines = tee(io.TextIOWrapper(buffered, "utf-8" if offset else "utf-8-sig", newline=""))
-    reader, taken = csv.reader(lines), 0
-    for cells in reader:
-        yield cells, "".join(islice(same_lines, reader.line_num - taken))
-        taken = reader.line_num
+    with io.BufferedReader(system.open_input_file(path), buffer_size=1 << 20) as file:
+        file.seek(offset)
+        lines, same_lines = tee(io.TextIOWrapper(file, "utf-8" if offset else "utf-8-sig", newline=""))
+        reader, taken = csv.reader(lines), 0
+        try:
+            for cells in reader:
+                yield cells, "".join(islice(same_lines, reader.line_num - taken))
+                taken = reader.line_num
+        except UnicodeDecodeError as error:
+            raise ValueError(f"{path} is not UTF-8 text.") from error

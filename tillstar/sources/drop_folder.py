@@ -95,13 +95,16 @@ class CsvScan:
 
     def without(self, records: DataFrame) -> "CsvScan":
         """Skip some records of this scan, and number the others from 1 without gaps."""
-        skipped = records.groupBy("range_no").agg(F.collect_list("record_no").alias("skipped"))
-        ranges = self.ranges.drop("skipped").join(skipped, "range_no", "left")
-        ranges = ranges.withColumn("skipped", F.coalesce("skipped", _nothing_skipped()))
-        kept = F.col("records") - F.size("skipped")
-        counted = with_running_totals(ranges, [], ["range_no"], {"kept": kept}, self.range_bound)
-        numbered = counted.withColumn("first_seq", F.col("kept") - kept + 1).select(self.ranges.columns)
-        return replace(self, ranges=numbered.repartition(self.tasks))
+        by_range = records.groupBy("range_no")
+        kept = F.expr("records - coalesce(count, 0)")
+        counted = self.ranges.drop("skipped").join(by_range.count(), "range_no", "left")
+        ranges = (
+            with_running_totals(counted, [], ["range_no"], {"last_seq": kept}, self.range_bound)
+            .withColumn("first_seq", F.col("last_seq") - kept + 1)
+            .join(by_range.agg(F.collect_list("record_no").alias("skipped")), "range_no", "left")
+            .withColumn("skipped", F.coalesce("skipped", _nothing_skipped()))
+        )
+        return replace(self, ranges=ranges.select(self.ranges.columns).repartition(self.tasks))
 
 
 class DropFolder:

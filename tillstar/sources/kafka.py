@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 SEQ_HEADER = "seq"
+BATCH_MESSAGES_PER_CORE = 500_000
 # Producer settings: batches of 64 KiB, held for at most 50 ms, confirmed by every replica in sync.
 PRODUCER_OPTIONS = {"kafka.batch.size": "65536", "kafka.linger.ms": "50", "kafka.acks": "all"}
 
@@ -34,13 +35,16 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **PRODUCER_OPTIONS, **self.options}
 
     def reader_options(self) -> dict[str, str]:
-        chosen = {"kafka.group.id": self.group, "maxOffsetsPerTrigger": self.max_batch_messages}
+        cores = self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
-            **{name: str(value) for name, value in chosen.items() if value is not None},
+            # Even a topic of one partition is then decoded by all cores, each taking a range of offsets.
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(self.max_batch_messages or cores * BATCH_MESSAGES_PER_CORE),
+            **({"kafka.group.id": self.group} if self.group else {}),
             **self.options,
         }
 
