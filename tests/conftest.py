@@ -14,7 +14,13 @@ from tillstar.workspace import Workspace
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    options = {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": False}
+    options = {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.ui.showConsoleProgress": False,
+        "spark.driver.memory": "4g",
+        # Hundreds of tiny jobs end before the JVM's slower, optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = session_builder("tests").master("local[*]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from tillstar.audits.facts import store_audit_sample
 from tillstar.model import SELLER
 from tillstar.operators.cells import good_rows
 from tillstar.operators.messages import decode
+from tillstar.operators.ordered import with_running_totals
 from tillstar.plans.ingest import csv_union_by_name
 from tillstar.plans.star_load import preview_facts, preview_sellers
 from tillstar.reports.sales import product_revenue_classes, top_products_by_category
@@ -39,5 +41,10 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, job):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(job(spark, small_dir)))
 
 
+def test_the_plan_of_a_sliced_window_grows_with_the_logarithm_of_the_slices(spark, as_if_large):
+    plan = plan_of(with_running_totals(spark.range(10_000), [], ["id"], {"place": F.lit(1)}))
+    assert 0 < plan.count("CASE WHEN") < 100
+
+
 def test_a_global_ranking_uses_no_single_partition(spark, small_dir, as_if_large):
     assert "SinglePartition" not in plan_of(product_revenue_classes(spark, small_dir))

@@ -43,7 +43,7 @@ def sightings(events: DataFrame, stored: DataFrame) -> DataFrame:
 
 def persons(seen: DataFrame) -> DataFrame:
     """Each `customer_id` with its `person_id`, the lowest id that chains of links lead to."""
-    blocks = [F.when(_filled(names) == len(names), F.to_json(F.struct(*names))) for names in AGREEMENTS]
+    blocks = [F.when(_filled(names) == len(names), F.xxhash64(F.lit(names[-1]), *names)) for names in AGREEMENTS]
     claims = seen.select("customer_id", F.explode(F.array(*blocks)).alias("block"), full_name().alias("text")).dropna()
     firsts = checkpointed(claims.groupBy("block", "text").agg(F.min("customer_id").alias("first_id")))
     same_name = join_evenly(claims, firsts, ["block", "text"]).selectExpr("customer_id AS a", "first_id AS b")

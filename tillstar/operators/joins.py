@@ -1,9 +1,9 @@
 """Equi-joins that spread a hot key over many tasks."""
 
-import json
 import math
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.runtime import fits_broadcast, shuffle_width
@@ -21,18 +21,19 @@ class Salting:
     """
 
     def __init__(self, rows: DataFrame, keys: list[str], many_to_many: bool = False):
-        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in keys))
-        self._hot = _hot_keys(rows, key, power=2 if many_to_many else 1)
-        parts_by_key = F.from_json(F.lit(json.dumps(self._hot)), "map<string, int>")
-        self._parts = F.when(key.isin(list(self._hot)), parts_by_key[key.cast("string")]).otherwise(1)
-        self.on = [*keys, "_part"] if self._hot else keys
+        key = f"xxhash64({', '.join(f'cast(`{name}` AS {kind})' for name, kind in rows.select(keys).dtypes)})"
+        hot = _hot_keys(rows, key, power=2 if many_to_many else 1)
+        cases = " ".join(f"WHEN {key} IN ({', '.join(hashes)}) THEN {parts}" for parts, hashes in hot.items())
+        self._parts = f"CASE {cases} ELSE 1 END" if hot else None
+        self.on = [*keys, "_part"] if hot else keys
 
     def deal(self, left: DataFrame) -> DataFrame:
         # The partition number separates identical rows, and unlike rand() it is the same in a retried task.
-        return left.withColumn("_part", F.pmod(F.hash("*", F.spark_partition_id()), self._parts)) if self._hot else left
+        part = f"pmod(hash(*, spark_partition_id()), {self._parts}) AS _part"
+        return left.selectExpr("*", part) if self._parts else left
 
     def repeat(self, right: DataFrame) -> DataFrame:
-        return right.withColumn("_part", F.explode(F.sequence(F.lit(0), self._parts - 1))) if self._hot else right
+        return right.selectExpr("*", f"explode(sequence(0, {self._parts} - 1)) AS _part") if self._parts else right
 
 
 def join_evenly(
@@ -68,14 +69,17 @@ def look_up(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     return result.selectExpr(*rows.columns, *added)
 
 
-def _hot_keys(rows: DataFrame, key: Column, power: int) -> dict[int, int]:
-    """Into how many parts to split each hot key, by the key's hash.
+def _hot_keys(rows: DataFrame, key: str, power: int) -> dict[int, list[str]]:
+    """The hashes of the hot keys, by the power of two into which they are split.
 
     At most one key per shuffle task can exceed a task's fair share, so no more than that are fetched.
     """
     tasks = shuffle_width(rows.sparkSession)
     allowed = int(rows.sparkSession.conf.get(HOT_SETTING, str(DEFAULT_UNSALTED_ROWS)))
-    work = rows.groupBy(key.alias("key")).agg(F.pow(F.count("*"), power).alias("work"))
+    work = rows.groupBy(F.expr(f"{key} AS key")).agg(F.pow(F.count("*"), power).alias("work"))
     hottest = work.where(F.col("work") > allowed).orderBy(F.desc("work")).limit(tasks).collect()
     share = max(allowed, sum(row.work for row in hottest) / tasks) / 4
-    return {row.key: math.ceil(row.work / share) for row in hottest}
+    hashes = defaultdict(list)
+    for row in hottest:
+        hashes[2 ** max(0, math.ceil(math.log2(row.work / share)))].append(f"{row.key}L")
+    return hashes

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillstar.functions.costly import once
 from tillstar.runtime import checkpointed, shuffle_width
 
 # Tables up to this many rows are not sliced: one task can sort all of it in a moment.
@@ -49,7 +50,7 @@ class Slicing:
             middle = F.get(F.from_json(F.lit(f"[{middles}]"), self._type), "_slice")
             half = F.when(middle < self._position, F.expr("2 * _slice + 1")).otherwise(F.expr("2 * _slice"))
             ends = F.col("_ends_slice") | middle.eqNullSafe(self._position)
-            rows = rows.withColumns({"_slice": half, "_ends_slice": ends})
+            rows = rows.withColumns({"_slice": once(half), "_ends_slice": ends})
         return rows
 
     def cut_group(self) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_evenly
-from tillstar.runtime import checkpointed
+from tillstar.runtime import checkpointed, shuffle_width
 
 MAX_EDITS = 2
 _PIECES = 5
@@ -24,7 +24,9 @@ _GROWTHS = [(a, b) for a in range(-1, 3) for b in range(-1, 3) if abs(a) + abs(b
 def similar_texts(rows: DataFrame) -> DataFrame:
     """Each pair of different, nearly equal `text`s of one `block`, once: `block`, `text_a`, `text_b`, `edits`."""
     distinct = rows.select("block", "text").distinct()
-    texts = checkpointed(join_evenly(distinct, distinct.groupBy("block").count().where("count > 1"), ["block"]))
+    sized = join_evenly(distinct, distinct.groupBy("block").count().where("count > 1"), ["block"])
+    # A text becomes up to 80 rows, so partitions that are sized by its own bytes would be far too large.
+    texts = checkpointed(sized.repartition(shuffle_width(rows.sparkSession), "block", "text"))
     longer = _signatures(texts, _GROWTHS).withColumnRenamed("text", "text_b")
     shorter = _signatures(texts, [(0, 0)]).withColumnRenamed("text", "text_a")
     return (
