@@ -46,12 +46,14 @@ def test_an_interrupted_run_is_finished_before_newer_files(spark, work, tmp_path
                 super().publish(rows, name)
             raise ConnectionError
 
-    def run(topic, files):
+    def run(topic, files, folder="drop"):
         publisher = IncrementalPublisher(spark, work.path("ledger"), topic, work.quarantine)
-        return publisher.run(DropFolder(spark, write_files(tmp_path, files)))
+        return publisher.run(DropFolder(spark, write_files(tmp_path / folder, files)))
 
     with pytest.raises(ConnectionError):
         run(FailingTopic(spark, work.path("topic")), FILES)
+    with pytest.raises(FileNotFoundError, match="needed to finish run 1"):
+        run(work.topic, {}, "emptied")
     run(work.topic, {"mock_data (1).csv": "id\n6\n"})
     assert run(work.topic, {}) == 0
     assert published_ids(work.topic) == [(1, 1), (2, 2), (3, 4), (4, 5), (5, 6)]

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import events, rows_of
+from tests.support import events, rows_of, settings
 from tillstar.model import FACT, SELLER, STORE
 from tillstar.operators.star import fact_rows
 from tillstar.plans.loading import load_events
@@ -53,8 +53,9 @@ def test_upserts_retries_replays_and_resets(spark, work, star):
 def test_names_match_exactly_and_refused_rows_are_kept_aside(spark, work, star):
     names = ["", " ", "Acme", "Acme ", "acme", "x" * 200, "x" * 200 + " ", "🐈" * 200]
     batch = events(spark, *({"store_name": name} for name in [None, "x" * 201, *names]))
-    load_events(batch, star, work.quarantine, Load.new(), TABLES)
-    assert rows_of(star.read(STORE), "store_name") == [(name,) for name in names]
+    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+        load_events(batch, star, work.quarantine, Load.new(), TABLES)
+        assert rows_of(star.read(STORE), "store_name") == [(name,) for name in names]
     assert star.read(FACT).count() == 10
     assert rows_of(work.quarantine.refused_rows.read(), "seq", "table_name", "reason") == [
         (1, "dim_store", "null_key"),

@@ -73,26 +73,25 @@ class IncrementalPublisher:
 
     def run(self, folder: DropFolder) -> int:
         """Publish the folder's new data files and return the number of messages sent."""
-        last = self.ledger.last_batch("planned") or 0
-        unfinished = last and not self.ledger.holds(Load("sent", last))
-        sent = self._publish(folder, last) if unfinished else 0
-        return sent + self._publish(folder, last + 1)
-
-    def _publish(self, folder: DropFolder, run_no: int) -> int:
-        planned, ledger = Load("planned", run_no), self.ledger.read()
-        if self.ledger.holds(planned):
-            files = folder.data_files().join(ledger.where(F.col("run_no") == run_no), "file_path", "left_semi")
-        else:
-            files = folder.data_files().join(ledger, "file_path", "left_anti")
-        sent = 0
+        last, known, sent = self.ledger.last_batch("planned") or 0, self.ledger.read(), 0
+        if last and not self.ledger.holds(Load("sent", last)):
+            unfinished = known.where(F.col("run_no") == last).join(folder.files, "file_path", "left")
+            if gone := unfinished.where("file_bytes IS NULL").first():
+                raise FileNotFoundError(f"{gone.file_path} is needed to finish run {last}. Put it back.")
+            sent = self._publish(folder, unfinished, last)
+        return sent + self._publish(folder, folder.data_files().join(known, "file_path", "left_anti"), last + 1)
+
+    def _publish(self, folder: DropFolder, files: DataFrame, run_no: int) -> int:
+        planned, sent = Load("planned", run_no), 0
         if files.isEmpty():
             self.ledger.commit(planned)
         else:
-            earlier = ledger.where(F.col("run_no") < run_no).agg(F.sum("sent")).first()[0] or 0
+            earlier = self.ledger.read().where(F.col("run_no") < run_no).agg(F.sum("sent")).first()[0] or 0
             good, set_aside = _set_bad_records_aside(folder.scan(files), self._quarantine)
-            self.ledger.append(_ledger_rows(good.numbered_after(earlier), run_no), planned)
+            numbered = good.numbered_after(earlier)
+            self.ledger.append(_ledger_rows(numbered, run_no), planned)
             self._quarantine.bad_records.commit(planned, add=[set_aside])
-            sent = _send(good.numbered_after(earlier), self._topic, f"run-{run_no}")
+            sent = _send(numbered, self._topic, f"run-{run_no}")
         self.ledger.commit(Load("sent", run_no))
         return sent
 

@@ -1,7 +1,7 @@
 """A JDBC connection: executors move the rows, and single statements run in a transaction."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -30,10 +30,13 @@ class Transaction:
             result.next()
             return result.getLong(1)
 
+    def stored_case(self) -> Callable[[str], str]:
+        """How the database spells a name that was given without quotes."""
+        return str.upper if self._connection.getMetaData().storesUpperCaseIdentifiers() else str.lower
+
     def columns(self, schema: str | None, table: str) -> set[str]:
         """The table's column names in lower case; none if there is no such table."""
-        catalog = self._connection.getMetaData()
-        fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+        catalog, fold = self._connection.getMetaData(), self.stored_case()
         result = catalog.getColumns(None, fold(schema) if schema else self._connection.getSchema(), fold(table), None)
         names = set()
         while result.next():
@@ -90,13 +93,16 @@ class Database:
 
     def insert(self, table: str, rows: DataFrame) -> None:
         """Insert from the executors. A task that is retried may insert its rows twice."""
-        writer = rows.write.options(numPartitions=self.connections, batchsize=self.rows_per_insert)
+        with self.transaction() as transaction:
+            renamed = rows.toDF(*map(transaction.stored_case(), rows.columns))
+        writer = renamed.write.options(numPartitions=self.connections, batchsize=self.rows_per_insert)
         writer.jdbc(self.url, self.qualified(table), "append", self.properties)
 
     def select(self, table: str, predicates: list[str]) -> DataFrame:
         """Read the table with one task per predicate. Each row must match exactly one of them."""
         properties = {"fetchsize": str(self.rows_per_insert), **self.properties}
-        return self.spark.read.jdbc(self.url, self.qualified(table), predicates=predicates, properties=properties)
+        rows = self.spark.read.jdbc(self.url, self.qualified(table), predicates=predicates, properties=properties)
+        return rows.toDF(*map(str.lower, rows.columns))
 
 
 def new_schema(spark: SparkSession) -> Database:

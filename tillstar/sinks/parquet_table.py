@@ -53,6 +53,8 @@ class ParquetTable:
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The merged rows of some folders, committed or not."""
         paths = [f"{self._folder.path}/{folder}" for folder in folders]
+        if not paths:
+            return self._spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{self._schema}>) AS row) LIMIT 0")
         rows = self._spark.read.schema(self._schema).parquet(*paths)
         return self._merge(rows) if self._merge and len(paths) > 1 else rows
 
