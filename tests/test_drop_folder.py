@@ -95,3 +95,11 @@ def test_unpacking_stays_inside_the_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="not a path inside"):
         unpack(table(spark, "file_path string, file_text string", [("../out.csv", "")]), str(tmp_path / "files"))
     assert not (tmp_path / "out.csv").exists()
+
+
+def test_unpacking_can_be_repeated_but_replaces_nothing(spark, tmp_path):
+    folder = write_files(tmp_path / "files", {"a.csv": "id"})
+    unpack(table(spark, "file_path string, file_text string", [("a.csv", "id")]), folder)
+    with pytest.raises(PythonException, match="exists with other content"):
+        unpack(table(spark, "file_path string, file_text string", [("a.csv", "ID")]), folder)
+    assert (tmp_path / "files" / "a.csv").read_text() == "id"

@@ -84,6 +84,16 @@ def test_small_folders_are_merged_without_disturbing_readers(spark, work, monkey
     assert rows_of(early) == [(0,)]
 
 
+def test_a_large_folder_is_not_rewritten_for_the_sake_of_small_ones(spark, work, monkeypatch):
+    monkeypatch.setattr(parquet_table, "MERGE_WIDTH", 2)
+    numbers = work.table("numbers", "id bigint")
+    numbers.append(spark.range(400_000).selectExpr("xxhash64(id) AS id"), Load.new())
+    [large] = numbers.folders()
+    for _ in range(3):
+        numbers.append(spark.range(1), Load.new())
+    assert large in numbers.folders() and len(numbers.folders()) == 3
+
+
 def test_compaction_keeps_the_rows_and_names_the_folders_it_left(spark, work):
     for batch in (sellers(spark, (2, 1, None, "ES")), sellers(spark, (1, 1, None, "FR"))):
         load_events(batch, work.star, work.quarantine, Load.new(), (SELLER,))

@@ -8,7 +8,7 @@ from tillstar.functions.expected_sql import DECODED_TOPIC
 from tillstar.model import FACT, STORE
 from tillstar.operators.star import dimension_rows
 from tillstar.plans import expected_sql
-from tillstar.plans.csv_load import load_whole_files
+from tillstar.plans.csv_load import backfill, load_whole_files
 from tillstar.plans.evolution import discover, star_schema_evolution, widen
 from tillstar.plans.extensions import KeyedSales, fact_with_store_supplier
 from tillstar.plans.loading import load_messages
@@ -72,6 +72,15 @@ def test_only_faultless_files_reach_the_star(spark, work, tmp_path):
     assert rows_of(rejected, "file_path") == [("mock_data (2).csv",), ("mock_data (3).csv",)]
 
 
+def test_a_backfill_follows_earlier_ones_but_never_overrides_the_topic(spark, work, tmp_path):
+    live = messages(spark, [b'{"store_name": "A", "store_city": "live"}'], first_seq=0)
+    load_messages(live, work.star, work.quarantine, Load.new(), (STORE, FACT))
+    for name, body in {"first": "A,first\nB,first\nB,first\n", "second": "B,second\n"}.items():
+        folder = write_files(tmp_path / name, {"mock_data.csv": "store_name,store_city\n" + body})
+        backfill(DropFolder(spark, folder).scan(), work.star, work.quarantine, Load(name))
+    assert rows_of(work.star.read(STORE), "store_name", "store_city") == [("A", "live"), ("B", "second")]
+
+
 def test_new_fields_are_backfilled_and_then_loaded(spark, work):
     def sent(first_seq, *objects):
         return messages(spark, [json.dumps(fields).encode() for fields in objects], first_seq)

@@ -24,6 +24,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def names(self, subfolder: str) -> list[str]:
         """The entries of a subfolder; none if it does not exist."""
         entries = self._system.listStatus(self._child(subfolder)) if self.exists(subfolder) else []

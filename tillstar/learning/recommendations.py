@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.model import FACT
 from tillstar.operators.joins import join_evenly
 from tillstar.operators.ordered import with_running_totals
-from tillstar.runtime import checkpointed, shuffle_width
+from tillstar.runtime import checkpointed, materialized, shuffle_width
 from tillstar.sources.tables import read_stored
 
 SEED = 7
@@ -33,7 +33,7 @@ def recommend(facts: DataFrame, as_of: date, places: int = 10, clusters: int = 2
     `score` estimates which share of the customers with that taste buys the product.
     """
     known = facts.where(F.col("sale_date") < as_of)
-    purchases = checkpointed(known.select("customer_id", "product_id").dropna().distinct())
+    purchases = materialized(known.select("customer_id", "product_id").dropna().distinct())
     customers = checkpointed(_with_taste(purchases, clusters))
     wanted = customers.selectExpr("customer_id", "taste", f"explode(sequence(1L, bought + {places})) AS rank")
     offered = join_evenly(wanted, _rankings(purchases, customers, clusters), ["taste", "rank"])

@@ -4,13 +4,11 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 grows with the logarithm of a component's size, and no step gathers a node's neighbours in one place.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_evenly
-from tillstar.runtime import work_folder, written
+from tillstar.runtime import materialized
 
 
 def links_by_shared_value(rows: DataFrame) -> DataFrame:
@@ -22,13 +20,9 @@ def links_by_shared_value(rows: DataFrame) -> DataFrame:
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each distinct `node` with its `component`, the lowest node that chains of links (`a`, `b`) reach."""
-    folder = work_folder(links.sparkSession, "components")
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    for step in count():
-        edges = written(edges.distinct(), f"{folder}/{step}")
-        if _is_star_forest(edges):
-            break
-        edges = _small_star(written(_large_star(edges), f"{folder}/{step}-large"))
+    edges = materialized(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    while not _is_star_forest(edges):
+        edges = materialized(_small_star(materialized(_large_star(edges))).distinct())
     roots = edges.selectExpr("high AS node", "low")
     return nodes.join(roots, "node", "left").selectExpr("node", "coalesce(low, node) AS component")
 

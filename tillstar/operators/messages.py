@@ -92,6 +92,6 @@ def _with_object(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
 
 
 def _is_bad_field(name: str, kind: str) -> str:
-    allowed = "'BIGI', 'DECI', 'DOUB'" if kind.startswith(("decimal", "double")) else "'BIGI'"
-    spelling = f"left(schema_of_variant(_object.`{name}`), 4)"
+    allowed = "'BIGINT', 'DECIMAL', 'DOUBLE'" if kind.startswith(("decimal", "double")) else "'BIGINT'"
+    spelling = f"substring_index(schema_of_variant(_object.`{name}`), '(', 1)"
     return f"if(`{name}` IS NULL, {spelling} != 'VOID', {spelling} NOT IN ({allowed}))"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillstar.functions.costly import once
-from tillstar.runtime import checkpointed, shuffle_width
+from tillstar.runtime import materialized, shuffle_width
 
 # Tables up to this many rows are not sliced: one task can sort all of it in a moment.
 SLICE_SETTING = "spark.tillstar.window.maxUnslicedRows"
@@ -78,7 +78,7 @@ def with_running_totals(
     Without keys the whole table is one group. An amount of 1 numbers the rows.
     """
     if row_bound is None or row_bound > _unsliced_rows(rows):
-        rows = checkpointed(rows)
+        rows = materialized(rows)
         row_bound = rows.count()
     slicing = Slicing(rows, keys, order, row_bound)
     sliced = slicing.assign(rows).withColumns({**amounts, "_side": F.lit(0)})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.rules import refusal
-from tillstar.model import DIMENSIONS, EVENT_FIELDS
+from tillstar.model import DIMENSIONS, EVENT_FIELDS, FACT
 from tillstar.operators.cells import type_cells
 from tillstar.operators.star import row_counts, stacked
 from tillstar.plans.ingest import restored_folder
@@ -19,6 +19,8 @@ from tillstar.streaming.runner import drain
 from tillstar.streaming.star_stream import message_loader
 from tillstar.workspace import Workspace
 
+BEFORE_THE_TOPIC = -(2**62)
+
 
 def full_run(folder: DropFolder, topic: Topic, target: StarTarget, quarantine: Quarantine) -> DataFrame:
     """Reset the star, publish the folder, stream the topic into the star, and return the load report."""
@@ -31,8 +33,13 @@ def full_run(folder: DropFolder, topic: Topic, target: StarTarget, quarantine: Q
 
 
 def backfill(scan: CsvScan, target: StarTarget, quarantine: Quarantine, load: Load) -> None:
-    """Load the records straight into the star, parsing them once. The winners are those of the topic route."""
-    typed = type_cells(scan.records([*EVENT_FIELDS, "record_text"])).drop(*UNUSED_FIELDS)
+    """Load the records straight into the star, parsing them once. The winners are those of the topic route.
+
+    A backfill is history: it comes after earlier backfills, but before every message of the topic.
+    """
+    last = target.read(FACT, with_seq=True).where("seq < 0").agg(F.max("seq")).first()[0]
+    records = scan.numbered_after(last or BEFORE_THE_TOPIC).records([*EVENT_FIELDS, "record_text"])
+    typed = type_cells(records).drop(*UNUSED_FIELDS)
     with cached(typed.withColumn("record_text", F.expr("if(size(bad_cells) > 0, record_text, NULL)"))) as checked:
         quarantine.bad_records.append(checked.where("size(bad_cells) > 0").select(*BAD_RECORD), load)
         load_events(checked.where("size(bad_cells) = 0"), target, quarantine, load)

@@ -8,7 +8,7 @@ from tillstar.model import CUSTOMER, PRODUCT, SELLER, StarTable
 from tillstar.operators.joins import join_evenly
 from tillstar.operators.ordered import with_previous, with_running_totals
 from tillstar.operators.star import accepted_rows, dimension_rows, fact_rows
-from tillstar.runtime import checkpointed, work_folder, written
+from tillstar.runtime import materialized, work_folder, written
 from tillstar.sources.tables import read_stored, read_table
 
 
@@ -39,7 +39,7 @@ def versions(events: DataFrame, dimension: StarTable) -> DataFrame:
     amounts = {"version_no": opens.cast("int"), "event_no": F.lit(1)}
     numbered = with_running_totals(marked, [key], ["seq"], amounts, row_bound)
     # Ordered backwards, the row before a version is the version that ended it.
-    openings = checkpointed(numbered.where(opens).withColumn("backwards", -F.col("version_no")))
+    openings = materialized(numbered.where(opens).withColumn("backwards", -F.col("version_no")))
     return with_previous(openings, [key], ["backwards"]).selectExpr(
         key,
         "opening.*",

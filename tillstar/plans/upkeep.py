@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.numbers import money_sum, unit_sum
 from tillstar.model import DIMENSIONS, FACT
 from tillstar.operators.star import accepted_rows, fact_rows, union_all
-from tillstar.runtime import work_folder, written
+from tillstar.runtime import materialized, work_folder, written
 from tillstar.sinks.loads import Load
 from tillstar.sinks.parquet_table import ParquetTable
 from tillstar.sources.tables import read_stored, read_table
@@ -84,7 +84,7 @@ def winning_events(events: DataFrame) -> DataFrame:
     )
     flags = [F.expr(f"any(table_name = '{table}') AS {flag}") for table, flag in WIN_FLAGS.items()]
     # Once written, the winners have a known size, and the wide events need no shuffle if it is small.
-    return events.join(written(wins.groupBy("seq").agg(*flags), work_folder(events.sparkSession, "winners")), "seq")
+    return events.join(materialized(wins.groupBy("seq").agg(*flags)), "seq")
 
 
 def fact_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillstar.model import FACT
 from tillstar.operators.joins import join_evenly, look_up
 from tillstar.operators.pagerank import pagerank
 from tillstar.operators.star import union_all
-from tillstar.runtime import checkpointed
+from tillstar.runtime import materialized
 from tillstar.sources.tables import read_stored
 
 BASKET = ["customer_id", "seller_id", "sale_date"]
@@ -37,7 +37,7 @@ class Baskets:
     @classmethod
     def of(cls, facts: DataFrame, most_wide: int, wide: int) -> "Baskets":
         """Split off up to `most_wide` of the baskets that have more than `wide` products."""
-        items = checkpointed(facts.select(*BASKET, "product_id").dropna().distinct())
+        items = materialized(facts.select(*BASKET, "product_id").dropna().distinct())
         sizes = items.groupBy(*BASKET).count().where(F.col("count") > wide)
         widest = sizes.orderBy(F.desc("count")).take(min(most_wide, _BITS))
         if not widest:
@@ -47,7 +47,7 @@ class Baskets:
             for place, (customer, seller, day, _) in enumerate(widest)
         )
         marked = items.selectExpr("*", f"CASE {cases} END AS bit")
-        bits = checkpointed(marked.dropna().groupBy("product_id").agg(F.bit_or("bit").alias("bits")))
+        bits = materialized(marked.dropna().groupBy("product_id").agg(F.bit_or("bit").alias("bits")))
         return cls(items, look_up(marked.where("bit IS NULL").drop("bit"), {"product_id": bits}).fillna(0), bits)
 
     def narrow_pairs(self) -> DataFrame:
@@ -65,7 +65,7 @@ def pair_affinity(facts: DataFrame, min_baskets: int = 2, wide: int = WIDE_BASKE
     sides = {f"product_{side}": own.toDF(f"product_{side}", f"own_{side}") for side in "ab"}
     total = baskets.items.select(*BASKET).distinct().agg(F.count("*")).scalar()
     lift = F.col("baskets") / F.col("own_a") / F.col("own_b") * total
-    frequent = checkpointed(pairs.where(F.col("baskets") >= min_baskets))
+    frequent = materialized(pairs.where(F.col("baskets") >= min_baskets))
     return look_up(frequent, sides).select(*pairs.columns, lift.alias("lift"))
 
 
@@ -82,10 +82,10 @@ def frequent_sets(facts: DataFrame, min_baskets: int = 5, wide: int = WIDE_BASKE
             *BASKET, "array_append(stem, product_a) AS stem", "product_b AS product_id", "bits"
         )
         counted = proposed.groupBy("stem", "product_id").agg(F.expr("count(*) + bit_count(max(bits)) AS baskets"))
-        levels.append(checkpointed(counted.where(F.col("baskets") >= min_baskets)))
+        levels.append(materialized(counted.where(F.col("baskets") >= min_baskets)))
         if levels[-1].isEmpty():
             break
-        held = checkpointed(join_evenly(proposed, levels[-1], ["stem", "product_id"], "left_semi"))
+        held = materialized(join_evenly(proposed, levels[-1], ["stem", "product_id"], "left_semi"))
     return union_all(levels).selectExpr(
         "array_join(cast(array_append(stem, product_id) AS array<string>), ',') AS product_ids",
         "size(stem) + 1 AS set_size",
@@ -97,7 +97,7 @@ def basket_rank(facts: DataFrame, wide: int = WIDE_BASKET) -> DataFrame:
     """Each linked product's number of `neighbours`, and its PageRank with shared baskets as weights."""
     baskets = Baskets.of(facts, _BITS, wide)
     both_ways = "stack(2, product_a, product_b, product_b, product_a) AS (node, other)"
-    links = checkpointed(baskets.narrow_pairs().selectExpr(both_ways, "narrow AS weight", "wide"))
+    links = materialized(baskets.narrow_pairs().selectExpr(both_ways, "narrow AS weight", "wide"))
     neighbours = links.where("wide = 0").selectExpr("node", "1L AS neighbours")
     cliques = None
     if baskets.bits is not None:

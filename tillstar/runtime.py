@@ -39,7 +39,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them where the loss of an executor cannot take them."""
+    """Compute the rows once and keep them, in their partitions, where no executor's loss can take them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -50,6 +50,11 @@ def written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, for large rows: slower to start, but compressed, read by column and of known size."""
+    return written(rows, work_folder(rows.sparkSession, "step"))
+
+
 def compute(rows: DataFrame) -> None:
     """Compute the rows for what happens on the way, and discard them."""
     rows.write.format("noop").mode("append").save()

@@ -1,7 +1,9 @@
 """A Parquet table whose writes are atomic and safe to retry."""
 
 import json
+import math
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
@@ -10,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.files import Folder
 from tillstar.sinks.loads import Commit, Load, nothing_to_commit
 
-# This many folders that were merged equally often are merged into one.
+# This many folders of about the same size are merged into one. All below the smallest size count as alike,
+# and those above the largest are left alone unless merging also removes superseded rows.
 MERGE_WIDTH = 16
+SMALLEST_FOLDER_BYTES = 1 << 20
+LARGEST_FOLDER_BYTES = 1 << 30
 _MANIFEST = "manifests/{:012d}.json"
 
 
 @dataclass
 class Manifest:
-    """The folders that make up the table, each with how often it was merged, and each writer's last batch."""
+    """The folders that make up the table, each with its size in bytes, and each writer's last batch."""
 
     version: int = 0
     folders: dict[str, int] = field(default_factory=dict)
@@ -66,7 +71,7 @@ class ParquetTable:
         """The writer's last committed batch, if any."""
         return self._manifest().batches.get(writer)
 
-    def holds(self, load: Load | None) -> bool:
+    def holds(self, load: Load) -> bool:
         """Whether the load has been committed."""
         return self._manifest().holds(load)
 
@@ -82,10 +87,9 @@ class ParquetTable:
         folder = self.write(rows)
         return lambda: self.commit(load, add=[folder])
 
-    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
-        if not self.holds(load):
-            self.commit(load, drop=self.folders(), add=[self.write(rows)])
+        self.commit(None, drop=self.folders(), add=[self.write(rows)])
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which is read without merging."""
@@ -114,20 +118,23 @@ class ParquetTable:
         manifest = self._manifest()
         if manifest.holds(load):
             return
-        merges = max((manifest.folders.pop(folder) + 1 for folder in drop), default=0)
-        manifest.folders |= dict.fromkeys(add, merges)
+        for folder in drop:
+            del manifest.folders[folder]
+        manifest.folders |= {folder: self._folder.size(folder) for folder in add}
         if load:
             manifest.batches[load.writer] = load.batch
         manifest.version += 1
         self._publish(manifest)
 
     def _merge_small_folders(self) -> None:
-        """Keep the number of folders, and of times that a row is rewritten, logarithmic in the writes."""
-        folders = self._manifest().folders
-        for merges in set(folders.values()):
-            alike = [folder for folder, count in folders.items() if count == merges]
+        """Keep a stream of small writes from piling up folders, without rewriting large ones for their sake."""
+        tiers = defaultdict(list)
+        for folder, size in self._manifest().folders.items():
+            if self._merge or size < LARGEST_FOLDER_BYTES:
+                tiers[int(math.log(max(1, size / SMALLEST_FOLDER_BYTES), MERGE_WIDTH))].append(folder)
+        for alike in tiers.values():
             if len(alike) >= MERGE_WIDTH:
-                self.commit(None, drop=alike, add=[self.write(self.read_folders(alike))])
+                self.commit(None, drop=alike, add=[self.write(self.read_folders(alike).hint("rebalance"))])
 
     def _manifest(self) -> Manifest:
         version = self._folder.last_number(_MANIFEST)

@@ -67,14 +67,19 @@ def read_ranges(system: FileSystem, root: str, parts: Iterable[dict], columns: l
 
 
 def write_file(system: FileSystem, folder: str, drafts: str, name: str, text: str) -> None:
-    """Put a file into the folder whole, so that a repeated task cannot expose half of it."""
+    """Put a file into the folder whole. A repeated task finds it there; any other file is never replaced."""
     if {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"{name!r} is not a path inside the drop folder.")
-    draft = f"{drafts}/{uuid.uuid4().hex}"
+    path, draft = f"{folder}/{name}", f"{drafts}/{uuid.uuid4().hex}"
+    if system.get_file_info(path).is_file:
+        with system.open_input_file(path) as file:
+            if file.read() != text.encode():
+                raise FileExistsError(f"{path} exists with other content.")
+        return
     with system.open_output_stream(draft, compression=None) as file:
         file.write(text.encode())
-    system.create_dir(f"{folder}/{name}".rpartition("/")[0])
-    system.move(draft, f"{folder}/{name}")
+    system.create_dir(path.rpartition("/")[0])
+    system.move(draft, path)
 
 
 def _records(system: FileSystem, path: str, part: dict) -> Iterator[tuple]:
