@@ -70,3 +70,13 @@ class Folder:
             raise FileExistsError(f"{self.path}/{new_name} was written by another job.")
         if not self._system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
+
+
+class OwnFolder(Folder):
+    """A folder with a new, random name under `parent`. Since nothing else can be in it, it may be cleared."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self, name: str = "") -> None:
+        self._system.delete(self._child(name), True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_evenly
-from tillstar.runtime import materialized
+from tillstar.scratch import Scratch
 
 
 def links_by_shared_value(rows: DataFrame) -> DataFrame:
@@ -20,11 +20,15 @@ def links_by_shared_value(rows: DataFrame) -> DataFrame:
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each distinct `node` with its `component`, the lowest node that chains of links (`a`, `b`) reach."""
-    edges = materialized(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    while not _is_star_forest(edges):
-        edges = materialized(_small_star(materialized(_large_star(edges))).distinct())
-    roots = edges.selectExpr("high AS node", "low")
-    return nodes.join(roots, "node", "left").selectExpr("node", "coalesce(low, node) AS component")
+    with Scratch(nodes.sparkSession) as scratch:
+        ordered = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+        edges = scratch.table(ordered.distinct())
+        while not _is_star_forest(edges):
+            before, halfway = edges, scratch.table(_large_star(edges))
+            edges = scratch.table(_small_star(halfway).distinct())
+            scratch.release(before, halfway)
+        rooted = nodes.join(edges.selectExpr("high AS node", "low"), "node", "left")
+        return scratch.result(rooted.selectExpr("node", "coalesce(low, node) AS component"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
