@@ -24,6 +24,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """The text as Python can decode it: bytes that are not UTF-8 become the replacement character."""
+    return F.make_valid_utf8(whole_text(column))
+
+
 def doc_key() -> Column:
     """The column `doc`, which tells documents apart and orders them."""
     return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64(whole_text()).alias("variant")).alias("doc")

@@ -4,8 +4,8 @@ from collections import Counter, defaultdict, deque
 from collections.abc import Mapping
 from fractions import Fraction
 
-type Source = str | None
-type Pattern = tuple[Source, ...]
+Source = str | None
+Pattern = tuple[Source, ...]
 
 
 def capped_targets(limits: Mapping[Source, int], weights: Mapping[Source, float], total: float) -> dict[Source, float]:

@@ -8,17 +8,23 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import quality_rules
+from tillstar.llm import classifier, quality_rules
 from tillstar.llm.decontamination import find_contamination
 from tillstar.llm.flow import Source
+from tillstar.llm.html_extraction import extract_main_text
+from tillstar.llm.jaccard import similarity_classes
+from tillstar.llm.language_model import KatzModel
 from tillstar.llm.line_dedup import drop_repeated_lines
 from tillstar.llm.mixing import Mixture
+from tillstar.llm.secret_scan import KINDS, find_secrets
+from tillstar.llm.substring_dedup import remove_repeated_strings
 from tillstar.operators.joins import join_evenly
-from tillstar.runtime import materialized, spread
+from tillstar.runtime import materialized, spread, work_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
+MIN_QUALITY_SCORE = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +45,19 @@ def standard_targets(mixture: Mixture) -> dict[Source, float]:
     return mixture.targets(dict(zip(mixture.source_sizes, cycle(SOURCE_WEIGHTS))), MIX_SHARE, MAX_EPOCHS)
 
 
+def with_quality_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the `score` of a classifier that learns `labels.quality` from four folds of five."""
+    learned = labels.where(~held_out(5)).select("doc_id", F.col("quality").alias("label"))
+    return classifier.score(docs, classifier.train(docs, learned))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 100-byte string that also starts earlier in the corpus."""
+    cut = remove_repeated_strings(read_documents(spark, data_dir), min_bytes=100)
+    digests = "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    return cut.selectExpr("doc_id", "n_bytes", "n_removed", *digests)
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that three or more documents share, except from the last of them."""
     kept = drop_repeated_lines(read_documents(spark, data_dir), min_documents=3, min_length=20)
@@ -55,6 +74,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_evenly(taken, sources, ["pattern"]).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a bigram model with Katz backoff that learns from nine folds of ten."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out(10))
+    model = KatzModel.train(docs.where("NOT held_out"), work_folder(spark, "language-model"), order=2)
+    train_tokens = F.lit(model.summary.tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_main_text(spread(read_corpus_table(spark, data_dir, "pages"), "page_id"))
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by rules that wrongly reject at most 5% of the good ones of each language."""
     measured = materialized(quality_rules.measure(read_documents(spark, data_dir)).drop("text"))
@@ -63,6 +96,32 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.apply_cutoffs(measured, thresholds, "lang").select("doc_id", *counts, "base_failed", "kept")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's secrets, and count and digest those that stand in plain sight."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = find_secrets(read_documents(spark, data_dir))
+    plain = found.selectExpr("doc_id", "secrets", "filter(secrets, s -> size(s.layers) = 0) AS plain")
+    counts = (f"bigint(size(filter(plain, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS)
+    digests = f"sha2({listed('plain')}, 256) AS base_sha256", f"{listed('secrets')} AS spans"
+    return plain.selectExpr("doc_id", *counts, *digests)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality; those from 0.3 up count as good."""
+    scored = with_quality_score(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", predicted)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that chains of 85% similarity in four-word shingles connect."""
+    classes = similarity_classes(read_documents(spark, data_dir), words=4, threshold=0.85)
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each document that lie in a ten-word passage of the benchmark."""
     found = find_contamination(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
