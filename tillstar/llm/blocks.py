@@ -11,7 +11,6 @@ no task ever holds more than a block or a shard.
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -109,10 +108,6 @@ class Exchange:
 
     shards: int
 
-    @classmethod
-    def sized(cls, rows: DataFrame, records: int) -> Self:
-        return cls(max(2 * shuffle_width(rows.sparkSession), records // RECORDS_PER_SHARD))
-
     def cells(self, block: int, route: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         shards, order = self._dealt(route)
         starts = np.flatnonzero(changes(shards))
@@ -167,6 +162,11 @@ class Exchange:
         return shards[order], order
 
 
+def exchange_for(blocks: DataFrame, records: int) -> Exchange:
+    """An exchange with enough shards for so many records, and for all of the session's tasks."""
+    return Exchange(max(2 * shuffle_width(blocks.sparkSession), records // RECORDS_PER_SHARD))
+
+
 def received(cells: pa.Table) -> list[np.ndarray]:
     """The columns of all records in the cells."""
     return _concatenated(_opened(cells))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import changes, distinct_rows, gram_hashes, mix, split_words, starts_of, string_hashes
-from tillstar.llm.blocks import Arrays, Exchange, batches_of_size, pack, received, unpack
+from tillstar.llm.blocks import Arrays, Exchange, batches_of_size, exchange_for, pack, received, unpack
 from tillstar.llm.documents import valid_text
 from tillstar.scratch import LARGE_ROWS, Scratch
 
@@ -141,7 +141,7 @@ def _packed_examples(shard: pa.Table) -> pa.Table:
 def _epoch(examples: DataFrame, state: np.ndarray, ftrl: Ftrl) -> DataFrame:
     """Per feature, the sum of the changes that the shards make to z and n."""
     start = examples.sparkSession.sparkContext.broadcast(state.astype(np.float32))
-    exchange = Exchange.sized(examples, state.size)
+    exchange = exchange_for(examples, state.size)
 
     def changed(labels: np.ndarray, sizes: np.ndarray, features: np.ndarray, values: np.ndarray) -> Arrays:
         learned, ends = start.value.astype(float), np.cumsum(sizes)[:-1]

@@ -29,6 +29,7 @@ from tillstar.llm.blocks import (
     CELL_SCHEMA,
     Arrays,
     Exchange,
+    exchange_for,
     pack,
     received,
     replies,
@@ -88,7 +89,7 @@ class KatzModel:
         with Scratch(docs.sparkSession) as scratch:
             blocks = token_blocks(scratch, docs)
             tokens = total_size(blocks)
-            exchange = Exchange.sized(blocks, tokens)
+            exchange = exchange_for(blocks, tokens)
             vocabulary = store(_count_words(exchange, blocks), f"{path}/vocabulary")
             rare = _counts_of_counts(vocabulary)
             discounted = [good_turing(rare)]
@@ -117,7 +118,7 @@ class KatzModel:
         summary = self.summary
         with Scratch(self._spark) as scratch:
             blocks = token_blocks(scratch, docs)
-            exchange = Exchange.sized(blocks, max(total_size(blocks), summary.tokens))
+            exchange = exchange_for(blocks, max(total_size(blocks), summary.tokens))
             blocks = _encoded(scratch, exchange, blocks, self.table("vocabulary"))
             answers = self._spark.sql("SELECT 0L AS block, 0L AS shard, X'' AS data, '' AS source LIMIT 0")
             for n in range(2, summary.order + 1):

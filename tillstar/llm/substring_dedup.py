@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import changes, distinct_rows, gram_hashes, mix, starts_of
-from tillstar.llm.blocks import Arrays, Exchange, answered, make_blocks, total_size, unpack, with_answers
+from tillstar.llm.blocks import Arrays, Exchange, answered, exchange_for, make_blocks, total_size, unpack, with_answers
 from tillstar.llm.documents import DOC_TYPE, attach, let, texts, whole_text, with_fields
 from tillstar.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tillstar.runtime import shuffle_width
@@ -79,7 +79,7 @@ class _Routing:
     def distinct_pieces(self, scratch: Scratch, pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Cut out what may repeat: the earliest piece of each content with its `home`, and the spans of its copies."""
         blocks = make_blocks(scratch, pieces.select("doc", "start", "text"), self._encode, self._block_bytes)
-        exchange = Exchange.sized(blocks, total_size(blocks))
+        exchange = exchange_for(blocks, total_size(blocks))
         homes = answered(exchange.send(blocks, self._records), self._choose_homes)
         cut = with_answers(blocks, homes, lambda block, cells: self._cut_by_home(exchange, block, cells), PIECE_SCHEMA)
         routed = scratch.table(cut)
