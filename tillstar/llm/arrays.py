@@ -81,3 +81,7 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit SipHash of each string, the same on every machine."""
     return pd.util.hash_array(strings.cast(pa.binary()).to_numpy(zero_copy_only=False), categorize=False)
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()

@@ -52,8 +52,8 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 100, crowd: int =
     by_anchor = _Routing(min_bytes, anchor=(min_bytes + 1) // 2, stretch=4096, crowd=crowd)
     by_window = _Routing(min_bytes, anchor=min_bytes, stretch=512, crowd=np.inf)
     with Scratch(docs.sparkSession) as scratch:
-        routed, copies = by_anchor.distinct_pieces(scratch, _pieces(docs, min_bytes))
-        rerouted, more_copies = by_window.distinct_pieces(scratch, routed.where(F.col("home") == CROWDED))
+        routed, copies = _distinct_pieces(scratch, _pieces(docs, min_bytes), by_anchor)
+        rerouted, more_copies = _distinct_pieces(scratch, routed.where(F.col("home") == CROWDED), by_window)
         repeats = _repeats_by_shard(routed.where(F.col("home") != CROWDED).unionByName(rerouted), min_bytes)
         spans = repeats.unionByName(copies).unionByName(more_copies)
         removed = scratch.result(_merged(spans))
@@ -76,29 +76,16 @@ class _Routing:
     stretch: int
     crowd: float
 
-    def distinct_pieces(self, scratch: Scratch, pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Cut out what may repeat: the earliest piece of each content with its `home`, and the spans of its copies."""
-        blocks = make_blocks(scratch, pieces.select("doc", "start", "text"), self._encode, self._block_bytes)
-        exchange = exchange_for(blocks, total_size(blocks))
-        homes = answered(exchange.send(blocks, self._records), self._choose_homes)
-        cut = with_answers(blocks, homes, lambda block, cells: self._cut_by_home(exchange, block, cells), PIECE_SCHEMA)
-        routed = scratch.table(cut)
-        scratch.release(blocks)
-        earliest = routed.groupBy("home", "text").agg(F.min(F.struct("doc", "start", "end")).alias("place"))
-        distinct = scratch.table(earliest.select("place.*", "text", "home"))
-        copies = routed.select("doc", "start", "end").join(distinct.hint("merge"), ["doc", "start"], "left_anti")
-        return distinct, copies
-
     @property
     def _spacing(self) -> int:
         """About how many consecutive windows share an anchor."""
         return (self.window - self.anchor) // 2 + 1
 
     @property
-    def _block_bytes(self) -> int:
+    def block_bytes(self) -> int:
         return min(BLOCK_BYTES, self._spacing * BLOCK_BYTES // 4)
 
-    def _encode(self, batch: pa.RecordBatch) -> tuple[int, Arrays]:
+    def encode(self, batch: pa.RecordBatch) -> tuple[int, Arrays]:
         data, lengths = _joined(batch["text"])
         identities = batch["doc"].field("variant").to_numpy() ^ batch["doc"].field("id").fill_null(0).to_numpy()
         return len(data) // self._spacing, (data, lengths, batch["start"].to_numpy(), mix(identities.view(np.uint64)))
@@ -125,7 +112,7 @@ class _Routing:
         inside = first <= last
         return piece[inside], first[inside], last[inside], hashes[np.searchsorted(firsts, first[inside], "right") - 1]
 
-    def _records(self, data: np.ndarray, lengths: np.ndarray, starts: np.ndarray, identities: np.ndarray) -> Arrays:
+    def records(self, data: np.ndarray, lengths: np.ndarray, starts: np.ndarray, identities: np.ndarray) -> Arrays:
         """Each distinct anchor of a block, with its number of occurrences and a proposal for its home."""
         piece, first, _, hashes = self._anchors(data, lengths)
         stretch = (first + (starts - starts_of(lengths))[piece]) // self.stretch
@@ -133,12 +120,12 @@ class _Routing:
         distinct, places = distinct_rows(hashes)
         return hashes[distinct], hashes[distinct], np.bincount(places), _lowest(places, proposals)
 
-    def _choose_homes(self, hashes: np.ndarray, counts: np.ndarray, proposals: np.ndarray) -> Arrays:
+    def choose_homes(self, hashes: np.ndarray, counts: np.ndarray, proposals: np.ndarray) -> Arrays:
         places = distinct_rows(hashes)[1]
         totals = np.bincount(places, counts)
         return [np.select([totals == 1, totals > self.crowd], [UNIQUE, CROWDED], _lowest(places, proposals))[places]]
 
-    def _cut_by_home(self, exchange: Exchange, block: pa.Table, answers: pa.Table) -> pa.Table:
+    def cut_by_home(self, exchange: Exchange, block: pa.Table, answers: pa.Table) -> pa.Table:
         """One piece for each run of windows with the same home; a long run gives several."""
         data, lengths, starts, _ = unpack(block["data"][0])
         piece, first, last, hashes = self._anchors(data, lengths)
@@ -157,6 +144,19 @@ class _Routing:
         )
 
 
+def _distinct_pieces(scratch: Scratch, pieces: DataFrame, routing: _Routing) -> tuple[DataFrame, DataFrame]:
+    """Cut out what may repeat: the earliest piece of each content with its `home`, and the spans of its copies."""
+    blocks = make_blocks(scratch, pieces.select("doc", "start", "text"), routing.encode, routing.block_bytes)
+    exchange = exchange_for(blocks, total_size(blocks))
+    homes = answered(exchange.send(blocks, routing.records), routing.choose_homes)
+    cut = with_answers(blocks, homes, lambda block, cells: routing.cut_by_home(exchange, block, cells), PIECE_SCHEMA)
+    routed = scratch.table(cut)
+    scratch.release(blocks)
+    earliest = routed.groupBy("home", "text").agg(F.min(F.struct("doc", "start", "end")).alias("place"))
+    distinct = scratch.table(earliest.select("place.*", "text", "home"))
+    return distinct, routed.select("doc", "start", "end").join(distinct.hint("merge"), ["doc", "start"], "left_anti")
+
+
 def _joined(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = pc.binary_length(contents).to_numpy().astype(np.int64)
     return np.frombuffer(b"".join(contents.to_pylist()), np.uint8), lengths
