@@ -39,7 +39,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         fingerprints = scratch.table(wanted.select("span", "fingerprint", "length").distinct())
         hits = join_evenly(_fingerprints(docs, sorted(spans), gram), fingerprints, ["span", "fingerprint"])
         by_doc = scratch.table(hits.groupBy("doc").agg(F.expr("collect_set(struct(first, last, length)) AS hits")))
-        candidates = scratch.table(_extended(texts(docs).join(by_doc, "doc")))
+        candidates = scratch.table(_extended(texts(docs).join(by_doc.hint("merge"), "doc")))
         found = scratch.result(_confirmed(candidates, wanted.select("words", "item_id")))
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint"))
     return attach(counted, found).withColumns(

@@ -46,11 +46,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Add to the documents the other columns of `results`, which names its documents in `doc`."""
+def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Add to the documents the other columns of `results`, which names its documents in `doc`.
+
+    Results grow with the corpus, and their files are far smaller than their rows, so they are never broadcast.
+    """
     key = unused_name(docs, "_doc")
     keyed = docs.withColumn(key, doc_key()).drop(*results.drop("doc").columns)
-    return keyed.join(results.withColumnRenamed("doc", key), key, how).drop(key)
+    return keyed.join(results.withColumnRenamed("doc", key).hint("merge"), key, "left").drop(key)
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:

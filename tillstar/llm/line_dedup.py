@@ -30,7 +30,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_length: int
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.table(_hashed_lines(docs, min_length))
         widespread = scratch.table(_widespread(lines, min_documents))
-        surplus = lines.join(widespread, [*LINE_HASH, "salt"]).where("doc != keeper")
+        surplus = lines.join(widespread.hint("merge"), [*LINE_HASH, "salt"]).where("doc != keeper")
         positions = F.sort_array(F.collect_set("position")).alias("dropped_lines")
         dropped = scratch.result(surplus.groupBy("doc").agg(positions))
     return with_fields(attach(docs, dropped), let(F.split(whole_text(), "\n"), _reassembled))
