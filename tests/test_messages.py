@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import messages, query, rows_of
+from tillstar.audits.messages import schema_drift
 from tillstar.model import EVENT_FIELDS
 from tillstar.operators.messages import decode, encode, inspect
 from tillstar.plans.publish import json_encode
@@ -14,6 +15,7 @@ from tillstar.sources.tables import read_table
 NOT_OBJECTS = [b" ", b"ping", b"null", b"12", b'"a"', b"[]", b"[{}]", b"{bad", b'{"id": 1', b"{'id': 1}", b'{"id": 1,}']
 NOT_OBJECTS += [b"{} x", b"{} {}", b"{},{}", b"{}]}", b'{}],"x":[1', b'{"x": NaN}', b'{"id": 01}', b'{"x": "\xff"}']
 NOT_OBJECTS += [b'{"store_name": "a\n}', b'{"store_name": "\\x"}', b'{"x": "a\tb"}', b"\xef\xbb\xbf{}", b"{} // note"]
+NOT_OBJECTS += [b'{"id":1}],"items":[{"id":2}', b'{"id":1},{"__end_of_message":true}]} junk', b"{},{}]}"]
 BAD_FIELDS = {
     b'{"id": "12"}': "id",
     b'{"id": 3.0}': "id",
@@ -34,10 +36,16 @@ def test_every_kind_of_fault_gets_its_reason(spark):
     expected = dict.fromkeys([None, b""], ("empty", None)) | dict.fromkeys(NOT_OBJECTS, ("not_object", None))
     expected |= {payload: ("bad_field", field) for payload, field in BAD_FIELDS.items()}
     expected |= dict.fromkeys([b"{}", b' \r\n{"ID": "x", "error": 1, "a": {"id": "x"}, "id": null}\t'], (None, None))
+    expected[b'{"id":3,"__end_of_message":"x"}'] = (None, None)
     found = inspect(messages(spark, expected)).select("payload", "reason", "field_name").collect()
     assert {row.payload: (row.reason, row.field_name) for row in found} == expected
 
 
+def test_a_key_that_is_repeated_further_down_hides_no_message_from_the_audit(spark):
+    drift = schema_drift(messages(spark, [b'{"id":4,"meta":{"a":1,"a":2}}', b'{"id":null}'])).where("present > 0")
+    assert rows_of(drift, "key_name", "present", "null_values", "absent") == [("id", 2, 1, 0), ("meta", 1, 0, 1)]
+
+
 def test_values_are_unescaped_and_rounded_but_not_cleaned(spark):
     payload = rb'{"id": -0, "store_name": " \ud83d\udc08\n", "product_price": -1.005, "product_rating": 45e-1}'
     decoded = decode(messages(spark, [payload]))

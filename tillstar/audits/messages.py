@@ -15,7 +15,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """Per expected or observed top-level key: in how many JSON objects it is present, null and absent."""
     # Every object also yields one entry without a key, which counts the objects in the same pass.
     entries = top_level_keys(messages).selectExpr("seq", "inline(array_append(map_entries(entries), NULL))")
-    keys = entries.selectExpr("seq", "key AS key_name", "value IS NULL OR is_variant_null(value) AS is_null")
+    keys = entries.selectExpr("seq", "key AS key_name", "value IS NULL AS is_null")
     counts = checkpointed(
         with_every_label(keys, "key_name", EVENT_FIELDS)
         .groupBy("key_name")

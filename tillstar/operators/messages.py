@@ -1,30 +1,32 @@
 """Sale events to JSON messages and back."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.costly import once
-from tillstar.model import EVENT_FIELDS, ddl
+from tillstar.model import EVENT_FIELDS, NUMERIC_FIELDS, ddl
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-_END_KEY = "__end_of_message"
-
+# The keys of the frame around a payload. No sender can know them, so no payload can imitate the frame.
+_ITEMS_KEY, _END_KEY = (f"{purpose}_{secrets.token_hex(12)}" for purpose in ("items", "end"))
 
-def encode(events: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> DataFrame:
-    """One message per event: a UTF-8 JSON object of the fields in order, with explicit nulls.
 
-    Events without a `sent_at` are stamped with the present time.
-    """
+def json_payload(fields: dict[str, str] = EVENT_FIELDS) -> Column:
+    """The event as a UTF-8 JSON object of the fields in order, with explicit nulls."""
     names = ", ".join(f"`{name}`" for name in fields)
-    return events.selectExpr(
-        "seq",
-        "sent_at" if "sent_at" in events.columns else "current_timestamp() AS sent_at",
-        f"cast(to_json(struct({names}), map('ignoreNullFields', 'false')) AS binary) AS payload",
-    )
+    return F.expr(f"cast(to_json(struct({names}), map('ignoreNullFields', 'false')) AS binary)")
+
+
+def encode(events: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> DataFrame:
+    """One message per event. Events without a `sent_at` are stamped with the present time."""
+    sent_at = F.col("sent_at") if "sent_at" in events.columns else F.current_timestamp()
+    return events.select("seq", sent_at.alias("sent_at"), json_payload(fields).alias("payload"))
 
 
 def inspect(messages: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> DataFrame:
@@ -35,10 +37,7 @@ def inspect(messages: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> DataF
     that holds anything but null or a number that fits. Missing keys are null; unknown ones are ignored.
     """
     numbers = {name: kind for name, kind in fields.items() if kind != "string"}
-    typed = _with_object(messages, fields).selectExpr(
-        "*",
-        *(f"try_cast(_object.`{name}` AS {kind}) AS `{name}`" for name, kind in fields.items()),
-    )
+    typed = _with_fields(messages, fields)
     checks = " ".join(f"WHEN {_is_bad_field(name, kind)} THEN '{name}'" for name, kind in numbers.items())
     checked = typed.withColumn("field_name", F.expr(f"CASE {checks} END" if checks else "cast(NULL AS string)"))
     reason = F.expr("""
@@ -59,10 +58,23 @@ def decode(messages: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> DataFr
     return sound_events(inspect(messages, fields))
 
 
+def decode_without_bad_fields(messages: DataFrame) -> DataFrame:
+    """One typed event per message that is a JSON object, with null in each of its bad fields."""
+    bad = {name: F.expr(f"if({_is_bad_field(name, kind)}, NULL, `{name}`)") for name, kind in NUMERIC_FIELDS.items()}
+    return _with_fields(messages, EVENT_FIELDS).where("_object IS NOT NULL").withColumns(bad).drop("_object", "payload")
+
+
 def top_level_keys(messages: DataFrame) -> DataFrame:
-    """Per message that is one strict JSON object: `seq`, and `entries`, its values by key."""
+    """Per message that is one strict JSON object: `seq`, and `entries`, the text of its values by key."""
     objects = _with_object(messages, {}).where("_object IS NOT NULL")
-    return objects.select("seq", F.from_json(F.col("payload").cast("string"), "map<string, variant>").alias("entries"))
+    return objects.select("seq", F.from_json(F.col("payload").cast("string"), "map<string, string>").alias("entries"))
+
+
+def json_entries() -> Column:
+    """The payload's values by key, as variants. A variant cannot hold a key twice; such a message gives texts."""
+    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    as_texts = F.transform_values(F.from_json(text, "map<string, string>"), lambda _, value: value.cast("variant"))
+    return F.coalesce(F.from_json(text, "map<string, variant>"), as_texts)
 
 
 def is_malformed() -> Column:
@@ -75,6 +87,11 @@ def payload_bytes() -> Column:
     return F.expr("cast(coalesce(length(payload), 0) AS bigint)")
 
 
+def _with_fields(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
+    typed = (f"try_cast(_object.`{name}` AS {kind}) AS `{name}`" for name, kind in fields.items())
+    return _with_object(messages, fields).selectExpr("*", *typed)
+
+
 def _with_object(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Add `_object`, null unless the payload is exactly one JSON object.
 
@@ -83,12 +100,12 @@ def _with_object(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     closing one. Numbers are read as variants, which remember how they were spelt.
     """
     spelt = {name: kind if kind == "string" else "variant" for name, kind in fields.items()}
-    schema = f"items array<struct<{ddl(spelt | {_END_KEY: 'boolean'})}>>, error string"
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_KEY}":true}}]}}'))
+    schema = f"{_ITEMS_KEY} array<struct<{ddl(spelt | {_END_KEY: 'boolean'})}>>, error string"
+    text, items = F.try_validate_utf8(F.col("payload").cast("string")), f"_frame.{_ITEMS_KEY}"
+    framed = F.concat(F.lit(f'{{"{_ITEMS_KEY}":['), text, F.lit(f',{{"{_END_KEY}":true}}]}}'))
     parsed = messages.withColumn("_frame", once(F.from_json(framed, schema, _STRICT_JSON)))
-    whole = f"_frame.error IS NULL AND size(_frame.items) = 2 AND get(_frame.items, 1).{_END_KEY}"
-    return parsed.withColumn("_object", F.expr(f"CASE WHEN {whole} THEN get(_frame.items, 0) END")).drop("_frame")
+    whole = f"_frame.error IS NULL AND size({items}) = 2 AND get({items}, 1).{_END_KEY}"
+    return parsed.withColumn("_object", F.expr(f"CASE WHEN {whole} THEN get({items}, 0) END")).drop("_frame")
 
 
 def _is_bad_field(name: str, kind: str) -> str:
