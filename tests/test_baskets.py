@@ -58,5 +58,14 @@ def test_rank_counts_the_wide_baskets_too(sales):
     assert_is_pagerank(basket_rank(sales, wide=WIDE), [(*pair, SUPPORT[pair]) for pair in SUPPORT if len(pair) == 2])
 
 
+def test_any_number_of_wide_baskets_is_not_expanded(spark):
+    """Expanding these hundred baskets would give over a billion pairs."""
+    columns = "id div 5000 AS customer_id", "1L AS seller_id", f"DATE'{DAY}' AS sale_date", "id AS product_id"
+    rows = spark.range(500_000).selectExpr(*columns)
+    singles = rows.selectExpr("-1 - product_id AS customer_id", "seller_id", "sale_date", "product_id")
+    assert pair_affinity(rows.union(singles)).isEmpty()
+    assert frequent_sets(rows).isEmpty()
+
+
 def test_rank_of_realistic_baskets(spark, small_dir):
     assert_is_pagerank(product_basket_rank(spark, small_dir), query(small_dir, SHARED_BASKETS))

@@ -1,10 +1,12 @@
 """Where jobs keep their work, and what they refuse to do on a cluster."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tillstar.runtime import CHECKPOINT_SETTING, concurrently, work_folder
+from tillstar.scratch import Scratch
 from tillstar.sinks.database import new_schema
 
 
@@ -36,3 +38,13 @@ def test_a_failure_is_raised_only_after_the_other_actions_have_finished(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1 / 0, lambda: counts.append(spark.range(3).count())])
     assert counts == [3]
+
+
+def test_scratch_tables_go_with_their_block_and_results_stay(spark):
+    with Scratch(spark) as scratch:
+        early, late = scratch.table(spark.range(1)), scratch.table(spark.range(2))
+        files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (early, late)]
+        scratch.release(early)
+        assert [file.exists() for file in files] == [False, True]
+        result = scratch.result(late)
+    assert not files[1].exists() and result.count() == 2

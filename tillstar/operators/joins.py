@@ -49,12 +49,17 @@ def join_evenly(
 
     A right side under the session's broadcast limit is left to Spark, which broadcasts it. Otherwise
     hot keys are salted, which unlike adaptive skew handling also works when a side is an aggregate.
-    `keys_like` is a cheaper table with the same keys as `left`, in which to count them.
+    `keys_like` is a cheaper table with the same keys as `left`, in which to count them. In a `many_to_many`
+    join a small right side does not mean a small result, so hot keys are spread even under a broadcast.
     """
-    if fits_broadcast(right):
+    is_small = fits_broadcast(right)
+    if is_small and not many_to_many:
         return left.join(right, on, how)
     salting = Salting(left if keys_like is None else keys_like, on, many_to_many)
-    return salting.deal(left).join(salting.repeat(right), salting.on, how).drop("_part")
+    dealt = salting.deal(left)
+    if many_to_many and salting.on != on:
+        dealt = dealt.repartition(shuffle_width(left.sparkSession), *salting.on)
+    return dealt.join(salting.repeat(right), salting.on, how).drop("_part")
 
 
 def look_up(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

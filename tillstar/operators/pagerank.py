@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import Salting, join_evenly
-from tillstar.runtime import checkpointed
+from tillstar.scratch import Scratch
 
-# The steps between two checkpoints form one query, in which Spark shuffles the edges only once.
-STEPS_PER_CHECKPOINT = 8
+# The steps between two stored tables form one query, in which Spark shuffles the edges only once.
+STEPS_PER_TABLE = 8
 
 
 def pagerank(
@@ -19,19 +19,26 @@ def pagerank(
     """The `score` of each `node`; the scores add up to 1.
 
     `links` holds (`node`, `other`, `weight`), each link in both directions. `cliques` holds (`clique`,
-    `node`) for a few groups too large to spell out: any two members are linked by one more unit of weight.
+    `node`) for groups too large to spell out: any two members are linked by one more unit of weight.
 
     The walk on an undirected graph has real eigenvalues, so each step may overshoot by a fixed factor
     (second-order Richardson iteration). That needs a third of the plain iteration's steps, and their
     number is known beforehand.
     """
-    nodes = checkpointed(_total_weights(links, cliques))
-    members = None if cliques is None else checkpointed(cliques.join(nodes, "node"))
+    with Scratch(links.sparkSession) as scratch:
+        return scratch.result(_iterate(scratch, links, cliques, damping, tolerance))
+
+
+def _iterate(
+    scratch: Scratch, links: DataFrame, cliques: DataFrame | None, damping: float, tolerance: float
+) -> DataFrame:
+    nodes = scratch.table(_total_weights(links, cliques))
+    pools = None if cliques is None else _Pools(scratch.table(join_evenly(cliques, nodes, ["node"])))
     salting = Salting(links, ["node"])
     # A node's edge to itself carries its two last scores along, so that a step reads the scores once.
     # It also takes back the node's own share of what its cliques pool.
     loops = nodes.selectExpr("node", "node AS other", "-cliques AS weight")
-    edges = checkpointed(
+    edges = scratch.table(
         salting.deal(links.select(loops.columns).union(loops))
         .join(salting.repeat(nodes), salting.on)
         .selectExpr(*salting.on, "other", "weight / total AS share")
@@ -41,6 +48,7 @@ def pagerank(
     plain = f"{(1 - damping) * start}D + {damping}D * sum(flow)"
     update = [F.expr(f"{boost}D * ({plain} - sum(before)) + sum(before) AS score"), F.expr("sum(score) AS before")]
     scores = nodes.select("node", F.lit(start).alias("score"), F.lit(start).alias("before"))
+    stored = []
     for step in range(1, steps + 1):
         flows = edges.join(salting.repeat(scores).hint("shuffle_hash"), salting.on).selectExpr(
             "other AS node",
@@ -48,12 +56,14 @@ def pagerank(
             "if(node = other, score, 0) AS score",
             "if(node = other, before, 0) AS before",
         )
-        if members is not None:
-            flows = flows.union(_pooled_flows(members, scores))
+        if pools:
+            flows = flows.union(pools.flows(scores))
         scores = flows.groupBy("node").agg(*update)
         # Pooling reads the scores a second time, which would double the plan with every step.
-        if members is not None or step % STEPS_PER_CHECKPOINT == 0:
-            scores = checkpointed(scores)
+        if pools or step % STEPS_PER_TABLE == 0:
+            scores = scratch.table(scores)
+            scratch.release(*stored)
+            stored = [scores]
     return scores.select("node", "score")
 
 
@@ -66,10 +76,19 @@ def _total_weights(links: DataFrame, cliques: DataFrame | None) -> DataFrame:
     return weights.groupBy("node").agg(F.sum("weight").alias("total"), F.sum("cliques").alias("cliques"))
 
 
-def _pooled_flows(members: DataFrame, scores: DataFrame) -> DataFrame:
-    pools = members.join(scores, "node").groupBy("clique").agg(F.expr("sum(score / total) AS flow"))
-    by_clique = pools.agg(F.map_from_entries(F.collect_list(F.struct("clique", "flow")))).scalar()
-    return members.select("node", F.element_at(by_clique, F.col("clique")), F.lit(0.0), F.lit(0.0))
+class _Pools:
+    """Passes scores from nodes to their cliques and back, so that a clique costs its members and not their pairs."""
+
+    def __init__(self, members: DataFrame):
+        self._members = members
+        self._by_node, self._by_clique = Salting(members, ["node"]), Salting(members, ["clique"])
+
+    def flows(self, scores: DataFrame) -> DataFrame:
+        pooled = self._joined(self._by_node, scores).groupBy("clique").agg(F.expr("sum(score / total) AS flow"))
+        return self._joined(self._by_clique, pooled).selectExpr("node", "flow", "0D AS score", "0D AS before")
+
+    def _joined(self, salting: Salting, other: DataFrame) -> DataFrame:
+        return salting.deal(self._members).join(salting.repeat(other), salting.on)
 
 
 def _acceleration(damping: float, tolerance: float) -> tuple[float, int]:

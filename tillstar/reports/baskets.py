@@ -1,12 +1,10 @@
 """Products that are bought together. A basket is one customer's products from one seller on one day.
 
-A walk-in account can fill a basket with much of the catalogue, and its pairs would dwarf all others.
-The widest baskets are therefore never expanded. Each product gets one bit per wide basket, and what
-those baskets add to a count is read from the bits, which keeps every result exact.
+A walk-in account can fill a basket with much of the catalogue, and its pairs would dwarf all others. So products
+below the support go first, and no wide basket is expanded into pairs of products. Products that lie in exactly the
+same wide baskets form a *class*, and only classes are paired. That keeps every result exact.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,59 +12,84 @@ from tillstar.model import FACT
 from tillstar.operators.joins import join_evenly, look_up
 from tillstar.operators.pagerank import pagerank
 from tillstar.operators.star import union_all
-from tillstar.runtime import materialized
+from tillstar.scratch import Scratch
 from tillstar.sources.tables import read_stored
 
 BASKET = ["customer_id", "seller_id", "sale_date"]
 WIDE_BASKET = 256
-_BITS = 63
+_PAIR = ["stem", "product_a", "product_b"]
+_CLASS_PAIR = ["stem", "class_a", "class_b"]
 
 
-@dataclass(frozen=True)
-class Baskets:
-    """The distinct items of all baskets, split by the width of their basket.
+class _Baskets:
+    """Distinct items (`stem`, `basket`, `product`), split by the width of their basket.
 
-    `items` has the basket and `product_id` of every item. `narrow` has those outside the wide baskets,
-    with their product's `bits`. `bits` has the products of the wide baskets, or is None without any.
+    Only items of one `stem` meet: the products that a growing set has already, none for plain pairs.
+    `classes` is None if no basket is wide.
     """
 
-    items: DataFrame
-    narrow: DataFrame
-    bits: DataFrame | None
-
-    @classmethod
-    def of(cls, facts: DataFrame, most_wide: int, wide: int) -> "Baskets":
-        """Split off up to `most_wide` of the baskets that have more than `wide` products."""
-        items = materialized(facts.select(*BASKET, "product_id").dropna().distinct())
-        sizes = items.groupBy(*BASKET).count().where(F.col("count") > wide)
-        widest = sizes.orderBy(F.desc("count")).take(min(most_wide, _BITS))
-        if not widest:
-            return cls(items, items.selectExpr("*", "0L AS bits"), None)
-        cases = " ".join(
-            f"WHEN customer_id = {customer} AND seller_id = {seller} AND sale_date = DATE'{day}' THEN {1 << place}L"
-            for place, (customer, seller, day, _) in enumerate(widest)
-        )
-        marked = items.selectExpr("*", f"CASE {cases} END AS bit")
-        bits = materialized(marked.dropna().groupBy("product_id").agg(F.bit_or("bit").alias("bits")))
-        return cls(items, look_up(marked.where("bit IS NULL").drop("bit"), {"product_id": bits}).fillna(0), bits)
+    def __init__(self, scratch: Scratch, items: DataFrame, wide: int):
+        group = ["stem", "basket"]
+        wide_baskets = scratch.table(items.groupBy(*group).count().where(F.col("count") > wide))
+        self._scratch, self.narrow, self.classes = scratch, items, None
+        if wide_baskets.isEmpty():
+            return
+        marked = scratch.table(join_evenly(items, wide_baskets, group, "left"))
+        self.narrow, self.wide = marked.where("count IS NULL"), marked.where("count IS NOT NULL")
+        digest = F.expr("array(bit_xor(xxhash64(basket)), bit_xor(xxhash64(1, basket))) AS class")
+        self.classes = scratch.table(self.wide.groupBy("stem", "product").agg(digest))
+        members = join_evenly(self.wide, self.classes, ["stem", "product"]).select(*group, "class").distinct()
+        self._class_meetings = _pair_up(scratch.table(members), "class")
+        self.class_pairs = scratch.table(self._class_meetings.groupBy(*_CLASS_PAIR).agg(F.count("*").alias("wide")))
 
     def narrow_pairs(self) -> DataFrame:
         """The pairs that share a narrow basket: in how many `narrow` and how many `wide` baskets they meet."""
-        pairs = _pair_up(self.narrow, BASKET).selectExpr("product_a", "product_b", "bit_count(bits) AS wide")
-        return pairs.groupBy("product_a", "product_b", "wide").agg(F.count("*").alias("narrow"))
+        pairs = self._narrow_meetings().groupBy(*_PAIR).agg(F.count("*").alias("narrow"))
+        if self.classes is None:
+            return pairs.selectExpr("*", "0L AS wide")
+        classed = self._with_classes(self._scratch.table(pairs))
+        return join_evenly(classed, self.class_pairs, _CLASS_PAIR, "left").select(*pairs.columns, "wide").fillna(0)
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """The pairs that meet in enough `baskets`. Two classes are expanded only if all their pairs do."""
+        pairs = self.narrow_pairs().selectExpr(*_PAIR, "narrow + wide AS baskets").where(f"baskets >= {min_baskets}")
+        if self.classes is not None:
+            expanded = self.class_pairs.where(F.col("wide") >= min_baskets)
+            for side in "ab":
+                members = self.classes.toDF("stem", f"product_{side}", f"class_{side}")
+                expanded = join_evenly(members, expanded, ["stem", f"class_{side}"], many_to_many=True)
+            only_wide = expanded.where("product_a < product_b").select(*_PAIR, "wide")
+            pairs = pairs.union(only_wide).groupBy(*_PAIR).agg(F.max("baskets").alias("baskets"))
+        return pairs
+
+    def holders(self, pairs: DataFrame) -> DataFrame:
+        """Each of the pairs with every `basket` that holds it."""
+        held = join_evenly(self._narrow_meetings(), pairs, _PAIR, "left_semi").select(*_PAIR, "basket")
+        if self.classes is None:
+            return held
+        in_wide = join_evenly(self._with_classes(pairs).dropna(), self._class_meetings, _CLASS_PAIR)
+        return held.union(in_wide.select(held.columns))
+
+    def _narrow_meetings(self) -> DataFrame:
+        return _pair_up(self.narrow, "product").where("product_a < product_b")
+
+    def _with_classes(self, pairs: DataFrame) -> DataFrame:
+        classed = pairs
+        for side in "ab":
+            members = self.classes.toDF("stem", f"product_{side}", f"class_{side}")
+            classed = join_evenly(classed, members, ["stem", f"product_{side}"], "left", keys_like=pairs)
+        return self._scratch.table(classed)
 
 
 def pair_affinity(facts: DataFrame, min_baskets: int = 2, wide: int = WIDE_BASKET) -> DataFrame:
     """The pairs of products that share enough baskets, and their `lift` over what chance would give."""
-    # With fewer wide baskets than a pair needs, every such pair also shows up in a narrow one.
-    baskets = Baskets.of(facts, min_baskets - 1, wide)
-    pairs = baskets.narrow_pairs().selectExpr("product_a", "product_b", "narrow + wide AS baskets")
-    own = baskets.items.groupBy("product_id").count()
-    sides = {f"product_{side}": own.toDF(f"product_{side}", f"own_{side}") for side in "ab"}
-    total = baskets.items.select(*BASKET).distinct().agg(F.count("*")).scalar()
-    lift = F.col("baskets") / F.col("own_a") / F.col("own_b") * total
-    frequent = materialized(pairs.where(F.col("baskets") >= min_baskets))
-    return look_up(frequent, sides).select(*pairs.columns, lift.alias("lift"))
+    with Scratch(facts.sparkSession) as scratch:
+        items = scratch.table(_items(facts))
+        own, common = _common_products(scratch, items, min_baskets)
+        frequent = scratch.table(_Baskets(scratch, common, wide).frequent_pairs(min_baskets).drop("stem"))
+        sides = {f"product_{side}": own.toDF(f"product_{side}", f"own_{side}") for side in "ab"}
+        lift = F.col("baskets") / F.col("own_a") / F.col("own_b") * items.agg(F.count_distinct("basket")).scalar()
+        return scratch.result(look_up(frequent, sides).select(*frequent.columns, lift.alias("lift")))
 
 
 def frequent_sets(facts: DataFrame, min_baskets: int = 5, wide: int = WIDE_BASKET) -> DataFrame:
@@ -75,36 +98,33 @@ def frequent_sets(facts: DataFrame, min_baskets: int = 5, wide: int = WIDE_BASKE
     Sets grow one product at a time. Within a basket, two frequent sets that differ only in their last
     product propose their union, so a basket drops out as soon as it holds nothing frequent.
     """
-    held = Baskets.of(facts, min_baskets - 1, wide).narrow.selectExpr("*", "cast(array() AS array<bigint>) AS stem")
-    levels = []
-    while True:
-        proposed = _pair_up(held, [*BASKET, "stem"]).selectExpr(
-            *BASKET, "array_append(stem, product_a) AS stem", "product_b AS product_id", "bits"
-        )
-        counted = proposed.groupBy("stem", "product_id").agg(F.expr("count(*) + bit_count(max(bits)) AS baskets"))
-        levels.append(materialized(counted.where(F.col("baskets") >= min_baskets)))
-        if levels[-1].isEmpty():
-            break
-        held = materialized(join_evenly(proposed, levels[-1], ["stem", "product_id"], "left_semi"))
-    return union_all(levels).selectExpr(
-        "array_join(cast(array_append(stem, product_id) AS array<string>), ',') AS product_ids",
-        "size(stem) + 1 AS set_size",
-        "baskets",
-    )
+    with Scratch(facts.sparkSession) as scratch:
+        levels, held = [], _common_products(scratch, scratch.table(_items(facts)), min_baskets)[1]
+        while True:
+            with Scratch(facts.sparkSession) as step:
+                baskets = _Baskets(step, held, wide)
+                levels.append(scratch.table(baskets.frequent_pairs(min_baskets)))
+                if levels[-1].isEmpty():
+                    break
+                grown = "array_append(stem, product_a) AS stem", "basket", "product_b AS product"
+                before, held = held, scratch.table(baskets.holders(levels[-1]).selectExpr(*grown))
+            scratch.release(before)
+        ids = "array_join(cast(concat(stem, array(product_a, product_b)) AS array<string>), ',') AS product_ids"
+        return scratch.result(union_all(levels).selectExpr(ids, "size(stem) + 2 AS set_size", "baskets"))
 
 
 def basket_rank(facts: DataFrame, wide: int = WIDE_BASKET) -> DataFrame:
     """Each linked product's number of `neighbours`, and its PageRank with shared baskets as weights."""
-    baskets = Baskets.of(facts, _BITS, wide)
-    both_ways = "stack(2, product_a, product_b, product_b, product_a) AS (node, other)"
-    links = materialized(baskets.narrow_pairs().selectExpr(both_ways, "narrow AS weight", "wide"))
-    neighbours = links.where("wide = 0").selectExpr("node", "1L AS neighbours")
-    cliques = None
-    if baskets.bits is not None:
-        cliques = _with_each_bit(baskets.bits).selectExpr("bit AS clique", "product_id AS node")
-        neighbours = neighbours.union(_wide_neighbours(baskets.bits))
-    counts = neighbours.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
-    return counts.join(pagerank(links, cliques), "node").withColumnRenamed("node", "product_id")
+    with Scratch(facts.sparkSession) as scratch:
+        baskets = _Baskets(scratch, scratch.table(_items(facts)), wide)
+        both_ways = "stack(2, product_a, product_b, product_b, product_a) AS (node, other)"
+        links = scratch.table(baskets.narrow_pairs().selectExpr(both_ways, "narrow AS weight", "wide"))
+        neighbours, cliques = links.where("wide = 0").selectExpr("node", "1L AS neighbours"), None
+        if baskets.classes is not None:
+            cliques = baskets.wide.selectExpr("basket AS clique", "product AS node")
+            neighbours = neighbours.union(_wide_neighbours(baskets))
+        counts = neighbours.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
+        return scratch.result(counts.join(pagerank(links, cliques), "node").withColumnRenamed("node", "product_id"))
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,22 +142,26 @@ def product_basket_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_rank(read_stored(spark, data_dir, FACT))
 
 
-def _pair_up(items: DataFrame, group: list[str]) -> DataFrame:
-    lower = items.selectExpr(*group, "product_id AS product_a", "bits AS bits_a")
-    higher = items.selectExpr(*group, "product_id AS product_b", "bits AS bits_b")
-    pairs = join_evenly(lower, higher, group, many_to_many=True).where("product_a < product_b")
-    return pairs.selectExpr(*group, "product_a", "product_b", "bits_a & bits_b AS bits")
+def _items(facts: DataFrame) -> DataFrame:
+    distinct = facts.select(*BASKET, "product_id").dropna().distinct()
+    basket = f"concat_ws('/', {', '.join(f'string({name})' for name in BASKET)}) AS basket"
+    return distinct.selectExpr("cast(array() AS array<bigint>) AS stem", basket, "product_id AS product")
+
+
+def _common_products(scratch: Scratch, items: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The products that enough baskets hold, with their `count`, and their items."""
+    own = scratch.table(items.groupBy("product").count().where(F.col("count") >= min_baskets))
+    return own, scratch.table(join_evenly(items, own, ["product"], "left_semi"))
 
 
-def _with_each_bit(rows: DataFrame) -> DataFrame:
-    every_bit = f"transform(sequence(0, {_BITS - 1}), place -> shiftleft(1L, place))"
-    return rows.selectExpr("*", f"explode(filter({every_bit}, bit -> bits & bit != 0)) AS bit")
+def _pair_up(rows: DataFrame, name: str) -> DataFrame:
+    first, second = (rows.selectExpr("stem", "basket", f"{name} AS {name}_{side}") for side in "ab")
+    return join_evenly(first, second, ["stem", "basket"], many_to_many=True)
 
 
-def _wide_neighbours(bits: DataFrame) -> DataFrame:
-    """Per product, how many others share a wide basket with it. Products with equal bits are counted together."""
-    classes = _with_each_bit(bits.groupBy("bits").count())
-    meeting = join_evenly(classes.drop("count"), classes.withColumnRenamed("bits", "other"), ["bit"], many_to_many=True)
-    at_first_shared_bit = meeting.where("bits & other & (bit - 1) = 0")
-    reach = at_first_shared_bit.groupBy("bits").agg(F.expr("sum(count) - 1 AS neighbours"))
-    return join_evenly(bits, reach, ["bits"]).select("product_id", "neighbours")
+def _wide_neighbours(baskets: _Baskets) -> DataFrame:
+    """Per product, how many others share a wide basket with it: the members of the classes that its own meets."""
+    sizes = baskets.classes.groupBy(F.col("class").alias("class_b")).count()
+    met = join_evenly(baskets.class_pairs, sizes, ["class_b"]).groupBy(F.col("class_a").alias("class"))
+    reach = met.agg(F.expr("sum(count) - 1 AS neighbours"))
+    return join_evenly(baskets.classes, reach, ["class"]).select("product", "neighbours")

@@ -38,6 +38,22 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillstar/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Give the session some settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, in their partitions, where no executor's loss can take them."""
     shared_folder(rows.sparkSession)

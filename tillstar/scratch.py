@@ -1,14 +1,12 @@
 """Intermediate tables that survive the loss of executors and take disk only while they are needed."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.files import OwnFolder
-from tillstar.runtime import shared_folder
+from tillstar.runtime import session_settings, shared_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows that hold megabytes of compressed data each: small row groups keep writers and readers within memory.
@@ -59,16 +57,6 @@ class Scratch:
 
 def store(rows: DataFrame, path: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write the rows to a new Parquet folder, free the shuffle files that led to them, and read them back."""
-    with _setting(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
+    with session_settings(rows.sparkSession, {SHUFFLE_CLEANUP: "true"}):
         rows.write.options(**(options or {"compression": "zstd"})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
