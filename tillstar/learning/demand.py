@@ -1,7 +1,8 @@
 """Forecasting the daily number of sales per category, from the top down.
 
-A single category's days are too noisy to show a pattern. The chain's total is forecast instead, from
-its recent level, its week and last year's season, and is then shared out as in the recent past.
+A single category's days are too noisy to show a pattern. The chain's total is forecast instead, from its level,
+its week and its seasons, and is then shared out by each category's recent share and its own season. Every earlier
+day counts, with a weight that halves as it ages.
 """
 
 import math
@@ -16,9 +17,12 @@ from tillstar.runtime import checkpointed
 from tillstar.sources.tables import read_stored
 
 # Whole weeks, so that days this far apart are the same weekday.
-YEAR_DAYS = 364
-LEVEL_DAYS = 84
-SHARE_DAYS = 182
+YEAR_WEEKS = 52
+YEAR_DAYS = 7 * YEAR_WEEKS
+LEVEL_HALF_LIFE_WEEKS = 6
+SHARE_HALF_LIFE_DAYS = 182
+# A category's season is believed as far as its sales in it outweigh this many that show none.
+NEUTRAL_FACTS = 200
 
 
 def forecast(facts: DataFrame, products: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -33,38 +37,72 @@ def forecast(facts: DataFrame, products: DataFrame, start: date, days: int = 28)
         .groupBy(F.struct("product_category").alias("category"), "day")
         .agg(F.sum("count").alias("facts"))
     )
-
-    history = np.zeros(YEAR_DAYS + LEVEL_DAYS)
-    for day, total in daily.where(F.col("day").between(-len(history), -1)).groupBy("day").sum("facts").collect():
-        history[day] = total
-    per_recent_fact = forecast_totals(history, days) / max(history[-SHARE_DAYS:].sum(), 1)
-
-    recent = F.expr(f"sum(if(day >= -{SHARE_DAYS}, facts, 0)) AS recent")
-    known = daily.where("day < 0").groupBy("category").agg(recent)
-    grid = known.select("*", F.posexplode(F.lit(per_recent_fact.tolist())).alias("day", "rate"))
+    earlier = daily.where("day < 0")
+    totals = forecast_totals(dict(earlier.groupBy("day").sum("facts").collect()), days)
+    grid = _shares(earlier, days).select("*", F.posexplode(F.lit(totals.tolist())).alias("day", "total"))
     return grid.join(daily, ["category", "day"], "left").select(
         "category.product_category",
         F.date_add(F.lit(start), "day").alias("sale_date"),
         F.coalesce("facts", F.lit(0)).alias("actual_facts"),
-        (F.col("recent") * F.col("rate")).alias("forecast_facts"),
+        (F.col("share") * F.col("total")).alias("forecast_facts"),
     )
 
 
-def forecast_totals(history: np.ndarray, days: int) -> np.ndarray:
-    """The next days' totals after `history`, the totals of the last `YEAR_DAYS + LEVEL_DAYS` days.
+def forecast_totals(history: dict[int, int], days: int) -> np.ndarray:
+    """The totals of the days from 0 on, given those of earlier days, which count down from -1.
 
-    Levels are medians of weekly totals, so that a stretch of replayed facts does not move them.
+    Levels are medians of weekly totals, so that a stretch of replayed facts does not move them. A week without
+    any sale is taken as unknown.
     """
-    weeks = history.reshape(-1, 7)
-    if not weeks.any():
+    if not history:
         return np.zeros(days)
-    totals, level_weeks = weeks.sum(axis=1), LEVEL_DAYS // 7
-    level = np.median(np.trim_zeros(totals, "f")[-level_weeks:])
-    before, after = totals[:level_weeks], totals[level_weeks:][: math.ceil(days / 7)]
-    season = np.clip(np.median(after) / np.median(before), 0.5, 2) if before.all() else 1
-    return level * season * np.resize(weeks.sum(axis=0) / weeks.sum(), days)
+    by_day = np.zeros(7 * math.ceil(-min(history) / 7))
+    by_day[list(history)] = list(history.values())
+    weeks = by_day.reshape(-1, 7)
+    totals = weeks.sum(axis=1)
+    lifts = {
+        years: np.median(same_weeks) / _level(totals[:then])
+        for years, then in enumerate(range(len(totals) - YEAR_WEEKS, LEVEL_HALF_LIFE_WEEKS, -YEAR_WEEKS))
+        if totals[then - LEVEL_HALF_LIFE_WEEKS : then].all() and (same_weeks := totals[then:][: -(-days // 7)]).any()
+    }
+    season = np.average(list(lifts.values()), weights=_halving(list(lifts), 1)) if lifts else 1
+    sold = np.flatnonzero(totals)
+    weekdays = _halving(-sold, YEAR_WEEKS) @ weeks[sold]
+    return _level(totals) * np.clip(season, 0.5, 2) * np.resize(weekdays / weekdays.sum(), days)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2023, 12, 4)) -> DataFrame:
     """Forecast four weeks of each category's daily sales from the stored facts before `start`."""
     return forecast(read_stored(spark, data_dir, FACT), read_stored(spark, data_dir, PRODUCT), start)
+
+
+def _halving(ages: np.typing.ArrayLike, half_life: float) -> np.ndarray:
+    return 0.5 ** ((np.asarray(ages) - np.min(ages)) / half_life)
+
+
+def _level(totals: np.ndarray) -> float:
+    """The weighted median of the weeks with sales."""
+    sold = np.flatnonzero(totals)
+    return np.quantile(totals[sold], 0.5, weights=_halving(-sold, LEVEL_HALF_LIFE_WEEKS), method="inverted_cdf")
+
+
+def _shares(earlier: DataFrame, days: int) -> DataFrame:
+    """Each category's `share`: its recent one, times how much more than usual it sold on these days of other years."""
+
+    def weighted(half_life: int, counts: str = "true") -> str:
+        # Decimals add up the same in any order.
+        return f"double(sum(cast(if({counts}, facts, 0) * pow(2, day / {half_life}) AS decimal(28,9))))"
+
+    sums = {
+        "recent": weighted(SHARE_HALF_LIFE_DAYS),
+        "usual": weighted(YEAR_DAYS),
+        "seasonal": weighted(YEAR_DAYS, f"pmod(day, {YEAR_DAYS}) < {days}"),
+    }
+    columns = [F.expr(total).alias(name) for name, total in sums.items()]
+    chain = earlier.agg(*columns).first()
+    expected = f"usual * {chain.seasonal / chain.usual if chain.usual else 0}D"
+    lift = f"(seasonal + {NEUTRAL_FACTS}) / ({expected} + {NEUTRAL_FACTS})"
+    by_category = earlier.groupBy("category").agg(*columns)
+    weights = by_category.selectExpr("category", f"cast(recent * {lift} AS decimal(28,9)) AS weight")
+    share = F.try_divide(F.col("weight").cast("double"), weights.agg(F.sum("weight")).scalar())
+    return weights.select("category", F.coalesce(share, F.lit(0.0)).alias("share"))

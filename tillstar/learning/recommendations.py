@@ -23,6 +23,8 @@ from tillstar.sources.tables import read_stored
 SEED = 7
 TASTE_RANK = 12
 PURCHASES_PER_BLOCK = 100_000
+# An account that bought more products than this, such as a shop's counter, is worked on in lanes of this size.
+LANE_PRODUCTS = 1_000
 # A cluster's shares are smoothed as if it also had this many average customers.
 AVERAGE_CUSTOMERS = 20
 
@@ -35,7 +37,9 @@ def recommend(facts: DataFrame, as_of: date, places: int = 10, clusters: int = 2
     known = facts.where(F.col("sale_date") < as_of)
     purchases = materialized(known.select("customer_id", "product_id").dropna().distinct())
     customers = checkpointed(_with_taste(purchases, clusters))
-    wanted = customers.selectExpr("customer_id", "taste", f"explode(sequence(1L, bought + {places})) AS rank")
+    lanes = customers.selectExpr("*", f"explode(sequence(1L, bought + {places}, {LANE_PRODUCTS})) AS first")
+    ranks = f"explode(sequence(first, least(first + {LANE_PRODUCTS - 1}, bought + {places}))) AS rank"
+    wanted = lanes.repartition("customer_id", "first").selectExpr("customer_id", "taste", ranks)
     offered = join_evenly(wanted, _rankings(purchases, customers, clusters), ["taste", "rank"])
     unbought = offered.join(purchases, ["customer_id", "product_id"], "left_anti")
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank")).alias("place")
@@ -53,16 +57,26 @@ def _with_taste(purchases: DataFrame, clusters: int) -> DataFrame:
     size = purchases.count()
     if not size:
         return customers.withColumn("taste", F.lit(0))
-    # ALS takes 32-bit ids. Two ids with one hash merely share a taste; purchases stay told apart.
-    ratings = purchases.selectExpr("hash(customer_id) AS user", "hash(product_id) AS item", "1F AS rating")
+    lane = F.expr(f"pmod(xxhash64(product_id), ceil(bought / {LANE_PRODUCTS})) AS lane")
+    laned = materialized(join_evenly(purchases, customers, ["customer_id"]).select("*", lane))
+    users = _indexed(laned.select("customer_id", "lane", "bought").distinct(), "user", size)
+    items = _indexed(purchases.select("product_id").distinct(), "item", size)
+    indexed = join_evenly(laned, items, ["product_id"]).join(users, ["customer_id", "lane"])
+    ratings = materialized(indexed.selectExpr("user", "item", "1F AS rating"))
     blocks = min(shuffle_width(purchases.sparkSession), size // PURCHASES_PER_BLOCK + 1)
     als = ALS(rank=TASTE_RANK, maxIter=5, implicitPrefs=True, alpha=10, seed=SEED).setNumBlocks(blocks)
     factors = als.fit(ratings).userFactors.select("id", array_to_vector(F.col("features")).alias("factors"))
     tastes = Normalizer(inputCol="factors", outputCol="features").transform(factors)
     # Unlike the default solver, the row solver copes with fewer distinct tastes than clusters.
     model = KMeans(k=clusters, solver="row", maxIter=10, seed=SEED, predictionCol="taste").fit(tastes)
-    clustered = model.transform(tastes)
-    return customers.withColumn("id", F.hash("customer_id")).join(clustered.select("id", "taste"), "id").drop("id")
+    clustered = users.join(model.transform(tastes).selectExpr("id AS user", "taste"), "user")
+    return clustered.groupBy("customer_id", "bought").agg(F.min_by("taste", "lane").alias("taste"))
+
+
+def _indexed(keys: DataFrame, name: str, row_bound: int) -> DataFrame:
+    """Number distinct rows in their order. ALS takes 32-bit ids, which hashes of 64-bit ones would share."""
+    numbered = with_running_totals(keys, [], keys.columns, {name: F.lit(1)}, row_bound)
+    return materialized(numbered.select(*keys.columns, name))
 
 
 def _rankings(purchases: DataFrame, customers: DataFrame, clusters: int) -> DataFrame:

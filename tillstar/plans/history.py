@@ -1,6 +1,6 @@
 """What overwriting the dimensions throws away: changes, versions, and the state at earlier times."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import utc_date
@@ -80,12 +80,15 @@ def month_snapshots(events: DataFrame, stored: DataFrame, dimension: StarTable)
     changes = accepted_rows(events, dimension, "sent_at").unionByName(stored, allowMissingColumns=True)
     last_row = F.max(F.struct("seq", *dimension.attributes)).alias("row")
     by_month = Window.partitionBy(key).orderBy(F.asc_nulls_first("since"))
+
+    def in_force(month: Column) -> Column:
+        return F.coalesce(month >= F.col("since"), F.lit(True)) & F.coalesce(month < F.col("until"), F.lit(True))
+
     return (
         changes.groupBy(key, sent_in.alias("since"))
         .agg(last_row)
         .withColumns({"until": F.lead("since").over(by_month), "row": F.max("row").over(by_month)})
-        .withColumn("month_start", F.explode(months))
-        .where("coalesce(month_start >= since, true) AND coalesce(month_start < until, true)")
+        .withColumn("month_start", F.explode(F.filter(months, in_force)))
         .selectExpr("month_start", key, *(f"row.{name}" for name in dimension.attributes))
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.model import DIMENSIONS, FACT
 from tillstar.operators.labels import with_every_label
-from tillstar.runtime import checkpointed, work_folder, written
+from tillstar.runtime import work_folder, written
 from tillstar.sources.tables import read_stored, read_table
 
 # 2^14 registers, at most 16 KiB, give distinct counts a standard error of 0.8%.
@@ -13,8 +13,6 @@ HLL_BITS = 14
 # With a sketch of this size, the rank of a quantile is off by about 0.02% of all rows at most.
 QUANTILE_SIZE = 16_384
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# With this many counters, the count of a frequent key is off by under 0.05% of all rows.
-TRACKED_KEYS = 10_000
 # A large scan yields a sketch per task. They are first merged in this many lanes, not all by one task.
 MERGE_LANES = 512
 
@@ -61,24 +59,12 @@ def sale_quantiles(events: DataFrame) -> DataFrame:
 
 
 def hot_keys(events: DataFrame, places: int = 10) -> DataFrame:
-    """The most frequent keys of each dimension, with about how many events carry them.
+    """The most frequent keys of each dimension, with how many events carry them.
 
-    A sketch names only keys that stand out from its own error. A dimension whose keys are too evenly
-    spread for that is counted exactly instead.
+    The counts are exact, however evenly the keys are spread: each task sums its events by key before the shuffle,
+    and passes on only its own top places after it.
     """
-    keys = _keys(events)
-    sketch = F.expr(f"approx_top_k_accumulate(key_text, {TRACKED_KEYS}) AS counts")
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(counts, {TRACKED_KEYS}), {places}) AS top")
-    sketched = checkpointed(
-        _in_lanes(keys, "table_name")
-        .agg(sketch, F.count("*").alias("events"))
-        .groupBy("table_name")
-        .agg(top, F.sum("events").alias("events"))
-        .selectExpr("*", f"size(top) = {places} OR aggregate(top, 0L, (sum, key) -> sum + key.count) = events AS whole")
-    )
-    found = sketched.where("whole").selectExpr("table_name", "inline(top) AS (key_text, approx_events)")
-    if even := [row.table_name for row in sketched.where("NOT whole").collect()]:
-        found = found.union(keys.where(F.col("table_name").isin(even)).groupBy("table_name", "key_text").count())
+    found = _keys(events).groupBy("table_name", "key_text").agg(F.count("*").alias("approx_events"))
     place = F.row_number().over(Window.partitionBy("table_name").orderBy(F.desc("approx_events"), "key_text"))
     return found.select("table_name", place.alias("place"), "key_text", "approx_events").where(F.col("place") <= places)
 
