@@ -32,6 +32,17 @@ def test_ids_merge_on_a_near_name_and_one_more_agreement(spark, as_if_large):
     assert len(merged) == 5
 
 
+def test_relatives_with_similar_names_stay_apart(spark):
+    household = [
+        (1, "Mark", "Halden", "family@post.example", 70, "Norland", "111", "dog", "Rex", None),
+        (2, "Mary", "Halden", "family@post.example", 35, "Sudland", "999", "cat", "Tom", None),
+        (3, "Mara", "Halden", "family@post.example", 12, "Norland", "111", "dog", "Rex", None),
+        (4, "Mary", "Haldne", "family@post.example", 35, "Sudland", "999", None, None, None),
+    ]
+    seen = sightings(events(spark), table(spark, CUSTOMER.schema, household))
+    assert dict(persons(seen).collect()) == {1: 1, 2: 2, 3: 3, 4: 2}
+
+
 def test_every_known_id_belongs_to_exactly_one_person(spark, small_dir):
     result = customer_golden_records(spark, small_dir).collect()
     assert sorted(row.customer_id for row in result) == sorted(row[0] for row in query(small_dir, UPSERTED_CUSTOMERS))

@@ -1,8 +1,9 @@
 """One best record per person, merged from all of that person's customer ids.
 
 No single attribute proves identity: a family shares an email address, and neighbours a postal code.
-Two ids are linked when they were ever seen with nearly the same name and one further agreement:
-the email address, or age and postal area, or age and pet.
+Two sightings are compared if they have nearly the same name and one further agreement: the email address, or
+age and postal area, or age and pet. They are linked if what they agree on outweighs what they contradict, so
+that relatives with similar names stay apart.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +22,23 @@ from tillstar.workspace import Workspace
 
 AGREEMENTS = [
     ["customer_email"],
+    ["customer_age", "customer_email"],
     ["customer_age", "customer_country", "customer_postal_code"],
     ["customer_age", "customer_pet_type", "customer_pet_name"],
 ]
+# What speaks for and against two sightings `a` and `b` being one person. An unknown value says nothing.
+EVIDENCE = {
+    "a.text = b.text": 2,
+    "a.text != b.text": 1,
+    "a.customer_email = b.customer_email": 4,
+    "abs(bigint(a.customer_age) - b.customer_age) <= 3": 1,
+    "abs(bigint(a.customer_age) - b.customer_age) > 3": -6,
+    "a.customer_country = b.customer_country AND a.customer_postal_code = b.customer_postal_code": 2,
+    "a.customer_country != b.customer_country": -1,
+    "a.customer_pet_type = b.customer_pet_type AND a.customer_pet_name = b.customer_pet_name": 2,
+    "a.customer_pet_name != b.customer_pet_name": -1,
+}
+MIN_EVIDENCE = 4
 # Attributes that only make sense together are taken from one sighting.
 KEPT_TOGETHER = [
     ["customer_email"],
@@ -42,18 +57,25 @@ def sightings(events: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def persons(seen: DataFrame) -> DataFrame:
-    """Each `customer_id` with its `person_id`, the lowest id that chains of links lead to."""
+    """Each `customer_id` with its `person_id`, the lowest id that chains of links lead to.
+
+    Sightings with one agreement and one name are compared with the first of them, not each with each.
+    """
     blocks = [F.when(_filled(names) == len(names), F.xxhash64(F.lit(names[-1]), *names)) for names in AGREEMENTS]
-    claims = seen.select("customer_id", F.explode(F.array(*blocks)).alias("block"), full_name().alias("text")).dropna()
-    firsts = checkpointed(claims.groupBy("block", "text").agg(F.min("customer_id").alias("first_id")))
-    same_name = join_evenly(claims, firsts, ["block", "text"]).selectExpr("customer_id AS a", "first_id AS b")
+    named = seen.withColumn("text", full_name())
+    sighting = F.struct(*CUSTOMER.names, "text").alias("a")
+    claims = named.select(F.explode(F.array(*blocks)).alias("block"), "text", sighting).dropna()
+    firsts = checkpointed(claims.groupBy("block", "text").agg(F.min("a").alias("b")))
+    same_name = join_evenly(claims, firsts, ["block", "text"]).select("a", "b")
     near_name = (
         similar_texts(firsts)
         .join(firsts.toDF("block", "text_a", "a"), ["block", "text_a"])
         .join(firsts.toDF("block", "text_b", "b"), ["block", "text_b"])
     )
+    evidence = " + ".join(f"if({finding}, {weight}, 0)" for finding, weight in EVIDENCE.items())
+    links = same_name.union(near_name.select("a", "b")).where(f"{evidence} >= {MIN_EVIDENCE}")
     ids = seen.selectExpr("customer_id AS node").distinct()
-    return components(ids, same_name.union(near_name.select("a", "b"))).toDF("customer_id", "person_id")
+    return components(ids, links.selectExpr("a.customer_id a", "b.customer_id b")).toDF("customer_id", "person_id")
 
 
 def golden_records(seen: DataFrame, person_ids: DataFrame) -> DataFrame:
