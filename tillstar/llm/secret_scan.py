@@ -78,7 +78,7 @@ def find_secrets(docs: DataFrame, max_unpacked: int = 64 << 20) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class _Layer:
-    """Decoded content. `edits` are the (start, end) in it of each decoded stretch, and its (start, end) in the parent."""
+    """Decoded content. `edits` hold the start and end of each decoded stretch, here and in the parent."""
 
     content: str | bytes
     name: str = ""
@@ -129,11 +129,10 @@ def _matches(content: str | bytes) -> Iterator[tuple[str, int, int]]:
 
 
 def _decoded(layer: _Layer) -> Iterator[_Layer]:
-    """The lines of a text that hold escapes, unescaped once, and the bytes of its base64 and hex runs."""
-    text, at = layer.content, 0
-    while escape := ESCAPE.search(text, at):
-        start, at = text.rfind("\n", 0, escape.start()) + 1, text.find("\n", escape.end()) + 1 or len(text)
-        yield _unescaped(layer, start, at)
+    """A text with its URL and Unicode escapes undone once, and the bytes of its base64 and hex runs."""
+    text = layer.content
+    if ESCAPE.search(text):
+        yield _unescaped(layer)
     for run in ENCODED_RUN.finditer(text):
         for digits in HEX_RUN.finditer(text, *run.span()):
             yield layer.child("hex", bytes.fromhex(digits[0][: len(digits[0]) // 2 * 2]), *digits.span())
@@ -144,16 +143,15 @@ def _decoded(layer: _Layer) -> Iterator[_Layer]:
             yield layer.child("base64", binascii.a2b_base64(usable + "=="), *run.span())
 
 
-def _unescaped(layer: _Layer, start: int, end: int) -> _Layer:
-    parts, edits, size, at = [], [(0, 0, start, start)], 0, start
-    for escape in ESCAPE.finditer(layer.content, start, end):
+def _unescaped(layer: _Layer) -> _Layer:
+    parts, edits, size, at = [], [(0, 0, 0, 0)], 0, 0
+    for escape in ESCAPE.finditer(layer.content):
         plain = _plain(escape[0])
         size += escape.start() - at + len(plain)
         parts += layer.content[at : escape.start()], plain
         edits.append((size - len(plain), size, *escape.span()))
         at = escape.end()
-    name = "url" if layer.content[edits[1][2]] == "%" else "unicode"
-    return _Layer("".join(parts) + layer.content[at:end], name, layer, tuple(edits))
+    return _Layer("".join(parts) + layer.content[at:], "escapes", layer, tuple(edits))
 
 
 def _plain(escape: str) -> str:
