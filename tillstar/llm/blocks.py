@@ -188,7 +188,9 @@ def with_answers(
     blocks: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply `finish` to each block, a table of one row, and the cells that answer it."""
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+    pairs = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    # Spark counts the function's parameters to tell whether it wants the key, and would count a method's `self`.
+    return pairs.applyInArrow(lambda block, cells: finish(block, cells), schema)
 
 
 def _opened(cells: pa.Table) -> list[Arrays]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import changes, distinct_rows, gram_hashes, mix, split_words, starts_of, string_hashes
-from tillstar.llm.blocks import Arrays, Exchange, batches_of_size, exchange_for, pack, received, unpack
+from tillstar.llm.blocks import Arrays, batches_of_size, exchange_for, pack, received
 from tillstar.llm.documents import valid_text
 from tillstar.scratch import LARGE_ROWS, Scratch
 

@@ -21,7 +21,9 @@ def capped_targets(limits: Mapping[Source, int], weights: Mapping[Source, float]
     return targets
 
 
-def cheapest_flow(sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs: int) -> dict[Pattern, Counter]:
+def cheapest_flow(
+    sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs: int
+) -> dict[Pattern, Counter]:
     """How many tokens each pattern gives to each of its sources: a maximum flow of least repetition cost.
 
     A pattern has one supply arc per epoch, as wide as its size and dearer than the epoch before; all other

@@ -124,7 +124,7 @@ class _SetJoin:
         size = total_size(blocks)
         order = _GlobalOrder(exchange_for(blocks, size), words, self._part, self._whole, size.bit_length() + 6)
         rarities = answered(order.exchange.send(blocks, order.holders), _rarities)
-        profiles = self._scratch.table(with_answers(blocks, rarities, lambda b, a: order.profiles(b, a), PROFILE_SCHEMA))
+        profiles = self._scratch.table(with_answers(blocks, rarities, order.profiles, PROFILE_SCHEMA))
         self._scratch.release(blocks)
         return profiles
 

@@ -127,7 +127,7 @@ class KatzModel:
                     questions = exchange.send(blocks, partial(_gram_questions, distances))
                     found = scratch.table(_looked_up(exchange, questions, table, len(distances)), LARGE_ROWS)
                     answers = answers.unionByName(found.withColumn("source", F.lit(source)))
-            scores = with_answers(blocks, answers, lambda b, a: _scores(summary, exchange, b, a), SCORE_SCHEMA)
+            scores = with_answers(blocks, answers, partial(_scores, summary, exchange), SCORE_SCHEMA)
             return attach(docs, scratch.result(scores.dropDuplicates(["doc"])))
 
 
@@ -155,7 +155,10 @@ def _columns(distances: Sequence[int]) -> list[str]:
 
 def _look_ups(n: int) -> list[tuple[str, range, list[str]]]:
     """The two tables of an order: their names, which of a token's predecessors are the key, and the values."""
-    return [(f"grams_{n}", range(n - 1, -1, -1), ["count"]), (f"contexts_{n}", range(n - 1, 0, -1), ["total", "backoff"])]
+    return [
+        (f"grams_{n}", range(n - 1, -1, -1), ["count"]),
+        (f"contexts_{n}", range(n - 1, 0, -1), ["total", "backoff"]),
+    ]
 
 
 def _count_words(exchange: Exchange, blocks: DataFrame) -> DataFrame:
@@ -172,7 +175,8 @@ def _count_words(exchange: Exchange, blocks: DataFrame) -> DataFrame:
         ids = FIRST_WORD_ID + cells["shard"][0].as_py() + exchange.shards * np.arange(len(order))
         return pa.table({"word": words[distinct][order], "id": ids, "count": totals[order]})
 
-    return exchange.send(blocks, records).groupBy("shard").applyInArrow(numbered, "word bigint, id bigint, count bigint")
+    shards = exchange.send(blocks, records).groupBy("shard")
+    return shards.applyInArrow(numbered, "word bigint, id bigint, count bigint")
 
 
 def _count_grams(exchange: Exchange, blocks: DataFrame, n: int) -> DataFrame:

@@ -24,7 +24,9 @@ NEVER_CONTENT = re.compile(
     r"|modal|dialog|newsletter|subscribe|signup|share|sharing|social|related|recommended|breadcrumbs?|pagination"
     r"|complementary|contentinfo)\b"
 )
-LAYOUT = re.compile(r"\b(nav|navbar|navigation|menu|banner|header|masthead|topbar|foot|footer|side|sidebar|aside|widget)\b")
+LAYOUT = re.compile(
+    r"\b(nav|navbar|navigation|menu|banner|header|masthead|topbar|foot|footer|side|sidebar|aside|widget)\b"
+)
 # Classes that describe the article rather than name a part of the page.
 QUALIFIER = re.compile(r"(has|with|no|tag|category)[-_]|(article|entry|post|story)[-_]+header")
 
@@ -190,8 +192,8 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or HIDING_STYLE.search(values.get("style", ""))
     if tag in FURNITURE or tag in CONTROLS or hidden or (tag != "main" and NEVER_CONTENT.search(words)):
         kind = NOISE
-    elif tag == "form" or (tag == "header" and not in_article) or (tag not in ("article", "main") and LAYOUT.search(words)):
-        kind = WRAPPER
+    elif tag == "form" or (tag == "header" and not in_article) or LAYOUT.search(words):
+        kind = CONTENT if tag in ("article", "main") else WRAPPER
     else:
         kind = CONTENT
     stable = sorted({label for label in labels if not any(map(str.isdigit, label))})
