@@ -5,15 +5,13 @@ import io
 import random
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from pyarrow.fs import LocalFileSystem
-from pyspark.errors import PythonException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, table, write_files
-from tillstar.sources.csv_tasks import measure_range, read_ranges
-from tillstar.sources.drop_folder import DropFolder, unpack
+from tillstar.sources.archive import unpack
+from tillstar.sources.drop_folder import DropFolder
 
 # Random strings of these make up CSV text for the tests, much of it with deliberately broken quoting.
 PIECES = ["a", "é", ",", ",", '"', '"', '""', "\n", "\n", "\r\n", "\r", "\\", " "]
@@ -23,18 +21,15 @@ def sequential_records(text: str) -> list[list[str]]:
     return [row for row in list(csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))[1:] if row]
 
 
-@settings(max_examples=600, deadline=None, database=None)
-@given(st.sampled_from(["", "\ufeff"]), st.lists(st.sampled_from(PIECES), max_size=40), st.integers(1, 12))
-def test_ranges_of_any_size_yield_the_same_records(tmp_path_factory, mark, pieces, size):
-    text, system = mark + "".join(pieces), LocalFileSystem()
-    root = write_files(tmp_path_factory.getbasetemp() / "ranges", {"a.csv": text})
-    parts, state = [], "outside"
-    for start in range(0, len(text.encode()), size):
-        found = measure_range(system, f"{root}/a.csv", start, start + size)[state]
-        state = "inside" if found["ends_inside"] else "outside"
-        parts.append(found | {"file_path": "a.csv", "range_no": 1, "first_record_no": 1, "first_seq": 1, "skipped": []})
-    batches = read_ranges(system, root, parts, ["cells"])
-    assert [cells for batch in batches for cells in batch["cells"].to_pylist()] == sequential_records(text)
+@pytest.mark.parametrize("range_bytes", [3, 11, 1000])
+def test_ranges_of_any_size_yield_the_same_records(spark, tmp_path, range_bytes):
+    draw = random.Random(range_bytes)
+    marks = draw.choices(["", "\ufeff"], k=min(400, 6 * range_bytes))
+    texts = [mark + "".join(draw.choices(PIECES, k=draw.randint(0, 40))) for mark in marks]
+    files = {f"mock_data ({number}).csv": text for number, text in enumerate(texts)}
+    records = DropFolder(spark, write_files(tmp_path, files), range_bytes).scan().records(["cells"])
+    found = [row[1:] for row in rows_of(records, "seq", "file_path", "cells")]
+    assert found == [(name, cells) for name, text in files.items() for cells in sequential_records(text)]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -83,12 +78,18 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("content", "complaint"), [(b"id\n1\n", "changed while"), (b"id\n\xff\n2\n", "is not UTF-8")])
-def test_a_file_that_is_spoilt_after_planning_fails_the_read(spark, tmp_path, content, complaint):
+def test_names_that_spark_would_pass_over_are_read(spark, tmp_path):
+    names = [".mock_data (1).csv", "_mock_data+ (2).csv", "mock_data (3) 12:00.csv", "mock_data (4) [a]*{b}?.csv"]
+    records = DropFolder(spark, write_files(tmp_path, dict.fromkeys(names, "id\n1\n"))).scan().records(["id"])
+    assert rows_of(records, "seq", "file_path", "id") == [(seq, name, "1") for seq, name in enumerate(names, 1)]
+
+
+def test_a_spoilt_file_fails_its_scan_but_not_an_earlier_one(spark, tmp_path):
     scan = DropFolder(spark, write_files(tmp_path, {"mock_data.csv": "id\n1\n2\n"})).scan()
-    (tmp_path / "mock_data.csv").write_bytes(content)
-    with pytest.raises(PythonException, match=f"mock_data.csv {complaint}"):
-        scan.records(["id"]).collect()
+    (tmp_path / "mock_data.csv").write_bytes(b"id\n\xff\n2\n")
+    assert rows_of(scan.records(["id"]), "id") == [("1",), ("2",)]
+    with pytest.raises((PySparkException, Py4JJavaError), match="mock_data.csv is not UTF-8"):
+        DropFolder(spark, str(tmp_path)).scan()
 
 
 def test_unpacking_stays_inside_the_folder(spark, tmp_path):

@@ -11,6 +11,7 @@ from tillstar.model import SELLER
 from tillstar.operators.cells import good_rows
 from tillstar.operators.messages import decode
 from tillstar.operators.ordered import with_running_totals
+from tillstar.operators.star import refused_rows
 from tillstar.plans.ingest import csv_union_by_name
 from tillstar.plans.star_load import preview_facts, preview_sellers
 from tillstar.reports.sales import product_revenue_classes, top_products_by_category
@@ -25,9 +26,17 @@ def test_a_dimension_reads_its_own_columns_and_shrinks_before_its_one_shuffle(sp
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_max")
 
 
-@pytest.mark.parametrize("job", [preview_facts, csv_union_by_name])
-def test_records_are_not_shuffled(spark, small_dir, job):
-    assert "Exchange" not in plan_of(job(spark, small_dir))
+def test_facts_are_not_shuffled(spark, small_dir):
+    assert "Exchange" not in plan_of(preview_facts(spark, small_dir))
+
+
+def test_records_are_parsed_without_python_after_one_shuffle(spark, small_dir):
+    plan = plan_of(csv_union_by_name(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 1 and not re.search("Python|Arrow", plan)
+
+
+def test_refused_rows_take_one_scan(spark, small_dir):
+    assert plan_of(refused_rows(read_table(spark, small_dir, "sale_events"))).count("FileScan") == 1
 
 
 def test_filters_do_not_repeat_a_parse(spark, small_dir):

@@ -8,7 +8,8 @@ from tillstar.model import MESSAGE_SCHEMA
 from tillstar.operators.messages import decode
 from tillstar.plans.publish import IncrementalPublisher, StrictOutcome, publish_folder, publish_strictly
 from tillstar.sources.drop_folder import DropFolder
-from tillstar.sources.kafka import KafkaTopic, drop_redelivered, from_records, to_records
+from tillstar.sources.kafka import KafkaTopic, drop_redelivered, from_partitions, from_records, to_records
+from tillstar.sources.tables import SCHEMAS
 from tillstar.sources.topic import FolderTopic
 from tillstar.streaming.runner import appending_to, drain
 
@@ -38,6 +39,14 @@ def test_strict_publishing_sends_nothing_from_the_bad_record_on(spark, work, tmp
     assert published_ids(work.topic) == [(1, 1), (2, 2)]
 
 
+def test_no_mix_of_publishers_repeats_a_number(spark, work, tmp_path):
+    folder = DropFolder(spark, write_files(tmp_path, FILES))
+    publish_strictly(folder, work.topic)
+    IncrementalPublisher(spark, work.path("ledger"), work.topic, work.quarantine).run(folder)
+    assert published_ids(work.topic) == [(1, 1), (2, 2), (3, 1), (4, 2), (5, 4), (6, 5)]
+    assert FolderTopic(spark, work.path("topic")).numbers.reserve(1) == 6
+
+
 @pytest.mark.parametrize("dies_after_sending", [False, True])
 def test_an_interrupted_run_is_finished_before_newer_files(spark, work, tmp_path, dies_after_sending):
     class FailingTopic(FolderTopic):
@@ -83,6 +92,17 @@ def test_kafka_offsets_give_the_order_only_on_a_single_partition(spark):
         from_records(table(spark, RECORD_SCHEMA, [(1, 7, NOON, b"a", [])])).collect()
 
 
+def test_messages_of_careless_producers_get_one_order(spark):
+    def record(message_id, partition_no, offset_no, *values):
+        return message_id, partition_no, offset_no, NOON, b"", [("seq", value) for value in values]
+
+    in_order = [record(5, 0, -1), record(-4, 0, 3, b"7\n"), record(3, 0, 3, b"1" * 19), record(2, 1, 0, b"1", None)]
+    in_order += [record(1, 2, 9, b"9", b"002"), record(0, 10, 8, b"2"), record(7, 0, 0, b"10")]
+    ordered = from_partitions(table(spark, SCHEMAS["partitioned_messages"], in_order)).orderBy("seq", "tiebreak")
+    found = ordered.select("seq", "partition_no", "offset_no").collect()
+    assert found == [(seq, *row[1:3]) for seq, row in zip([None] * 4 + [2, 2, 10], in_order)]
+
+
 def test_kafka_is_read_from_the_start_with_headers_by_all_cores(spark):
     assert KafkaTopic(spark, "broker.example:9092", max_batch_messages=100).reader_options() == {
         "kafka.bootstrap.servers": "broker.example:9092",
@@ -96,7 +116,7 @@ def test_kafka_is_read_from_the_start_with_headers_by_all_cores(spark):
 
 def test_redelivered_messages_are_dropped_across_batches(spark, work):
     received = work.table("received", MESSAGE_SCHEMA)
-    for first_seq in (1, 2):
-        work.topic.publish(messages(spark, [b"same", b"same"], first_seq), str(first_seq))
+    for first_seq, payloads in enumerate([[b"same", b"same", b"one"], [b"same", b"another"]], 1):
+        work.topic.publish(messages(spark, payloads, first_seq), str(first_seq))
         drain(drop_redelivered(work.topic.stream(), "1 hour"), appending_to(received), work.path("progress"))
-    assert rows_of(received.read(), "seq") == [(1,), (2,), (3,)]
+    assert rows_of(received.read(), "seq") == [(1,), (2,), (3,), (3,)]

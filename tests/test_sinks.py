@@ -5,14 +5,18 @@ from dataclasses import replace
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import events, rows_of, settings
-from tillstar.model import FACT, SELLER, STORE
+from tests.support import assert_matches, events, plan_of, rows_of, settings
+from tillstar.model import FACT, SELLER, STAR, STORE
 from tillstar.operators.star import fact_rows
+from tillstar.plans.database_load import create_plain_tables, database_existing_star_load
 from tillstar.plans.loading import load_events
 from tillstar.sinks import parquet_table
-from tillstar.sinks.database import Database, new_schema
+from tillstar.sinks.database import Database, Transaction, new_schema
 from tillstar.sinks.database_star import DIALECTS, DatabaseStar
+from tillstar.sinks.existing_star import ExistingStar
 from tillstar.sinks.loads import Load
+from tillstar.streaming.expected_sql import STORED_STAR_WITH_LOOSE_KEYS
+from tillstar.streaming.star_stream import event_loader
 
 TABLES = (SELLER, STORE, FACT)
 
@@ -50,6 +54,21 @@ def test_upserts_retries_replays_and_resets(spark, work, star):
     assert launch("first") == (winners, 5)
 
 
+def test_a_launch_on_a_recreated_topic_wins_although_its_numbers_start_again(spark, work, star):
+    load = event_loader(star, work.quarantine, (SELLER, FACT))
+    load(sellers(spark, (7, 1, None, "old"), (8, 2, None, "old")), Load("first"))
+    load(sellers(spark, (1, 1, None, "new")), Load("second"))
+    load(sellers(spark, (9, 1, None, "straggler")), Load("first", 1))
+    assert rows_of(star.read(SELLER), "seller_id", "seller_country") == [(1, "new"), (2, "old")]
+    assert (star.count(FACT).first().row_count, star.last_batch(FACT, "first")) == (4, 1)
+
+
+def test_facts_that_share_a_number_are_all_kept(spark, star):
+    sales = events(spark, {"seq": 1}, {"seq": 1}, {"seq": 1, "sale_quantity": 2})
+    star.stage(FACT, fact_rows(sales), Load.new())()
+    assert rows_of(star.read(FACT), "quantity") == [(None,), (None,), (2,)]
+
+
 def test_names_match_exactly_and_refused_rows_are_kept_aside(spark, work, star):
     names = ["", " ", "Acme", "Acme ", "acme", "x" * 200, "x" * 200 + " ", "🐈" * 200]
     batch = events(spark, *({"store_name": name} for name in [None, "x" * 201, *names]))
@@ -142,5 +161,44 @@ def test_keys_that_a_database_cuts_to_the_same_text_merge(spark, work):
 def test_postgresql_tables_declare_their_limits_and_keys(spark):
     assert DatabaseStar(Database(spark, "jdbc:postgresql://db.example/sales")).definition(SELLER) == (
         "seller_id BIGINT, seller_first_name VARCHAR(100), seller_last_name VARCHAR(100), seller_email VARCHAR(150), "
-        "seller_country VARCHAR(100), seller_postal_code VARCHAR(20), seq BIGINT, PRIMARY KEY (seller_id)"
+        "seller_country VARCHAR(100), seller_postal_code VARCHAR(20), "
+        "generation INT, seq BIGINT, tiebreak VARCHAR(64), PRIMARY KEY (seller_id)"
     )
+
+
+def test_the_database_counts_by_itself_and_is_read_in_ranges(spark, work):
+    star = DatabaseStar(new_schema(spark), [SELLER])
+    star.create()
+    ids = [-(2**63), -5, 0, 1, 2**40, 2**63 - 1]
+    load_events(sellers(spark, *enumerate(ids)), star, work.quarantine, Load.new(), (SELLER,))
+    assert "COUNT(*)" in plan_of(star.count(SELLER)) and "Aggregate" not in plan_of(star.count(SELLER))
+    placed = rows_of(star.read(SELLER).selectExpr("seller_id", "spark_partition_id()"))
+    assert [seller for seller, _ in placed] == ids
+    assert [task for _, task in placed] == sorted(task for _, task in placed) and placed[0][1] < placed[-1][1]
+
+
+def test_existing_tables_are_only_read_inserted_into_and_updated(spark, small_dir, monkeypatch):
+    statements, prepare = [], Transaction._prepared
+    monkeypatch.setattr(Transaction, "_prepared", lambda *call: statements.append(call[1].split()[0]) or prepare(*call))
+    assert_matches(database_existing_star_load(spark, small_dir), small_dir, STORED_STAR_WITH_LOOSE_KEYS)
+    set_up = 1 + len(STAR)
+    assert statements[:set_up] == ["CREATE"] * set_up and set(statements[set_up:]) == {"SELECT", "INSERT", "UPDATE"}
+
+
+@pytest.mark.parametrize("arrived", [0, 1, 3])
+def test_facts_for_an_existing_table_are_completed_after_a_crash(spark, work, arrived):
+    class CrashingDatabase(Database):
+        def insert(self, table, rows):
+            super().insert(table, rows.limit(arrived))
+            raise ConnectionError
+
+    database, load = new_schema(spark), Load.new()
+    create_plain_tables(database)
+    sales = fact_rows(events(spark, {}, {}, {"sale_quantity": 2}))
+    crashing = ExistingStar(CrashingDatabase(spark, database.url, schema=database.schema), work.path("journal"))
+    with pytest.raises(ConnectionError):
+        crashing.stage(FACT, sales, load)()
+    star = ExistingStar(database, work.path("journal"))
+    star.stage(FACT, sales, load)()
+    star.stage(FACT, sales, load)()
+    assert rows_of(star.read(FACT), "quantity") == [(None,), (None,), (2,)]

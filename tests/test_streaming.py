@@ -1,18 +1,24 @@
 """Streaming results depend neither on batch boundaries nor on crashes."""
 
+import time
+from collections.abc import Callable
+from datetime import timedelta
+from decimal import Decimal
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches, events, messages, query, rows_of
+from tests.support import NOON, assert_matches, events, messages, query, rows_of
+from tillstar.files import Folder
 from tillstar.model import FACT, SELLER, STAR
 from tillstar.sinks.parquet_table import ParquetTable
 from tillstar.sources.tables import read_stored, read_table
 from tillstar.streaming import alerts, expected_sql, totals
 from tillstar.streaming.deliveries import Deliveries, catch_up
-from tillstar.streaming.facts import FlushTimer, buffered_facts, distinct_facts, stream_buffered_flush
-from tillstar.streaming.freshness import stream_freshness_report
+from tillstar.streaming.facts import distinct_facts
+from tillstar.streaming.flushing import buffered_facts, buffered_star, stream_buffered_flush
+from tillstar.streaming.freshness import stream_freshness_report, table_lags
 from tillstar.streaming.runner import drain
 from tillstar.streaming.star_stream import InterruptedStar, message_loader
 
@@ -61,40 +67,81 @@ def test_a_crash_between_two_tables_heals_on_restart(spark, work):
     assert work.quarantine.refused_rows.read().count() == 8
 
 
-def test_a_full_batch_is_flushed_at_once_and_a_small_one_after_the_interval(spark, monkeypatch):
-    pauses = []
-    monkeypatch.setattr("tillstar.streaming.facts.sleep", pauses.append)
-    timer = FlushTimer(rows=3, seconds=600)
-    timer.wait_for_flush(spark.range(3))
-    assert not pauses
-    timer.wait_for_flush(spark.range(2))
-    assert pauses == [pytest.approx(600, abs=60)]
+def eventually(holds: Callable[[], object], seconds: float = 60) -> bool:
+    deadline = time.monotonic() + seconds
+    while not holds() and time.monotonic() < deadline:
+        time.sleep(0.2)
+    return bool(holds())
 
 
-def test_flushed_rows_are_readable_while_the_job_runs(spark, work):
-    deliveries = Deliveries(events(spark, *[{}] * 4), work.path("in"), 2, in_order=True)
+def test_each_table_flushes_as_soon_as_its_own_events_reach_the_limit(spark, work):
+    job = buffered_star(work.topic.stream(), work.star, work.quarantine, work.path("job"), rows=100, seconds=3600)
+
+    def readable_after(payloads: list[bytes]) -> tuple[int, int]:
+        work.topic.publish(messages(spark, payloads, work.topic.numbers.reserve(0) + 1), str(len(payloads)))
+        catch_up(running)
+        return work.star.read(FACT).count(), work.star.read(SELLER).count()
+
+    with job.running() as running:
+        assert readable_after([b'{"sale_seller_id": 1}']) == (0, 0)
+        assert readable_after([b"{}"] * 500) == (501, 0)
+        assert readable_after([b'{"sale_seller_id": 2}'] * 99) == (501, 2)
+    assert not running.isActive and work.star.read(FACT).count() == 600
+
+
+def test_a_lone_row_is_readable_after_the_interval_while_the_job_runs(spark, work):
+    deliveries = Deliveries(events(spark, {}, {}), work.path("in"), 2, in_order=True)
     job = buffered_facts(deliveries.topic.stream(), work.path("job"), seconds=0.1)
     with job.running() as running:
         deliveries.deliver()
         catch_up(running)
-        assert running.isActive
-        assert rows_of(job.read(), "seq", "flush_no") == [(1, 1), (2, 1)]
+        assert eventually(lambda: job.read().count()) and running.isActive
         deliveries.feed(running)
-    assert not running.isActive
-    assert rows_of(job.read(), "seq", "flush_no") == [(1, 1), (2, 1), (3, 2), (4, 2)]
+    assert rows_of(job.read(), "seq", "flush_no") == [(1, 1), (2, 2)]
+
+
+def test_a_crash_while_rows_wait_loses_none(spark, work):
+    deliveries = Deliveries(events(spark, {}, {}), work.path("in"), 2, in_order=True)
+    make = partial(buffered_facts, deliveries.topic.stream(), work.path("job"), seconds=3600)
+    with pytest.raises(ConnectionError), make().running() as running:
+        deliveries.deliver()
+        catch_up(running)
+        raise ConnectionError
+    assert make().read().isEmpty()
+    assert rows_of(deliveries.run(make()), "seq") == [(1,), (2,)]
 
 
 def test_flushing_changes_no_fact(spark, small_dir):
     assert_matches(stream_buffered_flush(spark, small_dir).drop("flush_no"), small_dir, expected_sql.FLUSHED_FACTS)
 
 
-def test_the_reported_lag_is_what_remains_to_be_loaded(spark, small_dir):
+def test_a_stalled_table_lags_more_than_the_others_also_behind_late_messages(spark, work):
+    stalling, progress = InterruptedStar(spark, work.path("star"), FACT, batch=1), work.path("progress")
+    work.topic.publish(messages(spark, [b"{}"], first_seq=50), "on time")
+    drain(work.topic.stream(), message_loader(stalling, work.quarantine), progress)
+    work.topic.publish(messages(spark, [b"{}"] * 2, first_seq=10), "late")
+    with pytest.raises(StreamingQueryException):
+        drain(work.topic.stream(), message_loader(stalling, work.quarantine), progress)
+    work.topic.publish(messages(spark, [b"{}"] * 4, first_seq=20), "unread")
+    lags = table_lags(work.topic, work.star, progress).drop("lag_seconds")
+    assert rows_of(lags) == sorted((table.name, *((1, 3, 4, 20) if table.keyed else (0, 1, 6, 10))) for table in STAR)
+
+
+def test_the_reported_lag_falls_to_nothing(spark, small_dir):
     report = stream_freshness_report(spark, small_dir).collect()
-    seqs = [seq for (seq,) in query(small_dir, "SELECT seq FROM topic_messages")]
-    assert sorted((row.batch_no, row.table_name) for row in report) == sorted(
-        (batch, table.name) for batch in range(3) for table in STAR
-    )
-    assert all(row.lag_messages == sum(row.loaded_seq < seq <= row.topic_seq for seq in seqs) for row in report)
-    assert all((row.lag_messages > 0) == (row.lag_seconds > 0) == (row.batch_no < 2) for row in report)
-    assert all(row.commit_seconds > 0 for row in report)
-    assert sum(row.batch_messages for row in report if row.table_name == FACT.name) == len(seqs)
+    [(total,)] = query(small_dir, "SELECT count(*) FROM topic_messages")
+    assert sorted(row[:2] for row in report) == sorted((sample, table.name) for sample in (1, 2, 3) for table in STAR)
+    assert all(row.loaded_messages + row.lag_messages == total for row in report if row.sample_no > 1)
+    assert all((row.lag_messages > 0) == (row.lag_seconds > 0) for row in report)
+    assert not any(row.lag_messages for row in report if row.sample_no == 3)
+
+
+def test_a_late_charge_reads_only_the_history_of_its_own_day(spark, work):
+    sales = [{"sale_total_price": Decimal(5), "sent_at": NOON + timedelta(days=days)} for days in (0, 5, 0, 9)]
+    deliveries = Deliveries(events(spark, *sales), work.path("in"), 2, in_order=True)
+    job = alerts.double_charges(deliveries.topic.stream(), work.path("job"))
+    deliveries.deliver()
+    job.drain()
+    history = Folder(spark, work.path("job/charges"))
+    history.write_text(f"{history.names('')[-1]}/unreadable.parquet", "spoilt on purpose")
+    assert rows_of(deliveries.run(job), "first_seq", "second_seq") == [(1, 3)]

@@ -1,22 +1,18 @@
 """What the maintained tables promise beyond their content."""
 
-import json
 from datetime import date
 
 from tests.support import assert_matches, events, facts, messages, rows_of, write_files
-from tillstar.functions.expected_sql import DECODED_TOPIC
 from tillstar.model import FACT, STORE
 from tillstar.operators.star import dimension_rows
 from tillstar.plans import expected_sql
 from tillstar.plans.csv_load import backfill, load_whole_files
-from tillstar.plans.evolution import discover, star_schema_evolution, widen
 from tillstar.plans.extensions import KeyedSales, fact_with_store_supplier
 from tillstar.plans.loading import load_messages
 from tillstar.plans.upkeep import MonthlyFacts, winning_events
 from tillstar.sinks.loads import Load
 from tillstar.sources.drop_folder import DropFolder
 from tillstar.sources.tables import read_table
-from tillstar.streaming.expected_sql import STORED_STAR_WITH_TOPIC
 
 
 def test_only_the_months_that_receive_facts_are_rewritten(spark, work):
@@ -79,42 +75,3 @@ def test_a_backfill_follows_earlier_ones_but_never_overrides_the_topic(spark, wo
         folder = write_files(tmp_path / name, {"mock_data.csv": "store_name,store_city\n" + body})
         backfill(DropFolder(spark, folder).scan(), work.star, work.quarantine, Load(name))
     assert rows_of(work.star.read(STORE), "store_name", "store_city") == [("A", "live"), ("B", "second")]
-
-
-def test_new_fields_are_backfilled_and_then_loaded(spark, work):
-    def sent(first_seq, *objects):
-        return messages(spark, [json.dumps(fields).encode() for fields in objects], first_seq)
-
-    retained = sent(
-        1,
-        {"store_name": "A", "store_floors": 1, "coupon": "X", "tip": 1},
-        {"store_name": "A", "store_floors": 2, "Store_City": "misspelt", "tip": 0.5, "never": None},
-        {"store_name": "B", "coupon": {"code": 1}},
-    )
-    load_messages(retained, work.star, work.quarantine, Load.new(), (STORE, FACT))
-    schema = discover(retained)
-    assert schema.new_fields == {"coupon": "string", "store_floors": "bigint", "tip": "double"}
-    widen(work.star, schema, retained)
-    widen(work.star, schema, retained)
-    stores, sales = (table for table in schema.tables if schema.added_to(table))
-    later = sent(4, {"store_name": "C", "store_floors": 3, "coupon": "Y"})
-    load_messages(later, work.star, work.quarantine, Load.new(), (stores, sales), schema.fields)
-    assert rows_of(work.star.read(stores), "store_name", "store_floors") == [("A", 2), ("B", None), ("C", 3)]
-    assert rows_of(work.star.read(sales, with_seq=True), "seq", "coupon", "tip") == [
-        (1, "X", 1.0),
-        (2, None, 0.5),
-        (3, '{"code":1}', None),
-        (4, "Y", None),
-    ]
-
-
-def test_widening_the_stored_star_keeps_every_row(spark, small_dir):
-    columns = star_schema_evolution(spark, small_dir)
-    counts = f"SELECT table_name, count(*) AS row_count FROM ({STORED_STAR_WITH_TOPIC}) GROUP BY ALL"
-    assert_matches(columns.select("table_name", "row_count").distinct(), small_dir, counts)
-    coupons = f"""
-        WITH {DECODED_TOPIC}
-        SELECT 'fact_sales' AS table_name, count(body ->> 'coupon_code') AS filled_rows
-        FROM messages WHERE reason IS NULL"""
-    added = columns.where("added AND column_name = 'coupon_code'")
-    assert_matches(added.select("table_name", "filled_rows"), small_dir, coupons)

@@ -8,22 +8,23 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.files import Folder
-from tillstar.operators.star import row_counts
-from tillstar.plans.csv_load import backfill, load_whole_files
-from tillstar.plans.publish import IncrementalPublisher, publish_strictly
+from tillstar.operators.star import load_report
+from tillstar.plans.csv_load import LoadState, backfill, full_run, load_whole_files
+from tillstar.plans.publish import publish_strictly
+from tillstar.plans.redrive import redrive
 from tillstar.plans.strict_load import load_strictly
+from tillstar.scratch import Scratch
 from tillstar.session import session_builder
 from tillstar.sinks.database import Database
 from tillstar.sinks.database_star import DatabaseStar
+from tillstar.sinks.existing_star import ExistingStar
 from tillstar.sinks.loads import Load, StarTarget
 from tillstar.sinks.parquet_star import ParquetStar
-from tillstar.sinks.quarantine import Quarantine
 from tillstar.sources.drop_folder import DropFolder
 from tillstar.sources.kafka import KafkaTopic
 from tillstar.sources.topic import FolderTopic, Topic
-from tillstar.streaming.runner import drain, running
-from tillstar.streaming.star_stream import message_loader
+from tillstar.streaming.flushing import FLUSH_ROWS, FLUSH_SECONDS, buffered_star
+from tillstar.streaming.freshness import table_lags
 
 PASSWORD_VARIABLE = "TILLSTAR_JDBC_PASSWORD"
 POSTGRESQL_CLASS = "org.postgresql.Driver"
@@ -34,9 +35,14 @@ OPTIONS = {
     "--state": dict(required=True, help="a shared folder for progress, the publishing ledger and the quarantine"),
     "--user": dict(help=f"the database user; the password is taken from ${PASSWORD_VARIABLE}"),
     "--schema": dict(help="the database schema, if not the user's default"),
+    "--journal": dict(help="a shared folder; with it, a database's existing tables are loaded as they are"),
+    "--keep-star": dict(action="store_true", help="load onto the tables' present rows instead of emptying them"),
+    "--flush-rows": dict(type=int, default=FLUSH_ROWS, help="a table is written as soon as so many events wait"),
+    "--flush-seconds": dict(type=float, default=FLUSH_SECONDS, help="and otherwise after this long"),
+    "--lenient-order": dict(action="store_true", help="order Kafka messages without a usable seq header by time"),
     "--group": dict(help="the Kafka consumer group"),
     "--max-batch": dict(type=int, metavar="MESSAGES", help="the most Kafka messages in one micro-batch"),
-    "--redelivery-window": dict(metavar="INTERVAL", help="drop Kafka messages whose seq repeats within, say, '1 hour'"),
+    "--redelivery-window": dict(metavar="INTERVAL", help="drop Kafka messages that repeat within, say, '1 hour'"),
     "--strict": dict(action="store_true", help="take all input from its start, and stop at the first fault"),
     "--follow": dict(type=float, metavar="SECONDS", help="keep running, and look for messages this often"),
     "--replay": dict(action="store_true", help="read the topic from its start again, which appends its facts again"),
@@ -46,13 +52,14 @@ OPTIONS = {
     "--data-dir": dict(required=True, help="the folder of input tables"),
     "--output": dict(help="a new folder to write the result to, instead of showing its first rows"),
 }
-_LAUNCH = "progress/launch-{}"
-_TARGET = ["--target", "--user", "--schema"]
-_TOPIC = ["--topic", "--group", "--max-batch", "--redelivery-window"]
+_TARGET = ["--target", "--user", "--schema", "--journal"]
+_TOPIC = ["--topic", "--group", "--max-batch", "--redelivery-window", "--lenient-order"]
 COMMANDS = {
-    "run": ["--folder", *_TOPIC, *_TARGET, "--state"],
+    "run": ["--folder", *_TOPIC, *_TARGET, "--state", "--keep-star"],
     "publish": ["--folder", *_TOPIC, "--state", "--strict"],
-    "load": [*_TOPIC, *_TARGET, "--state", "--strict", "--follow", "--replay"],
+    "load": [*_TOPIC, *_TARGET, "--state", "--strict", "--follow", "--replay", "--flush-rows", "--flush-seconds"],
+    "lag": ["--topic", *_TARGET, "--state"],
+    "redrive": [*_TARGET, "--state"],
     "backfill": ["--folder", *_TARGET, "--state", "--load", "--whole-files"],
     "report": _TARGET,
     "reset": [*_TARGET, "--state"],
@@ -70,14 +77,7 @@ class Commands:
 
     def run(self) -> None:
         """Start afresh: publish the folder, stream the topic into the star, and count its rows."""
-        folder = self._folder
-        self._topic.clear()
-        self._publisher.ledger.clear()
-        self._quarantine.clear()
-        self.reset()
-        self._publisher.run(folder)
-        drain(self._topic.stream(), message_loader(self._target, self._quarantine), self._progress())
-        self.report()
+        _show(full_run(self._folder, self._topic, self._target, self._state, self._options.keep_star))
 
     def publish(self) -> bool:
         """Send the records of the files that have not been published yet."""
@@ -85,45 +85,57 @@ class Commands:
             outcome = publish_strictly(self._folder, self._topic)
             print(outcome)
             return outcome.stop_file is not None
-        print(f"Sent {self._publisher.run(self._folder)} messages.")
+        print(f"Sent {self._state.publisher(self._topic).run(self._folder)} messages.")
         return False
 
     def load(self) -> bool:
         """Stream the topic into the star, from where the last load stopped."""
         self._target.create()
-        progress = self._progress(anew=self._options.replay)
+        progress = self._state.progress(anew=self._options.replay)
         if self._options.strict:
             outcomes = load_strictly(self._topic.read(), self._target, Load.new())
             _show(outcomes)
             return not outcomes.where("stop_seq IS NOT NULL").isEmpty()
-        write = message_loader(self._target, self._quarantine)
+        flushing = self._options.flush_rows, self._options.flush_seconds
+        job = buffered_star(self._topic.stream(), self._target, self._state.quarantine, progress, *flushing)
         if self._options.follow is None:
-            drain(self._topic.stream(), write, progress)
+            job.drain()
         else:
-            with running(self._topic.stream(), write, progress, interval_seconds=self._options.follow) as query:
+            with job.running(self._options.follow) as query:
                 query.awaitTermination()
         self.report()
         return False
 
+    def lag(self) -> None:
+        """Show how far each table lags behind a folder topic, whether or not the load is running."""
+        _show(table_lags(FolderTopic(self._spark, self._options.topic), self._target, self._state.progress()))
+
+    def redrive(self) -> None:
+        """Repair what the loads set aside, as far as that can be done, and load it."""
+        redrive(self._spark, self._state.quarantine, self._target)
+        self.report()
+
     def backfill(self) -> None:
         """Load the folder straight into the star, without a topic."""
         self._target.create()
-        scan, load = self._folder.scan(), Load(self._options.load) if self._options.load else Load.new()
-        if self._options.whole_files:
-            report_path = f"{self._options.state}/file-checks/{Load.new().writer}"
-            _show(load_whole_files(scan, self._target, self._quarantine, load, report_path).where("NOT loaded"))
-        else:
-            backfill(scan, self._target, self._quarantine, load)
+        load, quarantine = Load(self._options.load) if self._options.load else Load.new(), self._state.quarantine
+        with Scratch(self._spark) as scratch:
+            scan = self._folder.scan(keep=scratch.table)
+            if self._options.whole_files:
+                report_path = f"{self._options.state}/file-checks/{Load.new().writer}"
+                _show(load_whole_files(scan, self._target, quarantine, load, report_path).where("NOT loaded"))
+            else:
+                backfill(scan, self._target, quarantine, load)
         self.report()
 
     def report(self) -> None:
         """Count the rows of the six tables."""
-        _show(row_counts(self._target.read))
+        _show(load_report(self._target.count))
 
     def reset(self) -> None:
         """Empty the six tables, so that the next load begins at the start of the topic."""
         self._target.reset()
-        self._progress(anew=True)
+        self._state.progress(anew=True)
 
     def compact(self) -> None:
         """Rewrite the dimensions of a Parquet star, and list the folders that it no longer uses."""
@@ -139,32 +151,23 @@ class Commands:
         else:
             _show(result)
 
-    def _progress(self, anew: bool = False) -> str:
-        """The checkpoint of the present launch of the streaming load, or of a new launch."""
-        state = Folder(self._spark, self._options.state)
-        launch = _LAUNCH.format(max(1, state.last_number(_LAUNCH) + anew))
-        state.create(launch)
-        return f"{state.path}/{launch}"
-
     @cached_property
-    def _publisher(self) -> IncrementalPublisher:
-        return IncrementalPublisher(self._spark, f"{self._options.state}/ledger", self._topic, self._quarantine)
+    def _state(self) -> LoadState:
+        return LoadState(self._spark, self._options.state)
 
     @cached_property
     def _folder(self) -> DropFolder:
         return DropFolder(self._spark, self._options.folder)
 
-    @cached_property
-    def _quarantine(self) -> Quarantine:
-        return Quarantine(self._spark, f"{self._options.state}/quarantine")
-
     @cached_property
     def _topic(self) -> Topic:
         options = self._options
         if not options.topic.startswith("kafka://"):
             return FolderTopic(self._spark, options.topic)
         servers, _, name = options.topic.removeprefix("kafka://").partition("/")
-        return KafkaTopic(self._spark, servers, name, options.group, options.max_batch, options.redelivery_window)
+        reading = options.group, options.max_batch, options.redelivery_window
+        numbers = f"{options.state}/numbers"
+        return KafkaTopic(self._spark, servers, name, *reading, numbers_path=numbers, lenient=options.lenient_order)
 
     @cached_property
     def _target(self) -> StarTarget:
@@ -175,7 +178,8 @@ class Commands:
         properties = {name: value for name, value in given.items() if value}
         if address.startswith("jdbc:postgresql:"):
             properties["driver"] = POSTGRESQL_CLASS
-        return DatabaseStar(Database(self._spark, address, properties, self._options.schema))
+        database = Database(self._spark, address, properties, self._options.schema)
+        return ExistingStar(database, self._options.journal) if self._options.journal else DatabaseStar(database)
 
 
 def main(arguments: list[str] | None = None) -> int:

@@ -2,6 +2,7 @@
 
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,8 @@ class Folder:
     """A folder on a Hadoop file system. Names given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._hadoop_path = self._hadoop.fs.Path
         root = self._hadoop_path(path)
         self._system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path = self._system.makeQualified(root).toString()
@@ -33,6 +35,24 @@ class Folder:
         entries = self._system.listStatus(self._child(subfolder)) if self.exists(subfolder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def files(self, prefix: str = "", recursive: bool = False) -> Iterator[tuple[str, int]]:
+        """The name and size of each file; with `recursive`, also of those in subfolders."""
+        for entry in self._unfiltered().listStatus(self._child(prefix)):
+            name = prefix + entry.getPath().getName()
+            if entry.isFile():
+                yield name, entry.getLen()
+            elif recursive:
+                yield from self.files(f"{name}/", recursive)
+
+    def copy(self, name: str, to: "Folder", new_name: str) -> None:
+        """Copy a file to a name that is not in use yet."""
+        source, copy = self._unfiltered().open(self._child(name)), to._system.create(to._child(new_name), False)
+        self._hadoop.io.IOUtils.copyBytes(source, copy, self._system.getConf(), True)
+
+    def _unfiltered(self):
+        """The file system without the local one's checksum layer, which hides some names and refuses others."""
+        return self._system.getRawFileSystem() if self.path.startswith("file:") else self._system
+
     def last_number(self, pattern: str) -> int:
         """The last of the entries `pattern.format(1)`, `pattern.format(2)` and so on; 0 if there is none.
 

@@ -94,9 +94,16 @@ def _bad_cell(name: str) -> str:
     return f"WHEN {name} IS NOT NULL AND {typed(name, EVENT_FIELDS[name])} IS NULL THEN '{name}'"
 
 
-# Defines `messages`, each with its `reason`, and `sound`, the decoded events.
-DECODED_TOPIC = rf"""
-    texts AS MATERIALIZED (SELECT *, try(decode(payload)) AS text FROM topic_messages),
+def json_value_or_null(name: str) -> str:
+    """A field of a message's `body`; null if it is a bad field."""
+    is_bad = f"CASE {_bad_json_field(name)} END IS NOT NULL" if name in NUMERIC_FIELDS else "false"
+    return f"if({is_bad}, NULL, {_json_value(name)})"
+
+
+def decoded(topic: str) -> str:
+    """Defines `messages`, each with its `reason`, and `sound`, the decoded events."""
+    return rf"""
+    texts AS MATERIALIZED (SELECT *, try(decode(payload)) AS text FROM {topic}),
     bodies AS MATERIALIZED (
         SELECT *, CASE
             WHEN json_valid(text) AND regexp_matches(text, '^\s*\{{')
@@ -113,6 +120,9 @@ DECODED_TOPIC = rf"""
         SELECT seq, {each(EVENT_FIELDS, lambda name: f"{_json_value(name)} AS {name}")}
         FROM messages WHERE reason IS NULL)"""
 
+
+DECODED_TOPIC = decoded("topic_messages")
+
 # Defines `data_files` in order, their `cell_lists` and `records`, and `typed_records` with any `bad_field`.
 PARSED_FOLDER = rf"""
     data_files AS MATERIALIZED (

@@ -71,6 +71,12 @@ MESSAGE_SCHEMA = "seq bigint, sent_at timestamp, payload binary"
 EVENT_SCHEMA = f"seq bigint, sent_at timestamp, {ddl(EVENT_FIELDS)}"
 RAW_SCHEMA = f"seq bigint, {ddl(dict.fromkeys(EVENT_FIELDS, 'string'))}"
 
+# The whole order of arrival. Each launch of a load on a topic begins a new `generation`, because a recreated
+# topic starts its numbers again. `tiebreak` orders messages whose `seq` is equal or missing.
+ARRIVAL = {"generation": "int", "seq": "bigint", "tiebreak": "string"}
+# What is kept with a message or row that is set aside, to find it again and to load it later.
+PROVENANCE = ARRIVAL | {"partition_no": "bigint", "offset_no": "bigint"}
+
 
 @dataclass(frozen=True)
 class StarColumn:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: list[str], order: str | list[str] = "seq") -> DataFrame:
     """Keep each key's whole row of highest `order`, nulls included. A null `order` is the lowest.
 
     This is an aggregate, not a window: every task reduces its rows to one per key before the
     shuffle, so a key that holds a third of the input costs no more than any other.
     """
-    others = [name for name in rows.columns if name not in (*keys, order)]
-    row = ", ".join(f"`{name}`" for name in (order, *others))
+    order = [order] if isinstance(order, str) else order
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    row = ", ".join(f"`{name}`" for name in (*order, *others))
     winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({row})) AS _winner"))
     return winners.selectExpr(*(f"`{name}`" if name in keys else f"_winner.`{name}`" for name in rows.columns))

@@ -1,14 +1,15 @@
 """From sale events to the rows of the star's tables."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import parsed_date
 from tillstar.functions.rules import accepts, refusal
-from tillstar.model import DIMENSIONS, FACT, STAR, StarTable
+from tillstar.model import ARRIVAL, DIMENSIONS, FACT, PROVENANCE, STAR, StarTable
 from tillstar.operators.latest import latest_per_key
 
 TableReader = Callable[[StarTable], DataFrame]
@@ -23,32 +24,37 @@ def _from_fields(table: StarTable) -> list[str]:
     return [f"`{column.field}` AS `{column.name}`" for column in table.columns]
 
 
+def present(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of the named columns that the rows have."""
+    return [name for name in names if name in rows.columns]
+
+
 def accepted_rows(events: DataFrame, dimension: StarTable, *keep: str) -> DataFrame:
-    """One row per event that the dimension accepts: its columns, `seq` and the `keep` columns."""
-    return events.where(accepts(dimension)).selectExpr(*_from_fields(dimension), "seq", *keep)
+    """One row per event that the dimension accepts: its columns, its order of arrival and the `keep` columns."""
+    return events.where(accepts(dimension)).selectExpr(*_from_fields(dimension), *present(events, ARRIVAL), *keep)
 
 
 def dimension_rows(events: DataFrame, dimension: StarTable) -> DataFrame:
-    """Per key, the whole accepted row that arrived last, with its `seq`."""
-    return latest_per_key(accepted_rows(events, dimension), [dimension.key.name])
+    """Per key, the whole accepted row that arrived last, with its order of arrival."""
+    return latest_per_key(accepted_rows(events, dimension), [dimension.key.name], present(events, ARRIVAL))
 
 
 def fact_rows(events: DataFrame, *keep: str, table: StarTable = FACT) -> DataFrame:
-    """One fact per event, with `seq` and the `keep` columns. An invalid date becomes null."""
-    return events.selectExpr(*_from_fields(table), "seq", *keep).withColumn("sale_date", parsed_date("sale_date"))
+    """One fact per event, with what names its message and the `keep` columns. An invalid date becomes null."""
+    facts = events.selectExpr(*_from_fields(table), *present(events, ["generation", "seq"]), *keep)
+    return facts.withColumn("sale_date", parsed_date("sale_date"))
+
 
+def refused_rows(events: DataFrame, dimensions: Sequence[StarTable] = DIMENSIONS) -> DataFrame:
+    """One row per event and dimension that refuses it, with the refused values as JSON. It takes one scan."""
 
-def refused_rows(events: DataFrame, dimensions: Iterable[StarTable] = DIMENSIONS) -> DataFrame:
-    """One row per event and dimension that refuses it, with the refused values as JSON."""
-    return union_all(
-        events.where(~accepts(dimension)).select(
-            "seq",
-            F.lit(dimension.name).alias("table_name"),
-            refusal(dimension).alias("reason"),
-            F.expr(f"to_json(struct({', '.join(_from_fields(dimension))})) AS row_json"),
-        )
-        for dimension in dimensions
-    )
+    def refused_by(dimension: StarTable) -> Column:
+        row_json = F.expr(f"to_json(struct({', '.join(_from_fields(dimension))})) AS row_json")
+        row = F.struct(F.lit(dimension.name).alias("table_name"), refusal(dimension).alias("reason"), row_json)
+        return F.when(~accepts(dimension), row)
+
+    faulty = events.where(~reduce(and_, map(accepts, dimensions)))
+    return faulty.select(*present(events, PROVENANCE), F.inline(F.array_compact(F.array(*map(refused_by, dimensions)))))
 
 
 def stacked(read: TableReader, tables: tuple[StarTable, ...] = STAR) -> DataFrame:
@@ -68,6 +74,11 @@ def row_count(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"))
 
 
-def row_counts(read: TableReader, tables: Iterable[StarTable] = (FACT, *DIMENSIONS)) -> DataFrame:
-    """The load report: `table_name` and `row_count` of each table."""
-    return union_all(row_count(read(table)).select(F.lit(table.name).alias("table_name"), "*") for table in tables)
+def load_report(count: TableReader) -> DataFrame:
+    """`table_name` and `row_count` of each table, as `count` gives it."""
+    return union_all(count(table).select(F.lit(table.name).alias("table_name"), "*") for table in (FACT, *DIMENSIONS))
+
+
+def row_counts(read: TableReader) -> DataFrame:
+    """The load report of tables that Spark counts itself."""
+    return load_report(lambda table: row_count(read(table)))

@@ -1,35 +1,74 @@
 """From the drop folder to the star: through the topic, directly, or whole files only."""
 
+import logging
+from contextlib import AbstractContextManager
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.files import Folder
 from tillstar.functions.rules import refusal
 from tillstar.model import DIMENSIONS, EVENT_FIELDS, FACT
 from tillstar.operators.cells import type_cells
-from tillstar.operators.star import row_counts, stacked
+from tillstar.operators.star import load_report, stacked
 from tillstar.plans.ingest import restored_folder
-from tillstar.plans.loading import UNUSED_FIELDS, load_events
-from tillstar.plans.publish import publish_folder
+from tillstar.plans.loading import UNUSED_FIELDS, as_history, load_events
+from tillstar.plans.publish import IncrementalPublisher
 from tillstar.runtime import cached, written
 from tillstar.sinks.loads import Load, StarTarget
 from tillstar.sinks.quarantine import BAD_RECORD, Quarantine
+from tillstar.sources.archive import unpack
 from tillstar.sources.drop_folder import CsvScan, DropFolder
+from tillstar.sources.tables import read_table
 from tillstar.sources.topic import Topic
 from tillstar.streaming.runner import drain
 from tillstar.streaming.star_stream import message_loader
 from tillstar.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 BEFORE_THE_TOPIC = -(2**62)
+_LAUNCH = "progress/launch-{}"
+
+
+class LoadState:
+    """The folder in which a deployment keeps its quarantine, its ledger of published files and its progress."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self.quarantine = Quarantine(spark, f"{path}/quarantine")
+
+    def publisher(self, topic: Topic) -> IncrementalPublisher:
+        return IncrementalPublisher(self._spark, f"{self._folder.path}/ledger", topic, self.quarantine)
+
+    def progress(self, anew: bool = False) -> str:
+        """The folder of the present launch of the streaming load, or of a new launch."""
+        launch = _LAUNCH.format(max(1, self._folder.last_number(_LAUNCH) + anew))
+        self._folder.create(launch)
+        return f"{self._folder.path}/{launch}"
 
 
-def full_run(folder: DropFolder, topic: Topic, target: StarTarget, quarantine: Quarantine) -> DataFrame:
-    """Reset the star, publish the folder, stream the topic into the star, and return the load report."""
+def full_run(
+    folder: DropFolder, topic: Topic, target: StarTarget, state: LoadState, keep_star: bool = False
+) -> DataFrame:
+    """Recreate the topic, publish the folder, stream the topic into the star, and return the load report.
+
+    The star is emptied first, unless `keep_star`: then this run wins the dimensions and appends its facts.
+    """
+    publisher, quarantine = state.publisher(topic), state.quarantine
     topic.clear()
-    target.reset()
-    publish_folder(folder, topic, quarantine)
-    messages = topic.stream()
-    drain(messages, message_loader(target, quarantine), Workspace(messages.sparkSession, "full-run").path("progress"))
-    return row_counts(target.read)
+    publisher.ledger.clear()
+    if keep_star:
+        quarantine.bad_records.forget_loads()
+        target.create()
+    else:
+        quarantine.clear()
+        target.reset()
+    publisher.run(folder)
+    drain(topic.stream(), message_loader(target, quarantine), state.progress(anew=True))
+    return load_report(target.count)
 
 
 def backfill(scan: CsvScan, target: StarTarget, quarantine: Quarantine, load: Load) -> None:
@@ -37,41 +76,49 @@ def backfill(scan: CsvScan, target: StarTarget, quarantine: Quarantine, load: Lo
 
     A backfill is history: it comes after earlier backfills, but before every message of the topic.
     """
-    last = target.read(FACT, with_seq=True).where("seq < 0").agg(F.max("seq")).first()[0]
-    records = scan.numbered_after(last or BEFORE_THE_TOPIC).records([*EVENT_FIELDS, "record_text"])
-    typed = type_cells(records).drop(*UNUSED_FIELDS)
-    with cached(typed.withColumn("record_text", F.expr("if(size(bad_cells) > 0, record_text, NULL)"))) as checked:
-        quarantine.bad_records.append(checked.where("size(bad_cells) > 0").select(*BAD_RECORD), load)
-        load_events(checked.where("size(bad_cells) = 0"), target, quarantine, load)
-
-
-def check_files(scan: CsvScan) -> DataFrame:
-    """Per file: its records, those with a bad number, those that a dimension refuses, and whether it may load."""
-    bad = F.size("bad_cells") > 0
-    refused = F.coalesce(*map(refusal, DIMENSIONS)).isNotNull()
-    faults = (
-        type_cells(scan.records())
-        .groupBy("file_path")
-        .agg(F.count_if(bad).alias("bad_number_records"), F.count_if(~bad & refused).alias("refused_records"))
-    )
-    counts = scan.files().select("file_path", "records").join(faults, "file_path", "left").fillna(0)
-    return counts.withColumn("loaded", F.expr("bad_number_records + refused_records = 0"))
+    with _typed_history(scan, target) as records:
+        quarantine.bad_records.append(records.where("size(bad_cells) > 0").select(*BAD_RECORD), load)
+        load_events(records.where("size(bad_cells) = 0"), target, quarantine, load)
 
 
 def load_whole_files(
     scan: CsvScan, target: StarTarget, quarantine: Quarantine, load: Load, report_path: str
 ) -> DataFrame:
-    """Load only the files without any fault. The checks, and the rejected files, are written under `report_path`."""
-    checks = written(check_files(scan), f"{report_path}/checked")
-    checks.where("NOT loaded").write.parquet(f"{report_path}/rejected")
-    backfill(scan.only(checks.where("loaded")), target, quarantine, load)
+    """Load only the files without any fault. The checks, and the rejected files, are written under `report_path`.
+
+    Returns per file its records, those with a bad number, those that a dimension refuses, and whether it loaded.
+    """
+    bad, refused = F.size("bad_cells") > 0, F.coalesce(*map(refusal, DIMENSIONS)).isNotNull()
+    faults = F.count_if(bad).alias("bad_number_records"), F.count_if(~bad & refused).alias("refused_records")
+    with _typed_history(scan, target) as records:
+        counts = scan.files().drop("header").join(records.groupBy("file_path").agg(*faults), "file_path", "left")
+        verdicts = counts.fillna(0).withColumn("loaded", F.expr("bad_number_records + refused_records = 0"))
+        checks = written(verdicts, f"{report_path}/checked")
+        checks.where("NOT loaded").write.parquet(f"{report_path}/rejected")
+        load_events(records.join(checks.where("loaded"), "file_path", "left_semi"), target, quarantine, load)
     return checks
 
 
 def csv_to_star_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load, drop folder to topic to star, and return the six row counts."""
     work = Workspace(spark, "csv-to-star")
-    return full_run(restored_folder(spark, data_dir), work.topic, work.star, work.quarantine)
+    return full_run(restored_folder(spark, data_dir), work.topic, work.star, LoadState(spark, work.path("state")))
+
+
+def csv_to_star_second_run(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 4, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Run the whole load on the files that had landed by `first_run_at`, then on the others, and return the star.
+
+    Only the star survives between the runs.
+    """
+    work, archive = Workspace(spark, "second-run"), read_table(spark, data_dir, "csv_files")
+    early = F.col("modified_at") < first_run_at
+    for run_no, files in enumerate((archive.where(early), archive.where(~early)), 1):
+        folder = DropFolder(spark, unpack(files, work.path(f"files-{run_no}")))
+        report = full_run(folder, work.topic, work.star, LoadState(spark, work.path(f"state-{run_no}")), keep_star=True)
+        log.info("Rows after run %d: %s", run_no, dict(report.collect()))
+    return stacked(work.star.read)
 
 
 def csv_to_star_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +132,11 @@ def csv_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file of the drop folder wholly or not at all, and return the check of every file."""
     work, scan = Workspace(spark, "file-gate"), restored_folder(spark, data_dir).scan()
     return load_whole_files(scan, work.star, work.quarantine, Load.new(), work.path("report"))
+
+
+def _typed_history(scan: CsvScan, target: StarTarget) -> AbstractContextManager[DataFrame]:
+    """The typed records, numbered after earlier backfills and kept for several writes."""
+    last = target.read(FACT, with_seq=True).where("seq < 0").agg(F.max("seq")).first()[0]
+    records = scan.numbered_after(last or BEFORE_THE_TOPIC).records([*EVENT_FIELDS, "record_text"])
+    typed = as_history(type_cells(records).drop(*UNUSED_FIELDS))
+    return cached(typed.withColumn("record_text", F.expr("if(size(bad_cells) > 0, record_text, NULL)")))

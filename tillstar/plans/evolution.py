@@ -1,109 +1,173 @@
-"""Widening the event schema and the star when senders begin to send new fields."""
+"""Widening the star when senders begin to send new fields. No key is lost, and none can reject a sale.
 
-from dataclasses import dataclass, replace
+A new key with a plain lower-case name becomes a column: of the dimension that its prefix names, such as `store_`,
+or else of the facts. Every other key, such as `couponCode` or the misspelt `Store_City`, and those for which there
+is no more room, stay with the sale's fact in `other_fields`, a JSON object. The wider schema is stored with each
+table, so every later read, load and compaction keeps the columns.
+"""
+
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.model import DIMENSIONS, EVENT_FIELDS, FACT, STAR, StarColumn, StarTable
-from tillstar.operators.messages import decode, top_level_keys
+from tillstar.functions.costly import once
+from tillstar.model import DIMENSIONS, EVENT_FIELDS, FACT, PROVENANCE, STAR, StarColumn, StarTable
+from tillstar.operators.messages import inspect, json_entries
 from tillstar.operators.star import union_all
-from tillstar.plans.loading import load_messages, load_stored
+from tillstar.plans.loading import in_generation_of, load_messages, load_stored
 from tillstar.runtime import cached, concurrently, spread
 from tillstar.sinks.loads import Load
-from tillstar.sinks.parquet_star import ParquetStar
+from tillstar.sinks.parquet_star import ParquetStar, stored_schema
+from tillstar.sinks.quarantine import Quarantine
 from tillstar.sources.tables import read_table
+from tillstar.streaming.deliveries import Deliveries
+from tillstar.streaming.runner import BatchWriter, TableStream
 from tillstar.workspace import Workspace
 
-MAX_NEW_FIELDS = 100
+OTHER_FIELDS = "other_fields"
+# How many keys become columns, the most frequent first. It keeps data that is used as keys from widening the star.
+MAX_COLUMNS = 200
+# Each of these types holds all values of those before it exactly.
+TYPES = ["bigint", "decimal(38,18)", "string"]
 _PLAIN_NAME = r"^[a-z][a-z0-9_]{0,62}\z"
-_TAKEN_NAMES = {*EVENT_FIELDS, *(name for table in STAR for name in table.names)}
-_TAKEN_NAMES |= {"seq", "sent_at", "payload", "reason", "field_name", "table_name"}
+_TAKEN_NAMES = {*EVENT_FIELDS, *PROVENANCE, OTHER_FIELDS, *(name for table in STAR for name in table.names)}
 
 
-@dataclass(frozen=True)
-class WiderSchema:
-    """The event fields and the star once some new fields, given with their types, are added."""
+def added_columns(star: ParquetStar) -> dict[str, str]:
+    """The keys that have become columns, with their types."""
+    return {name: kind for table in STAR for name, kind in star.read(table).dtypes if name not in _TAKEN_NAMES}
 
-    new_fields: dict[str, str]
 
-    @property
-    def fields(self) -> dict[str, str]:
-        return EVENT_FIELDS | self.new_fields
+def widen(star: ParquetStar, messages: DataFrame, max_columns: int = MAX_COLUMNS) -> None:
+    """Adopt the keys of retained messages that were loaded without them, and fill them into their rows.
 
-    @property
-    def tables(self) -> tuple[StarTable, ...]:
-        return tuple(replace(table, columns=table.columns + self.added_to(table)) for table in STAR)
+    A row of the star's present generation names its message by `seq`, so no row is added, lost or changed
+    otherwise, and a repeat is harmless. Dimensions without new columns are not rewritten.
+    """
 
-    def added_to(self, table: StarTable) -> tuple[StarColumn, ...]:
-        """A field goes to the dimension that its prefix names, such as `store_`, or else to the facts."""
-        fields = self.new_fields.items()
-        return tuple(StarColumn(name, kind, name) for name, kind in fields if _home(name) == table.name)
+    def backfill(table: StarTable, wide: StarTable, sent: DataFrame) -> None:
+        added = wide.columns[len(table.columns) :]
+        values = sent.select("seq", *(column.field for column in added)).dropDuplicates(["seq"])
+        rows = star.table(wide).read()
+        retained = F.col("generation").eqNullSafe(star.generation()) & F.col("seq").isNotNull()
+        found = rows.where(retained).join(values, "seq", "left")
+        filled = found.withColumns({column.name: F.coalesce(column.name, column.field) for column in added})
+        star.table(wide).replace(rows.where(~retained).union(filled.select(rows.columns)))
 
+    with cached(_unknown_keys(messages)) as unknown:
+        columns = _adopt(star, unknown, max_columns)
+        sent, tables = _with_values(unknown, columns), zip(STAR, _wider_tables(columns))
+        concurrently(messages.sparkSession, [partial(backfill, *pair, sent) for pair in tables if pair[0] != pair[1]])
 
-def discover(messages: DataFrame, min_messages: int = 1) -> WiderSchema:
-    """Find the unknown top-level keys that hold a value in enough messages, and a type for each.
 
-    Only plain lower-case names are adopted. `Store_City` is a sender's misspelling, not a new field;
-    `tillstar.audits.messages.schema_drift` lists such keys.
-    """
-    values = top_level_keys(spread(messages)).select(F.explode("entries"))
-    unknown = values.where(~F.col("key").isin(_TAKEN_NAMES) & F.col("key").rlike(_PLAIN_NAME))
-    spelt = unknown.select("key", F.schema_of_variant("value").alias("spelling")).where("spelling != 'VOID'")
-    kind = """CASE WHEN every(spelling = 'BIGINT') THEN 'bigint'
-                   WHEN every(spelling RLIKE '^(BIGINT|DECIMAL|DOUBLE)') THEN 'double' ELSE 'string' END"""
-    keys = spelt.groupBy("key").agg(F.expr(kind).alias("kind"), F.count("*").alias("messages"))
-    found = keys.where(F.col("messages") >= min_messages).orderBy("key").take(MAX_NEW_FIELDS + 1)
-    if len(found) > MAX_NEW_FIELDS:
-        raise ValueError(f"Over {MAX_NEW_FIELDS} new keys look like data used as keys. Raise min_messages.")
-    return WiderSchema({row.key: row.kind for row in found})
-
-
-def widen(star: ParquetStar, schema: WiderSchema, messages: DataFrame) -> None:
-    """Fill the new columns of rows that came from the retained messages. Other tables are not rewritten.
-
-    A row's `seq` names its message, so no row is added, lost or changed otherwise, and a repeat is harmless.
-    """
+def evolving_loader(star: ParquetStar, quarantine: Quarantine, max_columns: int = MAX_COLUMNS) -> BatchWriter:
+    """Like the usual loader of messages, but each batch first widens the star by what it brings."""
 
-    def backfill(table: StarTable, values: DataFrame) -> None:
-        added = [column.name for column in schema.added_to(table)]
-        rows = star.read(table, with_seq=True)
-        found = rows.where("seq IS NOT NULL").join(values.select("seq", F.struct(*added).alias("_sent")), "seq", "left")
-        filled = found.withColumns({name: F.coalesce(name, F.col("_sent")[name]) for name in added}).drop("_sent")
-        star.table(table).replace(rows.where("seq IS NULL").unionByName(filled))
+    def write(messages: DataFrame, load: Load) -> None:
+        columns = _adopt(star, _unknown_keys(messages), max_columns)
+        entries = in_generation_of(spread(messages), star, load).withColumn("entries", _unknown_entries())
+        load_messages(_with_values(entries, columns), star, quarantine, load, _wider_tables(columns))
 
-    if names := list(schema.new_fields):
-        decoded = decode(spread(messages), schema.new_fields).select("seq", *names)
-        with cached(decoded.dropna(how="all", subset=names).distinct()) as values:
-            wider = [table for table in schema.tables if schema.added_to(table)]
-            concurrently(messages.sparkSession, [partial(backfill, table, values) for table in wider])
+    return write
 
 
-def star_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the topic into the stored star, then adopt the senders' new fields and backfill them.
+def describe(star: ParquetStar) -> DataFrame:
+    """Every column of the star, and every key in `other_fields`: its type, and in how many rows it is filled."""
 
-    Returns every column of the widened star: its type, whether it was `added`, and in how many of the
-    table's rows it is filled.
-    """
+    def columns_of(table: StarTable) -> DataFrame:
+        rows = star.read(table)
+        columns = ", ".join(
+            f"""('{table.name}' AS table_name, '{name}' AS column_name, '{kind}' AS column_type,
+                 {name not in table.names} AS added, count(`{name}`) AS filled_rows, count(*) AS row_count)"""
+            for name, kind in rows.dtypes
+        )
+        return rows.selectExpr(f"array({columns}) AS columns")
+
+    described, facts = union_all(map(columns_of, STAR)).select(F.inline("columns")), star.read(FACT)
+    if OTHER_FIELDS not in facts.columns:
+        return described
+    others = facts.select(F.explode(F.from_json(OTHER_FIELDS, "map<string, string>"))).groupBy("key")
+    name, size = F.concat(F.lit(f"{OTHER_FIELDS}:"), "key"), facts.agg(F.count("*")).scalar()
+    counted = others.agg(F.count("value").alias("filled"))
+    return described.union(counted.select(F.lit(FACT.name), name, F.lit("json"), F.lit(True), "filled", size))
+
+
+def star_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic into the stored star, then adopt the senders' new fields, backfill them and describe the star."""
     work, messages = Workspace(spark, "schema-evolution"), read_table(spark, data_dir, "topic_messages")
     load_stored(spark, data_dir, work.star)
     load_messages(messages, work.star, work.quarantine, Load.new())
-    schema = discover(messages)
-    widen(work.star, schema, messages)
+    widen(work.star, messages)
+    return describe(work.star)
+
+
+def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a topic whose senders add fields and change their types over time, and describe the star it leaves."""
+    work = Workspace(spark, "stream-evolution")
+    deliveries = Deliveries(read_table(spark, data_dir, "drifted_messages"), work.path("topic"), 2, in_order=True)
+    write = evolving_loader(work.star, work.quarantine)
+    return deliveries.run(TableStream(deliveries.topic.stream(), write, work.path("load"), lambda: describe(work.star)))
+
+
+def _unknown_entries() -> Column:
+    return once(F.map_filter(json_entries(), lambda key, _: ~key.isin(list(EVENT_FIELDS))))
+
+
+def _unknown_keys(messages: DataFrame) -> DataFrame:
+    """`seq` and the `entries` beyond the event fields, of each sound message that has any."""
+    sound = inspect(spread(messages)).where("reason IS NULL")
+    return sound.select("seq", _unknown_entries().alias("entries")).where("size(entries) > 0")
+
+
+def _adopt(star: ParquetStar, unknown: DataFrame, max_columns: int) -> dict[str, str]:
+    """Give the star the columns, wide enough, that the entries call for, and return all its added columns."""
+    before = added_columns(star)
+    spelt = unknown.select(F.explode("entries")).selectExpr("key", "schema_of_variant(value) AS spelling")
+    usable = spelt.where(F.col("key").rlike(_PLAIN_NAME) & ~F.col("key").isin(_TAKEN_NAMES)).where("spelling != 'VOID'")
+    digits, scale = (rf"try_cast(regexp_extract(spelling, r'^DECIMAL\((\d+),(\d+)', {n}) AS int)" for n in (1, 2))
+    needed = f"CASE WHEN spelling = 'BIGINT' THEN 0 WHEN {scale} <= 18 AND {digits} - {scale} <= 20 THEN 1 ELSE 2 END"
+    keys = usable.groupBy("key").agg(F.max(F.expr(needed)), F.count("*").alias("messages"))
+    columns = dict(before)
+    wanted = keys.orderBy(~F.col("key").isin(list(before)), F.desc("messages"), "key")
+    for key, rank, _ in wanted.take(len(before) + max_columns):
+        if key in columns or len(columns) < max_columns:
+            columns[key] = TYPES[max(rank, TYPES.index(columns.get(key, TYPES[0])))]
+    for wide in _wider_tables(columns):
+        table = star.table(wide)
+        changed = [name for name in wide.names if name in before and before[name] != columns[name]]
+        converted = {name: _converted(name, before[name], columns[name]) for name in changed}
+        table.evolve(stored_schema(wide), table.read().withColumns(converted) if converted else None)
+    return columns
+
+
+def _converted(name: str, kind: str, wider: str) -> Column:
+    if kind.startswith("decimal"):
+        return F.regexp_replace(F.col(name).cast("string"), r"\.?0+\z", "")
+    return F.col(name).cast(wider)
+
+
+def _wider_tables(columns: dict[str, str]) -> tuple[StarTable, ...]:
+    def added_to(table: StarTable) -> tuple[StarColumn, ...]:
+        every = [*sorted(columns.items()), (OTHER_FIELDS, "string")]
+        return tuple(StarColumn(name, kind, _field(name)) for name, kind in every if _home(name) == table.name)
+
+    return tuple(replace(table, columns=table.columns + added_to(table)) for table in STAR)
+
+
+def _with_values(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Replace `entries` by one field per added column, and one for all other keys."""
+    others = F.map_filter("entries", lambda key, _: ~key.isin(list(columns)))
+    values = {_field(name): F.expr(f"try_cast(entries['{name}'] AS {kind})") for name, kind in columns.items()}
+    return rows.withColumns(values | {_field(OTHER_FIELDS): F.nullif(F.to_json(others), F.lit("{}"))}).drop("entries")
 
-    def describe(table: StarTable) -> DataFrame:
-        columns = ", ".join(
-            f"""('{table.name}' AS table_name, '{column.name}' AS column_name, '{column.type}' AS column_type,
-                 {column.name in schema.new_fields} AS added,
-                 count(`{column.name}`) AS filled_rows, count(*) AS row_count)"""
-            for column in table.columns
-        )
-        return work.star.read(table).selectExpr(f"array({columns}) AS columns")
 
-    return union_all(map(describe, schema.tables)).select(F.inline("columns"))
+def _field(column: str) -> str:
+    """The name under which a value travels with its event, where `reason` or `payload` mean something else."""
+    return f"_sent_{column}"
 
 
-def _home(field: str) -> str:
-    dimension = f"dim_{field.partition('_')[0]}"
+def _home(column: str) -> str:
+    dimension = f"dim_{column.partition('_')[0]}"
     return dimension if dimension in {table.name for table in DIMENSIONS} else FACT.name

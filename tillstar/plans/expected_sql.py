@@ -9,10 +9,12 @@ from tillstar.functions.expected_sql import (
     cleaned,
     day,
     each,
+    json_value_or_null,
     loaded,
     refusal,
     star_counts,
     star_rows,
+    too_long,
     typed,
     union,
 )
@@ -195,3 +197,21 @@ _WINS = union(
 WINNING_EVENTS = f"""
     SELECT seq, {each(DIMENSIONS, lambda table: f"bool_or(won = '{table.name}') AS wins_{table.name[4:]}")}
     FROM ({_WINS}) GROUP BY seq"""
+
+STAR_AFTER_TWO_RUNS = f"""
+    WITH {PARSED_FOLDER},
+    both_runs AS (
+        SELECT good_records.* REPLACE ((modified_at >= TIMESTAMPTZ '2024-04-01 00:00:00Z', seq) AS seq)
+        FROM good_records JOIN csv_files USING (file_path))
+    {star_rows("both_runs")}"""
+_SHORTENED = each(
+    [column for dimension in DIMENSIONS for column in dimension.limited if column != dimension.key],
+    lambda c: f"if({too_long(c.field, c.limit)}, left({c.field}, {c.limit}), {c.field}) AS {c.field}",
+)
+REPAIRED_STAR = f"""
+    WITH {DECODED_TOPIC},
+    objects AS (
+        SELECT seq, {each(EVENT_FIELDS, lambda name: f"{json_value_or_null(name)} AS {name}")}
+        FROM messages WHERE body IS NOT NULL),
+    repaired AS MATERIALIZED (SELECT * REPLACE ({_SHORTENED}) FROM objects)
+    {star_rows("repaired")}"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.model import EVENT_FIELDS
-from tillstar.sources.drop_folder import DropFolder, unpack
+from tillstar.sources.archive import unpack
+from tillstar.sources.drop_folder import DropFolder
 from tillstar.sources.tables import read_table
 from tillstar.workspace import Workspace
 
@@ -31,7 +32,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every record in the arrival order, which decides the winners of the dimensions."""
-    return restored_folder(spark, data_dir).scan().records([]).select("file_path", "record_no", "seq")
+    return restored_folder(spark, data_dir).scan().order()
 
 
 def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

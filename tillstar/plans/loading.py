@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.model import EVENT_FIELDS, STAR, StarTable
+from tillstar.model import EVENT_FIELDS, PROVENANCE, STAR, StarTable
 from tillstar.operators.messages import inspect, sound_events
-from tillstar.operators.star import dimension_rows, fact_rows, refused_rows
+from tillstar.operators.star import dimension_rows, fact_rows, present, refused_rows
 from tillstar.runtime import cached, concurrently, spread
-from tillstar.sinks.loads import Commit, Load, StarTarget
+from tillstar.sinks.loads import Commit, Load, StarTarget, with_arrival
 from tillstar.sinks.quarantine import Quarantine
 from tillstar.sources.tables import read_stored
 
@@ -24,6 +24,16 @@ def table_rows(events: DataFrame, table: StarTable) -> DataFrame:
     return dimension_rows(events, table) if table.keyed else fact_rows(events, table=table)
 
 
+def in_generation_of(rows: DataFrame, target: StarTarget, load: Load) -> DataFrame:
+    """Let the rows of a launch come after those of all earlier launches, whatever their `seq`."""
+    return rows.withColumn("generation", F.lit(target.generation(load.writer)))
+
+
+def as_history(rows: DataFrame) -> DataFrame:
+    """Let the rows come before those of every load of events or messages."""
+    return rows.selectExpr("*", "int(NULL) AS generation")
+
+
 def write_together(spark: SparkSession, stagings: Iterable[Callable[[], Commit]]) -> None:
     """Stage several writes side by side, then commit them in the given order."""
     for commit in concurrently(spark, stagings):
@@ -38,7 +48,7 @@ def load_events(
     Facts are committed last, so no reader meets a fact before its dimension rows. After a failure,
     the same load can be run again: tables that already hold it are left alone.
     """
-    write_together(events.sparkSession, _stagings(events, target, quarantine, load, tables))
+    write_together(events.sparkSession, _stagings(with_arrival(events, target), target, quarantine, load, tables))
 
 
 def load_messages(
@@ -47,31 +57,32 @@ def load_messages(
     quarantine: Quarantine,
     load: Load,
     tables: tuple[StarTable, ...] = STAR,
-    fields: dict[str, str] = EVENT_FIELDS,
 ) -> None:
     """Decode the messages once, load their events, and keep the undecodable ones as dead letters."""
-    with inspected_once(messages, fields) as inspected:
+    with inspected_once(with_arrival(messages, target)) as inspected:
         letters = partial(quarantine.dead_letters.stage, dead_letters(inspected), load)
         stagings = _stagings(sound_events(inspected), target, quarantine, load, tables)
         write_together(messages.sparkSession, [letters, *stagings])
 
 
-def inspected_once(messages: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> AbstractContextManager[DataFrame]:
+def inspected_once(messages: DataFrame) -> AbstractContextManager[DataFrame]:
     """The inspected messages, kept for several writes, without the parts that no table takes."""
-    inspected = inspect(spread(messages), fields).drop(*UNUSED_FIELDS)
+    inspected = inspect(spread(messages)).drop(*UNUSED_FIELDS)
     return cached(inspected.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")))
 
 
 def dead_letters(inspected: DataFrame) -> DataFrame:
     """The inspected messages that are not sound, with their original bytes and the reason."""
-    return inspected.where("reason IS NOT NULL").select("seq", "sent_at", "payload", "reason", "field_name")
+    unsound = inspected.where("reason IS NOT NULL")
+    return unsound.select(*present(inspected, PROVENANCE), "sent_at", "payload", "reason", "field_name")
 
 
 def load_stored(spark: SparkSession, data_dir: str, target: StarTarget, tables: tuple[StarTable, ...] = STAR) -> None:
     """Fill the target with what earlier loads stored. Such rows have no `seq`, so any event replaces them."""
 
     def stage(table: StarTable) -> Commit:
-        return target.stage(table, read_stored(spark, data_dir, table).selectExpr("*", "bigint(NULL) AS seq"), STORED)
+        rows = read_stored(spark, data_dir, table).selectExpr("*", "bigint(NULL) AS seq")
+        return target.stage(table, as_history(rows), STORED)
 
     target.create()
     write_together(spark, [partial(stage, table) for table in tables])

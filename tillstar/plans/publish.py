@@ -1,24 +1,30 @@
 """Publishing sales to a topic as JSON messages.
 
-A folder is read twice, once to find the bad numbers and once to send. That keeps every record on
-the task that parsed it: messages are numbered without gaps, yet nothing large is cached or shuffled.
+Each record is parsed once, into its message or its faults. What is sent and what is set aside are both read from
+that table, and all publishers take their numbers from the topic, so none is ever given out twice.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.model import NUMERIC_FIELDS
-from tillstar.operators.cells import bad_rows, type_cells
-from tillstar.operators.messages import decode, encode
+from tillstar.model import EVENT_FIELDS
+from tillstar.operators.cells import type_cells
+from tillstar.operators.messages import decode, encode, json_payload
+from tillstar.operators.ordered import with_running_totals
 from tillstar.plans.ingest import restored_folder
 from tillstar.runtime import spread
+from tillstar.scratch import Scratch
 from tillstar.sinks.loads import Load
 from tillstar.sinks.parquet_table import ParquetTable
 from tillstar.sinks.quarantine import BAD_RECORD, Quarantine
-from tillstar.sources.drop_folder import CsvScan, DropFolder, unpack
+from tillstar.sources.archive import unpack
+from tillstar.sources.drop_folder import ORIGIN, CsvScan, DropFolder
 from tillstar.sources.tables import read_table
 from tillstar.sources.topic import Topic
 from tillstar.workspace import Workspace
@@ -38,24 +44,73 @@ class StrictOutcome:
     stop_field: str | None = None
 
 
+class _Parsed:
+    """The records of a scan, each with its `payload` or, if it has a bad number, its text and `bad_cells`."""
+
+    def __init__(self, scan: CsvScan, scratch: Scratch):
+        good = F.size("bad_cells") == 0
+        typed = type_cells(scan.records([*EVENT_FIELDS, "record_text"]))
+        content = {"payload": F.when(good, json_payload()), "record_text": F.when(~good, F.col("record_text"))}
+        rows = typed.withColumns(content).select(*ORIGIN, "bad_cells", *content)
+        good_no = F.count("payload").over(Window.partitionBy("range_id").orderBy("record_no"))
+        self._scan, self._scratch = scan, scratch
+        self._records = scratch.table(rows.withColumn("good_no", good_no))
+        self.bad_records = self._records.where("record_text IS NOT NULL")
+
+    @cached_property
+    def _ranges(self) -> DataFrame:
+        """Per range: how many records are `sent` and `set_aside`, and how many are sent up to its end."""
+        sums = "min(seq) AS first_seq", "max(good_no) AS sent", "count(*) - max(good_no) AS set_aside"
+        counts = self._records.groupBy("range_id", "file_path").agg(*map(F.expr, sums))
+        totals = with_running_totals(counts, [], ["first_seq"], {"last_no": F.col("sent")}, self._scan.range_bound)
+        return self._scratch.table(totals)
+
+    def message_count(self) -> int:
+        any_range = self._ranges.first()
+        return any_range.last_no_total if any_range else 0
+
+    def messages(self, after: int) -> DataFrame:
+        """The good records in order, numbered without gaps."""
+        good = self._records.where("payload IS NOT NULL")
+        placed = good.join(self._ranges.selectExpr("range_id", "last_no - sent AS before"), "range_id")
+        return placed.selectExpr(f"{after}L + before + good_no AS seq", "current_timestamp() AS sent_at", "payload")
+
+    def ledger_rows(self, run_no: int, after: int) -> DataFrame:
+        files = self._scan.names.join(self._ranges, "file_path", "left").groupBy("file_path")
+        return files.agg(
+            F.lit(run_no).alias("run_no"),
+            F.expr("coalesce(sum(sent), 0) AS sent"),
+            F.expr("coalesce(sum(set_aside), 0) AS set_aside"),
+            F.expr(f"{after}L + min(last_no - sent + 1) FILTER (WHERE sent > 0) AS first_message_no"),
+            F.expr(f"{after}L + max(last_no) FILTER (WHERE sent > 0) AS last_message_no"),
+        )
+
+
+@contextmanager
+def _parsed(folder: DropFolder, files: DataFrame | None = None) -> Iterator[_Parsed]:
+    with Scratch(folder.files.sparkSession) as scratch:
+        yield _Parsed(folder.scan(files, scratch.table), scratch)
+
+
 def publish_folder(folder: DropFolder, topic: Topic, quarantine: Quarantine) -> int:
     """Send every record in order, after whatever the topic holds, and return how many were sent.
 
     Records with a bad number go to the quarantine instead.
     """
     load = Load.new()
-    good, set_aside = _set_bad_records_aside(folder.scan(), quarantine)
-    quarantine.bad_records.commit(load, add=[set_aside])
-    return _send(good.numbered_after(_last_seq(topic)), topic, load.writer)
+    with _parsed(folder) as parsed:
+        quarantine.bad_records.append(parsed.bad_records.select(*BAD_RECORD), load)
+        return topic.publish(parsed.messages(topic.numbers.reserve(parsed.message_count())), load.writer)
 
 
 def publish_strictly(folder: DropFolder, topic: Topic) -> StrictOutcome:
     """Send the records in order up to the first one with a bad number, and nothing from there on."""
-    scan = folder.scan()
-    first = F.min(F.struct("seq", "file_path", "record_no", F.col("bad_cells")[0]["field_name"]))
-    stop = bad_rows(scan.records(NUMERIC_FIELDS)).agg(first).first()[0]
-    good = scan.before(stop.seq) if stop else scan
-    sent = _send(good.numbered_after(_last_seq(topic)), topic, Load.new().writer)
+    with _parsed(folder) as parsed:
+        first = F.min(F.struct("seq", "file_path", "record_no", F.col("bad_cells")[0]["field_name"]))
+        stop = parsed.bad_records.agg(first).first()[0]
+        count = stop.seq - 1 if stop else parsed.message_count()
+        after = topic.numbers.reserve(count)
+        sent = topic.publish(parsed.messages(after).where(F.col("seq") <= after + count), Load.new().writer)
     return StrictOutcome(sent, *stop[1:]) if stop else StrictOutcome(sent)
 
 
@@ -86,12 +141,16 @@ class IncrementalPublisher:
         if files.isEmpty():
             self.ledger.commit(planned)
         else:
-            earlier = self.ledger.read().where(F.col("run_no") < run_no).agg(F.sum("sent")).first()[0] or 0
-            good, set_aside = _set_bad_records_aside(folder.scan(files), self._quarantine)
-            numbered = good.numbered_after(earlier)
-            self.ledger.append(_ledger_rows(numbered, run_no), planned)
-            self._quarantine.bad_records.commit(planned, add=[set_aside])
-            sent = _send(numbered, self._topic, f"run-{run_no}")
+            with _parsed(folder, files) as parsed:
+                if self.ledger.holds(planned):
+                    entered = self.ledger.read().where(F.col("run_no") == run_no)
+                    after = entered.agg(F.min("first_message_no") - 1).first()[0] or 0
+                else:
+                    after = self._topic.numbers.reserve(parsed.message_count())
+                    self.ledger.append(parsed.ledger_rows(run_no, after), planned)
+                name = f"run-{run_no}-after-{after}"
+                self._quarantine.bad_records.append(parsed.bad_records.select(*BAD_RECORD), planned)
+                sent = self._topic.publish(parsed.messages(after), name)
         self.ledger.commit(Load("sent", run_no))
         return sent
 
@@ -147,28 +206,3 @@ def _publish_events(spark: SparkSession, data_dir: str) -> Topic:
     topic = Workspace(spark, "event-publish").topic
     topic.publish(encode(spread(read_table(spark, data_dir, "sale_events"))), "events")
     return topic
-
-
-def _set_bad_records_aside(scan: CsvScan, quarantine: Quarantine) -> tuple[CsvScan, str]:
-    """Write the bad records to an uncommitted quarantine folder, and plan the reading of the others."""
-    folder = quarantine.bad_records.write(bad_rows(scan.records([*NUMERIC_FIELDS, "record_text"])).select(*BAD_RECORD))
-    return scan.without(quarantine.bad_records.read_folders([folder])), folder
-
-
-def _last_seq(topic: Topic) -> int:
-    return topic.read().agg(F.max("seq")).first()[0] or 0
-
-
-def _send(scan: CsvScan, topic: Topic, name: str) -> int:
-    return topic.publish(encode(type_cells(scan.records())), name)
-
-
-def _ledger_rows(scan: CsvScan, run_no: int) -> DataFrame:
-    return scan.files().selectExpr(
-        "file_path",
-        f"{run_no} AS run_no",
-        "records AS sent",
-        "skipped AS set_aside",
-        "first_seq AS first_message_no",
-        "last_seq AS last_message_no",
-    )

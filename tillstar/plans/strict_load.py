@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.rules import refusal
 from tillstar.model import STAR, StarTable
 from tillstar.operators.messages import is_malformed, sound_events
-from tillstar.operators.star import row_count, union_all
-from tillstar.plans.loading import inspected_once, table_rows, write_together
+from tillstar.operators.star import union_all
+from tillstar.plans.loading import in_generation_of, inspected_once, table_rows, write_together
 from tillstar.sinks.loads import Commit, Load, StarTarget
 from tillstar.sources.tables import read_table
 from tillstar.workspace import Workspace
@@ -20,7 +20,7 @@ def load_strictly(messages: DataFrame, target: StarTarget, load: Load) -> DataFr
 
     Returns per table its `stop_seq` and `reason`, null if it took everything, and its `row_count`.
     """
-    with inspected_once(messages) as inspected:
+    with inspected_once(in_generation_of(messages, target, load)) as inspected:
         stops = inspected.agg(*(_first_stop(table).alias(table.name) for table in STAR)).first()
         events = sound_events(inspected)
 
@@ -33,7 +33,7 @@ def load_strictly(messages: DataFrame, target: StarTarget, load: Load) -> DataFr
 
     def outcome(table: StarTable) -> DataFrame:
         seq, reason = stops[table.name] or (None, None)
-        return row_count(target.read(table)).select(
+        return target.count(table).select(
             F.lit(table.name).alias("table_name"),
             F.lit(seq).cast("bigint").alias("stop_seq"),
             F.lit(reason).cast("string").alias("reason"),

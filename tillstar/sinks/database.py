@@ -1,13 +1,16 @@
 """A JDBC connection: executors move the rows, and single statements run in a transaction."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
+from string import ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.files import Folder
+from tillstar.model import StarColumn
 from tillstar.runtime import is_local, shared_folder
 
 SETTINGS_PREFIX = "spark.tillstar.jdbc"
@@ -23,8 +26,17 @@ class Transaction:
         with self._prepared(sql, values) as statement:
             statement.execute()
 
+    def execute_each(self, sql: str, rows: Sequence[tuple]) -> list[int]:
+        """Run the statement once per row, as one batch, and return how many rows each run changed."""
+        with self._prepared(sql, ()) as statement:
+            for row in rows:
+                for place, value in enumerate(row, 1):
+                    statement.setObject(place, value)
+                statement.addBatch()
+            return list(statement.executeBatch())
+
     def number(self, sql: str, *values: object) -> int:
-        """The first column of the query's only row."""
+        """The first column of the query's only row; null is 0."""
         with self._prepared(sql, values) as statement:
             result = statement.executeQuery()
             result.next()
@@ -98,12 +110,33 @@ class Database:
         writer = renamed.write.options(numPartitions=self.connections, batchsize=self.rows_per_insert)
         writer.jdbc(self.url, self.qualified(table), "append", self.properties)
 
-    def select(self, table: str, predicates: list[str]) -> DataFrame:
-        """Read the table with one task per predicate. Each row must match exactly one of them."""
+    def select(self, table: str, indexed: StarColumn | None) -> DataFrame:
+        """Read the table, with one task per range of an indexed column. Without one, a single scan is cheapest."""
+        predicates = ["1 = 1"]
+        if indexed and (cuts := self._cuts(table, indexed)):
+            name = indexed.name
+            between = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(cuts)]
+            predicates = [f"{name} IS NULL", f"{name} < {cuts[0]}", *between, f"{name} >= {cuts[-1]}"]
         properties = {"fetchsize": str(self.rows_per_insert), **self.properties}
         rows = self.spark.read.jdbc(self.url, self.qualified(table), predicates=predicates, properties=properties)
         return rows.toDF(*map(str.lower, rows.columns))
 
+    def count(self, table: str) -> DataFrame:
+        """One row with `row_count`, which the database works out itself."""
+        query = f"(SELECT COUNT(*) AS n FROM {self.qualified(table)}) counted"
+        counted = self.spark.read.jdbc(self.url, query, properties=self.properties)
+        return counted.toDF("n").selectExpr("bigint(n) AS row_count")
+
+    def _cuts(self, table: str, column: StarColumn) -> list[int] | list[str]:
+        """SQL literals that cut the column's values into one range per connection."""
+        parts = range(1, self.connections)
+        if column.type == "string":
+            return sorted({f"'{ascii_uppercase[part * len(ascii_uppercase) // self.connections]}'" for part in parts})
+        with self.transaction() as transaction:
+            ends = (f"SELECT {end}({column.name}) FROM {self.qualified(table)}" for end in ("MIN", "MAX"))
+            low, high = map(transaction.number, ends)
+        return sorted({low + (high - low) * part // self.connections for part in parts} - {low})
+
 
 def new_schema(spark: SparkSession) -> Database:
     """A new, empty schema in the database that the session's `spark.tillstar.jdbc.*` settings name.

@@ -33,7 +33,7 @@ def nothing_to_commit() -> None:
 
 
 class StarTarget(Protocol):
-    """The six tables of the star. Each row is kept with the `seq` of its event, hidden from readers."""
+    """The six tables of the star. Each row is kept with its order of arrival, hidden from readers."""
 
     def create(self) -> None:
         """Make the tables that do not exist yet."""
@@ -41,11 +41,27 @@ class StarTarget(Protocol):
     def reset(self) -> None:
         """Empty all tables and forget their loads."""
 
+    def generation(self, launch: str | None = None) -> int:
+        """The number of a launch, which a new one gets by asking; without a name, that of the newest."""
+
+    def last_batch(self, table: StarTable, writer: str) -> int | None:
+        """The last batch that the writer has committed to the table, if any."""
+
     def stage(self, table: StarTable, rows: DataFrame, load: Load) -> Commit:
         """Write rows with their `seq` out of sight, and return the step that adds them to the table.
 
-        Facts are appended. A dimension takes one row per key, which replaces a row of lower `seq`.
+        Facts are appended. A dimension takes one row per key, which replaces a row that arrived earlier.
         """
 
     def read(self, table: StarTable, with_seq: bool = False) -> DataFrame:
         """The table as it stands now."""
+
+    def count(self, table: StarTable) -> DataFrame:
+        """One row with the table's `row_count`."""
+
+
+def with_arrival(rows: DataFrame, target: StarTarget) -> DataFrame:
+    """Complete the order of arrival. Rows that name no generation belong to the target's present one."""
+    missing = [] if "generation" in rows.columns else [f"{target.generation()} AS generation"]
+    missing += [] if "tiebreak" in rows.columns else ["'' AS tiebreak"]
+    return rows.selectExpr("*", *missing) if missing else rows

@@ -5,12 +5,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.model import STAR, StarTable
+from tillstar.files import Folder
+from tillstar.model import ARRIVAL, STAR, StarTable, ddl
 from tillstar.operators.latest import latest_per_key
+from tillstar.operators.star import row_count
 from tillstar.runtime import concurrently
-from tillstar.sinks.loads import Commit, Load
+from tillstar.sinks.loads import Commit, Load, with_arrival
 from tillstar.sinks.parquet_table import ParquetTable
 
+_LAUNCH = "launches/{}"
+
+
+def stored_schema(table: StarTable) -> str:
+    return f"{table.schema}, {ddl(ARRIVAL)}"
+
 
 class ParquetStar:
     """A `StarTarget` on any file system that Spark can write to."""
@@ -22,8 +30,8 @@ class ParquetStar:
 
     def table(self, table: StarTable) -> ParquetTable:
         """The storage of one table. Columns that older files lack are read as null."""
-        merge = partial(latest_per_key, keys=[table.key.name]) if table.keyed else None
-        return ParquetTable(self._spark, f"{self._path}/{table.name}", f"{table.schema}, seq bigint", merge)
+        merge = partial(latest_per_key, keys=[table.key.name], order=list(ARRIVAL)) if table.keyed else None
+        return ParquetTable(self._spark, f"{self._path}/{table.name}", stored_schema(table), merge)
 
     def create(self) -> None:
         """A table that was never written reads as empty, so there is nothing to make."""
@@ -40,9 +48,25 @@ class ParquetStar:
         """The paths of the folders that no table lists any more."""
         return [path for table in self._tables for path in self.table(table).unused_folders()]
 
+    def generation(self, launch: str | None = None) -> int:
+        folder = Folder(self._spark, self._path)
+        newest = folder.last_number(_LAUNCH)
+        if launch is None:
+            return newest
+        for number in range(newest, 0, -1):
+            if folder.read_text(_LAUNCH.format(number)) == launch:
+                return number
+        folder.write_text(_LAUNCH.format(newest + 1), launch)
+        return newest + 1
+
+    def last_batch(self, table: StarTable, writer: str) -> int | None:
+        return self.table(table).last_batch(writer)
+
     def stage(self, table: StarTable, rows: DataFrame, load: Load) -> Commit:
-        return self.table(table).stage(rows, load)
+        return self.table(table).stage(with_arrival(rows, self), load)
 
     def read(self, table: StarTable, with_seq: bool = False) -> DataFrame:
-        rows = self.table(table).read()
-        return rows if with_seq else rows.drop("seq")
+        return self.table(table).read().drop(*(ARRIVAL.keys() - {"seq"} if with_seq else ARRIVAL))
+
+    def count(self, table: StarTable) -> DataFrame:
+        return row_count(self.read(table))

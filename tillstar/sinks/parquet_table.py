@@ -5,7 +5,7 @@ import math
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +22,15 @@ _MANIFEST = "manifests/{:012d}.json"
 
 @dataclass
 class Manifest:
-    """The folders that make up the table, each with its size in bytes, and each writer's last batch."""
+    """The folders that make up the table, each with its size in bytes, and each writer's last batch.
+
+    `schema` is set once the table has evolved, and then holds instead of the one that it is opened with.
+    """
 
     version: int = 0
     folders: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    schema: str | None = None
 
     def holds(self, load: Load | None) -> bool:
         return load is not None and load.writer in self.batches and load.batch <= self.batches[load.writer]
@@ -51,17 +55,17 @@ class ParquetTable:
         self._schema = schema
         self._merge = merge
 
-    def read(self) -> DataFrame:
-        """The table as it stands now."""
-        return self.read_folders(self.folders())
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now, or only its rows that match `keys`, which spares merging the others."""
+        manifest = self._manifest()
+        return self._read(manifest.folders, manifest.schema or self._schema, keys)
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The merged rows of some folders, committed or not."""
-        paths = [f"{self._folder.path}/{folder}" for folder in folders]
-        if not paths:
-            return self._spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{self._schema}>) AS row) LIMIT 0")
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return self._merge(rows) if self._merge and len(paths) > 1 else rows
+        return self._read(folders, self._manifest().schema or self._schema, None)
+
+    def path_of(self, folder: str) -> str:
+        return f"{self._folder.path}/{folder}"
 
     def folders(self) -> list[str]:
         """The current folders, relative to the table's path."""
@@ -71,6 +75,10 @@ class ParquetTable:
         """The writer's last committed batch, if any."""
         return self._manifest().batches.get(writer)
 
+    def last_load(self) -> Load | None:
+        """The last batch of the writer that began last, if any."""
+        return next((Load(*entry) for entry in reversed(self._manifest().batches.items())), None)
+
     def holds(self, load: Load) -> bool:
         """Whether the load has been committed."""
         return self._manifest().holds(load)
@@ -91,6 +99,15 @@ class ParquetTable:
         """Make the rows the table's whole content. They may be derived from the table itself."""
         self.commit(None, drop=self.folders(), add=[self.write(rows)])
 
+    def evolve(self, schema: str, converted: DataFrame | None = None) -> None:
+        """Store a new schema. Added columns are null in older files; changed types need all rows `converted`."""
+        manifest = self._manifest()
+        if converted is not None:
+            folder = self.write(converted)
+            manifest.folders = {folder: self._folder.size(folder)}
+        if converted is not None or manifest.schema != schema:
+            self._publish(replace(manifest, version=manifest.version + 1, schema=schema))
+
     def compact(self) -> None:
         """Rewrite the table as one folder, which is read without merging."""
         if len(self.folders()) > 1:
@@ -104,9 +121,15 @@ class ParquetTable:
     def clear(self) -> None:
         """Empty the table and forget its loads."""
         manifest = self._manifest()
-        if manifest.folders or manifest.batches:
+        if manifest.folders or manifest.batches or manifest.schema:
             self._publish(Manifest(manifest.version + 1))
 
+    def forget_loads(self) -> None:
+        """Keep the rows, but take every writer's batches as new again."""
+        manifest = self._manifest()
+        if manifest.batches:
+            self._publish(replace(manifest, version=manifest.version + 1, batches={}))
+
     def write(self, rows: DataFrame, *partition_by: str) -> str:
         """Write the rows to a new folder, which is not part of the table until it is committed."""
         folder = f"data/{uuid.uuid4().hex}"
@@ -126,6 +149,14 @@ class ParquetTable:
         manifest.version += 1
         self._publish(manifest)
 
+    def _read(self, folders: Iterable[str], schema: str, keys: DataFrame | None) -> DataFrame:
+        paths = [self.path_of(folder) for folder in folders]
+        if not paths:
+            return self._spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{schema}>) AS row) LIMIT 0")
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        rows = rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+        return self._merge(rows) if self._merge and len(paths) > 1 else rows
+
     def _merge_small_folders(self) -> None:
         """Keep a stream of small writes from piling up folders, without rewriting large ones for their sake."""
         tiers = defaultdict(list)

@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.model import MESSAGE_SCHEMA, ddl
+from tillstar.model import PROVENANCE, ddl
 from tillstar.operators.cells import BAD_CELLS_TYPE
 from tillstar.sinks.parquet_table import ParquetTable
 
 BAD_RECORD = {
     "file_path": "string",
     "record_no": "bigint",
-    "range_no": "bigint",
     "record_text": "string",
     "bad_cells": BAD_CELLS_TYPE,
 }
-DEAD_LETTERS_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, field_name string"
-REFUSED_ROWS_SCHEMA = "seq bigint, table_name string, reason string, row_json string"
+DEAD_LETTERS_SCHEMA = f"{ddl(PROVENANCE)}, sent_at timestamp, payload binary, reason string, field_name string"
+REFUSED_ROWS_SCHEMA = f"{ddl(PROVENANCE)}, table_name string, reason string, row_json string"
 
 
 class _SparseTable(ParquetTable):
@@ -28,6 +27,7 @@ class Quarantine:
     """Three tables: CSV records with a bad number, undecodable messages, and rows a dimension refused."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self.bad_records = _SparseTable(spark, f"{path}/bad_records", ddl(BAD_RECORD))
         self.dead_letters = _SparseTable(spark, f"{path}/dead_letters", DEAD_LETTERS_SCHEMA)
         self.refused_rows = _SparseTable(spark, f"{path}/refused_rows", REFUSED_ROWS_SCHEMA)

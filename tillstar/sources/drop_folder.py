@@ -1,217 +1,243 @@
-"""A folder into which the tills drop CSV files, read in parallel and in order.
-
-Spark's CSV source does not fit these files. Their cells hold line breaks, which makes it read each
-file in one task however large; their headers differ, while it binds by position; and it tells
-neither a record's number nor its width. So files are cut into byte ranges instead. A quick first
-pass counts the records of each range, windows over those counts give each range its place in the
-order, and later passes parse the ranges independently. Only the small table of ranges is ever
-shuffled. The two passes follow Ge et al., "Speculative Distributed CSV Data Parsing for Big Data
-Analytics" (SIGMOD 2019).
+"""A folder into which the tills drop CSV files, read in parallel and in order, all inside the JVM.
+
+Spark's CSV source does not fit these files. Their cells hold line breaks, which makes it read each file in one
+task however large; their headers differ, while it binds by position; and it tells neither a record's number nor
+its width. So the text source cuts the files into ranges of lines, and each line is marked with what it does to
+an open or closed quote. From the marks alone follow how each range begins, how many records it holds and what
+their numbers are. The ranges are then parsed independently. Counting for both ways in which a range may begin
+follows Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (SIGMOD 2019).
 """
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstar.files import Folder
+from tillstar.functions.costly import once
+from tillstar.functions.csv_text import cells_of, ends_in_quotes, is_blank, lines_of
 from tillstar.functions.file_names import file_order, is_data_file
-from tillstar.model import EVENT_FIELDS, ddl
+from tillstar.model import EVENT_FIELDS
 from tillstar.operators.ordered import with_running_totals
-from tillstar.runtime import checkpointed, compute, spread
-from tillstar.sources.csv_tasks import WHOLE_RECORD, measure_range, read_ranges, write_file
+from tillstar.runtime import materialized, session_settings, work_folder
 
 RANGE_BYTES = 32 << 20
 SMALLEST_RANGE_BYTES = 1 << 20
-TASK_BYTES = 256 << 20
+TASK_BYTES = 128 << 20
+ORIGIN = ["seq", "range_id", "file_path", "record_no"]
 
-ORIGIN = {"seq": "bigint", "range_no": "bigint", "file_path": "string", "record_no": "bigint", "cell_count": "int"}
-_COUNTED = pa.struct([("offset", pa.int64()), ("records", pa.int64()), ("ends_inside", pa.bool_())])
-_MEASURED = pa.schema(
-    [
-        ("file_path", pa.string()),
-        ("start", pa.int64()),
-        ("header", pa.list_(pa.string())),
-        ("outside", _COUNTED),
-        ("inside", _COUNTED),
-    ]
-)
+# Spark's file sources pass over names like these, and Hadoop cannot open those with a colon.
+_UNREADABLE_NAME = re.compile(r"[._]|.*:")
+_COPY_PREFIX = "copy-"
+_JOINED_LINES = "array_join(sort_array(collect_list(struct(line_no, line))).line, '')"
 
 
 @dataclass(frozen=True)
 class CsvScan:
-    """The planned reading of some files. `seq` numbers their records by file order, then position."""
+    """Some files as they were when they were scanned. `seq` numbers their records by file order, then position."""
 
-    system: FileSystem
-    root: str
+    names: DataFrame
+    lines: DataFrame
     ranges: DataFrame
     range_bound: int
     tasks: int
 
     def files(self) -> DataFrame:
-        """Per file: `header`, the `records` to read, those `skipped`, and the first and last `seq` to read."""
-        kept = F.col("records") - F.size("skipped")
-        return self.ranges.groupBy("file_path").agg(
-            F.max("header").alias("header"),
-            F.sum(kept).alias("records"),
-            F.sum(F.size("skipped")).alias("skipped"),
-            F.min(F.when(kept > 0, F.col("first_seq"))).alias("first_seq"),
-            F.max(F.when(kept > 0, F.col("first_seq") + kept - 1)).alias("last_seq"),
-        )
+        """Per file: its `header` and its number of `records`."""
+        counts = self.ranges.groupBy("file_path", "header").agg(F.sum("records").alias("records"))
+        every_file = self.names.join(counts, "file_path", "left").fillna(0)
+        return every_file.withColumn("header", F.coalesce("header", F.array()))
+
+    def order(self) -> DataFrame:
+        """`file_path`, `record_no` and `seq` of every record, which are known without reading any."""
+        places = self.ranges.where("records > 0").repartition(self.tasks, "range_id")
+        numbered = places.selectExpr("*", "explode(sequence(1L, records)) AS place")
+        return numbered.selectExpr("file_path", "records_before + place AS record_no", "seq_before + place AS seq")
 
     def records(self, columns: Iterable[str] = EVENT_FIELDS) -> DataFrame:
-        """One row per record: its origin and the named fields as text, bound by the file's own header.
+        """One row per record: its origin, its `cell_count` and the named fields, bound by the file's own header.
 
         Of a header name given twice the last counts. Empty and missing cells are null. The names
         `cells` and `record_text` give the whole record instead, as an array and as the file has it.
         """
-        system, root, columns = self.system, self.root, list(columns)
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return read_ranges(system, root, (part for batch in batches for part in batch.to_pylist()), columns)
-
-        schema = ddl(ORIGIN | {name: WHOLE_RECORD.get(name, "string") for name in columns})
-        return self.ranges.where("records > 0").drop("header").mapInArrow(read, schema)
-
-    def only(self, files: DataFrame) -> "CsvScan":
-        """Read just the files with the given `file_path`s. Their records keep their `seq`."""
-        return replace(self, ranges=self.ranges.join(files, "file_path", "left_semi").repartition(self.tasks))
-
-    def before(self, seq: int) -> "CsvScan":
-        """Read just the records that come before the given one."""
-        earlier = self.ranges.where(F.col("first_seq") < seq)
-        return replace(self, ranges=earlier.withColumn("records", F.least("records", seq - F.col("first_seq"))))
+        columns = list(columns)
+        fields = [name for name in columns if name not in ("cells", "record_text")]
+        from_end = F.transform(F.lit(fields), lambda name: F.array_position(F.reverse("header"), name))
+        places = F.transform(from_end, lambda found: F.when(found > 0, (F.size("header") - found).cast("int")))
+        ranges = self.ranges.withColumn("places", places if fields else F.lit(None)).drop("header")
+        texts = self._record_texts().join(ranges, "range_id")
+        whole = texts.withColumn("text", F.expr("if(place = records, concat(text, coalesce(tail, '')), text)"))
+        exact = F.expr("if(records_before + place = unended_record, left(text, length(text) - 1), text)")
+        split = whole.withColumn("record_text", exact).withColumn("cells", once(cells_of(F.col("record_text"))))
+        bound = {name: f"nullif(get(cells, places[{place}]), '') AS `{name}`" for place, name in enumerate(fields)}
+        origin = "seq_before + place AS seq", "range_id", "file_path", "records_before + place AS record_no"
+        return split.selectExpr(*origin, "size(cells) AS cell_count", *(bound.get(name, name) for name in columns))
 
     def numbered_after(self, seq: int) -> "CsvScan":
         """Let the numbering continue after the given `seq`, rather than begin at 1."""
-        return replace(self, ranges=self.ranges.withColumn("first_seq", F.col("first_seq") + seq))
-
-    def without(self, records: DataFrame) -> "CsvScan":
-        """Skip some records of this scan, and number the others from 1 without gaps."""
-        by_range = records.groupBy("range_no")
-        kept = F.expr("records - coalesce(count, 0)")
-        counted = self.ranges.drop("skipped").join(by_range.count(), "range_no", "left")
-        ranges = (
-            with_running_totals(counted, [], ["range_no"], {"last_seq": kept}, self.range_bound)
-            .withColumn("first_seq", F.col("last_seq") - kept + 1)
-            .join(by_range.agg(F.collect_list("record_no").alias("skipped")), "range_no", "left")
-            .withColumn("skipped", F.coalesce("skipped", _nothing_skipped()))
-        )
-        return replace(self, ranges=ranges.select(self.ranges.columns).repartition(self.tasks))
+        return replace(self, ranges=self.ranges.withColumn("seq_before", F.col("seq_before") + seq))
+
+    def _record_texts(self) -> DataFrame:
+        """The lines of each range joined into records, which `place` numbers from 1."""
+        leads = self.ranges.select("range_id", "lead_end")
+        lines = self.lines.repartition(self.tasks, "range_id").join(leads, "range_id")
+        in_range = Window.partitionBy("range_id").orderBy("line_no")
+        filled = _with_quote_state(lines.where("line_no > lead_end"), in_range).where("in_quotes OR NOT blank")
+        placed = filled.withColumn("place", F.count_if(~F.col("in_quotes")).over(in_range))
+        return placed.groupBy("range_id", "place").agg(F.expr(f"{_JOINED_LINES} AS text"))
 
 
 class DropFolder:
-    """The files that lie in a folder and its subfolders at the moment this object is made."""
+    """The files that lie directly in a folder at the moment this object is made."""
 
     def __init__(self, spark: SparkSession, path: str, range_bytes: int | None = None):
-        self._system, self._root = _open(spark, path)
-        found = [info for info in self._system.get_file_info(FileSelector(self._root, recursive=True)) if info.is_file]
-        listing = {
-            "file_path": pa.array([info.path[len(self._root) + 1 :] for info in found], pa.string()),
-            "file_bytes": pa.array([info.size for info in found], pa.int64()),
-        }
-        self.files = spark.createDataFrame(pa.table(listing))
-        size, cores = sum(info.size for info in found), spark.sparkContext.defaultParallelism
-        self._range_bytes = range_bytes or min(RANGE_BYTES, max(SMALLEST_RANGE_BYTES, size // (4 * cores)))
-        self._range_bound = len(found) + size // self._range_bytes
-        self._tasks = max(1, min(cores, self._range_bound), math.ceil(size / TASK_BYTES))
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._range_bytes = range_bytes
+        self.files = self._listing(recursive=False)
 
     def data_files(self) -> DataFrame:
         """`file_path` and `file_bytes` of the files that hold sales."""
         return self.files.where(is_data_file())
 
     def manifest(self) -> DataFrame:
-        """Every file, whether it is `selected`, and its `read_position` among the selected ones."""
-        files = self.files.select("file_path", is_data_file().alias("selected"), file_order().alias("order"))
-        placed = with_running_totals(files, ["selected"], ["order"], {"place": F.lit(1)}, self._range_bound)
+        """Every file, subfolders included, whether it is `selected`, and its `read_position` among those that are."""
+        files = self._listing(recursive=True).withColumns({"selected": is_data_file(), "order": file_order()})
+        placed = with_running_totals(files, ["selected"], ["order"], {"place": F.lit(1)}, files.count())
         return placed.select("file_path", "selected", F.when(F.col("selected"), F.col("place")).alias("read_position"))
 
-    def scan(self, files: DataFrame | None = None) -> CsvScan:
-        """Plan the reading of all data files, or of the given rows of `data_files`."""
-        counted = _resolve_quotes(self._measure(self.data_files() if files is None else files))
-        amounts = {"range_no": F.lit(1), "last_seq": F.col("records")}
-        placed = with_running_totals(
-            counted.withColumn("order", file_order()), [], ["order", "start"], amounts, self._range_bound
-        )
-        ranges = placed.select(
-            "range_no",
-            "file_path",
-            "header",
-            "offset",
-            "records",
-            "first_record_no",
-            (F.col("last_seq") - F.col("records") + 1).alias("first_seq"),
-            _nothing_skipped().alias("skipped"),
-        )
-        planned = checkpointed(ranges.repartition(self._tasks))
-        return CsvScan(self._system, self._root, planned, self._range_bound, self._tasks)
-
-    def _measure(self, files: DataFrame) -> DataFrame:
-        system, root, size = self._system, self._root, self._range_bytes
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                parts = [
-                    part | measure_range(system, f"{root}/{part['file_path']}", part["start"], part["start"] + size)
-                    for part in batch.to_pylist()
-                ]
-                yield pa.RecordBatch.from_pylist(parts, _MEASURED)
-
-        starts = files.selectExpr("file_path", f"explode(sequence(0L, greatest(file_bytes - 1, 0), {size})) AS start")
-        return starts.repartition(self._tasks).mapInArrow(measure, from_arrow_schema(_MEASURED))
-
-
-def unpack(archive: DataFrame, path: str) -> str:
-    """Restore a table of (`file_path`, `file_text`) as real files in a folder, and return its path."""
-    system, root = _open(archive.sparkSession, path)
-    drafts = f"{root}.drafts"
-    system.create_dir(root)
-    system.create_dir(drafts)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, text in zip(batch["file_path"], batch["file_text"]):
-                write_file(system, root, drafts, name.as_py(), text.as_py())
-            yield batch.select(["file_path"])
-
-    files = spread(archive.select("file_path", "file_text"), "file_path")
-    compute(files.mapInArrow(write, "file_path string"))
-    return path
-
-
-def _resolve_quotes(measured: DataFrame) -> DataFrame:
-    """Pick for each range the count that fits the way it begins, and number the records of each file.
-
-    A range either fixes whether it ends inside quotes, or keeps or flips the state in which it began.
-    So the state after any range is the last fixed one, plus the flips since then.
+    def scan(self, files: DataFrame | None = None, keep: Callable[[DataFrame], DataFrame] = materialized) -> CsvScan:
+        """Read all data files, or the given rows of `data_files`, once. `keep` stores the scan's tables."""
+        files = self.data_files() if files is None else files
+        sizes = dict(files.select("file_path", "file_bytes").collect())
+        size, cores = sum(sizes.values()), self._spark.sparkContext.defaultParallelism
+        range_bytes = self._range_bytes or min(RANGE_BYTES, max(SMALLEST_RANGE_BYTES, size // cores))
+        reading = {
+            "spark.sql.files.maxPartitionBytes": range_bytes,
+            "spark.sql.files.openCostInBytes": range_bytes // 256,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        }
+        with session_settings(self._spark, reading):
+            lines = keep(_marked_lines(self._text(list(sizes))))
+        bound = len(sizes) + size // range_bytes
+        ranges = keep(_placed_ranges(keep(_counted_ranges(lines)), lines, bound))
+        tasks = max(1, min(cores, bound), math.ceil(size / TASK_BYTES))
+        return CsvScan(files.select("file_path"), lines.drop("file_path", "file_bytes", "start"), ranges, bound, tasks)
+
+    def _listing(self, recursive: bool) -> DataFrame:
+        sizes = dict(self._folder.files(recursive=recursive))
+        listing = {"file_path": pa.array(sizes.keys(), pa.string()), "file_bytes": pa.array(sizes.values(), pa.int64())}
+        return self._spark.createDataFrame(pa.table(listing))
+
+    def _text(self, names: list[str]) -> DataFrame:
+        """What stands between the files' line feeds. Files that Spark would pass over are read from copies."""
+        text = _read_text(self._spark, self._folder, [name for name in names if not _UNREADABLE_NAME.match(name)])
+        if renamed := {name: _COPY_PREFIX + quote(name) for name in names if _UNREADABLE_NAME.match(name)}:
+            copies = Folder(self._spark, work_folder(self._spark, "renamed-files"))
+            for name, copy in renamed.items():
+                self._folder.copy(name, copies, copy)
+            original = F.url_decode(F.substr("file_path", F.lit(len(_COPY_PREFIX) + 1)))
+            text = text.union(_read_text(self._spark, copies, renamed.values()).withColumn("file_path", original))
+        return text
+
+
+def _read_text(spark: SparkSession, folder: Folder, names: Iterable[str]) -> DataFrame:
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder.path}/{name}") for name in names]
+    return spark.read.text(paths, lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_path",
+        "_metadata.file_size AS file_bytes",
+        "_metadata.file_block_start AS start",
+        "value",
+    )
+
+
+def _marked_lines(text: DataFrame) -> DataFrame:
+    """Each `line` with its ending, a `line_no` that counts up within its range, and whether it ends in quotes."""
+    spoilt = F.raise_error(F.concat("file_path", F.lit(" is not UTF-8 text.")))
+    ended = text.withColumn("value", F.when(F.is_valid_utf8("value"), F.concat("value", F.lit("\n"))).otherwise(spoilt))
+    line = F.col("line")
+    marks = {
+        "range_id": F.xxhash64("file_path", "start"),
+        "line_no": F.monotonically_increasing_id(),
+        "from_outside": ends_in_quotes(line, begins_in_quotes=False),
+        "from_inside": ends_in_quotes(line, begins_in_quotes=True),
+        "blank": is_blank(line),
+        "line_bytes": F.octet_length(line),
+    }
+    return ended.withColumn("line", F.explode(lines_of(F.col("value")))).drop("value").withColumns(marks)
+
+
+def _counted_ranges(lines: DataFrame) -> DataFrame:
+    """Per range: the `records` that begin in it, and those of its file before it. No text is read.
+
+    The lines up to `lead_end` begin no record: they hold the header, or finish a record of an earlier range.
     """
-    earlier = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = F.col("outside.ends_inside"), F.col("inside.ends_inside")
-    flips = F.count_if(from_outside & ~from_inside).over(earlier)
-    fixed = F.when(from_outside == from_inside, from_outside.cast("int") - F.col("flips"))
-    begins_inside = F.pmod(F.last(fixed, ignorenulls=True).over(earlier) + F.col("flips"), F.lit(2)) == 1
-    return (
-        measured.withColumn("flips", flips)
-        .withColumn("actual", F.when(begins_inside, F.col("inside")).otherwise(F.col("outside")))
-        .select("file_path", "start", "header", "actual.offset", "actual.records")
-        .withColumn("first_record_no", F.coalesce(F.sum("records").over(earlier), F.lit(0)) + 1)
+
+    def walk(begins_in_quotes: bool) -> str:
+        after = "if(state.open, mark.from_inside, mark.from_outside)"
+        return f"""aggregate(marks,
+            named_struct('open', {begins_in_quotes}, 'at', first.line_no - 1, 'passed', 0L, 'closed_at', bigint(NULL)),
+            (state, mark) -> named_struct(
+                'open', {after},
+                'at', mark.line_no,
+                'passed', state.passed + if(state.open, mark.line_no - state.at, bigint(mark.blank)),
+                'closed_at', coalesce(state.closed_at, if({after}, NULL, mark.line_no))))"""
+
+    mark = "struct(line_no, from_outside, from_inside, {} AS blank)".format
+    matters = "blank OR from_outside OR NOT from_inside"
+    summed = lines.groupBy("range_id", "file_path", "file_bytes", "start").agg(
+        F.expr(f"sort_array(collect_list({mark('blank')}) FILTER (WHERE {matters})) AS marks"),
+        F.expr(f"min({mark('true')}) AS first"),
+        F.expr("max(line_no) AS last_line"),
+        F.expr("sum(line_bytes) AS bytes"),
+    )
+    with_header = "if(start = 0, array_prepend(filter(marks, mark -> mark.line_no > first.line_no), first), marks)"
+    end = "struct(last_line AS line_no, false AS from_outside, true AS from_inside, false AS blank)"
+    marked = summed.withColumn("marks", F.expr(f"array_append({with_header}, {end})"))
+    walked = marked.selectExpr("* EXCEPT (marks)", f"{walk(False)} AS outside", f"{walk(True)} AS inside")
+    in_file = Window.partitionBy("file_path").orderBy("start")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stated = _with_quote_state(walked.selectExpr("*", "outside.open from_outside", "inside.open from_inside"), in_file)
+    counted = stated.selectExpr("*", "if(in_quotes, inside, outside) AS actual").selectExpr(
+        "*",
+        "last_line - first.line_no + 1 - actual.passed AS records",
+        "if(start = 0 OR in_quotes, coalesce(actual.closed_at, last_line), first.line_no - 1) AS lead_end",
+    )
+    # The text source does not tell whether the last line feed is there, and drops a byte order mark of 3 bytes.
+    unended = F.pmod(F.sum("bytes").over(whole_file) - F.col("file_bytes"), F.lit(3)) == 1
+    return counted.select(
+        *("range_id", "file_path", "start", "records", "lead_end"),
+        (F.sum("records").over(in_file) - F.col("records")).alias("records_before"),
+        F.when(unended, F.sum("records").over(whole_file)).alias("unended_record"),
     )
 
 
-def _nothing_skipped() -> Column:
-    return F.array().cast("array<bigint>")
+def _placed_ranges(counted: DataFrame, lines: DataFrame, bound: int) -> DataFrame:
+    """Add `seq_before`, the file's `header`, and the `tail` with which later ranges finish the last record."""
+    leading = lines.select("range_id", "line_no", "line").join(counted, "range_id").where("line_no <= lead_end")
+    leads = leading.groupBy("file_path", "records_before").agg(F.expr(_JOINED_LINES)).toDF("file_path", "last", "tail")
+    header = F.when(is_blank(F.col("tail")), F.array()).otherwise(cells_of(F.col("tail"))).alias("header")
+    whole = (
+        counted.withColumns({"last": F.expr("records_before + records"), "order": file_order()})
+        .join(leads.where("last > 0"), ["file_path", "last"], "left")
+        .join(leads.where("last = 0").select("file_path", header), "file_path")
+    )
+    placed = with_running_totals(whole, [], ["order", "start"], {"last_seq": F.col("records")}, bound)
+    return placed.selectExpr(*counted.columns, "header", "tail", "last_seq - records AS seq_before")
 
 
-def _open(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path that tasks use for what Spark means by `path`."""
-    uri = Folder(spark, path).path
-    if uri.startswith("file:"):
-        return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="/:@"))
+def _with_quote_state(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add `in_quotes`, whether a line or range begins in a quoted cell, from how each ends in either case.
+
+    A part either fixes whether it ends in quotes, or keeps or flips the state in which it began.
+    So the state after any part is the last fixed one, plus the flips since then.
+    """
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = parts.withColumn("flips", F.expr("count_if(from_outside AND NOT from_inside)").over(earlier))
+    fixed = F.last(F.expr("if(from_outside = from_inside, int(from_outside) - flips, NULL)"), True).over(earlier)
+    return flipped.withColumn("in_quotes", F.pmod(F.coalesce(fixed, F.lit(0)) + F.col("flips"), F.lit(2)) == 1)

@@ -6,6 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.sources.numbers import MessageNumbers
+from tillstar.sources.topic import highest_seq
+
 log = logging.getLogger(__name__)
 
 SEQ_HEADER = "seq"
@@ -20,7 +23,10 @@ class KafkaTopic:
 
     No partition key could keep the order of five different dimension keys at once, hence the header.
     A publishing task that is retried sends its messages again; `redelivery_window`, for example
-    "1 hour", makes the stream drop a `seq` that it has already read within that time.
+    "1 hour", makes the stream drop a message that it has already read within that time.
+
+    Publishing needs `numbers_path`, a folder that all publishers of the topic share. With `lenient`, messages
+    of other producers are ordered as `from_partitions` says instead of failing the read.
     """
 
     spark: SparkSession
@@ -30,6 +36,14 @@ class KafkaTopic:
     max_batch_messages: int | None = None
     redelivery_window: str | None = None
     options: dict[str, str] = field(default_factory=dict, repr=False)
+    numbers_path: str | None = None
+    lenient: bool = False
+
+    @property
+    def numbers(self) -> MessageNumbers:
+        if not self.numbers_path:
+            raise ValueError(f"Publishing to {self.topic} needs a numbers_path.")
+        return MessageNumbers(self.spark, self.numbers_path, lambda: highest_seq(self))
 
     def writer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **PRODUCER_OPTIONS, **self.options}
@@ -62,12 +76,18 @@ class KafkaTopic:
             raise RuntimeError(f"The topic {self.topic} holds messages. Recreate it, or name a new one.")
 
     def read(self) -> DataFrame:
-        return from_records(self.spark.read.format("kafka").options(**self.reader_options()).load())
+        return self._messages(self.spark.read.format("kafka").options(**self.reader_options()).load())
 
     def stream(self) -> DataFrame:
-        messages = from_records(self.spark.readStream.format("kafka").options(**self.reader_options()).load())
+        messages = self._messages(self.spark.readStream.format("kafka").options(**self.reader_options()).load())
         return drop_redelivered(messages, self.redelivery_window) if self.redelivery_window else messages
 
+    def _messages(self, records: DataFrame) -> DataFrame:
+        if not self.lenient:
+            return from_records(records)
+        place = "0L AS message_id", "bigint(partition) AS partition_no", "offset AS offset_no"
+        return from_partitions(records.selectExpr(*place, "timestamp AS appended_at", "value AS payload", "headers"))
+
 
 def to_records(messages: DataFrame) -> DataFrame:
     """Messages in the shape of Spark's Kafka sink."""
@@ -90,7 +110,23 @@ def from_records(records: DataFrame) -> DataFrame:
     return records.select(seq.alias("seq"), F.col("timestamp").alias("sent_at"), F.col("value").alias("payload"))
 
 
+def from_partitions(records: DataFrame) -> DataFrame:
+    """The records of a topic with several partitions and careless producers, as messages in one total order.
+
+    `seq` is the last header of that name if it is 1 to 18 digits, else null, which sorts first. Equal ones are
+    ordered by `appended_at`, `partition_no`, `offset_no` and `message_id`, which `tiebreak` spells so that it sorts.
+    """
+    header = f"string(try_element_at(filter(headers, entry -> entry.key = '{SEQ_HEADER}'), -1).value)"
+    places = "unix_micros(appended_at)", "partition_no", "offset_no", "message_id"
+    digits = ", ".join(f"lpad(hex({place} ^ shiftleft(1L, 63)), 16, '0')" for place in places)
+    seq = rf"if({header} RLIKE r'^[0-9]{{1,18}}\z', try_cast({header} AS bigint), NULL) AS seq"
+    return records.selectExpr(
+        seq, "appended_at AS sent_at", "payload", f"concat({digits}) AS tiebreak", "partition_no", "offset_no"
+    )
+
+
 def drop_redelivered(messages: DataFrame, window: str) -> DataFrame:
-    """Drop repeats of a `seq` from a stream. The window runs on reading time, so nothing is ever late."""
-    stamped = messages.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", window)
-    return stamped.dropDuplicatesWithinWatermark(["seq"]).drop("_read_at")
+    """Drop repeats of a `seq` with its payload. The window runs on reading time, so nothing is ever late."""
+    stamped = messages.withColumns({"_read_at": F.current_timestamp(), "_digest": F.unhex(F.sha2("payload", 256))})
+    distinct = stamped.withWatermark("_read_at", window).dropDuplicatesWithinWatermark(["seq", "_digest"])
+    return distinct.drop("_read_at", "_digest")

@@ -28,6 +28,11 @@ STORED_AS = {
 SCHEMAS = {
     "sale_events": EVENT_SCHEMA,
     "topic_messages": MESSAGE_SCHEMA,
+    "drifted_messages": MESSAGE_SCHEMA,
+    "partitioned_messages": "message_id bigint, partition_no bigint, offset_no bigint, appended_at timestamp, "
+    "payload binary, headers array<struct<key: string, value: binary>>",
+    "load_commits": "commit_id bigint, batch_no bigint, table_name string, partition_no bigint, next_offset bigint, "
+    "committed_at timestamp",
     "raw_rows": RAW_SCHEMA,
     "csv_files": "file_path string, modified_at timestamp, file_text string",
     **{STORED_AS[table.name]: table.schema for table in (CUSTOMER, SELLER, PRODUCT, STORE, SUPPLIER, FACT)},

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.files import Folder
 from tillstar.model import MESSAGE_SCHEMA
+from tillstar.sources.numbers import MessageNumbers
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +22,8 @@ _EDITION = "edition-{}"
 class Topic(Protocol):
     """A retained log of messages, each with `seq`, `sent_at` and `payload`."""
 
+    numbers: MessageNumbers
+
     def publish(self, messages: DataFrame, name: str) -> int:
         """Send the messages as the publication called `name`, and return how many were sent."""
 
@@ -34,6 +37,11 @@ class Topic(Protocol):
         """The messages as a stream, from the earliest."""
 
 
+def highest_seq(topic: Topic) -> int:
+    """The highest number in the topic, found by reading it; 0 if it is empty."""
+    return topic.read().agg(F.max("seq")).first()[0] or 0
+
+
 def file_stream(spark: SparkSession, pattern: str, schema: str | StructType) -> DataFrame:
     """Stream the Parquet files that match the pattern, in micro-batches sized to the cluster."""
     limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
@@ -63,7 +71,9 @@ class FolderTopic:
         if self._folder.exists(self._publication(name)):
             return 0
         draft, sent = _draft(), Observation()
-        messages.observe(sent, F.count("*").alias("messages")).write.parquet(f"{self._folder.path}/{draft}")
+        counted = messages.observe(sent, F.count("*").alias("messages"), F.max("seq").alias("last_seq"))
+        counted.write.parquet(f"{self._folder.path}/{draft}")
+        self.numbers.pass_over(sent.get["last_seq"] or 0)
         self._folder.rename(draft, self._publication(name))
         log.info("Sent %d messages to %s", sent.get["messages"], self._folder.path)
         return sent.get["messages"]
@@ -89,6 +99,10 @@ class FolderTopic:
         self._edition = _EDITION.format(edition)
         # An empty subfolder lets the readers' pattern match before anything was sent.
         self._folder.create(f"{self._edition}/start")
+        self.numbers = MessageNumbers(self._spark, f"{self._folder.path}/numbers/{self._edition}", self._highest_sent)
+
+    def _highest_sent(self) -> int:
+        return highest_seq(self) if len(self._folder.names(self._edition)) > 1 else 0
 
     def _publication(self, name: str) -> str:
         return f"{self._edition}/publication-{name}"

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.files import Folder
 from tillstar.functions.dates import time_slot
 from tillstar.model import ID_DIMENSIONS
 from tillstar.operators.joins import join_evenly
@@ -12,13 +13,15 @@ from tillstar.operators.latest import latest_per_key
 from tillstar.operators.ordered import with_previous
 from tillstar.operators.star import TableReader, fact_rows, union_all
 from tillstar.plans.loading import write_together
-from tillstar.runtime import work_folder
+from tillstar.runtime import cached, work_folder
 from tillstar.sinks.loads import Load
 from tillstar.sinks.parquet_table import ParquetTable
 from tillstar.sources.tables import read_stored, read_table, stream_table
 from tillstar.streaming.deliveries import Deliveries
-from tillstar.streaming.runner import TableStream, upserting
+from tillstar.streaming.runner import TableStream, appending_to
 
+_DAY_SECONDS = 86_400
+_KEYS_SCHEMA = "table_name string, entity_id bigint, first_seq bigint, first_sent_at timestamp, events bigint"
 _JUMPS_SCHEMA = "seq bigint, product_id bigint, previous_seq bigint, old_price decimal(10,2), new_price decimal(10,2)"
 _PRICES_SCHEMA = "product_id bigint, seq bigint, price decimal(10,2)"
 _CHARGE = ["customer_id", "seller_id", "product_id", "total_price"]
@@ -28,24 +31,28 @@ _CHARGE_SCHEMA = "customer_id bigint, seller_id bigint, product_id bigint, total
 def new_keys(events: DataFrame, read: TableReader, path: str) -> TableStream:
     """The customer, product and seller ids that their dimension lacks, with their first event and their count.
 
-    Ids are counted before they are looked up, so a busy one is looked up once per batch.
+    Ids are counted before they are looked up, so a busy one is looked up once per batch. Known ids leave no state
+    at all, and the counts of unknown ones are summed in the table.
     """
     listed = ", ".join(f"'{dimension.name}', {dimension.key.field}" for dimension in ID_DIMENSIONS)
-    ids = events.selectExpr(f"stack({len(ID_DIMENSIONS)}, {listed}) AS (table_name, entity_id)", "seq", "sent_at")
+    ids = f"stack({len(ID_DIMENSIONS)}, {listed}) AS (table_name, entity_id)"
+    sightings = events.selectExpr(ids, "seq AS first_seq", "sent_at AS first_sent_at", "1L AS events")
     keys = ["table_name", "entity_id"]
-    seen = ids.where("entity_id IS NOT NULL").groupBy(*keys)
-    totals = seen.agg(
-        F.min("seq").alias("first_seq"), F.min_by("sent_at", "seq").alias("first_sent_at"), F.count("*").alias("events")
-    )
 
-    def unknown(changed: DataFrame) -> DataFrame:
+    def summed(rows: DataFrame) -> DataFrame:
+        first_sent_at = F.min_by("first_sent_at", "first_seq").alias("first_sent_at")
+        totals = F.min("first_seq").alias("first_seq"), first_sent_at, F.sum("events").alias("events")
+        return rows.groupBy(*keys).agg(*totals)
+
+    def unknown(batch: DataFrame, _: Load) -> DataFrame:
         known = union_all(
             read(dimension).selectExpr(f"'{dimension.name}' AS table_name", f"{dimension.key.name} AS entity_id")
             for dimension in ID_DIMENSIONS
         )
-        return changed.join(known, keys, "left_anti")
+        return summed(batch).join(known, keys, "left_anti")
 
-    return upserting(totals, keys, path, unknown)
+    table = ParquetTable(events.sparkSession, f"{path}/table", _KEYS_SCHEMA, summed)
+    return TableStream(sightings.where("entity_id IS NOT NULL"), appending_to(table, unknown), path, table.read)
 
 
 def price_jumps(events: DataFrame, path: str, percent: int = 20) -> TableStream:
@@ -60,7 +67,7 @@ def price_jumps(events: DataFrame, path: str, percent: int = 20) -> TableStream:
     last_prices = ParquetTable(spark, f"{path}/last_prices", _PRICES_SCHEMA, latest)
 
     def jumps(prices: DataFrame) -> DataFrame:
-        before = last_prices.read().join(prices.select("product_id").distinct(), "product_id", "left_semi")
+        before = last_prices.read(prices.select("product_id").distinct())
         rows = prices.selectExpr("*", "true AS fresh").unionByName(before.selectExpr("*", "false AS fresh"))
         pairs = with_previous(rows, ["product_id"], ["seq"], 2 * prices.count()).where("fresh")
         moves = pairs.selectExpr(
@@ -68,9 +75,10 @@ def price_jumps(events: DataFrame, path: str, percent: int = 20) -> TableStream:
         )
         return moves.where(f"new_price != old_price AND abs(new_price - old_price) * 100 >= abs(old_price) * {percent}")
 
-    def write(prices: DataFrame, load: Load) -> None:
-        stagings = [partial(alerts.stage, jumps(prices), load), partial(last_prices.stage, latest(prices), load)]
-        write_together(spark, stagings)
+    def write(batch: DataFrame, load: Load) -> None:
+        with cached(batch) as prices:
+            stagings = [partial(alerts.stage, jumps(prices), load), partial(last_prices.stage, latest(prices), load)]
+            write_together(spark, stagings)
 
     priced = events.selectExpr("sale_product_id AS product_id", "seq", "product_price AS price").dropna()
     return TableStream(priced, write, path, alerts.read)
@@ -80,26 +88,34 @@ def double_charges(events: DataFrame, path: str, seconds: int = 600) -> TableStr
     """The pairs of events with one customer, seller, product and positive total, sent within `seconds`.
 
     A charge meets only those of its own time slot and the two beside it, so the work follows the pairs
-    that are found. Charges are kept in a table without expiry, and a batch reads just its stretch of time.
+    that are found. Charges are kept by day without expiry, and a batch reads only the days that it touches.
     """
     spark = events.sparkSession
     pairs = ParquetTable(spark, f"{path}/table", f"first_seq bigint, second_seq bigint, {_CHARGE_SCHEMA}")
-    history = ParquetTable(spark, f"{path}/charges", f"{_CHARGE_SCHEMA}, slot bigint, seq bigint, micros bigint")
+    history, schema = Folder(spark, f"{path}/charges"), f"{_CHARGE_SCHEMA}, slot bigint, seq bigint, micros bigint"
+    day = f"floor(slot * {seconds} / {_DAY_SECONDS}) AS day"
 
-    def pairs_with(new: DataFrame) -> DataFrame:
-        first, last = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-        earlier = history.read().where(F.col("slot").between(first, last))
+    def pairs_with(new: DataFrame, load: Load) -> DataFrame:
+        probes = new.withColumn("slot", F.explode(F.expr("array(slot - 1, slot, slot + 1)")))
+        days = [f"day={row.day}" for row in probes.selectExpr(day).distinct().collect()]
+        folders = [f"{history.path}/{name}" for name in days if history.exists(name)]
+        # A batch that was repeated has left its charges twice.
+        stored = spark.read.schema(f"{schema}, batch_no bigint").parquet(*folders)
+        earlier = stored.where(F.col("batch_no") < load.batch).drop("batch_no").distinct()
         others = earlier.selectExpr("*", "false AS fresh").unionByName(new.selectExpr("*", "true AS fresh"))
         others = others.withColumnsRenamed({"seq": "other_seq", "micros": "other_micros"})
-        probes = new.withColumn("slot", F.explode(F.expr("array(slot - 1, slot, slot + 1)")))
         return (
-            join_evenly(probes, others, [*_CHARGE, "slot"], many_to_many=True)
+            join_evenly(probes, others, [*_CHARGE, "slot"], many_to_many=True, keys_like=others)
             .where(f"abs(micros - other_micros) <= {seconds * 1_000_000} AND (NOT fresh OR other_seq < seq)")
             .selectExpr("least(seq, other_seq) AS first_seq", "greatest(seq, other_seq) AS second_seq", *_CHARGE)
         )
 
-    def write(new: DataFrame, load: Load) -> None:
-        write_together(spark, [partial(pairs.stage, pairs_with(new), load), partial(history.stage, new, load)])
+    def write(batch: DataFrame, load: Load) -> None:
+        with cached(batch) as new:
+            commit = pairs.stage(pairs_with(new, load), load)
+            by_day = new.selectExpr("*", f"{load.batch}L AS batch_no", day).hint("rebalance", "day")
+            by_day.write.mode("append").partitionBy("day").parquet(history.path)
+            commit()
 
     paid = fact_rows(events, "sent_at").dropna(subset=_CHARGE).where("total_price > 0")
     times = [time_slot("sent_at", seconds).alias("slot"), F.unix_micros("sent_at").alias("micros")]

@@ -1,7 +1,17 @@
 """What the streaming jobs must leave behind once drained, in DuckDB's SQL over the input tables."""
 
-from tillstar.functions.expected_sql import DECODED_TOPIC, FIELDS, accepted, day, star_counts, star_rows, union, winners
-from tillstar.model import CUSTOMER, FACT, ID_DIMENSIONS
+from tillstar.functions.expected_sql import (
+    DECODED_TOPIC,
+    FIELDS,
+    accepted,
+    day,
+    decoded,
+    star_counts,
+    star_rows,
+    union,
+    winners,
+)
+from tillstar.model import CUSTOMER, FACT, ID_DIMENSIONS, STAR
 from tillstar.sources.tables import STORED_AS
 
 _READ_TWICE = f"{DECODED_TOPIC}, twice AS (FROM sound UNION ALL FROM sound)"
@@ -62,3 +72,35 @@ DOUBLE_CHARGES = f"""
     SELECT a.seq AS first_seq, b.seq AS second_seq, customer_id, seller_id, product_id, total_price
     FROM charges a JOIN charges b USING (customer_id, seller_id, product_id, total_price)
     WHERE total_price > 0 AND a.seq < b.seq AND abs(epoch_us(a.sent_at) - epoch_us(b.sent_at)) <= 600000000"""
+
+STAR_FROM_PARTITIONS = f"""
+    WITH headed AS (
+        SELECT *, try(decode([header.value FOR header IN headers IF header.key = 'seq'][-1])) AS number
+        FROM partitioned_messages),
+    ordered AS (
+        SELECT payload, row_number() OVER (ORDER BY
+            if(regexp_full_match(number, '[0-9]{{1,18}}'), try_cast(number AS BIGINT), NULL) NULLS FIRST,
+            appended_at, partition_no, offset_no, message_id) AS seq
+        FROM headed),
+    {decoded("ordered")}
+    {star_rows("sound")}"""
+PARTITION_LAGS = f"""
+    WITH last AS (
+        FROM load_commits QUALIFY 1 = row_number() OVER (
+            PARTITION BY table_name, partition_no ORDER BY committed_at DESC, batch_no DESC, next_offset DESC)),
+    offered AS (SELECT *, unnest({[table.name for table in STAR]}) AS table_name FROM partitioned_messages),
+    judged AS (
+        SELECT *, coalesce(offset_no >= next_offset, true) AS waits, epoch_us(appended_at) AS micros
+        FROM offered LEFT JOIN last USING (partition_no, table_name))
+    SELECT partition_no, table_name, next_offset, count(*) FILTER (waits) AS lag_messages,
+        coalesce(max(micros) - min(micros) FILTER (waits), 0) / 1e6 AS lag_seconds
+    FROM judged GROUP BY ALL"""
+_RANKED_STAR = union(
+    STAR, lambda table: f"SELECT '{table.name}' AS table_name, * FROM ({winners(table, 'sound', True)})"
+)
+# As a database leaves it whose keys ignore trailing spaces.
+STORED_STAR_WITH_LOOSE_KEYS = f"""
+    WITH {DECODED_TOPIC}
+    SELECT * EXCLUDE (seq) FROM ({_RANKED_STAR})
+    QUALIFY coalesce(store_name, supplier_name) IS NULL OR 1 = row_number() OVER (
+        PARTITION BY rtrim(store_name, ' '), rtrim(supplier_name, ' ') ORDER BY seq DESC NULLS LAST)"""

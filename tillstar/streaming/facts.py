@@ -1,6 +1,4 @@
-"""Two ways to stream into a fact table: flushed by size or time, and without resent sales."""
-
-from time import monotonic, sleep
+"""Streaming into a fact table without resent sales."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,50 +6,16 @@ from pyspark.sql import functions as F
 from tillstar.model import EVENT_FIELDS, FACT
 from tillstar.operators.star import fact_rows
 from tillstar.runtime import work_folder
-from tillstar.sinks.loads import Load
 from tillstar.sinks.parquet_table import ParquetTable
 from tillstar.sources.tables import read_table
 from tillstar.streaming.deliveries import Deliveries
-from tillstar.streaming.runner import TableStream, appending_to
-
-FLUSH_ROWS = 100
-FLUSH_SECONDS = 1.0
-
-
-class FlushTimer:
-    """Holds back a batch of fewer than `rows` rows until `seconds` have passed since the last flush.
-
-    A trickle thus costs one write per interval, while a full batch, or a backlog of any size, is written
-    at once. Rows that arrive meanwhile wait in the source, where a crash cannot lose them.
-    """
-
-    def __init__(self, rows: int = FLUSH_ROWS, seconds: float = FLUSH_SECONDS):
-        self._rows = rows
-        self._seconds = seconds
-        self._due = monotonic() + seconds
-
-    def wait_for_flush(self, batch: DataFrame) -> None:
-        if monotonic() < self._due and batch.count() < self._rows:
-            sleep(max(0, self._due - monotonic()))
-        self._due = monotonic() + self._seconds
-
-
-def buffered_facts(events: DataFrame, path: str, rows: int = FLUSH_ROWS, seconds: float = FLUSH_SECONDS) -> TableStream:
-    """One fact per event, with `seq` and the `flush_no` that made it readable."""
-    table = ParquetTable(events.sparkSession, f"{path}/table", f"seq bigint, {FACT.schema}, flush_no bigint")
-    timer = FlushTimer(rows, seconds)
-
-    def flush(facts: DataFrame, load: Load) -> DataFrame:
-        timer.wait_for_flush(facts)
-        return facts.selectExpr("*", f"{load.batch + 1}L AS flush_no")
-
-    return TableStream(fact_rows(events), appending_to(table, flush), path, table.read)
+from tillstar.streaming.runner import OFF_HEAP_STATE, TableStream, appending_to
 
 
 def distinct_facts(events: DataFrame, path: str) -> TableStream:
     """One fact, with the event's `id`, per sale. Events whose 50 fields are all equal are one sale.
 
-    The state store keeps a SHA-256 digest per sale. It is fed by an aggregate rather than by
+    RocksDB keeps a SHA-256 digest per sale. It is fed by an aggregate rather than by
     `dropDuplicates`, so that a flood of one resent event shrinks before the shuffle. A sale is new in
     the batch whose time is both the first and the last at which it was seen.
     """
@@ -60,17 +24,7 @@ def distinct_facts(events: DataFrame, path: str) -> TableStream:
     sales = fact_rows(events.withColumn("digest", digest), "id", "digest").withColumn("seen_at", F.current_timestamp())
     seen = sales.groupBy("digest", "id", *FACT.names).agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
     new = seen.where("is_new").select("id", *FACT.names)
-    return TableStream(new, appending_to(table), path, table.read, "update")
-
-
-def stream_buffered_flush(
-    spark: SparkSession, data_dir: str, rows: int = FLUSH_ROWS, seconds: float = FLUSH_SECONDS
-) -> DataFrame:
-    """Run the fact load while the events arrive in three deliveries, stop it once drained, and return the facts."""
-    folder = work_folder(spark, "buffered-facts")
-    events = read_table(spark, data_dir, "sale_events").select("seq", *(column.field for column in FACT.columns))
-    deliveries = Deliveries(events, f"{folder}/topic", 3)
-    return deliveries.run(buffered_facts(deliveries.topic.stream(), folder, rows, seconds))
+    return TableStream(new, appending_to(table), path, table.read, "update", settings=OFF_HEAP_STATE)
 
 
 def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,84 +1,112 @@
-"""How far each table of the star lags behind the topic while the streaming load runs."""
+"""How far each table of the star lags behind its topic, measured from outside the job that loads it."""
 
-import time
-from dataclasses import replace
+import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.model import STAR, StarTable
-from tillstar.plans.loading import load_messages
-from tillstar.sinks.loads import Commit, Load, StarTarget
-from tillstar.sinks.parquet_table import ParquetTable
-from tillstar.sinks.quarantine import Quarantine
+from tillstar.files import Folder
+from tillstar.model import STAR
+from tillstar.operators.joins import join_evenly
+from tillstar.sinks.loads import Load, StarTarget
 from tillstar.sources.tables import read_table
 from tillstar.sources.topic import FolderTopic
-from tillstar.streaming.deliveries import Deliveries
-from tillstar.streaming.runner import TableStream
+from tillstar.streaming.deliveries import Deliveries, catch_up
+from tillstar.streaming.runner import running
+from tillstar.streaming.star_stream import message_loader
 from tillstar.workspace import Workspace
 
 REPORT_SCHEMA = (
-    "batch_no bigint, table_name string, batch_messages bigint, loaded_seq bigint, topic_seq bigint, "
-    "lag_messages bigint, lag_seconds double, commit_seconds double"
+    "sample_no int, table_name string, committed_batch bigint, loaded_messages bigint, lag_messages bigint, "
+    "first_waiting_seq bigint, lag_seconds double"
 )
 
 
-class _TimedCommits:
-    """Passes writes on to a star and notes how long after its own creation each table was committed."""
+def table_lags(topic: FolderTopic, target: StarTarget, checkpoint: str) -> DataFrame:
+    """Per table, now: its `committed_batch`, and how many of the topic's messages it has and has not dealt with.
 
-    def __init__(self, target: StarTarget):
-        self._target = target
-        self._started = time.monotonic()
-        self.seconds: dict[str, float] = {}
+    The stream's checkpoint tells which files each batch took, and each table which batch it committed last. So a
+    stalled table, a stopped job and late messages all show. `lag_seconds` is how much earlier than the topic's
+    newest message the oldest waiting one was sent.
+    """
+    messages = topic.read()
+    spark = messages.sparkSession
+    progress = Folder(spark, checkpoint)
+    launch = json.loads(progress.read_text("metadata"))["id"] if progress.exists("metadata") else ""
+    batches = {table.name: target.last_batch(table, launch) for table in STAR}
+    logs = [f"{progress.path}/sources/0"] if progress.exists("sources/0") else []
+    taken = spark.read.schema("path string, batchId bigint").json(logs).groupBy(_file("path")).min("batchId")
+    summary = "count(*) AS messages", "min(seq) AS seq", "min(sent_at) AS oldest", "max(sent_at) AS newest"
+    files = messages.groupBy(_file("_metadata.file_path")).agg(*map(F.expr, summary))
+
+    def lag(name: str, batch: int | None) -> str:
+        waits = f"coalesce(taken_at > {_source_offset(progress, batch)}, true)"
+        return f"""struct(
+            '{name}' AS table_name,
+            bigint({"NULL" if batch is None else batch}) AS committed_batch,
+            coalesce(sum(messages) FILTER (WHERE NOT {waits}), 0) AS loaded_messages,
+            coalesce(sum(messages) FILTER (WHERE {waits}), 0) AS lag_messages,
+            min(seq) FILTER (WHERE {waits}) AS first_waiting_seq,
+            coalesce(double(max(newest)) - double(min(oldest) FILTER (WHERE {waits})), 0) AS lag_seconds)"""
+
+    lags = f"array({', '.join(lag(name, batch) for name, batch in batches.items())}) AS lags"
+    return files.join(taken.toDF("file", "taken_at"), "file", "left").selectExpr(lags).select(F.inline("lags"))
+
+
+def partition_lags(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per table and partition of a broker's topic: the committed `next_offset`, and the messages from there on.
+
+    The commit that was made last counts, even if a relaunch set the offset back; without any, everything waits.
+    `lag_seconds` runs from the oldest waiting message to the partition's newest.
+    """
+    by_loader = commits.groupBy("partition_no", "table_name")
+    last = by_loader.agg(F.expr("max(struct(committed_at, batch_no, next_offset)).next_offset AS next_offset"))
+    by_table = [F.expr(f"max(if(table_name = '{table.name}', next_offset, NULL)) AS {table.name}") for table in STAR]
+    offsets = last.groupBy("partition_no").agg(*by_table)
+    placed = join_evenly(records.select("partition_no", "offset_no", "appended_at"), offsets, ["partition_no"], "left")
 
-    def stage(self, table: StarTable, rows: DataFrame, load: Load) -> Commit:
-        commit = self._target.stage(table, rows, load)
+    def lag(name: str) -> str:
+        waits = f"coalesce(offset_no >= {name}, true)"
+        return f"""struct(
+            '{name}' AS table_name, max({name}) AS next_offset, count_if({waits}) AS lag_messages,
+            coalesce(unix_micros(max(appended_at)) - unix_micros(min(appended_at) FILTER (WHERE {waits})), 0) / 1e6
+                AS lag_seconds)"""
 
-        def timed_commit() -> None:
-            commit()
-            self.seconds[table.name] = time.monotonic() - self._started
+    lags = F.expr(f"array({', '.join(lag(table.name) for table in STAR)}) AS lags")
+    return placed.groupBy("partition_no").agg(lags).select("partition_no", F.inline("lags"))
 
-        return timed_commit
 
+def stream_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the streaming load of the retained topic: sample the lags as each part arrives, and once it is drained."""
+    work, parts = Workspace(spark, "freshness"), 2
+    report, progress = work.table("report", REPORT_SCHEMA), work.path("progress")
+    deliveries = Deliveries(read_table(spark, data_dir, "topic_messages"), work.path("topic"), parts)
 
-def monitored_load(topic: FolderTopic, target: StarTarget, quarantine: Quarantine, path: str) -> TableStream:
-    """The streaming load of the star, which also keeps a report with one row per batch and table.
+    def sample(number: int) -> None:
+        lags = table_lags(deliveries.topic, work.star, progress)
+        report.append(lags.withColumn("sample_no", F.lit(number)), Load("monitor", number))
 
-    `lag_messages` counts the messages that wait in the topic beyond `loaded_seq` once the batch is in,
-    and `lag_seconds` is how much later the newest of them was sent than the newest of the batch.
-    `commit_seconds` is how long the table took to show the batch after it was picked up.
-    """
-    messages = topic.stream()
-    report = ParquetTable(messages.sparkSession, f"{path}/table", REPORT_SCHEMA)
-
-    def write(batch: DataFrame, load: Load) -> None:
-        timed = _TimedCommits(target)
-        load_messages(batch, timed, quarantine, load)
-        count, loaded_seq, loaded_at = batch.selectExpr("count(*)", "max(seq)", "unix_micros(max(sent_at))").first()
-        loaded = F.lit(loaded_seq).cast("bigint")
-        backlog = topic.read().where(F.col("seq") > loaded)
-        lag = backlog.agg(
-            F.lit(load.batch).cast("bigint").alias("batch_no"),
-            F.lit(count).cast("bigint").alias("batch_messages"),
-            loaded.alias("loaded_seq"),
-            F.coalesce(F.max("seq"), loaded).alias("topic_seq"),
-            F.count("*").alias("lag_messages"),
-            F.greatest((F.unix_micros(F.max("sent_at")) - F.lit(loaded_at)) / 1e6, F.lit(0.0)).alias("lag_seconds"),
-        )
-        commits = ", ".join(f"'{table.name}', {timed.seconds[table.name]:.3f}D" for table in STAR)
-        report.append(lag.selectExpr("*", f"stack({len(STAR)}, {commits}) AS (table_name, commit_seconds)"), load)
-
-    return TableStream(messages, write, path, report.read)
+    with running(deliveries.topic.stream(), message_loader(work.star, work.quarantine), progress) as query:
+        for number in range(1, parts + 1):
+            deliveries.deliver()
+            sample(number)
+            catch_up(query)
+        sample(parts + 1)
+    return report.read()
 
 
-def stream_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the retained topic, whose next part arrives while one is being loaded, and return the lag report."""
-    work = Workspace(spark, "freshness")
-    deliveries = Deliveries(read_table(spark, data_dir, "topic_messages"), work.path("topic"), 3, in_order=True)
-    job = monitored_load(deliveries.topic, work.star, work.quarantine, work.path("report"))
+def partition_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report from the loaders' commit log how far each table lags behind each partition of the topic."""
+    records = read_table(spark, data_dir, "partitioned_messages")
+    return partition_lags(records, read_table(spark, data_dir, "load_commits"))
+
+
+def _file(path: str) -> Column:
+    return F.substring_index(path, "/", -2).alias("file")
 
-    def write_while_more_arrives(batch: DataFrame, load: Load) -> None:
-        deliveries.deliver()
-        job.write(batch, load)
 
-    return deliveries.run(replace(job, write=write_while_more_arrives))
+def _source_offset(progress: Folder, batch: int | None) -> int:
+    """How far the source had read at a batch. Old entries are purged; the two numbers then count as equal."""
+    if batch is None or not progress.exists(f"offsets/{batch}"):
+        return -1 if batch is None else batch
+    return json.loads(progress.read_text(f"offsets/{batch}").splitlines()[-1])["logOffset"]

@@ -1,20 +1,28 @@
 """Running a stream into sinks that recognise a repeated micro-batch."""
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstar.operators.latest import latest_per_key
-from tillstar.runtime import compute
+from tillstar.runtime import compute, session_settings
 from tillstar.sinks.loads import Load
 from tillstar.sinks.parquet_table import ParquetTable
 
 BatchWriter = Callable[[DataFrame, Load], None]
 
+# State that grows with the sales belongs on the executors' disks, not in their heaps.
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def drain(stream: DataFrame, write: BatchWriter, checkpoint: str, mode: str = "append") -> None:
     """Process what the source holds now, from the saved progress, and return. A failure is raised."""
@@ -49,31 +57,53 @@ def appending_to(table: ParquetTable, shape: Callable[[DataFrame, Load], DataFra
 
 @dataclass(frozen=True)
 class TableStream:
-    """A streaming job that keeps one table. Its progress is saved under `path`, so it resumes where it stopped."""
+    """A streaming job that keeps a table. Its progress is saved under `path`, so it resumes where it stopped.
+
+    `buffers` are entered before each run and left after it. `settings` hold for the job's query alone.
+    `checkpoint` names another place for the progress.
+    """
 
     stream: DataFrame
     write: BatchWriter
     path: str
     read: Callable[[], DataFrame]
     mode: str = "append"
+    buffers: tuple[AbstractContextManager, ...] = ()
+    settings: dict[str, str] = field(default_factory=dict)
+    checkpoint: str | None = None
 
     def drain(self) -> DataFrame:
         """Process what the source holds now, and return the table."""
-        drain(self.stream, self.write, f"{self.path}/progress", self.mode)
+        with self._buffering(), session_settings(self.stream.sparkSession, self.settings):
+            drain(self.stream, self.write, self._progress, self.mode)
         return self.read()
 
-    def running(self, interval_seconds: float = 0) -> AbstractContextManager[StreamingQuery]:
+    @contextmanager
+    def running(self, interval_seconds: float = 0) -> Iterator[StreamingQuery]:
         """Keep the table current for the length of the block."""
-        return running(self.stream, self.write, f"{self.path}/progress", self.mode, interval_seconds)
-
-
-def upserting(
-    totals: DataFrame, keys: list[str], path: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> TableStream:
-    """Keep a table equal to a streaming aggregate, or to the rows of it that `keep` returns."""
+        with self._buffering() as stack:
+            with session_settings(self.stream.sparkSession, self.settings):
+                started = running(self.stream, self.write, self._progress, self.mode, interval_seconds)
+                query = stack.enter_context(started)
+            yield query
+
+    @property
+    def _progress(self) -> str:
+        return self.checkpoint or f"{self.path}/progress"
+
+    @contextmanager
+    def _buffering(self) -> Iterator[ExitStack]:
+        with ExitStack() as stack:
+            for buffer in self.buffers:
+                stack.enter_context(buffer)
+            yield stack
+
+
+def upserting(totals: DataFrame, keys: list[str], path: str) -> TableStream:
+    """Keep a table equal to a streaming aggregate."""
     newest = partial(latest_per_key, keys=keys, order="batch_no")
     table = ParquetTable(totals.sparkSession, f"{path}/table", f"{totals.schema.toDDL()}, batch_no bigint", newest)
-    write = appending_to(table, lambda changed, load: keep(changed).selectExpr("*", f"{load.batch}L AS batch_no"))
+    write = appending_to(table, lambda changed, load: changed.selectExpr("*", f"{load.batch}L AS batch_no"))
     return TableStream(totals, write, path, lambda: table.read().drop("batch_no"), "update")
 
 
