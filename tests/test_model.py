@@ -60,7 +60,7 @@ TYPES = {
         "total_price decimal(12,2)"
     ),
     star_load.star_load_report: "row_count bigint",
-    staging.json_decode: f"seq bigint, sent_at timestamp, {NUMBERS}",
+    staging.json_decode: f"seq bigint, {NUMBERS}",
     ingest.csv_union_by_name: "record_no bigint",
     baskets.product_pair_affinity: "product_a bigint, product_b bigint, baskets bigint, lift double",
     baskets.frequent_product_sets: "set_size int, baskets bigint",

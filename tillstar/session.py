@@ -1,4 +1,4 @@
-"""A session for the command line. The library itself works with any session and changes none of its settings."""
+"""A session for the command line. The library itself works with any session, and leaves its settings as they were."""
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One micro-batch of the star load generates nearly as many classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

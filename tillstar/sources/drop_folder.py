@@ -34,7 +34,6 @@ ORIGIN = ["seq", "range_id", "file_path", "record_no"]
 # Spark's file sources pass over names like these, and Hadoop cannot open those with a colon.
 _UNREADABLE_NAME = re.compile(r"[._]|.*:")
 _COPY_PREFIX = "copy-"
-_JOINED_LINES = "array_join(sort_array(collect_list(struct(line_no, line))).line, '')"
 
 
 @dataclass(frozen=True)
@@ -89,7 +88,8 @@ class CsvScan:
         in_range = Window.partitionBy("range_id").orderBy("line_no")
         filled = _with_quote_state(lines.where("line_no > lead_end"), in_range).where("in_quotes OR NOT blank")
         placed = filled.withColumn("place", F.count_if(~F.col("in_quotes")).over(in_range))
-        return placed.groupBy("range_id", "place").agg(F.expr(f"{_JOINED_LINES} AS text"))
+        text = F.expr("array_join(sort_array(collect_list(struct(line_no, line))).line, '') AS text")
+        return placed.groupBy("range_id", "place").agg(text)
 
 
 class DropFolder:
@@ -218,15 +218,23 @@ def _counted_ranges(lines: DataFrame) -> DataFrame:
 
 
 def _placed_ranges(counted: DataFrame, lines: DataFrame, bound: int) -> DataFrame:
-    """Add `seq_before`, the file's `header`, and the `tail` with which later ranges finish the last record."""
-    leading = lines.select("range_id", "line_no", "line").join(counted, "range_id").where("line_no <= lead_end")
-    leads = leading.groupBy("file_path", "records_before").agg(F.expr(_JOINED_LINES)).toDF("file_path", "last", "tail")
-    header = F.when(is_blank(F.col("tail")), F.array()).otherwise(cells_of(F.col("tail"))).alias("header")
-    whole = (
-        counted.withColumns({"last": F.expr("records_before + records"), "order": file_order()})
-        .join(leads.where("last > 0"), ["file_path", "last"], "left")
-        .join(leads.where("last = 0").select("file_path", header), "file_path")
+    """Add `seq_before`, the file's `header`, and the `tail` with which later ranges finish the last record.
+
+    Of the ranges that follow the same record, only the last can begin new ones, and only one is kept.
+    """
+    ends = counted.select("range_id", "lead_end", "file_path", "records_before", "start")
+    leads = lines.select("range_id", "line_no", "line").join(ends, "range_id").where("line_no <= lead_end")
+    ranges = counted.selectExpr("file_path", "records_before", "struct(*) AS range")
+    by_record = leads.unionByName(ranges, allowMissingColumns=True).repartition("file_path")
+    # The leads of the ranges that follow the same record, or none, are the rest of that record, or the header.
+    joined = by_record.groupBy("file_path", "records_before").agg(
+        F.expr("array_join(sort_array(collect_list(struct(start, line_no, line))).line, '') AS lead"),
+        F.expr("max_by(range, range.records) AS range"),
     )
+    in_file = Window.partitionBy("file_path").orderBy("records_before")
+    texts = joined.select("range.*", F.first("lead").over(in_file), F.lead("lead").over(in_file))
+    header = F.when(is_blank(F.col("header")), F.array()).otherwise(cells_of(F.col("header")))
+    whole = texts.toDF(*counted.columns, "header", "tail").withColumns({"header": header, "order": file_order()})
     placed = with_running_totals(whole, [], ["order", "start"], {"last_seq": F.col("records")}, bound)
     return placed.selectExpr(*counted.columns, "header", "tail", "last_seq - records AS seq_before")
 
