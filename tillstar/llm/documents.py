@@ -83,3 +83,13 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def first_numbers(count: Column) -> Column:
     """The array 0, 1, ..., count - 1; empty if count is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
+def following(values: Column, at: Column, count: int) -> list[Column]:
+    """So many values from a position on, null past the end. Inside a lambda, `slice` would copy the whole array."""
+    return [F.get(values, at + step if step else at) for step in range(count)]
+
+
+def sliding(values: Column, width: int, digest: Callable[..., Column]) -> Column:
+    """`digest` of every `width` consecutive values."""
+    return F.transform(first_numbers(F.size(values) - width + 1), lambda at: digest(*following(values, at, width)))

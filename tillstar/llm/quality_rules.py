@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.documents import WHITE_SPACE, WORD, first_numbers, let, unused_name, whole_text, with_fields
+from tillstar.llm.documents import WHITE_SPACE, WORD, first_numbers, let, sliding, unused_name, whole_text, with_fields
 from tillstar.operators.joins import join_evenly
 from tillstar.scratch import Scratch
 
@@ -116,9 +116,6 @@ def allowed_rejections(trials: Column, rate: float, level: float) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Equal windows are neighbours once sorted. Hashes spare most texts that sort, but decide nothing else."""
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start + 1, REPEAT_WINDOW)
-
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             return entry["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
@@ -129,9 +126,9 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(repeated, lambda start, at: F.least(start - F.get(repeated, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    starts = first_numbers(F.size(words) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    entries = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", window(at)).alias("words"), at.alias("start")))
+    hashes = sliding(words, REPEAT_WINDOW, F.xxhash64)
+    windows = sliding(words, REPEAT_WINDOW, lambda *window: F.concat_ws(" ", *window))
+    entries = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("start")))
     exact = let(let(F.sort_array(entries), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(hashes)) < F.size(words) - REPEAT_WINDOW + 1, exact).otherwise(0)
 
