@@ -56,7 +56,7 @@ def test_classes_are_the_components_of_all_links(spark, size, threshold):
     }
 
 
-def test_no_link_between_different_sets_is_lost(spark, as_if_large):
+def test_no_link_between_different_sets_is_lost(spark, as_if_large, with_relays):
     rows = families(9)
     _, links = brute_force(rows, 5, Fraction(4, 5))
     copies = {b for (_, b), similarity in links.items() if similarity == 1}

@@ -54,7 +54,7 @@ def test_good_turing_frees_what_the_singletons_stand_for():
 
 
 @pytest.mark.parametrize("order", [1, 3])
-def test_scores_equal_those_of_a_plain_model_that_sums_to_one(spark, work, order):
+def test_scores_equal_those_of_a_plain_model_that_sums_to_one(spark, work, with_relays, order):
     draw = random.Random(order)
 
     def text() -> str:

@@ -5,7 +5,8 @@ A Spark row per token costs several times the token itself. Here a row holds a f
 row per shard. Spark groups the cells by shard, where they are summed or answered, and the answers by block.
 
 A key sends at most one record per block however hot it is, and shards are added as the corpus grows, so
-no task ever holds more than a block or a shard.
+no task ever holds more than a block or a shard. Among very many shards cells would dwindle to single records, so
+they are then dealt in several steps, through *relays* that each gather as much as a shard.
 """
 
 import pickle
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import changes, split_words, string_hashes
@@ -29,6 +30,7 @@ BLOCK_SCHEMA = f"size bigint, docs array<{DOC_TYPE}>, data binary"
 CELL_SCHEMA = "block bigint, shard bigint, data binary"
 TOKEN_BLOCK_BYTES = 6 << 20
 RECORDS_PER_SHARD = 1 << 20
+MAX_CELLS_PER_SENDER = 512
 # What a row counts besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
 
@@ -99,6 +101,32 @@ def total_size(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("size")).first()[0] or 0
 
 
+class Delivery:
+    """Cells that have reached their `shards`, and the way back for the answers.
+
+    The given cells are each meant for `span` shards; every step of relays divides that by `fan_out`.
+    """
+
+    def __init__(self, cells: DataFrame, span: int, fan_out: int):
+        self._steps: list[tuple[GroupedData, int]] = []
+        while span > 1:
+            relays = cells.selectExpr("*", f"shard * {span} + pmod(xxhash64(block), {span}) AS relay").groupBy("relay")
+            span //= fan_out
+            self._steps.append((relays, span))
+            cells = relays.applyInArrow(_passing_on(span), CELL_SCHEMA)
+        self.shards = cells.groupBy("shard")
+
+    def answered(self, reply: Callable[..., Arrays]) -> DataFrame:
+        """The cells that answer the blocks. `reply` gets the columns of a shard's records and gives values for each."""
+        return self.returned(self.shards.applyInArrow(lambda shard: replies(shard, reply), CELL_SCHEMA))
+
+    def returned(self, answers: DataFrame) -> DataFrame:
+        """Take the shards' `replies` back through the relays."""
+        for relays, span in reversed(self._steps):
+            answers = relays.cogroup(answers.groupBy("block")).applyInArrow(_passing_back(span), CELL_SCHEMA)
+        return answers
+
+
 @dataclass(frozen=True)
 class Exchange:
     """Deals records into shards by the high bits of their *route*, an evenly spread 64-bit hash of their key.
@@ -107,36 +135,31 @@ class Exchange:
     """
 
     shards: int
+    fan_out: int = MAX_CELLS_PER_SENDER
 
     def cells(self, block: int, route: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-        shards, order = self._dealt(route)
-        starts = np.flatnonzero(changes(shards))
-        data = [
-            pack(np.diff(columns[0][part], prepend=columns[0].dtype.type(0)), *(rest[part] for rest in columns[1:]))
-            for part in np.split(order, starts)[1:]
-        ]
-        blocks, shards = np.full(len(starts), block), shards[starts].astype(np.int64)
-        return pa.record_batch({"block": blocks, "shard": shards, "data": pa.array(data, pa.binary())})
-
-    def send(self, blocks: DataFrame, records: Callable[..., Arrays]) -> DataFrame:
-        """The cells of all blocks; `records` gets a block's arrays."""
+        return _cells(block, self._shards_of(route), self._span, columns)
+
+    def send(self, blocks: DataFrame, records: Callable[..., Arrays]) -> Delivery:
+        """Deal the records of all blocks; `records` gets a block's arrays."""
 
         def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, data in zip(batch["block"].to_pylist(), batch["data"]):
                     yield self.cells(block, *records(*unpack(data)))
 
-        return blocks.select("block", "data").mapInArrow(dealt, CELL_SCHEMA)
+        return Delivery(blocks.select("block", "data").mapInArrow(dealt, CELL_SCHEMA), self._span, self.fan_out)
 
-    def send_table(self, table: DataFrame, records: Callable[..., Arrays]) -> DataFrame:
-        """The cells of an ordinary table of numbers; `records` gets the columns of a part of it."""
+    def send_table(self, table: DataFrame, records: Callable[..., Arrays]) -> Delivery:
+        """Deal the rows of an ordinary table of numbers; `records` gets the columns of a part of it."""
 
         def cells(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-            return self.cells(0, *records(*(column.to_numpy() for column in pa.concat_batches(held).columns)))
+            route, *columns = records(*(column.to_numpy() for column in pa.concat_batches(held).columns))
+            return self.cells(int(route[0]) >> 1, route, *columns)
 
         def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = []
-            for batch in batches:
+            for batch in filter(len, batches):
                 held.append(batch)
                 if sum(map(len, held)) >= RECORDS_PER_SHARD:
                     yield cells(held)
@@ -144,27 +167,27 @@ class Exchange:
             if held:
                 yield cells(held)
 
-        return table.mapInArrow(dealt, CELL_SCHEMA)
+        return Delivery(table.mapInArrow(dealt, CELL_SCHEMA), self._span, self.fan_out)
 
     def in_order(self, route: np.ndarray, answers: pa.Table) -> list[np.ndarray]:
         """A block's answers, in the order in which it sent its records."""
-        order = self._dealt(route)[1]
-        columns = _concatenated(map(unpack, answers.sort_by("shard")["data"]))
-        for column in columns:
-            column[order] = column.copy()
-        return columns
+        return _in_order(self._shards_of(route), self._span, answers)
 
-    def _dealt(self, route: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shards = ((route >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).astype(
-            np.min_scalar_type(self.shards)
-        )
-        order = np.argsort(shards, kind="stable")
-        return shards[order], order
+    @property
+    def _span(self) -> int:
+        span = 1
+        while span * self.fan_out < self.shards:
+            span *= self.fan_out
+        return span
+
+    def _shards_of(self, route: np.ndarray) -> np.ndarray:
+        shards = (route >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)
+        return shards.astype(np.min_scalar_type(self.shards))
 
 
 def exchange_for(blocks: DataFrame, records: int) -> Exchange:
     """An exchange with enough shards for so many records, and for all of the session's tasks."""
-    return Exchange(max(2 * shuffle_width(blocks.sparkSession), records // RECORDS_PER_SHARD))
+    return Exchange(max(2 * shuffle_width(blocks.sparkSession), records // RECORDS_PER_SHARD), MAX_CELLS_PER_SENDER)
 
 
 def received(cells: pa.Table) -> list[np.ndarray]:
@@ -180,10 +203,6 @@ def replies(cells: pa.Table, reply: Callable[..., Arrays]) -> pa.Table:
     return pa.table({"block": cells["block"], "shard": cells["shard"], "data": [pack(*cell) for cell in zip(*values)]})
 
 
-def answered(cells: DataFrame, reply: Callable[..., Arrays]) -> DataFrame:
-    return cells.groupBy("shard").applyInArrow(lambda shard: replies(shard, reply), CELL_SCHEMA)
-
-
 def with_answers(
     blocks: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
@@ -193,6 +212,42 @@ def with_answers(
     return pairs.applyInArrow(lambda block, cells: finish(block, cells), schema)
 
 
+def _cells(sender: int, shards: np.ndarray, span: int, columns: Arrays) -> pa.RecordBatch:
+    """One cell for every `span` shards. Records that have further to go carry their shard as a last column."""
+    targets, (first, *rest) = shards // span, [*columns, shards] if span > 1 else columns
+    order = np.argsort(targets, kind="stable")
+    starts = np.flatnonzero(changes(targets[order]))
+    data = [
+        pack(np.diff(first[part], prepend=first.dtype.type(0)), *(column[part] for column in rest))
+        for part in np.split(order, starts)[1:]
+    ]
+    senders, targets = np.full(len(starts), sender), targets[order[starts]].astype(np.int64)
+    return pa.record_batch({"block": senders, "shard": targets, "data": pa.array(data, pa.binary())})
+
+
+def _in_order(shards: np.ndarray, span: int, answers: pa.Table) -> list[np.ndarray]:
+    order = np.argsort(shards // span, kind="stable")
+    columns = _concatenated(map(unpack, answers.sort_by("shard")["data"]))
+    for column in columns:
+        column[order] = column.copy()
+    return columns
+
+
+def _passing_on(span: int) -> Callable[[pa.Table], pa.Table]:
+    def pass_on(cells: pa.Table) -> pa.Table:
+        *columns, shards = received(cells.sort_by("block"))
+        return pa.table(_cells(cells["relay"][0].as_py(), shards, span, columns))
+
+    return pass_on
+
+
+def _passing_back(span: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def pass_back(cells: pa.Table, answers: pa.Table) -> pa.Table:
+        return replies(cells.sort_by("block"), lambda *columns: _in_order(columns[-1], span, answers))
+
+    return pass_back
+
+
 def _opened(cells: pa.Table) -> list[Arrays]:
     return [(np.cumsum(steps, dtype=steps.dtype), *rest) for steps, *rest in map(unpack, cells["data"])]
 

@@ -156,7 +156,7 @@ def _epoch(examples: DataFrame, state: np.ndarray, ftrl: Ftrl) -> DataFrame:
         distinct, places = distinct_rows(features)
         return pa.table({"feature": features[distinct], "z": np.bincount(places, z), "n": np.bincount(places, n)})
 
-    return exchange.send(examples, changed).groupBy("shard").applyInArrow(summed, "feature bigint, z double, n double")
+    return exchange.send(examples, changed).shards.applyInArrow(summed, "feature bigint, z double, n double")
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import changes, distinct_rows, gram_hashes, mix, ranges, sort_stretches, starts_of
-from tillstar.llm.blocks import Arrays, Exchange, answered, exchange_for, token_blocks, total_size, unpack, with_answers
+from tillstar.llm.blocks import Arrays, Exchange, exchange_for, token_blocks, total_size, unpack, with_answers
 from tillstar.llm.documents import DOC_TYPE, attach
 from tillstar.operators.components import components
 from tillstar.operators.joins import join_evenly
@@ -123,7 +123,7 @@ class _SetJoin:
         blocks = token_blocks(self._scratch, docs)
         size = total_size(blocks)
         order = _GlobalOrder(exchange_for(blocks, size), words, self._part, self._whole, size.bit_length() + 6)
-        rarities = answered(order.exchange.send(blocks, order.holders), _rarities)
+        rarities = order.exchange.send(blocks, order.holders).answered(_rarities)
         profiles = self._scratch.table(with_answers(blocks, rarities, order.profiles, PROFILE_SCHEMA))
         self._scratch.release(blocks)
         return profiles

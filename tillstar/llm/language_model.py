@@ -28,6 +28,7 @@ from tillstar.llm.blocks import (
     BLOCK_SCHEMA,
     CELL_SCHEMA,
     Arrays,
+    Delivery,
     Exchange,
     exchange_for,
     pack,
@@ -175,7 +176,7 @@ def _count_words(exchange: Exchange, blocks: DataFrame) -> DataFrame:
         ids = FIRST_WORD_ID + cells["shard"][0].as_py() + exchange.shards * np.arange(len(order))
         return pa.table({"word": words[distinct][order], "id": ids, "count": totals[order]})
 
-    shards = exchange.send(blocks, records).groupBy("shard")
+    shards = exchange.send(blocks, records).shards
     return shards.applyInArrow(numbered, "word bigint, id bigint, count bigint")
 
 
@@ -196,7 +197,7 @@ def _count_grams(exchange: Exchange, blocks: DataFrame, n: int) -> DataFrame:
         return pa.table({name: totals if name == "count" else column[distinct] for name, column in columns.items()})
 
     schema = ", ".join(f"{name} bigint" for name in names)
-    return exchange.send(blocks, records).groupBy("shard").applyInArrow(summed, schema)
+    return exchange.send(blocks, records).shards.applyInArrow(summed, schema)
 
 
 def _contexts(
@@ -245,7 +246,7 @@ def _encoded(scratch: Scratch, exchange: Exchange, blocks: DataFrame, vocabulary
     return encoded
 
 
-def _looked_up(exchange: Exchange, questions: DataFrame, table: DataFrame, key_width: int) -> DataFrame:
+def _looked_up(exchange: Exchange, questions: Delivery, table: DataFrame, key_width: int) -> DataFrame:
     """Answer each key with the remaining columns of the table's row for it, or with zeros."""
 
     def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
@@ -261,7 +262,7 @@ def _looked_up(exchange: Exchange, questions: DataFrame, table: DataFrame, key_w
 
     kinds = [np.float64 if kind == "double" else np.int64 for _, kind in table.dtypes]
     rows = exchange.send_table(table, lambda *columns: (_route(columns[:key_width]), *columns))
-    return questions.groupBy("shard").cogroup(rows.groupBy("shard")).applyInArrow(answer, CELL_SCHEMA)
+    return questions.returned(questions.shards.cogroup(rows.shards).applyInArrow(answer, CELL_SCHEMA))
 
 
 def _route(keys: Arrays) -> np.ndarray:

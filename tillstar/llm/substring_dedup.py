@@ -13,6 +13,7 @@ Hashes only decide where bytes go. Whether they repeat is decided by comparing t
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import changes, distinct_rows, gram_hashes, mix, starts_of
-from tillstar.llm.blocks import Arrays, Exchange, answered, exchange_for, make_blocks, total_size, unpack, with_answers
+from tillstar.llm.blocks import Arrays, Exchange, exchange_for, make_blocks, total_size, unpack, with_answers
 from tillstar.llm.documents import DOC_TYPE, attach, let, texts, whole_text, with_fields
 from tillstar.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tillstar.runtime import shuffle_width
@@ -148,9 +149,8 @@ def _distinct_pieces(scratch: Scratch, pieces: DataFrame, routing: _Routing) ->
     """Cut out what may repeat: the earliest piece of each content with its `home`, and the spans of its copies."""
     blocks = make_blocks(scratch, pieces.select("doc", "start", "text"), routing.encode, routing.block_bytes)
     exchange = exchange_for(blocks, total_size(blocks))
-    homes = answered(exchange.send(blocks, routing.records), routing.choose_homes)
-    cut = with_answers(blocks, homes, lambda block, cells: routing.cut_by_home(exchange, block, cells), PIECE_SCHEMA)
-    routed = scratch.table(cut)
+    homes = exchange.send(blocks, routing.records).answered(routing.choose_homes)
+    routed = scratch.table(with_answers(blocks, homes, partial(routing.cut_by_home, exchange), PIECE_SCHEMA))
     scratch.release(blocks)
     earliest = routed.groupBy("home", "text").agg(F.min(F.struct("doc", "start", "end")).alias("place"))
     distinct = scratch.table(earliest.select("place.*", "text", "home"))
@@ -186,8 +186,10 @@ def _lowest(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def _repeats_by_shard(pieces: DataFrame, window: int) -> DataFrame:
     size = pieces.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-    shards = max(shuffle_width(pieces.sparkSession), size // SHARD_BYTES)
-    sharded = pieces.withColumn("shard", F.col("home") % shards).repartition(shards, "shard")
+    width = shuffle_width(pieces.sparkSession)
+    shards = max(width, size // SHARD_BYTES)
+    # A byte costs far more here than Spark assumes when it sizes tasks by their input.
+    sharded = pieces.withColumn("shard", F.col("home") % shards).repartition(min(shards, 8 * width), "shard")
     return sharded.groupBy("shard").applyInArrow(lambda shard: _repeats(shard, window), SPAN_SCHEMA)
 
 
