@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import LOWER, ODD_ROWS, assert_matches_sql, documents, in_order, results, words_of
 from tillstar.llm import expected_sql, jobs
@@ -25,6 +26,8 @@ class PlainKatz:
             good_turing(Counter(c for h, seen in self.followers.items() if len(h) == n for c in seen.values()))
             for n in range(order)
         ]
+        rare = Counter(self.followers[()].values())
+        self.unseen = [UNKNOWN] * (rare[1] * (rare[1] - 1) // (2 * (rare[2] + 1)))
         self.probability = cache(self._probability)
 
     def grams(self, text: str) -> list[tuple[tuple, str]]:
@@ -41,7 +44,7 @@ class PlainKatz:
         total = seen.total() + (min(seen.values()) > 5)
         shares = {each: (c if c > 5 else self.discounts[len(context)][c]) / total for each, c in seen.items()}
         if word in seen or not context:
-            return shares.get(word, 1 - sum(shares.values()))
+            return shares.get(word, (1 - sum(shares.values())) / len(self.unseen))
         left_below = 1 - sum(self.probability(context[1:], each) for each in seen)
         return (1 - sum(shares.values())) / left_below * self.probability(context[1:], word)
 
@@ -64,7 +67,7 @@ def test_scores_equal_those_of_a_plain_model_that_sums_to_one(spark, work, with_
     scored = [*learned, *((n, text()) for n in range(100, 120)), (200, "always never ALWAYS the " * 5_000)]
     plain = PlainKatz([text or "" for _, text in learned], order)
     for context, _ in plain.grams("always the w1 w1 never w2"):
-        assert sum(plain.probability(context, word) for word in [*plain.vocabulary, UNKNOWN]) == pytest.approx(1)
+        assert sum(plain.probability(context, word) for word in [*plain.vocabulary, *plain.unseen]) == pytest.approx(1)
     KatzModel.train(documents(spark, learned), work.path("model"), order)
     found = results(KatzModel(spark, work.path("model")).score(documents(spark, scored)), scored, "score")
     assert found == {doc_id: (pytest.approx(plain.score(text), rel=1e-9),) for doc_id, text in in_order(scored).items()}
@@ -80,4 +83,5 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark, work):
 def test_the_job_on_realistic_documents(spark, small_dir):
     scores = jobs.language_model_scores(spark, small_dir)
     assert_matches_sql(scores.drop("score"), small_dir, expected_sql.UNIGRAM_SCORES)
-    assert all(base < score < 0 for _, base, score in scores.groupBy("held_out").sum("base_score", "score").collect())
+    gains = dict(scores.groupBy("held_out").agg(F.expr("sum(score - base_score) / sum(n_tokens)")).collect())
+    assert gains[False] > 1 and gains[True] > 0

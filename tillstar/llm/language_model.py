@@ -60,7 +60,8 @@ class Summary:
     tokens: int
     words: int
     unigram_total: int
-    unknown_count: float
+    unseen_words: int
+    freed_count: float
     discounted: list[list[float]]
 
     @property
@@ -71,8 +72,9 @@ class Summary:
 class KatzModel:
     """The model in a folder. Tokens are the words of a text with A-Z lower-cased, and then one end token.
 
-    Contexts are padded with a start token. All unknown words are one token, which has the mass that discounting
-    frees among the unigrams. A null or empty text is just the end token.
+    Contexts are padded with a start token. The mass that discounting frees among the unigrams is shared evenly by
+    the words not yet seen, whose number is Chao's estimate, so that gibberish is unlikely. A null or empty text is
+    just the end token.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -103,7 +105,8 @@ class KatzModel:
                 grams = store(_count_grams(exchange, blocks, n), f"{path}/grams_{n}")
                 discounted.append(good_turing(_counts_of_counts(grams)))
                 shorter = grams, store(_contexts(grams, shorter, discounted, unigram_total), f"{path}/contexts_{n}")
-        summary = Summary(tokens, vocabulary.count(), unigram_total, freed or 1.0, discounted)
+        unseen_words = max(1, rare.get(1, 0) * (rare.get(1, 0) - 1) // (2 * rare.get(2, 0) + 2))
+        summary = Summary(tokens, vocabulary.count(), unigram_total, unseen_words, freed or 1.0, discounted)
         Folder(docs.sparkSession, path).write_text(SUMMARY_FILE, json.dumps(asdict(summary)))
         return cls(docs.sparkSession, path)
 
@@ -300,7 +303,8 @@ def _scores(summary: Summary, exchange: Exchange, block: pa.Table, answers: pa.T
 
     def probability(n: int) -> np.ndarray:
         if n == 1:
-            return (np.where(counts > 0, kept(1, counts), summary.unknown_count) / summary.unigram_total)[indexes]
+            unseen = summary.freed_count / summary.unseen_words
+            return (np.where(counts > 0, kept(1, counts), unseen) / summary.unigram_total)[indexes]
         shorter = probability(n - 1)
         (count,), (total, backoff) = (per_token(source, distances) for source, distances, _ in _look_ups(n))
         return np.where(count > 0, kept(n, count) / np.maximum(total, 1), np.where(total > 0, backoff, 1) * shorter)
