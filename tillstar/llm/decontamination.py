@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.documents import ascii_lower, attach, first_numbers, let, texts, whole_text
+from tillstar.llm.documents import ascii_lower, attach, first_numbers, following, let, sliding, texts, whole_text
 from tillstar.operators.joins import join_evenly
 from tillstar.scratch import Scratch
 
@@ -39,7 +39,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         fingerprints = scratch.table(wanted.select("span", "fingerprint", "length").distinct())
         hits = join_evenly(_fingerprints(docs, sorted(spans), gram), fingerprints, ["span", "fingerprint"])
         by_doc = scratch.table(hits.groupBy("doc").agg(F.expr("collect_set(struct(first, last, length)) AS hits")))
-        candidates = scratch.table(_extended(texts(docs).join(by_doc.hint("merge"), "doc")))
+        candidates = scratch.table(_extended(texts(docs).join(by_doc.hint("merge"), "doc"), window))
         found = scratch.result(_confirmed(candidates, wanted.select("words", "item_id")))
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint"))
     return attach(counted, found).withColumns(
@@ -56,22 +56,23 @@ def _words() -> Column:
     return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0)
 
 
-def _slices(values: Column, width: Column, digest) -> Column:
-    """`digest` of every `width` consecutive values."""
-    return F.transform(first_numbers(F.size(values) - width + 1), lambda at: digest(F.slice(values, at + 1, width)))
-
-
 def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     """Each item's windows as `words`, with the `fingerprint` of their first `span` words.
 
     A window of full length is fingerprinted whole. A shorter one is found by its first k-gram, so that
     documents need no fingerprints of their own for every length.
     """
-    windows = let(_words(), lambda words: _slices(words, F.least(F.size(words), F.lit(window)), lambda part: part))
-    rows = benchmark.select("item_id", F.explode(windows).alias("window")).withColumn("length", F.size("window"))
-    width = F.least("length", F.lit(gram))
-    span = F.when(F.col("length") == window, window).otherwise(width)
-    fingerprint = F.array_min(_slices(F.slice("window", 1, span), width, F.xxhash64)).alias("fingerprint")
+
+    def windows(words: Column) -> Column:
+        starts = first_numbers(F.greatest(F.size(words) - window + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.array_compact(F.array(*following(words, at, window))))
+
+    rows = benchmark.select("item_id", F.explode(let(_words(), windows)).alias("window"))
+    rows, is_full = rows.withColumn("length", F.size("window")), F.col("length") == window
+    span = F.when(is_full, window).otherwise(F.least("length", F.lit(gram)))
+    lowest = F.array_min(sliding(F.col("window"), gram, F.xxhash64))
+    first = F.xxhash64(*following(F.col("window"), F.lit(0), gram))
+    fingerprint = F.when(is_full, lowest).otherwise(first).alias("fingerprint")
     words = F.array_join("window", " ").alias("words")
     return rows.where("length > 0").select("item_id", words, "length", span.alias("span"), fingerprint).distinct()
 
@@ -81,9 +82,10 @@ def _fingerprints(docs: DataFrame, spans: Iterable[int], gram: int) -> DataFrame
 
     def winnowed(words: Column, span: int) -> Column:
         width = min(span, gram)
-        hashes = _slices(words, F.lit(width), F.xxhash64)
-        lowest = let(hashes, lambda each: _slices(each, F.lit(span - width + 1), F.array_min))
-        return let(lowest if span > width else hashes, lambda chosen: _runs(chosen, span))
+        chosen = sliding(words, width, F.xxhash64)
+        if span > width:
+            chosen = let(chosen, lambda hashes: sliding(hashes, span - width + 1, F.least))
+        return let(chosen, lambda fingerprints: _runs(fingerprints, span))
 
     runs = let(_words(), lambda words: reduce(F.concat, (winnowed(words, span) for span in spans)))
     return texts(docs).select("doc", F.inline(runs))
@@ -99,12 +101,12 @@ def _runs(chosen: Column, span: int) -> Column:
     return let(changes, lambda firsts: F.transform(firsts, lambda first, place: run(firsts, first, place)))
 
 
-def _extended(hit_docs: DataFrame) -> DataFrame:
+def _extended(hit_docs: DataFrame, longest: int) -> DataFrame:
     """The `words` of every window behind a hit, with its `start` and `length`."""
 
     def windows(words: Column, hit: Column) -> Column:
         def window(start: Column) -> Column:
-            joined = F.array_join(F.slice(words, start + 1, hit["length"]), " ")
+            joined = F.array_join(F.slice(F.array(*following(words, start, longest)), 1, hit["length"]), " ")
             return F.struct(start.alias("start"), hit["length"].alias("length"), joined.alias("words"))
 
         starts = F.filter(F.sequence(hit["first"], hit["last"]), lambda start: start + hit["length"] <= F.size(words))
