@@ -1,6 +1,8 @@
 """Equi-joins that spread a hot key over many tasks."""
 
 import math
+import re
+import uuid
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from tillstar.runtime import fits_broadcast, shuffle_width
 # A key that yields up to this many joined rows is left to a single task.
 HOT_SETTING = "spark.tillstar.join.maxUnsaltedRows"
 DEFAULT_UNSALTED_ROWS = 50_000
+_UNHASHABLE = re.compile(r"map<|variant(?!:)")
 
 
 class Salting:
@@ -25,15 +28,18 @@ class Salting:
         hot = _hot_keys(rows, key, power=2 if many_to_many else 1)
         cases = " ".join(f"WHEN {key} IN ({', '.join(hashes)}) THEN {parts}" for parts, hashes in hot.items())
         self._parts = f"CASE {cases} ELSE 1 END" if hot else None
-        self.on = [*keys, "_part"] if hot else keys
+        self.part = f"_part_{uuid.uuid4().hex[:8]}"
+        self.on = [*keys, self.part] if hot else keys
 
     def deal(self, left: DataFrame) -> DataFrame:
         # The partition number separates identical rows, and unlike rand() it is the same in a retried task.
-        part = f"pmod(hash(*, spark_partition_id()), {self._parts}) AS _part"
+        hashable = "".join(f"{_quoted(name)}, " for name, kind in left.dtypes if not _UNHASHABLE.search(kind))
+        part = f"pmod(hash({hashable}spark_partition_id()), {self._parts}) AS {self.part}"
         return left.selectExpr("*", part) if self._parts else left
 
     def repeat(self, right: DataFrame) -> DataFrame:
-        return right.selectExpr("*", f"explode(sequence(0, {self._parts} - 1)) AS _part") if self._parts else right
+        parts = f"explode(sequence(0, {self._parts} - 1)) AS {self.part}"
+        return right.selectExpr("*", parts) if self._parts else right
 
 
 def join_evenly(
@@ -59,7 +65,7 @@ def join_evenly(
     dealt = salting.deal(left)
     if many_to_many and salting.on != on:
         dealt = dealt.repartition(shuffle_width(left.sparkSession), *salting.on)
-    return dealt.join(salting.repeat(right), salting.on, how).drop("_part")
+    return dealt.join(salting.repeat(right), salting.on, how).drop(salting.part)
 
 
 def look_up(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -74,6 +80,10 @@ def look_up(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     return result.selectExpr(*rows.columns, *added)
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _hot_keys(rows: DataFrame, key: str, power: int) -> dict[int, list[str]]:
     """The hashes of the hot keys, by the power of two into which they are split.
 

@@ -109,6 +109,7 @@ def _with_object(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
 
 
 def _is_bad_field(name: str, kind: str) -> str:
-    allowed = "'BIGINT', 'DECIMAL', 'DOUBLE'" if kind.startswith(("decimal", "double")) else "'BIGINT'"
-    spelling = f"substring_index(schema_of_variant(_object.`{name}`), '(', 1)"
-    return f"if(`{name}` IS NULL, {spelling} != 'VOID', {spelling} NOT IN ({allowed}))"
+    """A value that could not be typed is bad unless it is null; one that could may still be spelt wrongly."""
+    spelling = f"schema_of_variant(_object.`{name}`)"
+    misspelt = f"{spelling} IN ('STRING', 'BOOLEAN')" if kind.startswith("decimal") else f"{spelling} != 'BIGINT'"
+    return f"if(`{name}` IS NULL, {spelling} != 'VOID', {misspelt})"
