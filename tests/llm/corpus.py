@@ -1,7 +1,6 @@
 """Small corpora for the tests. Every text here is made up."""
 
 import random
-import zlib
 from collections.abc import Iterable
 from functools import cache
 from string import ascii_lowercase, ascii_uppercase
@@ -58,7 +57,6 @@ def words_of(text: str) -> list[str]:
 @cache
 def corpus_database(data_dir: str):
     connection = database(data_dir)
-    connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
     for name in ("documents", "benchmark", "labels", "pages"):
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection

@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -45,7 +46,8 @@ def test_nothing_to_learn_from_gives_even_odds(spark):
 
 
 def test_the_job_is_right_about_held_out_documents(spark, small_dir):
-    labels = dict(read_rows(small_dir, "SELECT doc_id, quality FROM labels WHERE crc32(doc_id::VARCHAR) % 5 = 0"))
+    every_label = read_rows(small_dir, "SELECT doc_id, quality FROM labels")
+    labels = {doc_id: label for doc_id, label in every_label if zlib.crc32(str(doc_id).encode()) % 5 == 0}
     judged = [row for row in jobs.quality_scores(spark, small_dir).collect() if row.doc_id in labels]
     assert len(judged) == len(labels) and all(row.held_out for row in judged)
     assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) >= 0.97

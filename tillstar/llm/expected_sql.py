@@ -4,6 +4,10 @@ _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxy
 _TEXT = "coalesce(text, '')"
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWER.format(_TEXT)}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+# The CRC-32 of the id's digits, bit by bit with the standard polynomial.
+_ID_CHECKSUM = """xor(4294967295, list_reduce(
+    [4294967295] || flatten([[ascii(digit) >> bit FOR bit IN range(8)] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+    lambda crc, bits: xor(crc >> 1, (xor(crc, bits) & 1) * 3988292384)))"""
 
 TEXTS_WITHOUT_REPEATED_LINES = rf"""
 WITH lines AS (
@@ -62,7 +66,7 @@ FROM docs LEFT JOIN repeats USING (doc_id)"""
 
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
+    SELECT doc_id, {_ID_CHECKSUM} % 10 = 0 AS held_out,
         unnest(list_append({_WORDS.format(_LOWER.format(_TEXT))}, '')) AS token
     FROM documents),
 counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
