@@ -25,6 +25,7 @@ PAGES = {
     f'<section class="comment-list">{CHATTER}</section></article>',
     "table": f"<title>Tab</title><TABLE><TR><TD class=left>{MENU}<TD class=middle>{STORY}<TD class=sidebar>{CHATTER}",
     "wrapped": f'<form><div class="layout sidebar-left"><article class="tag-ads">{STORY}</article></div></form>',
+    "nameless": f"<div class=c1>{MENU}</div><div class=c2>{STORY}</div><div class=c3><div>Well said</div></div>",
     "sections": "<div class=x><h1>Title</h1><section>First &amp; linked line</section>"
     "<section><div>Second &lt;p&gt; café</div></section></div></span></div>",
 }

@@ -30,7 +30,8 @@ def winning_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     @F.arrow_udf("array<array<string>>")
     def ballot(pages_html: pa.Array) -> pa.Array:
         ranked = (Outline(html.as_py()).candidates()[:BALLOT_LENGTH] for html in pages_html)
-        return pa.array([[each.path for each in best] for best in ranked], pa.list_(pa.list_(pa.string())))
+        paths = [list(dict.fromkeys(each.path for each in best)) for best in ranked]
+        return pa.array(paths, pa.list_(pa.list_(pa.string())))
 
     hosted = pages.select(_host().alias("host"), valid_text("html").alias("html")).where("host != ''")
     ranks = hosted.select("host", F.posexplode(ballot("html")).alias("place", "path"))

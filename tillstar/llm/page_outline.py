@@ -1,4 +1,4 @@
-"""One web page as blocks of text in a tree of generalised container paths."""
+"""One web page as blocks of text in a tree of containers, which have generalised tag-class paths."""
 
 import re
 from collections import Counter
@@ -24,9 +24,7 @@ NEVER_CONTENT = re.compile(
     r"|modal|dialog|newsletter|subscribe|signup|share|sharing|social|related|recommended|breadcrumbs?|pagination"
     r"|complementary|contentinfo)\b"
 )
-LAYOUT = re.compile(
-    r"\b(nav|navbar|navigation|menu|banner|header|masthead|topbar|foot|footer|side|sidebar|aside|widget)\b"
-)
+LAYOUT = re.compile(r"\b(nav|navbar|navigation|menu|banner|masthead|topbar|foot|footer|side|sidebar|aside|widget)\b")
 # Classes that describe the article rather than name a part of the page.
 QUALIFIER = re.compile(r"(has|with|no|tag|category)[-_]|(article|entry|post|story)[-_]+header")
 
@@ -51,23 +49,23 @@ WRAPPED_PENALTY = 0.2
 
 @dataclass(eq=False)
 class Container:
-    """All elements of a page that have one generalised path."""
+    """An element that may hold the article, or one that sets its content apart from it."""
 
     step: str
     parent: Self | None
     kind: int = CONTENT
     worst_kind: int = CONTENT
-    children: dict[str, Self] = field(default_factory=dict)
+    children: list[Self] = field(default_factory=list)
     weight: float = 0
     has_title: bool = False
 
     @property
-    def path(self) -> list[str]:
+    def path(self) -> tuple[str, ...]:
         steps, container = [], self
         while container.parent:
             steps.append(container.step)
             container = container.parent
-        return steps[::-1]
+        return tuple(reversed(steps))
 
     @property
     def tag(self) -> str:
@@ -114,11 +112,11 @@ class Outline:
         return sorted((each for each in self._containers if each.score > 0), key=lambda each: -each.score)
 
     def find(self, path: list[str]) -> Container | None:
-        container = self._containers[0]
+        """The best of the containers that have this path, if any."""
+        level = self._containers[:1]
         for step in path:
-            if not (container := container.children.get(step)):
-                return None
-        return container
+            level = [child for container in level for child in container.children if child.step == step]
+        return max(level, key=lambda each: each.score, default=None)
 
     def text(self, chosen: Container) -> str:
         """The blocks inside a container, in page order, without the furniture inside it."""
@@ -158,10 +156,10 @@ class Outline:
                 break
 
     def _child(self, parent: Container, step: str, kind: int) -> Container:
-        if step not in parent.children:
-            parent.children[step] = Container(step, parent, kind, max(kind, parent.worst_kind))
-            self._containers.append(parent.children[step])
-        return parent.children[step]
+        child = Container(step, parent, kind, max(kind, parent.worst_kind))
+        parent.children.append(child)
+        self._containers.append(child)
+        return child
 
     def _add_text(self, raw: str) -> None:
         container = self._open[-1].container
@@ -192,7 +190,7 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or HIDING_STYLE.search(values.get("style", ""))
     if tag in FURNITURE or tag in CONTROLS or hidden or (tag != "main" and NEVER_CONTENT.search(words)):
         kind = NOISE
-    elif tag == "form" or (tag == "header" and not in_article) or LAYOUT.search(words):
+    elif tag == "form" or LAYOUT.search(words) or (not in_article and "header" in (tag, *words.split())):
         kind = CONTENT if tag in ("article", "main") else WRAPPER
     else:
         kind = CONTENT

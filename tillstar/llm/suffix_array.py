@@ -10,7 +10,7 @@ import numpy as np
 from tillstar.llm.arrays import changes
 
 PENDING = -1
-# With fewer settled entries than this ahead, stepping through them beats a round of array operations.
+# With fewer settled entries than this ahead, stepping through them beats array operations.
 SHORT_STRETCH = 24
 COMPARISONS_AT_ONCE = 1 << 16
 
