@@ -29,9 +29,12 @@ def test_later_files_continue_a_full_run(command, tmp_path):
     counts = command("load", *topic, *target, *state)
     assert (counts["fact_sales"], counts["dim_customer"], len(counts)) == (3, 2, 6)
     assert command("load", "--replay", *topic, *target, *state) == counts | {"fact_sales": 6}
+    assert command("redrive", *target, *state) == counts | {"fact_sales": 6}
+    command("lag", *topic, *target, *state)
     command("reset", *target, *state)
     assert set(command("report", *target).values()) == {0}
     assert command("load", *topic, *target, *state) == counts
+    assert command("run", "--keep-star", "--folder", folder, *topic, *target, *state) == counts | {"fact_sales": 6}
 
 
 def test_a_full_run_replaces_what_a_database_held(spark, command, tmp_path):

@@ -1,7 +1,7 @@
 """The models beat simple rules on data that they have not seen, and cope with little or odd data."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -99,6 +99,15 @@ def test_the_forecast_beats_the_recent_mean_and_ignores_later_facts(spark, large
     assert [row[3] for row in blind] == [row[3] for row in result]
 
 
+def test_what_sells_only_in_december_is_expected_again(spark):
+    days = [date(2023, 12, 3) - timedelta(days=back) for back in range(1100)]
+    sales = [(day, 1, 1) for day in days] * 20 + [(day, 1, 2) for day in days if day.month == 12] * 10
+    products = table(spark, PRODUCT.schema, [(1, None, "food"), (2, None, "gifts")])
+    expected = forecast(facts(spark, [*sales, (date(1970, 1, 1), 1, 1)]), products, date(2023, 12, 4))
+    daily = dict(expected.groupBy("product_category").avg("forecast_facts").collect())
+    assert daily["food"] == pytest.approx(20, rel=0.5) and daily["gifts"] > 1
+
+
 def test_held_out_categories_are_mostly_right(spark, large_dir):
     result = product_category_fill(spark, large_dir).collect()
     given = "SELECT product_id, product_category, product_category NOTNULL AND product_id % 5 = 0 FROM stored_products"

@@ -136,6 +136,12 @@ def test_the_reported_lag_falls_to_nothing(spark, small_dir):
     assert not any(row.lag_messages for row in report if row.sample_no == 3)
 
 
+def test_resend_digests_are_kept_off_the_heap(spark, tmp_path):
+    deliveries = Deliveries(events(spark, {}, {}), f"{tmp_path}/in", 1)
+    assert deliveries.run(distinct_facts(deliveries.topic.stream(), f"{tmp_path}/job")).count() == 1
+    assert any(tmp_path.glob("job/progress/state/**/*.changelog"))
+
+
 def test_a_late_charge_reads_only_the_history_of_its_own_day(spark, work):
     sales = [{"sale_total_price": Decimal(5), "sent_at": NOON + timedelta(days=days)} for days in (0, 5, 0, 9)]
     deliveries = Deliveries(events(spark, *sales), work.path("in"), 2, in_order=True)

@@ -66,7 +66,7 @@ class FlushBuffer:
         with self._lock:
             self._raise_failure()
             held = self._last_batch(load.writer)
-            if not events or (held is not None and held >= load.batch):
+            if held is not None and held >= load.batch:
                 return
             if events >= self._limit:
                 self.flush()
