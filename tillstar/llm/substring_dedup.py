@@ -100,7 +100,8 @@ class _Routing:
             first = np.flatnonzero(changes(chosen))
             firsts.append(at + first)
             places.append(at + chosen[first])
-            hashes.append(grams[chosen[first]])
+            # The lowest hashes are all small; mixed again, they spread over the shards.
+            hashes.append(mix(grams[chosen[first]]))
         new = changes(np.concatenate(places))
         firsts, hashes = np.concatenate(firsts)[new], np.concatenate(hashes)[new]
 
