@@ -116,7 +116,7 @@ class DropFolder:
         files = self.data_files() if files is None else files
         sizes = dict(files.select("file_path", "file_bytes").collect())
         size, cores = sum(sizes.values()), self._spark.sparkContext.defaultParallelism
-        range_bytes = self._range_bytes or min(RANGE_BYTES, max(SMALLEST_RANGE_BYTES, size // cores))
+        range_bytes = self._range_bytes or min(RANGE_BYTES, max(SMALLEST_RANGE_BYTES, size // (4 * cores)))
         reading = {
             "spark.sql.files.maxPartitionBytes": range_bytes,
             "spark.sql.files.openCostInBytes": range_bytes // 256,
@@ -199,7 +199,9 @@ def _counted_ranges(lines: DataFrame) -> DataFrame:
     with_header = "if(start = 0, array_prepend(filter(marks, mark -> mark.line_no > first.line_no), first), marks)"
     end = "struct(last_line AS line_no, false AS from_outside, true AS from_inside, false AS blank)"
     marked = summed.withColumn("marks", F.expr(f"array_append({with_header}, {end})"))
-    walked = marked.selectExpr("* EXCEPT (marks)", f"{walk(False)} AS outside", f"{walk(True)} AS inside")
+    walked = marked.selectExpr(
+        "* EXCEPT (marks)", f"{walk(False)} AS outside", f"if(start > 0, {walk(True)}, NULL) AS inside"
+    )
     in_file = Window.partitionBy("file_path").orderBy("start")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stated = _with_quote_state(walked.selectExpr("*", "outside.open from_outside", "inside.open from_inside"), in_file)
