@@ -124,6 +124,12 @@ def test_categories_come_only_from_training_products(spark):
     assert blank in ("Toy", "")
 
 
+def test_tens_of_thousands_of_categories_are_learned(spark, as_if_large):
+    rows = [(number, f"item{number // 2}", f"kind {number // 2}") for number in range(40_000)]
+    predicted = predict_categories(table(spark, PRODUCT.schema, rows), F.col("product_id") % 2 == 0)
+    assert predicted.where("predicted_category = product_category").count() == len(rows)
+
+
 @pytest.mark.parametrize(
     "job",
     [

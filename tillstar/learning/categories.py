@@ -1,14 +1,16 @@
 """Learning a product's category from its other attributes, to fill the gaps in the dimension."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.model import PRODUCT
+from tillstar.operators.joins import join_evenly
+from tillstar.runtime import materialized
 from tillstar.sources.tables import read_stored
 
-FEATURES = 1 << 16
+# What is added to each count of a trait, and to a category's total for all the traits that it might yet show.
+SMOOTHING = 0.01
+UNSEEN_TOTAL = 655
 _LABELS = ["product_brand", "product_material", "product_size", "product_color", "pet_category"]
 _AMOUNTS = ["product_price", "product_weight"]
 
@@ -16,23 +18,25 @@ _AMOUNTS = ["product_price", "product_weight"]
 def predict_categories(products: DataFrame, held_out: Column) -> DataFrame:
     """Predict every product's category with naive Bayes.
 
-    Products with a category teach the model, except those `held_out`, on which it can then be measured.
+    Products with a category teach the model, except those `held_out`, on which it can then be measured. The model
+    is a table of counts per trait and category. A product is weighed only against the categories with which it
+    shares a trait, and gets the commonest one if there are none.
     """
     marked = products.select(
         "product_id",
         "product_category",
         (F.col("product_category").isNotNull() & held_out).alias("held_out"),
-        _traits().alias("traits"),
+        F.array_distinct(_traits()).alias("traits"),
     )
-    encoded = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES, binary=True).transform(marked)
-    training = encoded.where("product_category IS NOT NULL AND NOT held_out")
-    if training.isEmpty():
-        return marked.drop("traits").withColumn("predicted_category", F.lit(None).cast("string"))
-    indexer = StringIndexer(inputCol="product_category", outputCol="label").fit(training)
-    model = NaiveBayes(smoothing=0.01).fit(indexer.transform(training))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    predicted = namer.transform(model.transform(encoded))
-    return predicted.select("product_id", "product_category", "held_out", "predicted_category")
+    training = marked.where("product_category IS NOT NULL AND NOT held_out")
+    totals = F.count("*").alias("products"), F.sum(F.size("traits")).alias("total")
+    categories = materialized(training.groupBy("product_category").agg(*totals))
+    commonest = categories.selectExpr("max(struct(products, product_category)).product_category").first()[0]
+    counts = training.withColumn("trait", F.explode("traits")).groupBy("product_category", "trait").count()
+    model = materialized(join_evenly(counts, categories, ["product_category"]))
+    predicted = F.coalesce("likeliest", F.lit(commonest)).alias("predicted_category")
+    judged = marked.join(_likeliest(marked, model), "product_id", "left")
+    return judged.select("product_id", "product_category", "held_out", predicted)
 
 
 def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +44,19 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_categories(read_stored(spark, data_dir, PRODUCT), F.col("product_id") % 5 == 0)
 
 
+def _likeliest(products: DataFrame, model: DataFrame) -> DataFrame:
+    """Each product's `likeliest` category: the score if it shared no trait, plus the gain of each that it shares.
+
+    Gains are summed as decimals, so that equal products score alike in whatever order their rows arrive.
+    """
+    traits = products.selectExpr("product_id", "size(traits) AS n_traits", "explode(traits) AS trait")
+    unshared = f"first(ln(products) + n_traits * ln({SMOOTHING}D / (total + {UNSEEN_TOTAL})))"
+    score = F.expr(f"{unshared} + sum(cast(log1p(count / {SMOOTHING}D) AS decimal(8, 6))) AS score")
+    scores = join_evenly(traits, model, ["trait"]).groupBy("product_id", "product_category").agg(score)
+    best = F.max(F.struct("score", "product_category"))["product_category"]
+    return scores.groupBy("product_id").agg(best.alias("likeliest"))
+
+
 def _traits() -> Column:
     """The words of the name, the labels, and the amounts in bands that each span a factor of about 1.6."""
     words = r"coalesce(regexp_extract_all(lower(product_name), r'[\p{L}\p{N}]+', 0), array())"
