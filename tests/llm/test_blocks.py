@@ -25,6 +25,14 @@ def test_distinct_rows_of_any_width(rows):
     assert [rows[distinct[place]] for place in places] == rows
 
 
+@quickly
+@given(st.lists(st.integers(0, 9), max_size=40))
+def test_distinct_rows_of_few_values(values):
+    distinct, places = distinct_rows(np.array(values, np.int32))
+    assert [values[index] for index in distinct] == sorted(set(values))
+    assert [values[distinct[place]] for place in places] == values
+
+
 def test_answers_return_in_the_order_of_the_questions():
     keys, exchange = np.random.default_rng(1).permutation(1000).astype(np.uint64), Exchange(shards=300)
     cells = pa.Table.from_batches([exchange.cells(7, mix(keys), keys)])

@@ -73,6 +73,15 @@ def test_scores_equal_those_of_a_plain_model_that_sums_to_one(spark, work, with_
     assert found == {doc_id: (pytest.approx(plain.score(text), rel=1e-9),) for doc_id, text in in_order(scored).items()}
 
 
+def test_training_and_scoring_at_once_learns_only_from_the_chosen_rows(spark, work):
+    draw = random.Random(2)
+    rows = [(n, " ".join(f"w{int(draw.paretovariate(0.7))}" for _ in range(n % 50))) for n in range(1, 90)]
+    plain = PlainKatz([text for doc_id, text in rows if doc_id % 3 == 1], 2)
+    learned = F.expr("nullif(doc_id % 3, 0) = 1")
+    found = results(KatzModel.train_and_score(documents(spark, rows), learned, work.path("model")), rows, "score")
+    assert found == {doc_id: (pytest.approx(plain.score(text), rel=1e-9),) for doc_id, text in rows}
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark, work):
     model, rows = KatzModel.train(documents(spark, []), work.path("model")), [(1, "two words")]
     found = results(model.score(documents(spark, rows)), rows, "n_tokens", "n_known", "base_score", "score")

@@ -50,8 +50,13 @@ def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if _bits(key) + _bits(column) > 64:
             key, column = distinct_rows(key)[1].astype(np.uint64), distinct_rows(column)[1]
         key = key << np.uint64(_bits(column)) | column.astype(np.uint64, copy=False)
-    index_bits = len(key).bit_length()
-    if _bits(key) + index_bits <= 64:
+    key_bits, index_bits = _bits(key), len(key).bit_length()
+    if key_bits <= index_bits:
+        # Keys about as few as the rows are their own places in a table, and need no sort.
+        holders = np.full(1 << key_bits, -1)
+        holders[key.view(np.int64)] = np.arange(len(key))
+        return holders[holders >= 0], (np.cumsum(holders >= 0) - 1)[key.view(np.int64)]
+    if key_bits + index_bits <= 64:
         # Sorting values is three times as fast as sorting indexes, so the index rides in the low bits.
         tagged = np.sort(key << np.uint64(index_bits) | np.arange(len(key), dtype=np.uint64))
         order, new = (tagged & np.uint64((1 << index_bits) - 1)).view(np.int64), changes(tagged >> index_bits)

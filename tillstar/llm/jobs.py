@@ -77,9 +77,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a bigram model with Katz backoff that learns from nine folds of ten."""
     docs = read_documents(spark, data_dir).withColumn("held_out", held_out(10))
-    model = KatzModel.train(docs.where("NOT held_out"), work_folder(spark, "language-model"), order=2)
-    train_tokens = F.lit(model.summary.tokens).cast("bigint").alias("train_tokens")
-    return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    path = work_folder(spark, "language-model")
+    scored = KatzModel.train_and_score(docs, ~F.col("held_out"), path, order=2)
+    train_tokens = F.lit(KatzModel(spark, path).summary.tokens).cast("bigint").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

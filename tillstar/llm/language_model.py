@@ -50,6 +50,8 @@ BASE_SMOOTHING = 0.1
 END_HASH = np.uint64(0)
 START_ID, UNKNOWN_ID, FIRST_WORD_ID = 0, 1, 2
 SUMMARY_FILE = "summary.json"
+# Sorted ids and small counts are stored as differences, which is cheaper than a dictionary that overflows.
+NUMBER_COLUMNS = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.writer.version": "v2"}
 SCORE_SCHEMA = f"doc {DOC_TYPE}, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -87,29 +89,19 @@ class KatzModel:
 
         A model of no rows gives every text the probability 1.
         """
-        if order < 1:
-            raise ValueError("order must be positive.")
         with Scratch(docs.sparkSession) as scratch:
-            blocks = token_blocks(scratch, docs)
-            tokens = total_size(blocks)
-            exchange = exchange_for(blocks, tokens)
-            vocabulary = store(_count_words(exchange, blocks), f"{path}/vocabulary")
-            rare = _counts_of_counts(vocabulary)
-            discounted = [good_turing(rare)]
-            freed = sum(words * (count - discounted[0][count]) for count, words in rare.items())
-            unigram_total = tokens + (freed == 0)
-
-            blocks = _encoded(scratch, exchange, blocks, vocabulary)
-            shorter = None
-            for n in range(2, order + 1):
-                grams = store(_count_grams(exchange, blocks, n), f"{path}/grams_{n}")
-                discounted.append(good_turing(_counts_of_counts(grams)))
-                shorter = grams, store(_contexts(grams, shorter, discounted, unigram_total), f"{path}/contexts_{n}")
-        unseen_words = max(1, rare.get(1, 0) * (rare.get(1, 0) - 1) // (2 * rare.get(2, 0) + 2))
-        summary = Summary(tokens, vocabulary.count(), unigram_total, unseen_words, freed or 1.0, discounted)
-        Folder(docs.sparkSession, path).write_text(SUMMARY_FILE, json.dumps(asdict(summary)))
+            _write_model(scratch, path, order, token_blocks(scratch, docs))
         return cls(docs.sparkSession, path)
 
+    @classmethod
+    def train_and_score(cls, docs: DataFrame, learned: Column, path: str, order: int = 2) -> DataFrame:
+        """`train` on the rows for which `learned` is true and `score` all rows, tokenising each text only once."""
+        learned = learned.eqNullSafe(True)
+        with Scratch(docs.sparkSession) as scratch:
+            parts = (token_blocks(scratch, docs.where(part)) for part in (learned, ~learned))
+            blocks = _write_model(scratch, path, order, *parts)
+            return attach(docs, cls(docs.sparkSession, path)._scored(scratch, blocks))
+
     def table(self, name: str) -> DataFrame:
         return self._spark.read.parquet(f"{self._path}/{name}")
 
@@ -119,20 +111,27 @@ class KatzModel:
         The base, for comparison, is the same under unigrams with 0.1 added to each count. For repeated rows
         and odd columns see `documents`.
         """
-        summary = self.summary
         with Scratch(self._spark) as scratch:
-            blocks = token_blocks(scratch, docs)
-            exchange = exchange_for(blocks, max(total_size(blocks), summary.tokens))
-            blocks = _encoded(scratch, exchange, blocks, self.table("vocabulary"))
-            answers = self._spark.sql("SELECT 0L AS block, 0L AS shard, X'' AS data, '' AS source LIMIT 0")
-            for n in range(2, summary.order + 1):
-                for source, distances, values in _look_ups(n):
-                    table = self.table(source).select(*_columns(distances), *values)
-                    questions = exchange.send(blocks, partial(_gram_questions, distances))
-                    found = scratch.table(_looked_up(exchange, questions, table, len(distances)), LARGE_ROWS)
-                    answers = answers.unionByName(found.withColumn("source", F.lit(source)))
-            scores = with_answers(blocks, answers, partial(_scores, summary, exchange), SCORE_SCHEMA)
-            return attach(docs, scratch.result(scores.dropDuplicates(["doc"])))
+            words = token_blocks(scratch, docs)
+            blocks = _encoded(scratch, self._exchange(words), words, self.table("vocabulary"))
+            scratch.release(words)
+            return attach(docs, self._scored(scratch, blocks))
+
+    def _exchange(self, blocks: DataFrame) -> Exchange:
+        return exchange_for(blocks, max(total_size(blocks), self.summary.tokens))
+
+    def _scored(self, scratch: Scratch, blocks: DataFrame) -> DataFrame:
+        """Look the n-grams and contexts of encoded blocks up in the tables, and sum each document's tokens."""
+        exchange = self._exchange(blocks)
+        answers = self._spark.sql("SELECT 0L AS block, 0L AS shard, X'' AS data, '' AS source LIMIT 0")
+        for n in range(2, self.summary.order + 1):
+            for source, distances, values in _look_ups(n):
+                table = self.table(source).select(*_columns(distances), *values)
+                questions = exchange.send(blocks, partial(_gram_questions, distances))
+                found = scratch.table(_looked_up(exchange, questions, table, len(distances)), LARGE_ROWS)
+                answers = answers.unionByName(found.withColumn("source", F.lit(source)))
+        scores = with_answers(blocks, answers, partial(_scores, self.summary, exchange), SCORE_SCHEMA)
+        return scratch.result(scores.dropDuplicates(["doc"]))
 
 
 def good_turing(grams_by_count: Mapping[int, int]) -> list[float]:
@@ -148,6 +147,36 @@ def good_turing(grams_by_count: Mapping[int, int]) -> list[float]:
     return [*discounted, MAX_DISCOUNTED + 1.0]
 
 
+def _write_model(
+    scratch: Scratch, path: str, order: int, learned: DataFrame, unlearned: DataFrame | None = None
+) -> DataFrame:
+    """Write the model of the `learned` blocks. They and the `unlearned` are released, and returned encoded."""
+    if order < 1:
+        raise ValueError("order must be positive.")
+    tokens = total_size(learned)
+    exchange = exchange_for(learned, tokens)
+    vocabulary = store(_count_words(exchange, learned), f"{path}/vocabulary", NUMBER_COLUMNS)
+    rare = _counts_of_counts(vocabulary)
+    discounted = [good_turing(rare)]
+    freed = sum(words * (count - discounted[0][count]) for count, words in rare.items())
+    unigram_total = tokens + (freed == 0)
+
+    # Blocks that are only to be scored go by negative numbers.
+    every = learned if unlearned is None else learned.unionByName(unlearned.withColumn("block", -1 - F.col("block")))
+    blocks = _encoded(scratch, exchange, every, vocabulary)
+    scratch.release(*filter(None, (learned, unlearned)))
+    shorter = None
+    for n in range(2, order + 1):
+        grams = store(_count_grams(exchange, blocks.where("block >= 0"), n), f"{path}/grams_{n}", NUMBER_COLUMNS)
+        discounted.append(good_turing(_counts_of_counts(grams)))
+        shorter = grams, store(_contexts(grams, shorter, discounted, unigram_total), f"{path}/contexts_{n}")
+
+    unseen_words = max(1, rare.get(1, 0) * (rare.get(1, 0) - 1) // (2 * rare.get(2, 0) + 2))
+    summary = Summary(tokens, vocabulary.count(), unigram_total, unseen_words, freed or 1.0, discounted)
+    Folder(learned.sparkSession, path).write_text(SUMMARY_FILE, json.dumps(asdict(summary)))
+    return blocks
+
+
 def _counts_of_counts(table: DataFrame) -> dict[int, int]:
     rare = table.where(F.col("count") <= MAX_DISCOUNTED + 1).groupBy("count").agg(F.count("*"))
     return dict(sorted(rare.collect()))
@@ -232,7 +261,7 @@ def _contexts(
 
 
 def _encoded(scratch: Scratch, exchange: Exchange, blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace the blocks by blocks of tokens: tokens per document, each one's index, and each index's id and count."""
+    """The blocks in the model's terms: tokens per document, each one's index, and each index's id and count."""
 
     def encode(block: pa.Table, answers: pa.Table) -> pa.Table:
         lengths, indexes, hashes = unpack(block["data"][0])
@@ -244,9 +273,7 @@ def _encoded(scratch: Scratch, exchange: Exchange, blocks: DataFrame, vocabulary
         return block.set_column(block.column_names.index("data"), "data", data)
 
     found = _looked_up(exchange, exchange.send(blocks, _word_questions), vocabulary.select("word", "id", "count"), 1)
-    encoded = scratch.table(with_answers(blocks, found, encode, f"{BLOCK_SCHEMA}, block bigint"), LARGE_ROWS)
-    scratch.release(blocks)
-    return encoded
+    return scratch.table(with_answers(blocks, found, encode, f"{BLOCK_SCHEMA}, block bigint"), LARGE_ROWS)
 
 
 def _looked_up(exchange: Exchange, questions: Delivery, table: DataFrame, key_width: int) -> DataFrame:
@@ -284,8 +311,9 @@ def _gram_questions(distances: range, lengths: np.ndarray, indexes: np.ndarray,
 
 def _distinct_grams(lengths: np.ndarray, indexes: np.ndarray, distances: range) -> tuple[Arrays, np.ndarray]:
     """The distinct rows of the tokens so far before each token, and each token's row. Index 0 is the start."""
-    place_in_text = ranges(np.zeros_like(lengths), lengths)
-    columns = [np.where(place_in_text >= distance, np.roll(indexes, distance), 0) for distance in distances]
+    columns = [np.roll(indexes, distance) for distance in distances]
+    for column, distance in zip(columns, distances):
+        column[ranges(starts_of(lengths), np.minimum(lengths, distance))] = 0
     distinct, places = distinct_rows(*columns)
     return [column[distinct] for column in columns], places
 
