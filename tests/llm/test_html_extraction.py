@@ -2,14 +2,15 @@
 
 import html
 import re
+from itertools import product
 
 import pytest
 
 from tests.llm.corpus import read_rows
 from tests.support import rows_of, table
 from tillstar.llm import jobs
-from tillstar.llm.html_extraction import extract_main_text
-from tillstar.llm.page_outline import Outline
+from tillstar.llm.html_extraction import extract_main_text, winning_paths
+from tillstar.llm.page_outline import BODY_PATH_ID, Outline
 
 CHATTER = "Something that goes on far longer than the article does. " * 9
 STORY = "<h1>Title</h1><p>Fir<b>st</b> &amp;\n  <a href='/x?a>b'>linked</a><br>line<p>Second &lt;p&gt; caf&#233;"
@@ -41,7 +42,7 @@ def test_a_page_alone_finds_its_article(shape):
 @pytest.mark.parametrize("piece", ["<div>", "<a ", "</b>", "<!--", '<p a="', "<b><p>", "&#1", "<script>", "<a>"])
 def test_hostile_markup_is_read_in_linear_time(piece):
     outline = Outline("<p>kept</p>" + piece * 100_000)
-    assert outline.text(outline.find([])).startswith("kept")
+    assert outline.text(outline.find(BODY_PATH_ID)).startswith("kept")
 
 
 def test_the_host_outvotes_a_page_that_would_choose_its_notice(spark, as_if_large):
@@ -59,6 +60,23 @@ def test_the_host_outvotes_a_page_that_would_choose_its_notice(spark, as_if_larg
     assert extract_main_text(table(spark, SCHEMA, [])).isEmpty()
 
 
+def test_every_template_of_a_host_counts_however_many_it_has(spark):
+    names = ["".join(letters) for letters in product("klmnq", repeat=3)]
+    stories = [CHATTER.strip(), CHATTER.strip(), "Short"]
+    shape = "<div class=top>A notice of middling length</div><div class={}><p>{}</div>".format
+    rows = [(n, f"//site.example/{n}", shape(*page)) for n, page in enumerate(product(names, stories))]
+    pages = table(spark, SCHEMA, rows)
+    assert rows_of(extract_main_text(pages), "page_id", "text") == list(enumerate(stories * len(names)))
+    assert rows_of(winning_paths(pages)) == [("site.example", f"body > div.{name}", 2, 3) for name in names]
+
+
+def test_a_path_loses_on_every_page_where_it_ran_however_far_behind(spark):
+    boxes = "".join(f"<div class={name}>A box beside the story</div>" for name in "bcdefghijklmnopq")
+    full = f"<div class=top>Hi</div>{boxes}<article><h1>Title</h1><p>{CHATTER}</article>"
+    rows = [(n, "//site.example", full if n < 5 else "<div class=top>Hi</div>") for n in range(7)]
+    assert rows_of(winning_paths(table(spark, SCHEMA, rows))) == [("site.example", "body > article", 5, 5)]
+
+
 def test_the_job_on_realistic_pages(spark, small_dir):
     def article(page: str) -> str:
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]

@@ -3,44 +3,31 @@
 A page alone can mistake a long notice for a short article. But a site builds its pages from few templates: each
 page scores its containers and votes for the best one's generalised tag-class path, Spark counts the votes per
 host, and every page is then extracted again at the path that won.
+
+Votes and winners are rows keyed by host and path, and each page is told only its own winner. A host may therefore
+have any number of pages and templates, and a page any number of containers.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.documents import unused_name, valid_text
+from tillstar.llm.documents import unused_name, valid_text, whole_text
 from tillstar.llm.page_outline import Outline
 from tillstar.operators.joins import join_evenly
-from tillstar.runtime import materialized
+from tillstar.scratch import Scratch
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-# A ballot names a page's choice and the runners-up that it was preferred to.
-BALLOT_LENGTH = 8
-TEMPLATES_PER_HOST = 32
+# The path that a page votes for, the ids of all its paths from the best down, and how many of them hold text.
+BALLOT = pa.struct({"choice": pa.string(), "path_ids": pa.list_(pa.int64()), "running": pa.int32()})
 
 
 def winning_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
-    """Per `host`, the `paths` that won on most of the pages where they ran, the most convincing first.
+    """One row per template of a `host`: the `path` that got the `votes` of most of the pages where it `ran`.
 
-    A host has one such path per template, and its 32 most used templates are listed. Votes are summed in each
-    task before they are shuffled, so a large host costs no more than a small one. Every row with a host votes.
+    A path runs on a page if it holds text there. Every row with a host votes, and `min_votes` are needed to win.
     """
-
-    @F.arrow_udf("array<array<string>>")
-    def ballot(pages_html: pa.Array) -> pa.Array:
-        ranked = (Outline(html.as_py()).candidates()[:BALLOT_LENGTH] for html in pages_html)
-        paths = [list(dict.fromkeys(each.path for each in best)) for best in ranked]
-        return pa.array(paths, pa.list_(pa.list_(pa.string())))
-
-    hosted = pages.select(_host().alias("host"), valid_text("html").alias("html")).where("host != ''")
-    ranks = hosted.select("host", F.posexplode(ballot("html")).alias("place", "path"))
-    tally = ranks.groupBy("host", "path").agg(F.expr("count_if(place = 0) AS votes"), F.count("*").alias("ran"))
-    winners = tally.where(f"votes >= {min_votes} AND 2 * votes > ran")
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    listed = winners.withColumn("rank", rank).where(F.col("rank") <= TEMPLATES_PER_HOST)
-    by_support = "sort_array(collect_list(struct(votes / (ran + 1), -rank, path)), false).path AS paths"
-    return listed.groupBy("host").agg(F.expr(by_support))
+    return _winners(_ballots(pages), min_votes).drop("path_id")
 
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
@@ -54,19 +41,57 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
 
     @F.arrow_udf("string")
     def article(pages_html: pa.Array, winners: pa.Array) -> pa.Array:
-        found = (_main_text(Outline(html.as_py()), paths.as_py() or []) for html, paths in zip(pages_html, winners))
+        found = (_main_text(Outline(html.as_py()), winner.as_py()) for html, winner in zip(pages_html, winners))
         return pa.array(found, pa.string())
 
-    host, paths = unused_name(pages, "_host"), unused_name(pages, "_paths")
-    winners = materialized(winning_paths(pages, min_votes).toDF(host, paths))
-    advised = join_evenly(pages.withColumn(host, _host()), winners, [host], "left")
-    return advised.withColumn("text", article(valid_text("html"), paths)).drop(host, paths)
+    page, winner = unused_name(pages, "_page"), unused_name(pages, "_winner")
+    with Scratch(pages.sparkSession) as scratch:
+        ballots = scratch.table(_ballots(pages))
+        overruled = scratch.result(_overruled(ballots, scratch.table(_winners(ballots, min_votes))))
+    advised = join_evenly(pages.withColumn(page, _page_key()), overruled.toDF(page, winner), [page], "left")
+    return advised.withColumn("text", article(valid_text("html"), winner)).drop(page, winner)
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    @F.arrow_udf("struct<choice: string, path_ids: array<bigint>, running: int>")
+    def ballot(pages_html: pa.Array) -> pa.Array:
+        return pa.array((_ballot(Outline(html.as_py())) for html in pages_html), BALLOT)
+
+    hosted = pages.where(_host() != "")
+    cast = hosted.select(_page_key().alias("page"), _host().alias("host"), ballot(valid_text("html")).alias("ballot"))
+    return cast.select("page", "host", "ballot.*")
+
+
+def _winners(ballots: DataFrame, min_votes: int) -> DataFrame:
+    """Votes are summed in each task before they are shuffled, so a large host costs no more than a small one."""
+    ranks = ballots.selectExpr("host", "choice", "posexplode(slice(path_ids, 1, running)) AS (place, path_id)")
+    counts = "any_value(choice) FILTER (WHERE place = 0) AS path", "count_if(place = 0) AS votes", "count(*) AS ran"
+    return ranks.groupBy("host", "path_id").agg(*map(F.expr, counts)).where(f"votes >= {min_votes} AND 2 * votes > ran")
+
+
+def _overruled(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each `page` that did not vote for the most convincing `winner` among its paths."""
+    held = ballots.selectExpr("page", "host", "if(running > 0, path_ids[0], NULL) AS own", "explode(path_ids) path_id")
+    offered = join_evenly(held, winners.drop("path"), ["host", "path_id"])
+    winner = F.expr("max(struct(votes / (ran + 1), votes, path_id)).path_id AS winner")
+    return offered.groupBy("page", "own").agg(winner).where("NOT own <=> winner").select("page", "winner")
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract(valid_text("url"), HOST, 1))
 
 
-def _main_text(outline: Outline, paths: list[list[str]]) -> str:
-    chosen = next(filter(None, map(outline.find, paths)), None) or next(iter(outline.candidates()), None)
+def _page_key() -> Column:
+    return F.struct(*(F.xxhash64(whole_text(column)).alias(column) for column in ("url", "html")))
+
+
+def _ballot(outline: Outline) -> tuple[str | None, list[int], int]:
+    candidates = outline.candidates()
+    running = dict.fromkeys(each.path_id for each in candidates)
+    every = running | dict.fromkeys(outline.path_ids())
+    return candidates[0].path if candidates else None, list(every), len(running)
+
+
+def _main_text(outline: Outline, winner: int | None) -> str:
+    chosen = next(iter(outline.candidates()), None) if winner is None else outline.find(winner)
     return outline.text(chosen) if chosen else ""

@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple, Self
 
@@ -41,6 +42,7 @@ OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 CONTENT, WRAPPER, NOISE = range(3)
+BODY_PATH_ID = 0
 # The share of a container's text that counts for its parent, and what raises or lowers a container's score.
 INHERITED = 0.7
 ARTICLE_BONUS = 1.5
@@ -55,17 +57,18 @@ class Container:
     parent: Self | None
     kind: int = CONTENT
     worst_kind: int = CONTENT
-    children: list[Self] = field(default_factory=list)
+    path_id: int = BODY_PATH_ID
     weight: float = 0
     has_title: bool = False
 
     @property
-    def path(self) -> tuple[str, ...]:
+    def path(self) -> str:
+        """Such as `body > div.page > article`. `path_id` is its hash, which costs the same at any depth."""
         steps, container = [], self
-        while container.parent:
+        while container:
             steps.append(container.step)
             container = container.parent
-        return tuple(reversed(steps))
+        return " > ".join(reversed(steps))
 
     @property
     def tag(self) -> str:
@@ -111,12 +114,14 @@ class Outline:
         """The containers that may hold the article, best first."""
         return sorted((each for each in self._containers if each.score > 0), key=lambda each: -each.score)
 
-    def find(self, path: list[str]) -> Container | None:
+    def path_ids(self) -> list[int]:
+        """The paths at which a page of this shape could hold its article, even if they are empty here."""
+        return [each.path_id for each in self._containers if each.worst_kind != NOISE]
+
+    def find(self, path_id: int) -> Container | None:
         """The best of the containers that have this path, if any."""
-        level = self._containers[:1]
-        for step in path:
-            level = [child for container in level for child in container.children if child.step == step]
-        return max(level, key=lambda each: each.score, default=None)
+        found = (each for each in self._containers if each.path_id == path_id)
+        return max(found, key=lambda each: each.score, default=None)
 
     def text(self, chosen: Container) -> str:
         """The blocks inside a container, in page order, without the furniture inside it."""
@@ -156,8 +161,8 @@ class Outline:
                 break
 
     def _child(self, parent: Container, step: str, kind: int) -> Container:
-        child = Container(step, parent, kind, max(kind, parent.worst_kind))
-        parent.children.append(child)
+        path_id = int.from_bytes(blake2b(f"{parent.path_id} {step}".encode(), digest_size=8).digest(), signed=True)
+        child = Container(step, parent, kind, max(kind, parent.worst_kind), path_id)
         self._containers.append(child)
         return child
 
