@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, assert_matches_sql, documents, read_rows, results
-from tests.support import plan_of, table
+from tests.support import plan_of, rows_of, table
 from tillstar.llm import expected_sql, jobs
 from tillstar.llm.quality_rules import allowed_rejections, apply_cutoffs, calibrate, measure
 from tillstar.runtime import materialized
@@ -67,6 +67,20 @@ def test_cutoffs_are_loosened_until_false_rejections_are_within_the_limit(spark,
     assert rejected["rare", True] == rejected["rare", False] == 0
 
 
+def test_strata_too_small_alone_are_certified_together(spark):
+    def row(number: int) -> tuple:
+        good, stratum = number % 7 > 1, "large" if number % 2 else [None, *"bcdef"][number // 2 % 6]
+        return number, " ".join(f"{word}{'abc' if good else '###'}" for word in range(10 + number)), stratum, good
+
+    rows = [row(number) for number in range(800)]
+    measured = materialized(measure(table(spark, "doc_id bigint, text string, kind string, good boolean", rows)))
+    labels = measured.selectExpr("doc_id", "int(good) AS quality")
+    assert rows_of(calibrate(measured, labels, "kind"), "stratum", "pooled") == [("large", False)]
+    thresholds = calibrate(measured, labels, "kind", pool_below=50)
+    assert rows_of(thresholds, "stratum", "pooled") == [*((kind, True) for kind in [None, *"bcdef"]), ("large", False)]
+    assert apply_cutoffs(measured, thresholds, "kind").where("kept != good").isEmpty()
+
+
 def test_without_labels_only_the_base_rejects(spark):
     for rows in ([], ODD_ROWS):
         measured = measure(documents(spark, rows))

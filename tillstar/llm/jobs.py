@@ -25,6 +25,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
 MIN_QUALITY_SCORE = 0.3
+# A language needs a holdout of about a hundred good documents to be certified, and so half as many that propose.
+POOL_LANGUAGES_BELOW = 50
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,9 +92,13 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each document by rules that wrongly reject at most 5% of the good ones of each language."""
+    """Judge each document by rules that wrongly reject at most 5% of the good ones of each language.
+
+    Languages with too few labels for a guarantee of their own count as one language.
+    """
     measured = materialized(quality_rules.measure(read_documents(spark, data_dir)).drop("text"))
-    thresholds = quality_rules.calibrate(measured, read_corpus_table(spark, data_dir, "labels"), stratum="lang")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    thresholds = quality_rules.calibrate(measured, labels, stratum="lang", pool_below=POOL_LANGUAGES_BELOW)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return quality_rules.apply_cutoffs(measured, thresholds, "lang").select("doc_id", *counts, "base_failed", "kept")
 

@@ -63,27 +63,36 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def calibrate(
-    measured: DataFrame, labels: DataFrame, stratum: str, max_false_rejection: float = 0.05, confidence: float = 0.95
+    measured: DataFrame,
+    labels: DataFrame,
+    stratum: str,
+    max_false_rejection: float = 0.05,
+    confidence: float = 0.95,
+    pool_below: int = 0,
 ) -> DataFrame:
-    """One row per stratum: `cutoffs` by rule, and the holdout's `n_good`, `n_rejected` and `n_allowed`.
+    """One row per stratum: `cutoffs` by rule, `pooled`, and the holdout's `n_good`, `n_rejected` and `n_allowed`.
 
     With probability `confidence`, the cutoffs reject in every stratum at most `max_false_rejection` of the
     good documents that pass the base, provided that the labelled ones are a random sample. A stratum whose
     holdout is too small to show this gets no row, and is then not filtered. Null is a stratum like any other.
 
+    Strata with fewer than `pool_below` good documents in the proposing third are tested as one. They share their
+    cutoffs, and the guarantee holds for them together, not for each. The holdout has no say in who is pooled.
+
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad; null and contradictory labels are ignored.
     Documents with equal counts, copies above all, are no independent trials and count once.
     """
     with Scratch(measured.sparkSession) as scratch:
-        examples = scratch.table(_examples(measured, labels, stratum))
+        examples = scratch.table(_pooled(scratch.table(_examples(measured, labels, stratum)), pool_below))
         proposals = scratch.table(_proposals(examples.where("proposes")))
         level = (1 - confidence) / max(1, proposals.count())
         holdout = join_evenly(examples.where("good AND NOT proposes"), proposals, ["stratum"])
         slack = _certified_slack(holdout, max_false_rejection, level)
         loosened = F.transform("proposed", lambda cutoff: F.least(cutoff + F.col("slack"), F.lit(NEVER)))
         cutoffs = F.map_from_arrays(F.lit(list(RULES)), loosened).alias("cutoffs")
-        report = F.col("stratum.value").alias("stratum"), cutoffs, "n_good", "n_rejected", "n_allowed"
-        return scratch.result(proposals.join(slack, "stratum").select(*report))
+        report = F.col("member").alias("stratum"), cutoffs, "stratum.pooled", "n_good", "n_rejected", "n_allowed"
+        members = examples.select("stratum", "member").distinct()
+        return scratch.result(proposals.join(slack, "stratum").join(members, "stratum").select(*report))
 
 
 def apply_cutoffs(measured: DataFrame, thresholds: DataFrame, stratum: str) -> DataFrame:
@@ -153,6 +162,13 @@ def _examples(measured: DataFrame, labels: DataFrame, stratum: str) -> DataFrame
     return passing.join(agreed, "doc_id").drop("doc_id").distinct().selectExpr("*", "pmod(digest, 3) = 0 AS proposes")
 
 
+def _pooled(examples: DataFrame, pool_below: int) -> DataFrame:
+    """The examples with the small strata merged into one; `member` is the stratum that each came from."""
+    sizes = examples.groupBy("stratum").agg((F.expr("count_if(good AND proposes)") < pool_below).alias("pooled"))
+    merged = F.expr("struct(if(pooled, NULL, stratum.value) AS value, pooled)")
+    return join_evenly(examples, sizes, ["stratum"]).withColumns({"member": F.col("stratum.value"), "stratum": merged})
+
+
 def _proposals(examples: DataFrame) -> DataFrame:
     """Per stratum, the `proposed` cutoffs: halfway between the two shares where cutting gains most, if any does."""
     shares = examples.select("stratum", "good", F.posexplode("shares").alias("rule", "share"))
