@@ -8,8 +8,9 @@ import lzma
 import random
 import re
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, read_rows, results
@@ -30,6 +31,11 @@ WRAPPERS = {
     "zlib in bzip2": lambda text: base64.b64encode(bz2.compress(zlib.compress(text.encode()))).decode(),
     "xz": lambda text: base64.b64encode(lzma.compress(text.encode())).decode(),
 }
+OTHER_WRAPPERS = {
+    "form": quote_plus,
+    "raw deflate": lambda text: base64.b64encode(zlib.compress(text.encode(), wbits=-zlib.MAX_WBITS)).decode(),
+    "zstandard": lambda text: base64.b64encode(pa.compress(f"{text} {'tests made up ' * 9}".encode(), "zstd")).decode(),
+}
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -58,14 +64,27 @@ def test_a_secret_under_any_layers_is_traced_to_its_place(seed):
     assert spans and all(len(before) <= start < end <= len(before + hidden) and via for _, start, end, via in spans)
 
 
+@pytest.mark.parametrize("inner", OTHER_WRAPPERS)
+def test_forms_raw_deflate_and_zstandard_are_opened_under_any_other_layer(inner):
+    for outer in (str, *WRAPPERS.values(), *OTHER_WRAPPERS.values()):
+        layers = [span[3] for span in scan(outer(OTHER_WRAPPERS[inner](SECRET)), ROOM) if span[0] == "assign"]
+        assert layers and all(layers)
+
+
+def test_plus_signs_are_spaces_only_around_an_escaped_sign():
+    assert scan("x=1&token++%3D+%22made+up+value", ROOM) == [("assign", 4, 31, ["escapes"])]
+    assert scan("%41" + "+" * 200_000, ROOM) == []
+
+
 def test_escapes_map_exactly_and_equal_runs_are_all_reported():
     assert scan("a%20b token%253Dmade-up-value c", ROOM) == [("assign", 6, 29, ["escapes"] * 2)]
     run = WRAPPERS["base64"](SECRET)
     assert [span[1] for span in scan(f"{run} x/{run}", ROOM)] == [0, len(run) + 1]
 
 
-def test_a_bomb_is_reported_instead_of_unpacked():
-    bomb = WRAPPERS["gzip"](" " * 20 * ROOM)
+@pytest.mark.parametrize("packer", ["gzip", "raw deflate", "zstandard"])
+def test_a_bomb_is_reported_instead_of_unpacked(packer):
+    bomb = (WRAPPERS | OTHER_WRAPPERS)[packer](" " * 20 * ROOM)
     assert scan(bomb, ROOM) == [("opaque", 0, len(bomb), ["base64", "compressed"])]
 
 

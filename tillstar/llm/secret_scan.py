@@ -42,11 +42,14 @@ ESCAPE = re.compile(
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|apos|colon|equals|quot);"
     "|[\u00a0\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e\U0001d400-\U0001d7ff]"
 )
+# Web forms write spaces as plus signs. Only those around an escaped `:` or `=` matter, and are never base64.
+ESCAPE_OR_SPACES = re.compile(rf"{ESCAPE.pattern}|\+(?<=%3[ADad]\+)\+*|\+(?<!\+\+)\+*+(?=%3[ADad])")
 # Nineteen characters of base64 hold the shortest secret. Full lines of it may continue on the next line.
 ENCODED_RUN = re.compile(r"[A-Za-z0-9+/_-]{19,}(?:(?<=[A-Za-z0-9+/]{60})\r?\n[A-Za-z0-9+/]+)*={0,2}")
 HEX_RUN = re.compile(r"[0-9A-Fa-f]{28,}")
 URL_SAFE = str.maketrans("-_", "+/", "\r\n=")
-# How compressed formats start: gzip and zlib, bzip2, and xz.
+# How compressed formats start: Zstandard; gzip and zlib, bzip2, and xz. Raw deflate has no such mark.
+ZSTANDARD = b"\x28\xb5\x2f\xfd"
 INFLATERS = {
     (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"): lambda: zlib.decompressobj(32 + zlib.MAX_WBITS),
     (b"BZh",): bz2.BZ2Decompressor,
@@ -145,7 +148,7 @@ def _decoded(layer: _Layer) -> Iterator[_Layer]:
 
 def _unescaped(layer: _Layer) -> _Layer:
     parts, edits, size, at = [], [(0, 0, 0, 0)], 0, 0
-    for escape in ESCAPE.finditer(layer.content):
+    for escape in ESCAPE_OR_SPACES.finditer(layer.content):
         plain = _plain(escape[0])
         size += escape.start() - at + len(plain)
         parts += layer.content[at : escape.start()], plain
@@ -155,6 +158,8 @@ def _unescaped(layer: _Layer) -> _Layer:
 
 
 def _plain(escape: str) -> str:
+    if escape[0] == "+":
+        return " " * len(escape)
     if len(escape) == 1:
         return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
     if escape[0] == "&":
@@ -167,12 +172,21 @@ def _plain(escape: str) -> str:
 def _unpacked(layer: _Layer, budget: int) -> Iterator[_Layer]:
     """Bytes as text and, if they are compressed, inflated to just beyond the budget at most."""
     data = layer.content
-    for magic, inflater in INFLATERS.items():
-        if data.startswith(magic):
-            with suppress(zlib.error, lzma.LZMAError, OSError):
-                stream = inflater()
-                yield layer.child("compressed", stream.decompress(data, budget + 1), 0, len(data))
-                yield layer.child("", stream.unused_data, 0, len(data))
+    with suppress(zlib.error, lzma.LZMAError, OSError):
+        for name, content in zip(("compressed", ""), _inflated(data, budget + 1)):
+            yield layer.child(name, content, 0, len(data))
     # Without its zero bytes, UTF-16 reads as well as UTF-8 where only ASCII matters.
     is_wide = 3 * data.count(0) > len(data)
     yield layer.child("", (data.replace(b"\0", b"") if is_wide else data).decode(errors="replace"), 0, len(data))
+
+
+def _inflated(data: bytes, limit: int) -> tuple[bytes, bytes]:
+    """Up to `limit` bytes of the compressed stream with which the data starts, and what follows that stream."""
+    if data.startswith(ZSTANDARD):
+        return pa.input_stream(pa.py_buffer(data), "zstd").read(limit), b""
+    marked = next((inflater for magic, inflater in INFLATERS.items() if data.startswith(magic)), None)
+    stream = marked() if marked else zlib.decompressobj(-zlib.MAX_WBITS)
+    content = stream.decompress(data, limit)
+    # Many random bytes begin like raw deflate, but hardly any end like it.
+    is_deliberate = marked or len(content) == limit or (stream.eof and not stream.unused_data)
+    return (content, stream.unused_data) if is_deliberate else (b"", b"")
