@@ -2,10 +2,12 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -94,6 +96,29 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Tell the scheduler, once during each job, that the machine with all shuffle output is gone."""
+    context, done, struck = spark.sparkContext, Event(), set()
+    host = context._jsc.sc().env().blockManager().blockManagerId().host()
+
+    def strike() -> None:
+        while not done.wait(0.02):
+            running = set(context.statusTracker().getActiveJobsIds())
+            if running and not running & struck:
+                struck.update(running)
+                context._jsc.sc().dagScheduler().workerRemoved("worker", host, "lost for a test")
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            done.set()
+    striking.result()
+    assert struck
+
+
 def _bag(rows: pa.Table) -> Counter:
     def plain(value):
         if isinstance(value, float):
