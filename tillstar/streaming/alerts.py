@@ -18,7 +18,7 @@ from tillstar.sinks.loads import Load
 from tillstar.sinks.parquet_table import ParquetTable
 from tillstar.sources.tables import read_stored, read_table, stream_table
 from tillstar.streaming.deliveries import Deliveries
-from tillstar.streaming.runner import TableStream, appending_to
+from tillstar.streaming.runner import TableStream
 
 _DAY_SECONDS = 86_400
 _KEYS_SCHEMA = "table_name string, entity_id bigint, first_seq bigint, first_sent_at timestamp, events bigint"
@@ -32,7 +32,8 @@ def new_keys(events: DataFrame, read: TableReader, path: str) -> TableStream:
     """The customer, product and seller ids that their dimension lacks, with their first event and their count.
 
     Ids are counted before they are looked up, so a busy one is looked up once per batch. Known ids leave no state
-    at all, and the counts of unknown ones are summed in the table.
+    at all, and the counts of unknown ones are summed in the table. The batch's ids go to the dimensions' keys, not
+    the other way round, so as long as they fit a broadcast no dimension is shuffled.
     """
     listed = ", ".join(f"'{dimension.name}', {dimension.key.field}" for dimension in ID_DIMENSIONS)
     ids = f"stack({len(ID_DIMENSIONS)}, {listed}) AS (table_name, entity_id)"
@@ -44,15 +45,16 @@ def new_keys(events: DataFrame, read: TableReader, path: str) -> TableStream:
         totals = F.min("first_seq").alias("first_seq"), first_sent_at, F.sum("events").alias("events")
         return rows.groupBy(*keys).agg(*totals)
 
-    def unknown(batch: DataFrame, _: Load) -> DataFrame:
+    def write(batch: DataFrame, load: Load) -> None:
         known = union_all(
             read(dimension).selectExpr(f"'{dimension.name}' AS table_name", f"{dimension.key.name} AS entity_id")
             for dimension in ID_DIMENSIONS
         )
-        return summed(batch).join(known, keys, "left_anti")
+        with cached(summed(batch)) as seen:
+            table.append(seen.join(known.join(seen, keys, "left_semi"), keys, "left_anti"), load)
 
     table = ParquetTable(events.sparkSession, f"{path}/table", _KEYS_SCHEMA, summed)
-    return TableStream(sightings.where("entity_id IS NOT NULL"), appending_to(table, unknown), path, table.read)
+    return TableStream(sightings.where("entity_id IS NOT NULL"), write, path, table.read)
 
 
 def price_jumps(events: DataFrame, path: str, percent: int = 20) -> TableStream:
