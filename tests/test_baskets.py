@@ -65,6 +65,9 @@ def test_any_number_of_wide_baskets_is_not_expanded(spark):
     singles = rows.selectExpr("-1 - product_id AS customer_id", "seller_id", "sale_date", "product_id")
     assert pair_affinity(rows.union(singles)).isEmpty()
     assert frequent_sets(rows).isEmpty()
+    ranks = basket_rank(rows, tolerance=0.5).toDF("product_id", "neighbours", "score")
+    alike = ranks.selectExpr("neighbours", "round(500000 * score, 6) AS share").groupBy("neighbours", "share")
+    assert rows_of(alike.count()) == [(4999, 1, 500_000)]
 
 
 def test_rank_of_realistic_baskets(spark, small_dir):

@@ -113,8 +113,11 @@ def frequent_sets(facts: DataFrame, min_baskets: int = 5, wide: int = WIDE_BASKE
         return scratch.result(union_all(levels).selectExpr(ids, "size(stem) + 2 AS set_size", "baskets"))
 
 
-def basket_rank(facts: DataFrame, wide: int = WIDE_BASKET) -> DataFrame:
-    """Each linked product's number of `neighbours`, and its PageRank with shared baskets as weights."""
+def basket_rank(facts: DataFrame, wide: int = WIDE_BASKET, tolerance: float = 1e-8) -> DataFrame:
+    """Each linked product's number of `neighbours`, and its PageRank with shared baskets as weights.
+
+    The `tolerance` of the scores decides the number of passes over the links, about five for each digit.
+    """
     with Scratch(facts.sparkSession) as scratch:
         baskets = _Baskets(scratch, scratch.table(_items(facts)), wide)
         both_ways = "stack(2, product_a, product_b, product_b, product_a) AS (node, other)"
@@ -124,7 +127,8 @@ def basket_rank(facts: DataFrame, wide: int = WIDE_BASKET) -> DataFrame:
             cliques = baskets.wide.selectExpr("basket AS clique", "product AS node")
             neighbours = neighbours.union(_wide_neighbours(baskets))
         counts = neighbours.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
-        return scratch.result(counts.join(pagerank(links, cliques), "node").withColumnRenamed("node", "product_id"))
+        scores = pagerank(links, cliques, tolerance=tolerance)
+        return scratch.result(counts.join(scores, "node").withColumnRenamed("node", "product_id"))
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
