@@ -48,7 +48,7 @@ ESCAPE_OR_SPACES = re.compile(rf"{ESCAPE.pattern}|\+(?<=%3[ADad]\+)\+*|\+(?<!\+\
 ENCODED_RUN = re.compile(r"[A-Za-z0-9+/_-]{19,}(?:(?<=[A-Za-z0-9+/]{60})\r?\n[A-Za-z0-9+/]+)*={0,2}")
 HEX_RUN = re.compile(r"[0-9A-Fa-f]{28,}")
 URL_SAFE = str.maketrans("-_", "+/", "\r\n=")
-# How compressed formats start: Zstandard; gzip and zlib, bzip2, and xz. Raw deflate has no such mark.
+# How compressed formats start: Zstandard, gzip and zlib, bzip2, and xz. Raw deflate has no such mark.
 ZSTANDARD = b"\x28\xb5\x2f\xfd"
 INFLATERS = {
     (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"): lambda: zlib.decompressobj(32 + zlib.MAX_WBITS),
