@@ -101,16 +101,19 @@ def losing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Tell the scheduler, once during each job, that the machine with all shuffle output is gone."""
     context, done, struck = spark.sparkContext, Event(), set()
     host = context._jsc.sc().env().blockManager().blockManagerId().host()
+    scheduler = context._jsc.sc().dagScheduler()
 
-    def strike() -> None:
-        while not done.wait(0.02):
-            running = set(context.statusTracker().getActiveJobsIds())
-            if running and not running & struck:
-                struck.update(running)
-                context._jsc.sc().dagScheduler().workerRemoved("worker", host, "lost for a test")
+    def strike(seen: int) -> None:
+        # A loss costs nothing once a job's tasks have read their input, so it comes as the job is submitted.
+        while not done.wait(0.001):
+            submitted = scheduler.numTotalJobs()
+            if submitted > seen and struck.isdisjoint(context.statusTracker().getActiveJobsIds()):
+                scheduler.workerRemoved("worker", host, "lost for a test")
+                struck.update(range(seen, submitted))
+                seen = submitted
 
     with ThreadPoolExecutor(1) as pool:
-        striking = pool.submit(strike)
+        striking = pool.submit(strike, scheduler.numTotalJobs())
         try:
             yield
         finally:
